@@ -1,0 +1,61 @@
+"""Feed a stored table to a streaming job in order, to build up its state from history."""
+
+import math
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from lanewatch.plans.ranges import even_cuts, range_number
+from lanewatch.plans.scratch import scratch_folder
+from lanewatch.sources.folders import OwnedFolder
+from lanewatch.sources.topics import stream_folder
+
+_MIN_SLICES = 3
+_ROWS_PER_CORE_AND_SLICE = 2_000_000
+
+
+class Replay:
+    """All of `rows` as a `stream`, in consecutive slices of the integer or timestamp column `order`.
+
+    A file stream takes files by age, which says nothing about the rows in them. So the rows are copied
+    once, without a shuffle, into a folder per slice, and each folder is handed over whole. Unless
+    `slices` is given, their number grows with the table so that a micro-batch stays of bounded size.
+    """
+
+    def __init__(self, rows: DataFrame, order: str = "seq", slices: int | None = None):
+        spark = rows.sparkSession
+        if slices is None:
+            slice_rows = _ROWS_PER_CORE_AND_SLICE * spark.sparkContext.defaultParallelism
+            slices = max(_MIN_SLICES, math.ceil(rows.count() / slice_rows))
+        self.slices = slices
+        rank = F.unix_micros(order) if dict(rows.dtypes)[order] == "timestamp" else F.col(order)
+        sliced = rows.withColumn("slice", range_number(rank, even_cuts(rows, rank, slices)))
+
+        self._waiting = OwnedFolder(spark, scratch_folder(spark, "slices").path)
+        sliced.write.partitionBy("slice").mode("append").parquet(self._waiting.path)
+        self._pending = self._waiting.numbers("slice")
+        self.inbox = scratch_folder(spark, "inbox")
+        self.inbox.create()
+        self.stream = stream_folder(spark, self.inbox.path, rows.schema)
+
+    @property
+    def finished(self) -> bool:
+        return not self._pending
+
+    def deliver(self) -> None:
+        """Let the next slice arrive, if one is left."""
+        if self._pending:
+            name = f"slice={self._pending.pop(0)}"
+            self._waiting.publish_part(name, self.inbox / name)
+
+
+def run_replay(start_job: Callable[[], StreamingQuery], *inputs: Replay) -> None:
+    """Deliver the inputs slice by slice, each time starting a job that drains them and stops."""
+    while True:
+        for replay in inputs:
+            replay.deliver()
+        start_job().awaitTermination()
+        if all(replay.finished for replay in inputs):
+            return
