@@ -1,91 +1,76 @@
 """Strict JSON validation with built-in expressions.
 
-`from_json` alone is too forgiving for a sink: it ignores whatever follows the first value and turns
-numbers and arrays into text for a string field. Two devices close those gaps in a single parse.
+`from_json` alone is too forgiving for a sink: it ignores whatever follows the first value, and for a
+string field it gives the same text for `7` as for `"7"`. One rewrite of the input closes both gaps. A
+space is put after every quotation mark, which is ignored outside strings and tags each string inside.
 
-* The text is parsed as the first element of an array whose second element holds the text's own
-  hash. That marker comes out second and last only if the text is exactly one JSON value.
-* Fields are read as variants, which keep their JSON type.
+* Every field is read as text, called a token here. It starts with the tag only if it was a string.
+* The input is parsed as the first element of an array whose second has an untagged name. No input can
+  contain such a name, so it comes out second and last only if the input is exactly one JSON value.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from lanewatch.functions.times import parse_timestamp
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_MARKER = "_end_of_message"
+_TAG = " "
+_END_NAME = "end"
+_END = f'{{"{_END_NAME}":1}}'
 _NUMBER_TEXT = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
-def _digest(payload: Column) -> Column:
-    return F.xxhash64(payload).cast("string")
-
-
-def _marker(payload: Column) -> Column:
-    return F.concat(F.lit(f'{{"{_MARKER}":'), _digest(payload), F.lit("}"))
-
-
-def _marked(payload: Column) -> Column:
+def _prepared(payload: Column) -> Column:
     text = F.try_validate_utf8(payload.cast("string"))
-    return F.concat(F.lit("["), text, F.lit(","), _marker(payload), F.lit("]"))
+    # Escaped backslashes and quotes become code points first, so that every quote left delimits a string.
+    for escaped in ("\\", '"'):
+        text = F.replace(text, F.lit("\\" + escaped), F.lit(f"\\u{ord(escaped):04x}"))
+    return F.concat(F.lit("["), F.replace(text, F.lit('"'), F.lit('"' + _TAG)), F.lit(f",{_END}]"))
 
 
 def parse_object(payload: Column, names: Sequence[str]) -> Column:
-    """Parse UTF-8 bytes for the named fields. Pass the result to `is_object` and `field`."""
-    fields = [*(StructField(name, VariantType()) for name in names), StructField(_MARKER, StringType())]
-    return F.from_json(_marked(payload), ArrayType(StructType(fields)), _STRICT)
+    """Parse UTF-8 bytes for the named fields. Pass the result to `is_object` and `token`."""
+    fields = [StructField(name, StringType()) for name in (*(_TAG + name for name in names), _END_NAME)]
+    return F.from_json(_prepared(payload), ArrayType(StructType(fields)), _STRICT)
 
 
-def is_object(parsed: Column, payload: Column) -> Column:
-    """Whether `payload`, which `parse_object` turned into `parsed`, is exactly one JSON object."""
-    marked = F.get(parsed, 1)[_MARKER].eqNullSafe(_digest(payload))
-    return marked & (F.size(parsed) == 2) & F.get(parsed, 0).isNotNull()
+def is_object(parsed: Column) -> Column:
+    """Whether the payload behind `parsed` is exactly one JSON object."""
+    return F.get(parsed, 1)[_END_NAME].isNotNull() & F.get(parsed, 0).isNotNull()
 
 
 def is_one_value(payload: Column) -> Column:
     """Whether `payload` is exactly one JSON value of any type. This parses it anew."""
-    elements = F.from_json(_marked(payload), "array<string>", _STRICT)
-    return F.slice(elements, 2, 2).eqNullSafe(F.array(_marker(payload)))
-
-
-def field(parsed: Column, name: str) -> Column:
-    """A field as a variant, null if absent. Of a repeated name the last value counts."""
-    return F.get(parsed, 0)[name]
-
-
-def fits(value: Column, kind: DataType) -> Column:
-    """Whether the variant `value` is absent, null or of the JSON type that a `kind` column takes."""
-    found = F.schema_of_variant(value)
-    match kind.typeName():
-        case "string" | "timestamp":
-            matches = found == "STRING"
-        case "boolean":
-            matches = found == "BOOLEAN"
-        case "integer" | "long":
-            matches = (found == "BIGINT") & value.try_cast(kind).isNotNull()
-        case "double" | "float":
-            matches = F.substring_index(found, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-        case "variant":
-            return F.lit(True)
-        case other:
-            raise ValueError(f"no JSON type corresponds to {other}")
-    return value.isNull() | F.is_variant_null(value) | matches
-
-
-def typed(value: Column, kind: DataType) -> Column:
-    """A variant that `fits` as a `kind` column. Unreadable time text gives null."""
-    if kind.typeName() == "timestamp":
-        return parse_timestamp(value.try_cast("string"))
-    return value.try_cast(kind)
-
-
-def lenient_number(value: Column) -> Column:
-    """A variant that is a number, or a string holding one, as a double; otherwise null."""
-    is_numeric = F.when(F.schema_of_variant(value) == "DOUBLE", True).otherwise(
-        value.try_cast("string").rlike(_NUMBER_TEXT)
-    )
-    return F.when(is_numeric, value.try_cast("double"))
+    return F.get(F.from_json(_prepared(payload), "array<string>", _STRICT), 1).eqNullSafe(_END)
+
+
+def token(parsed: Column, name: str) -> Column:
+    """A field's token, null if the field is absent or null. Of a repeated name the last value counts."""
+    return F.get(parsed, 0)[_TAG + name]
+
+
+def fits(token: Column, kind: DataType) -> Column:
+    """Whether `token` is null or of the JSON type that a `kind` column takes."""
+    if kind.typeName() in ("string", "timestamp"):
+        return token.isNull() | token.startswith(_TAG)
+    if kind.typeName() == "boolean":
+        return token.isNull() | token.isin("true", "false")
+    return token.isNull() | (~token.startswith(_TAG) & typed(token, kind).isNotNull())
+
+
+def typed(token: Column, kind: DataType) -> Column:
+    """A token that `fits`, as a `kind` column. Unreadable time text gives null."""
+    if kind.typeName() in ("string", "timestamp"):
+        text = F.substr(token, F.lit(len(_TAG) + 1))
+        return text if kind.typeName() == "string" else parse_timestamp(text)
+    # A number beyond the range of a double has the token "Infinity", quotes included.
+    return F.btrim(token, F.lit('"')).try_cast(kind)
+
+
+def lenient_number(token: Column, kind: DataType) -> Column:
+    """A number, or a string holding one, as a `kind` column; null for any other token."""
+    return F.when(~token.startswith(_TAG) | token.rlike(_NUMBER_TEXT), typed(token, kind))

@@ -1,6 +1,6 @@
 """Write features and alerts as JSON messages, and read them back one bad message at a time."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import and_
 
@@ -36,21 +36,28 @@ def route_by_topic(
     return messages.where(F.col("topic") == feature_topic), messages.where(F.col("topic") == alert_topic)
 
 
-def _with_record(messages: DataFrame, name: str, schema: StructType, applies: Column) -> DataFrame:
+def _with_record(
+    messages: DataFrame, name: str, schema: StructType, applies: Column, lenient_numbers: Collection[str] = ()
+) -> DataFrame:
     """Where `applies`, add either the typed struct `name` or the reason `NAME_error`."""
     payload, parsed = F.col("payload"), F.col("_parsed")
-    values = [(f, strict_json.field(parsed, f.name)) for f in schema]
-    well_typed = reduce(and_, (strict_json.fits(value, f.dataType) for f, value in values))
+    checks, values = [], []
+    for field in schema:
+        token = strict_json.token(parsed, field.name)
+        if field.name in lenient_numbers:
+            values.append(strict_json.lenient_number(token, field.dataType).alias(field.name))
+        else:
+            checks.append(strict_json.fits(token, field.dataType))
+            values.append(strict_json.typed(token, field.dataType).alias(field.name))
     error = (
-        F.when(strict_json.is_object(parsed, payload), F.when(~well_typed, "wrong_type"))
+        F.when(strict_json.is_object(parsed), F.when(~reduce(and_, checks), "wrong_type"))
         .when(strict_json.is_one_value(payload), "not_object")
         .otherwise("bad_json")
     )
-    typed = F.struct(*(strict_json.typed(value, f.dataType).alias(f.name) for f, value in values))
     return (
         with_costly_column(messages, "_parsed", F.when(applies, strict_json.parse_object(payload, schema.names)))
         .withColumn(f"{name}_error", F.when(applies, error))
-        .withColumn(name, F.when(applies & F.col(f"{name}_error").isNull(), typed))
+        .withColumn(name, F.when(applies & F.col(f"{name}_error").isNull(), F.struct(*values)))
         .drop("_parsed")
     )
 
@@ -70,15 +77,17 @@ def triage_messages(
     alert_topic: str = ALERT_TOPIC,
     feature_schema: StructType = FEATURE,
     alert_schema: StructType = ALERT_MESSAGE,
+    lenient_numbers: Collection[str] = (),
 ) -> DataFrame:
     """Route and validate a mixed log in one pass.
 
     Adds the structs `feature` and `alert`, of which an accepted message has one; `error` as in
     `parse_json`; and `outcome`, which is that error, `feature`, `alert` or `other_topic`.
+    Fields named in `lenient_numbers` may also be strings, and are null instead of an error if unreadable.
     """
     is_feature, is_alert = F.col("topic") == feature_topic, F.col("topic") == alert_topic
-    parsed = _with_record(messages, "feature", feature_schema, is_feature)
-    parsed = _with_record(parsed, "alert", alert_schema, is_alert)
+    parsed = _with_record(messages, "feature", feature_schema, is_feature, lenient_numbers)
+    parsed = _with_record(parsed, "alert", alert_schema, is_alert, lenient_numbers)
     error = F.coalesce("feature_error", "alert_error")
     kind = F.when(is_feature, "feature").when(is_alert, "alert").otherwise("other_topic")
     return parsed.select(

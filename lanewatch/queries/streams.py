@@ -184,4 +184,4 @@ def stream_kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = Replay(load(spark, data_dir, "shipment_alerts").select("seq"), slices=events.slices)
     job = partial(monitoring.start_live_kpis, events.stream, alerts.stream, out, checkpoint, every=DRAIN)
     run_replay(job, events, alerts)
-    return monitoring.read_live_kpis(spark, out)
+    return monitoring.live_kpis_table(spark, out).read()

@@ -35,6 +35,9 @@ class Replay:
 
         self._waiting = OwnedFolder(spark, scratch_folder(spark, "slices").path)
         sliced.write.partitionBy("slice").mode("append").parquet(self._waiting.path)
+        if not self._waiting.numbers("slice"):
+            # An empty table is one empty batch, so that the job still creates its outputs.
+            rows.limit(0).write.parquet((self._waiting / "slice=0").path)
         self._pending = self._waiting.numbers("slice")
         self.inbox = scratch_folder(spark, "inbox")
         self.inbox.create()
@@ -53,9 +56,7 @@ class Replay:
 
 def run_replay(start_job: Callable[[], StreamingQuery], *inputs: Replay) -> None:
     """Deliver the inputs slice by slice, each time starting a job that drains them and stops."""
-    while True:
+    while not all(replay.finished for replay in inputs):
         for replay in inputs:
             replay.deliver()
         start_job().awaitTermination()
-        if all(replay.finished for replay in inputs):
-            return

@@ -5,10 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, LongType, StringType, TimestampType, VariantType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, TimestampType
 
 from lanewatch.functions.sketches import distinct_sketch
-from lanewatch.functions.strict_json import lenient_number
 from lanewatch.operators.delays import KEY
 from lanewatch.operators.messages import triage_messages
 from lanewatch.operators.metrics import EVENT_METRIC, EVENT_SERIES, alert_updates, feature_updates, fold_updates
@@ -19,7 +18,7 @@ from lanewatch.streaming.runner import COMMIT_INTERVAL, persist_stream
 # Only the fields that a metric uses are validated. An alert counts whatever its rate looks like.
 _PLACE = {"route_id": StringType(), "hub_id": StringType()}
 _COUNTED_FEATURE = record(**_PLACE, status=StringType(), is_delayed=BooleanType())
-_COUNTED_ALERT = record(**_PLACE, alert_type=StringType(), delay_rate=VariantType())
+_COUNTED_ALERT = record(**_PLACE, alert_type=StringType(), delay_rate=DoubleType())
 
 _LIVE_KPIS = record(
     total_shipments=LongType(),
@@ -39,13 +38,14 @@ def message_metrics(
     messages: DataFrame, feature_topic: str = FEATURE_TOPIC, alert_topic: str = ALERT_TOPIC
 ) -> DataFrame:
     """The four event metrics of a mixed JSON log, as one aggregate. Bad messages are skipped."""
-    triaged = triage_messages(messages, feature_topic, alert_topic, _COUNTED_FEATURE, _COUNTED_ALERT)
-    rated = triaged.withColumn("alert", F.col("alert").withField("delay_rate", lenient_number(F.col("alert.delay_rate"))))
+    triaged = triage_messages(
+        messages, feature_topic, alert_topic, _COUNTED_FEATURE, _COUNTED_ALERT, lenient_numbers=["delay_rate"]
+    )
     outcome = F.col("outcome")
     updates = F.when(outcome == "feature", feature_updates(F.col("feature"))).when(
         outcome == "alert", alert_updates(F.col("alert"))
     )
-    return fold_updates(rated, updates)
+    return fold_updates(triaged, updates)
 
 
 def start_metrics_exporter(
@@ -80,13 +80,6 @@ def live_kpis(features: DataFrame, alerts: DataFrame) -> DataFrame:
     )
 
 
-def read_live_kpis(spark: SparkSession, path: str) -> DataFrame:
-    """The figures as of the last batch. Before the first one they are all zero."""
-    counts = [name for name in _LIVE_KPIS.names if name != "last_event_ts"]
-    figures = live_kpis_table(spark, path).read().agg(*(F.max(name).alias(name) for name in _LIVE_KPIS.names))
-    return figures.fillna(0, counts)
-
-
 def start_live_kpis(
     features: DataFrame, alerts: DataFrame, target: str, checkpoint: str, every: timedelta | None = COMMIT_INTERVAL
 ) -> StreamingQuery:

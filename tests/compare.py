@@ -1,11 +1,38 @@
 """Compare results as multisets of rows, with a small tolerance for floating-point values."""
 
+import io
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
+from functools import cache
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lanewatch.schemas import TABLES
+
+
+@cache
+def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
+    database = duckdb.connect()
+    database.execute("SET timezone = 'UTC'")
+    for name in TABLES:
+        database.read_parquet(f"{data_dir}/{name}.parquet").create(name)
+    return database
+
+
+def run_sql(data_dir: str, statement: str) -> pa.Table:
+    """The result of a DuckDB statement over the tables in `data_dir`."""
+    return _database(data_dir).sql(statement).to_arrow_table()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The text of the physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
 
 def records(rows: DataFrame | pa.Table | Iterable[Mapping]) -> list[dict]:
     """Rows as dicts, with timestamps that carry their time zone."""
