@@ -6,60 +6,91 @@ Here each step reads one field of every record in the batch with NumPy, so no Py
 
 import sys
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 # Tasks carry this module with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The first millisecond of year 1 and the last of year 9999.
-_CALENDAR_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
+_FIRST_MILLIS, _LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 _MAX_VARINT_BYTES = 10
 
+# The byte sequences that are well-formed UTF-8, from RFC 3629.
+_UTF8 = (
+    r"\A(?:[\x00-\x7F]|[\xC2-\xDF][\x80-\xBF]"
+    r"|(?:\xE0[\xA0-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]|\xED[\x80-\x9F])[\x80-\xBF]"
+    r"|(?:\xF0[\x90-\xBF]|[\xF1-\xF3][\x80-\xBF]|\xF4[\x80-\x8F])[\x80-\xBF]{2})*\z"
+)
+
 
 class _Cursors:
-    """A read position in each record of a batch. `ok` turns false for a record that cannot be read."""
+    """A read position in each record of a batch. `ok` turns false for a record that cannot be read.
+
+    Each public method reads the next field of every record.
+    """
 
     def __init__(self, bodies: pa.Array):
         bodies = bodies.cast(pa.large_binary()).fill_null(b"")
         _, offsets, data = bodies.buffers()
         bounds = np.frombuffer(offsets, np.int64)[bodies.offset : bodies.offset + len(bodies) + 1]
         # The padding lets a read run past the last record and be refused afterwards.
-        self.bytes = np.concatenate([np.frombuffer(data, np.uint8), np.zeros(_MAX_VARINT_BYTES, np.uint8)])
-        self.at, self.end = bounds[:-1], bounds[1:]
+        self._bytes = np.concatenate([np.frombuffer(data, np.uint8), np.zeros(_MAX_VARINT_BYTES, np.uint8)])
+        self._at, self._end = bounds[:-1], bounds[1:]
         self.ok = np.ones(len(bodies), bool)
 
-    def read(self, kind: str) -> pa.Array:
-        """The next field of every record, as the Spark type named `kind`."""
-        if kind == "binary":
-            return self._length_prefixed()
-        if kind in ("float", "double"):
-            return self._fixed_width(np.dtype("<f4" if kind == "float" else "<f8"))
+    def integers(self, dtype: str) -> pa.Array:
         value = self._zigzag_varint()
-        if kind == "integer":
-            self.ok &= value == value.astype(np.int32)
-            value = value.astype(np.int32)
-        return pa.array(value)
+        self.ok &= value == value.astype(dtype)
+        return pa.array(value.astype(dtype))
+
+    def floats(self, dtype: str) -> pa.Array:
+        width = np.dtype(dtype).itemsize
+        start = self._advance(width)
+        return pa.array(self._bytes[start[:, None] + np.arange(width)].view(dtype).ravel())
+
+    def timestamps(self) -> pa.Array:
+        millis = self._varint_between(_FIRST_MILLIS, _LAST_MILLIS)
+        return pa.array(millis * 1000, pa.timestamp("us", "UTC"))
+
+    def enums(self, symbols: Sequence[str]) -> pa.Array:
+        return pa.array(symbols).take(self._varint_between(0, len(symbols) - 1))
+
+    def strings(self) -> pa.Array:
+        start = self._advance(self._zigzag_varint())
+        # View the buffer as alternating values and gaps, then keep the values.
+        cuts = np.append(np.column_stack([start, self._at]), len(self._bytes))
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(self._bytes)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        values = pieces.take(np.arange(0, len(pieces), 2))
+        is_text = pc.match_substring_regex(values, _UTF8)
+        self.ok &= is_text.to_numpy(zero_copy_only=False)
+        return pc.if_else(is_text, values, b"").cast(pa.string())
 
     def _advance(self, size: np.ndarray | int) -> np.ndarray:
-        start = self.at
-        self.ok &= (size >= 0) & (size <= self.end - start)
-        self.at = start + np.where(self.ok, size, 0)
+        start = self._at
+        self.ok &= (size >= 0) & (size <= self._end - start)
+        self._at = start + np.where(self.ok, size, 0)
         return start
 
+    def _varint_between(self, least: int, most: int) -> np.ndarray:
+        value = self._zigzag_varint()
+        self.ok &= (least <= value) & (value <= most)
+        return value.clip(least, most)
+
     def _zigzag_varint(self) -> np.ndarray:
-        first = self.bytes[self.at]
+        first = self._bytes[self._at]
         bits, size = (first & 0x7F).astype(np.uint64), np.ones(len(first), np.int64)
         longer = np.flatnonzero(first >= 0x80)
         for index in range(1, _MAX_VARINT_BYTES):
-            byte = self.bytes[self.at[longer] + index]
+            byte = self._bytes[self._at[longer] + index]
             bits[longer] |= (byte & 0x7F).astype(np.uint64) << np.uint64(7 * index)
             size[longer] += 1
             if index == _MAX_VARINT_BYTES - 1:
@@ -68,69 +99,34 @@ class _Cursors:
         self._advance(size)
         return (bits >> np.uint64(1)).astype(np.int64) ^ -(bits & np.uint64(1)).astype(np.int64)
 
-    def _fixed_width(self, dtype: np.dtype) -> pa.Array:
-        start = self._advance(dtype.itemsize)
-        return pa.array(self.bytes[start[:, None] + np.arange(dtype.itemsize)].view(dtype).ravel())
 
-    def _length_prefixed(self) -> pa.Array:
-        start = self._advance(self._zigzag_varint())
-        # View the buffer as alternating values and gaps, then keep the values.
-        cuts = np.append(np.column_stack([start, self.at]), len(self.bytes))
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(self.bytes)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-        return pieces.take(np.arange(0, len(pieces), 2)).cast(pa.binary())
+_READERS = {
+    "string": _Cursors.strings,
+    "timestamp": _Cursors.timestamps,
+    "integer": partial(_Cursors.integers, dtype="int32"),
+    "long": partial(_Cursors.integers, dtype="int64"),
+    "float": partial(_Cursors.floats, dtype="<f4"),
+    "double": partial(_Cursors.floats, dtype="<f8"),
+}
 
 
-class AvroRecord:
-    """A record of required string, int, long, float, double and timestamp-millis fields.
+def decode_record(body: Column, schema: StructType, enums: Mapping[str, Sequence[str]] | None = None) -> Column:
+    """The record at the start of `body` as a struct, or null if there is no valid one.
 
-    `schema` lists the fields in wire order; `enums` gives the symbols of those strings that travel
-    as an enum index. Bytes after the last field are ignored.
+    `schema` lists required fields in wire order, with timestamps travelling as epoch milliseconds. `enums`
+    gives the symbols of those strings that travel as an index. A record is invalid if it is cut short or holds
+    a negative length, bad UTF-8, a number too large for its type, an unknown index or a time outside
+    years 1 to 9999. Bytes after the last field are ignored.
     """
-
-    def __init__(self, schema: StructType, enums: Mapping[str, Sequence[str]] | None = None):
-        self._enums = dict(enums or {})
-        self._kinds = {f.name: "enum" if f.name in self._enums else f.dataType.typeName() for f in schema}
-        stand_ins = {"enum": IntegerType(), "string": BinaryType(), "timestamp": LongType()}
-        unsupported = set(self._kinds.values()) - {*stand_ins, "integer", "long", "float", "double"}
-        if unsupported:
-            raise ValueError(f"cannot decode Avro fields of type {sorted(unsupported)}")
-        self._wire_fields = [StructField(f.name, stand_ins.get(self._kinds[f.name], f.dataType)) for f in schema]
-
-    def unpack(self, body: Column) -> Column:
-        """The fields of `body` as raw bytes and numbers, to be passed to `is_valid` and `fields`."""
-        wire_schema = StructType([*self._wire_fields, StructField("_complete", BooleanType())])
-        kinds, names = [f.dataType.typeName() for f in self._wire_fields], wire_schema.names
-
-        @F.arrow_udf(wire_schema)
-        def unpack_avro(bodies: pa.Array) -> pa.Array:
-            cursors = _Cursors(bodies)
-            columns = [cursors.read(kind) for kind in kinds]
-            return pa.StructArray.from_arrays([*columns, pa.array(cursors.ok)], names)
-
-        return unpack_avro(body)
-
-    def is_valid(self, unpacked: Column) -> Column:
-        """Whether the record was whole, with valid UTF-8, known enum indexes and times in years 1 to 9999."""
-        checks = [unpacked["_complete"]]
-        for name, kind in self._kinds.items():
-            if kind == "string":
-                checks.append(F.is_valid_utf8(unpacked[name].cast("string")))
-            elif kind == "enum":
-                checks.append(unpacked[name].between(0, len(self._enums[name]) - 1))
-            elif kind == "timestamp":
-                checks.append(unpacked[name].between(*_CALENDAR_MILLIS))
-        return reduce(and_, checks)
-
-    def fields(self, unpacked: Column, valid: Column) -> list[Column]:
-        """One typed column per field, null unless `valid`."""
-        return [F.when(valid, self._typed(name, unpacked[name])).alias(name) for name in self._kinds]
-
-    def _typed(self, name: str, raw: Column) -> Column:
-        if self._kinds[name] == "string":
-            return raw.cast("string")
-        if self._kinds[name] == "enum":
-            return F.get(F.lit(list(self._enums[name])), raw)
-        if self._kinds[name] == "timestamp":
-            return F.timestamp_millis(raw)
-        return raw
+    if unsupported := {field.dataType.typeName() for field in schema} - set(_READERS):
+        raise ValueError(f"cannot decode Avro fields of type {sorted(unsupported)}")
+    readers = {field.name: _READERS[field.dataType.typeName()] for field in schema}
+    readers |= {name: partial(_Cursors.enums, symbols=symbols) for name, symbols in (enums or {}).items()}
+
+    @F.arrow_udf(schema)
+    def unpack_avro(bodies: pa.Array) -> pa.Array:
+        cursors = _Cursors(bodies)
+        columns = [read(cursors) for read in readers.values()]
+        return pa.StructArray.from_arrays(columns, list(readers), mask=pa.array(~cursors.ok))
+
+    return unpack_avro(body)

@@ -1,56 +1,66 @@
 """Strict JSON validation with built-in expressions.
 
 `from_json` alone is too forgiving for a sink: it ignores whatever follows the first value, and for a
-string field it gives the same text for `7` as for `"7"`. One rewrite of the input closes both gaps. A
-space is put after every quotation mark, which is ignored outside strings and tags each string inside.
+string field it gives the same text for `7` as for `"7"`. One rewrite of the input closes both gaps:
 
-* Every field is read as text, called a token here. It starts with the tag only if it was a string.
-* The input is parsed as the first element of an array whose second has an untagged name. No input can
-  contain such a name, so it comes out second and last only if the input is exactly one JSON value.
+    {"a":"7","b":7}   is parsed as   {"values":[{" a" :" 7" ," b" :7},{"end":1}]}
+
+* A space, the tag, is put after every quotation mark. Outside a string it means nothing. Each field is
+  then read as text, called a token here, which starts with the tag only if the value was a string.
+* The name `end` has no tag, so no input can imitate it. It comes out as the second of the `values` only
+  if the input is exactly one JSON value.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType
 
 from lanewatch.functions.times import parse_timestamp
+from lanewatch.schemas import record
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _TAG = " "
-_END_NAME = "end"
-_END = f'{{"{_END_NAME}":1}}'
+_END = '{"end":1}'
 _NUMBER_TEXT = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
-def _prepared(payload: Column) -> Column:
-    text = F.try_validate_utf8(payload.cast("string"))
+def _tagged(payload: Column) -> Column:
+    text = respelled = F.try_validate_utf8(payload.cast("string"))
     # Escaped backslashes and quotes become code points first, so that every quote left delimits a string.
     for escaped in ("\\", '"'):
-        text = F.replace(text, F.lit("\\" + escaped), F.lit(f"\\u{ord(escaped):04x}"))
-    return F.concat(F.lit("["), F.replace(text, F.lit('"'), F.lit('"' + _TAG)), F.lit(f",{_END}]"))
+        respelled = F.replace(respelled, F.lit("\\" + escaped), F.lit(f"\\u{ord(escaped):04x}"))
+    plain = F.when(payload.cast("string").contains('\\"'), respelled).otherwise(text)
+    return F.replace(plain, F.lit('"'), F.lit('"' + _TAG))
+
+
+def _checked_values(payload: Column, element: DataType, is_end: Callable[[Column], Column]) -> Column:
+    """The `values` around `payload` if nothing in them is malformed and the second `is_end`, otherwise null."""
+    wrapped = F.concat(F.lit('{"values":['), _tagged(payload), F.lit(f",{_END}]}}"))
+    parsed = F.from_json(wrapped, record(values=ArrayType(element), corrupt=StringType()), _STRICT)
 
+    def checked(result: Column) -> Column:
+        return F.when(result["corrupt"].isNull() & is_end(F.get(result["values"], 1)), result["values"])
 
-def parse_object(payload: Column, names: Sequence[str]) -> Column:
-    """Parse UTF-8 bytes for the named fields. Pass the result to `is_object` and `token`."""
-    fields = [StructField(name, StringType()) for name in (*(_TAG + name for name in names), _END_NAME)]
-    return F.from_json(_prepared(payload), ArrayType(StructType(fields)), _STRICT)
+    # Passing the result through a lambda parses the text once, instead of once per mention.
+    return F.transform(F.array(parsed), checked)[0]
 
 
-def is_object(parsed: Column) -> Column:
-    """Whether the payload behind `parsed` is exactly one JSON object."""
-    return F.get(parsed, 1)[_END_NAME].isNotNull() & F.get(parsed, 0).isNotNull()
+def parse_object(payload: Column, names: Iterable[str]) -> Column:
+    """The tokens of the named fields, for `token`; null unless `payload` is exactly one UTF-8 JSON object."""
+    fields = record(**{_TAG + name: StringType() for name in names}, end=StringType())
+    return _checked_values(payload, fields, lambda second: second["end"].isNotNull())[0]
 
 
 def is_one_value(payload: Column) -> Column:
     """Whether `payload` is exactly one JSON value of any type. This parses it anew."""
-    return F.get(F.from_json(_prepared(payload), "array<string>", _STRICT), 1).eqNullSafe(_END)
+    return _checked_values(payload, StringType(), lambda second: second == _END).isNotNull()
 
 
-def token(parsed: Column, name: str) -> Column:
+def token(tokens: Column, name: str) -> Column:
     """A field's token, null if the field is absent or null. Of a repeated name the last value counts."""
-    return F.get(parsed, 0)[_TAG + name]
+    return tokens[_TAG + name]
 
 
 def fits(token: Column, kind: DataType) -> Column:
@@ -67,8 +77,10 @@ def typed(token: Column, kind: DataType) -> Column:
     if kind.typeName() in ("string", "timestamp"):
         text = F.substr(token, F.lit(len(_TAG) + 1))
         return text if kind.typeName() == "string" else parse_timestamp(text)
-    # A number beyond the range of a double has the token "Infinity", quotes included.
-    return F.btrim(token, F.lit('"')).try_cast(kind)
+    if kind.typeName() == "double":
+        # A number beyond the range of a double has the token "Infinity", quotes included.
+        token = F.btrim(token, F.lit('"'))
+    return token.try_cast(kind)
 
 
 def lenient_number(token: Column, kind: DataType) -> Column:

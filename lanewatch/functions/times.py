@@ -16,6 +16,7 @@ _ISO_TEXT = (
     r"([T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?"
     r"(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?\z"
 )
+_OFFSET_LENGTH = len("+HH:mm")
 
 
 def micros(duration: timedelta) -> int:
@@ -75,10 +76,13 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
     return in_minutes(micros_between(start, end))
 
 
+def _epoch_wall_clock() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
 def iso_timestamp(ts: Column | str) -> Column:
     """`2025-03-01T08:05:09.120000+00:00`, without the fraction when it is zero. Null is `None`."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    wall_clock = F.timestamp_add("SECOND", slot_number(ts, SECOND), epoch).cast("string")
+    wall_clock = F.timestamp_add("SECOND", slot_number(ts, SECOND), _epoch_wall_clock()).cast("string")
     fraction = slot_offset(ts, SECOND)
     digits = F.when(fraction > 0, F.concat(F.lit("."), F.lpad(fraction.cast("string"), 6, "0"))).otherwise("")
     text = F.concat(F.replace(wall_clock, F.lit(" "), F.lit("T")), digits, F.lit("+00:00"))
@@ -91,11 +95,12 @@ def parse_timestamp(text: Column) -> Column:
     Missing parts default to midnight and UTC, and fractions are cut to microseconds. Any other
     text and impossible dates give null; a plain cast would also accept `2025` or `12:30:00`.
     """
-    zone = F.regexp_extract(text, r"\A.{16}[^Z+-]*(.*)", 1)
-    local = F.left(text, F.length(text) - F.length(zone))
-    missing_parts = F.substr(F.lit("0000-00-00T00:00:00"), F.length(local) + 1)
-    as_if_utc = F.concat(local, missing_parts, F.lit("Z")).try_cast("timestamp")
-    zone_minutes = F.substring(zone, 2, 2).try_cast("long") * 60 + F.substring(zone, 5, 2).try_cast("long")
-    minutes_ahead = F.coalesce(F.when(zone.startswith("-"), -zone_minutes).otherwise(zone_minutes), F.lit(0))
-    instant = F.timestamp_micros(F.unix_micros(as_if_utc) - minutes_ahead * micros(MINUTE))
-    return F.when(text.rlike(_ISO_TEXT), instant)
+    has_offset = (F.length(text) > len("yyyy-MM-dd")) & F.substring(text, -_OFFSET_LENGTH, 1).isin("+", "-")
+    zone_length = F.when(has_offset, _OFFSET_LENGTH).when(text.endswith("Z"), 1).otherwise(0)
+    wall_clock = text.substr(F.lit(1), F.length(text) - zone_length).try_cast("timestamp_ntz")
+    # The offset is applied by hand because Spark's own stop at 18 hours.
+    offset_minutes = F.substring(text, -5, 2).try_cast("long") * 60 + F.substring(text, -2, 2).try_cast("long")
+    sign = F.when(F.substring(text, -_OFFSET_LENGTH, 1) == "-", -1).otherwise(1)
+    ahead_of_utc = F.when(has_offset, sign * offset_minutes * micros(MINUTE)).otherwise(0)
+    since_epoch = ((wall_clock - _epoch_wall_clock()).cast("decimal(18, 6)") * micros(SECOND)).cast("long")
+    return F.when(text.rlike(_ISO_TEXT), F.timestamp_micros(since_epoch - ahead_of_utc))

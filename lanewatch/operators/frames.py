@@ -5,10 +5,13 @@ layout, so the schema id is reported but not consulted. A bad message never stop
 row, with the reason in `error`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lanewatch.functions.avro import AvroRecord
+from lanewatch.functions.avro import decode_record
 from lanewatch.plans.columns import with_costly_column
 from lanewatch.schemas import GPS_POINT, MESSAGE, RAW_TOPIC, REJECTED_MESSAGE, SHIPMENT_EVENT, STATUSES
 
@@ -29,21 +32,20 @@ def split_frames(messages: DataFrame) -> DataFrame:
     )
 
 
-def _decode(messages: DataFrame, layout: AvroRecord) -> DataFrame:
-    record = F.col("_record")
-    unpacked = with_costly_column(split_frames(messages), "_record", layout.unpack(F.col("body")))
-    checked = unpacked.withColumn("error", F.coalesce("error", F.when(~layout.is_valid(record), "bad_body")))
-    return checked.select(*messages.columns, *layout.fields(record, F.col("error").isNull()), "error")
+def _decode(messages: DataFrame, schema: StructType, **enums: Sequence[str]) -> DataFrame:
+    decoded = with_costly_column(split_frames(messages), "_record", decode_record(F.col("body"), schema, enums))
+    error = F.when(F.col("_record").isNull(), F.coalesce("error", F.lit("bad_body")))
+    return decoded.select(*messages.columns, "_record.*", error.alias("error"))
 
 
 def decode_shipments(messages: DataFrame) -> DataFrame:
     """Add the seven shipment fields as sent, and `error`: a frame fault, `bad_body` or null."""
-    return _decode(messages, AvroRecord(SHIPMENT_EVENT, enums={"status": STATUSES}))
+    return _decode(messages, SHIPMENT_EVENT, status=STATUSES)
 
 
 def decode_gps(messages: DataFrame) -> DataFrame:
     """Add the seven GPS fields as sent, and `error`: a frame fault, `bad_body` or null."""
-    return _decode(messages, AvroRecord(GPS_POINT))
+    return _decode(messages, GPS_POINT)
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -6,13 +6,15 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from lanewatch.functions import strict_json
 from lanewatch.functions.times import iso_timestamp
 from lanewatch.plans.columns import with_costly_column
 from lanewatch.schemas import ALERT_MESSAGE, ALERT_TOPIC, FEATURE, FEATURE_TOPIC
 
+_TOKENS = "_tokens"
+
 
 def publish_json(rows: DataFrame, topic: str, fields: Sequence[str]) -> DataFrame:
     """One message per row: a UTF-8 JSON object of `fields`, nulls included and times as ISO text.
@@ -29,6 +31,12 @@ def publish_json(rows: DataFrame, topic: str, fields: Sequence[str]) -> DataFram
     )
 
 
+def read_published(messages: DataFrame, schema: StructType) -> DataFrame:
+    """Add the fields of messages that `publish_json` wrote. Unlike `parse_json`, this takes them on trust."""
+    parsed = messages.withColumn("_record", F.from_json(F.col("payload").cast("string"), schema))
+    return parsed.select(*messages.columns, "_record.*")
+
+
 def route_by_topic(
     messages: DataFrame, feature_topic: str = FEATURE_TOPIC, alert_topic: str = ALERT_TOPIC
 ) -> tuple[DataFrame, DataFrame]:
@@ -36,29 +44,30 @@ def route_by_topic(
     return messages.where(F.col("topic") == feature_topic), messages.where(F.col("topic") == alert_topic)
 
 
-def _with_record(
-    messages: DataFrame, name: str, schema: StructType, applies: Column, lenient_numbers: Collection[str] = ()
-) -> DataFrame:
-    """Where `applies`, add either the typed struct `name` or the reason `NAME_error`."""
-    payload, parsed = F.col("payload"), F.col("_parsed")
-    checks, values = [], []
-    for field in schema:
-        token = strict_json.token(parsed, field.name)
-        if field.name in lenient_numbers:
-            values.append(strict_json.lenient_number(token, field.dataType).alias(field.name))
-        else:
-            checks.append(strict_json.fits(token, field.dataType))
-            values.append(strict_json.typed(token, field.dataType).alias(field.name))
-    error = (
-        F.when(strict_json.is_object(parsed), F.when(~reduce(and_, checks), "wrong_type"))
-        .when(strict_json.is_one_value(payload), "not_object")
-        .otherwise("bad_json")
-    )
+def _with_tokens(messages: DataFrame, applies: Column, *schemas: StructType) -> DataFrame:
+    """Parse the payloads for which `applies` holds, once, for the fields of all the `schemas`."""
+    names = [name for schema in schemas for name in schema.names]
+    return with_costly_column(messages, _TOKENS, F.when(applies, strict_json.parse_object(F.col("payload"), names)))
+
+
+def _fits(schema: StructType, lenient_numbers: Collection[str] = ()) -> Column:
+    checked = (f for f in schema if f.name not in lenient_numbers)
+    return reduce(and_, (strict_json.fits(strict_json.token(F.col(_TOKENS), f.name), f.dataType) for f in checked))
+
+
+def _record(schema: StructType, lenient_numbers: Collection[str] = ()) -> Column:
+    def value(field: StructField) -> Column:
+        read = strict_json.lenient_number if field.name in lenient_numbers else strict_json.typed
+        return read(strict_json.token(F.col(_TOKENS), field.name), field.dataType).alias(field.name)
+
+    return F.struct(*map(value, schema))
+
+
+def _error(fits: Column) -> Column:
     return (
-        with_costly_column(messages, "_parsed", F.when(applies, strict_json.parse_object(payload, schema.names)))
-        .withColumn(f"{name}_error", F.when(applies, error))
-        .withColumn(name, F.when(applies & F.col(f"{name}_error").isNull(), F.struct(*values)))
-        .drop("_parsed")
+        F.when(F.col(_TOKENS).isNotNull(), F.when(~fits, "wrong_type"))
+        .when(strict_json.is_one_value(F.col("payload")), "not_object")
+        .otherwise("bad_json")
     )
 
 
@@ -67,8 +76,9 @@ def parse_json(messages: DataFrame, schema: StructType) -> DataFrame:
 
     Absent fields and unreadable times are null and unknown fields are ignored, so `{}` is accepted.
     """
-    parsed = _with_record(messages, "_record", schema, F.lit(True))
-    return parsed.select(*messages.columns, "_record.*", F.col("_record_error").alias("error"))
+    judged = with_costly_column(_with_tokens(messages, F.lit(True), schema), "error", _error(_fits(schema)))
+    parsed = judged.withColumn("_record", F.when(F.col("error").isNull(), _record(schema)))
+    return parsed.select(*messages.columns, "_record.*", "error")
 
 
 def triage_messages(
@@ -86,10 +96,15 @@ def triage_messages(
     Fields named in `lenient_numbers` may also be strings, and are null instead of an error if unreadable.
     """
     is_feature, is_alert = F.col("topic") == feature_topic, F.col("topic") == alert_topic
-    parsed = _with_record(messages, "feature", feature_schema, is_feature, lenient_numbers)
-    parsed = _with_record(parsed, "alert", alert_schema, is_alert, lenient_numbers)
-    error = F.coalesce("feature_error", "alert_error")
+    fits = F.when(is_feature, _fits(feature_schema, lenient_numbers)).otherwise(_fits(alert_schema, lenient_numbers))
+    parsed = _with_tokens(messages, is_feature | is_alert, feature_schema, alert_schema)
+    judged = with_costly_column(parsed, "error", F.when(is_feature | is_alert, _error(fits)))
+    is_sound = F.col("error").isNull()
     kind = F.when(is_feature, "feature").when(is_alert, "alert").otherwise("other_topic")
-    return parsed.select(
-        *messages.columns, "feature", "alert", error.alias("error"), F.coalesce(error, kind).alias("outcome")
+    return judged.select(
+        *messages.columns,
+        F.when(is_feature & is_sound, _record(feature_schema, lenient_numbers)).alias("feature"),
+        F.when(is_alert & is_sound, _record(alert_schema, lenient_numbers)).alias("alert"),
+        "error",
+        F.coalesce("error", kind).alias("outcome"),
     )

@@ -75,8 +75,8 @@ def publish_feature_json(spark: SparkSession, data_dir: str) -> DataFrame:
     target = scratch_folder(spark, "feature-json").path
     publish(messages.publish_json(derive_features(spark, data_dir), FEATURE_TOPIC, FEATURE.names), target, batch_id=0)
     as_written = record(**{**{f.name: f.dataType for f in FEATURE}, "event_ts": StringType()})
-    fields = F.from_json(F.col("payload").cast("string"), as_written)
-    return read_topics(spark, target, [FEATURE_TOPIC]).withColumn("fields", fields).select("seq", "topic", "fields.*")
+    published = messages.read_published(read_topics(spark, target, [FEATURE_TOPIC]), as_written)
+    return published.select("seq", "topic", *FEATURE.names)
 
 
 def json_message_triage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lanewatch.operators.delays import KEY
 from lanewatch.operators.insights import kpi_overview, top_delays
-from lanewatch.operators.messages import parse_json
+from lanewatch.operators.messages import read_published
 from lanewatch.plans.columns import with_summary
 from lanewatch.plans.scratch import scratch_folder
 from lanewatch.queries.alerting import RUNNING_DELAY_STATS_SQL
@@ -38,7 +38,7 @@ def shipment_stream_processor(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = ProcessorOutputs(f"{out}/raw", f"{out}/rejects", f"{out}/feature_json", f"{out}/alert_json")
     log = Replay(load(spark, data_dir, "shipment_messages"))
     run_replay(partial(start_processor, log.stream, outputs, checkpoint, every=DRAIN), log)
-    return parse_json(read_topics(spark, outputs.alert_json, [ALERT_TOPIC]), ALERT).select("seq", *ALERT.names)
+    return read_published(read_topics(spark, outputs.alert_json, [ALERT_TOPIC]), ALERT).select("seq", *ALERT.names)
 
 
 def ingest_to_top_delays(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:

@@ -6,9 +6,10 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from lanewatch.functions.avro import AvroRecord
+from lanewatch.functions.avro import decode_record
 from lanewatch.operators import frames
 from lanewatch.schemas import GPS_POINT, SHIPMENT_EVENT, record
 from tests import by_hand
@@ -80,9 +81,9 @@ def test_filtering_on_the_result_does_not_decode_twice(spark):
     assert plan.count("unpack_avro(") == 1
 
 
-def test_unsupported_field_types_are_refused():
+def test_unsupported_field_types_are_refused(spark):
     with pytest.raises(ValueError, match="boolean"):
-        AvroRecord(record(flag=BooleanType()))
+        decode_record(F.col("body"), record(flag=BooleanType()))
 
 
 def _damaged(frame: bytes, position: int, removed: int, inserted: bytes) -> bytes:

@@ -22,7 +22,8 @@ OUTCOMES = [
     (b'{"hub_id": {"a": 1, "a": 2}, "hub_id": "last wins"}', "alert"),
     (b'{"delay_rate": 1, "total_events": -2147483648}', "alert"),
     (b'{"delay_rate": 1e-7, "is_delayed": "belongs to the other topic"}', "alert"),
-    (b'{"_end_of_message": [1]}', "alert"),
+    (b'{"end": 1, "values": [], "corrupt": "x"}', "alert"),
+    (rb'{"hub_id": "ends in a backslash \\", "route_id": "\"quoted\" \\\""}', "alert"),
     (b'{"hub_id": "first", "hub_id": 1}', "wrong_type"),
     (b'{"hub_\\u0069d": true}', "wrong_type"),
     (b'{"hub_id": {"a": 1, "a": 2}}', "wrong_type"),
@@ -42,6 +43,8 @@ OUTCOMES = [
     (b"{}{}", "bad_json"),
     (b"{},{}", "bad_json"),
     (b"{}]", "bad_json"),
+    (b'{},{"end":1}]}', "bad_json"),
+    (b'{"delay_rate": "0.\n}', "bad_json"),
     (b"{} x", "bad_json"),
     (b'{"hub_id": "A",}', "bad_json"),
     (b"{'hub_id': 'A'}", "bad_json"),
@@ -91,7 +94,7 @@ def test_an_alert_counts_whatever_its_rate_looks_like(spark):
 
 def test_filtering_on_the_result_does_not_parse_again(spark):
     parsed = parse_json(alert_log(spark, [b"{}"]), ALERT).where("error IS NULL AND total_events > 1")
-    assert plan_of(parsed).count("StructField(route_id,VariantType") == 1
+    assert plan_of(parsed).count("StructField( route_id,StringType") == 1
 
 
 def test_features_survive_the_trip_through_json(spark, odd_dir, as_if_large):
