@@ -56,19 +56,28 @@ def alert_updates(alert: Column) -> Column:
 
 
 def fold_updates(rows: DataFrame, updates: Column) -> DataFrame:
-    """The value of every series after the `updates` of all rows. A gauge shows its last reading by `seq`."""
-    steps = rows.select("seq", F.inline(updates)).where(F.col("metric").isNotNull())
+    """The value of every series after the `updates` of all rows, each made `repeats` times.
+
+    A gauge shows its last reading by `seq`.
+    """
+    steps = rows.select("seq", "repeats", F.inline(updates)).where(F.col("metric").isNotNull())
     last_reading = F.max_by("reading", F.when(F.col("reading").isNotNull(), F.col("seq")))
-    return steps.groupBy(*EVENT_SERIES).agg(F.coalesce(last_reading, F.count("*").cast("double")).alias("metric_value"))
+    return steps.groupBy(*EVENT_SERIES).agg(F.coalesce(last_reading, F.sum("repeats")).alias("metric_value"))
 
 
 def _feature_metrics(features: DataFrame) -> DataFrame:
-    return fold_updates(features, feature_updates(F.struct("route_id", "hub_id", "status", "is_delayed")))
+    labels = ["route_id", "hub_id", "status", "is_delayed"]
+    alike = features.groupBy(*labels).agg(F.count("*").alias("repeats"), F.lit(0).alias("seq"))
+    return fold_updates(alike, feature_updates(F.struct(*labels)))
 
 
 def _alert_metrics(alerts: DataFrame) -> DataFrame:
-    rate = F.col("delay_rate").try_cast("double").alias("delay_rate")
-    return fold_updates(alerts, alert_updates(F.struct("route_id", "hub_id", "alert_type", rate)))
+    labels, rate = ["route_id", "hub_id", "alert_type"], F.col("delay_rate").try_cast("double")
+    rated_at = F.when(rate.isNotNull(), F.col("seq"))
+    alike = alerts.groupBy(*labels).agg(
+        F.count("*").alias("repeats"), F.max(rated_at).alias("seq"), F.max_by(rate, rated_at).alias("delay_rate")
+    )
+    return fold_updates(alike, alert_updates(F.struct(*labels, "delay_rate")))
 
 
 def _counter(metrics: DataFrame, name: str, detail: str | None = None) -> DataFrame:

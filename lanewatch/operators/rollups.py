@@ -1,11 +1,12 @@
 """Volumes and delay rates by day, hour, route and hub."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewatch.functions.labels import filled
+from lanewatch.functions.labels import filled, null_if_empty
 from lanewatch.functions.sketches import distinct_sketch
 from lanewatch.functions.times import HOUR, clock, slot_start, utc_date
 
@@ -13,27 +14,53 @@ _TRAILING_HOURS = 24
 _WEEK_DAYS = 7
 
 
+def _first_in_group(dimensions: Sequence[str]) -> list[Column]:
+    """For each grouping id of a cube on three `dimensions`, whether a row is its shipment's first in its group.
+
+    Sorting by one rotation of the dimensions lines up the groups of all its prefixes, and the three rotations
+    between them have every subset as a prefix.
+    """
+
+    def grouping_id(held: Sequence[str]) -> int:
+        return sum(1 << bit for bit, name in enumerate(reversed(dimensions)) if name not in held)
+
+    firsts = {}
+    for turn in range(len(dimensions)):
+        rotation = [*dimensions[turn:], *dimensions[:turn]]
+        in_order = Window.partitionBy("shipment_id").orderBy(*rotation)
+        is_first = F.row_number().over(in_order) == 1
+        firsts.setdefault(grouping_id([]), is_first)
+        for size, name in enumerate(rotation, start=1):
+            is_first |= ~F.lag(name).over(in_order).eqNullSafe(F.col(name))
+            firsts.setdefault(grouping_id(rotation[:size]), is_first)
+    return [firsts[number] & F.col("shipment_id").isNotNull() for number in sorted(firsts)]
+
+
 def delay_rollup(features: DataFrame) -> DataFrame:
     """Events, delay rate and exact distinct shipments for every subset of day, route and hub.
 
     `by_day`, `by_route` and `by_hub` tell a subtotal from a group whose value is null.
+
+    A cube with a distinct count would shuffle eight copies of every shipment. Instead each shipment is marked
+    once per group, among its own rows, of which it has at most one per day, route and hub. The marks can simply
+    be added up, so the cube runs on the small table of totals.
     """
-    dimensions = {"by_day": "event_date", "by_route": "route_id", "by_hub": "hub_id"}
-    shipment = F.when(filled("shipment_id"), F.col("shipment_id")).alias("shipment_id")
-    # The cube makes eight copies of its input, so a shipment's scans are combined first.
-    combined = features.groupBy(utc_date("event_ts").alias("event_date"), "route_id", "hub_id", shipment).agg(
-        F.count("*").alias("scans"), F.count_if("is_delayed").alias("delayed_scans")
+    flags = {"by_day": "event_date", "by_route": "route_id", "by_hub": "hub_id"}
+    dimensions = list(flags.values())
+    day, shipment = utc_date("event_ts").alias("event_date"), null_if_empty("shipment_id").alias("shipment_id")
+    sightings = features.groupBy(day, "route_id", "hub_id", shipment).agg(
+        F.count("*").alias("events"), F.count_if("is_delayed").alias("delayed_events")
     )
+    marks = {f"first_{number}": is_first.cast("int") for number, is_first in enumerate(_first_in_group(dimensions))}
+    sums = [F.sum(name).alias(name) for name in ("events", "delayed_events", *marks)]
+    totals = sightings.withColumns(marks).groupBy(*dimensions).agg(*sums)
+    held = [(F.grouping(name) == 0).alias(flag) for flag, name in flags.items()]
     return (
-        combined.cube(*dimensions.values())
-        .agg(
-            *((F.grouping(column) == 0).alias(flag) for flag, column in dimensions.items()),
-            F.sum("scans").alias("events"),
-            F.sum("delayed_scans").alias("delayed_events"),
-            (F.sum("delayed_scans") / F.sum("scans")).alias("delay_rate"),
-            F.count_distinct("shipment_id").alias("shipments"),
-        )
-        .select(*dimensions, *dimensions.values(), "events", "delayed_events", "delay_rate", "shipments")
+        totals.cube(*dimensions)
+        .agg(*held, *sums, F.grouping_id().cast("int").alias("grouping_id"))
+        .withColumn("delay_rate", F.col("delayed_events") / F.col("events"))
+        .withColumn("shipments", F.array(*marks)[F.col("grouping_id")])
+        .select(*flags, *dimensions, "events", "delayed_events", "delay_rate", "shipments")
     )
 
 

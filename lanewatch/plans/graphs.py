@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lanewatch.plans.scratch import materialize, materialize_and_measure
 
 SQUARING_NODES = 256
+_SQUARING_TASKS = 4
 _NEGLIGIBLE = 1e-12
 _MAX_PASSES = 2000
 
@@ -42,21 +43,28 @@ def propagate(seeds: DataFrame, edges: DataFrame, squaring_nodes: int = SQUARING
     return settle(graph).select(F.col("target").alias("node"), F.col("weight").alias("value"))
 
 
+def _by_source(paths: DataFrame) -> DataFrame:
+    """Share the sources among the cores. A join multiplies these few rows, which Spark would leave in one task."""
+    return paths.repartition(min(paths.sparkSession.sparkContext.defaultParallelism, _SQUARING_TASKS), "source")
+
+
 def _followed_by(paths: DataFrame, edges: DataFrame) -> DataFrame:
-    joined = paths.alias("a").join(edges.alias("b"), F.col("a.target") == F.col("b.source"))
+    joined = paths.alias("a").join(edges.alias("b"), F.col("a.target").eqNullSafe(F.col("b.source")))
     return joined.select("a.source", "b.target", (F.col("a.weight") * F.col("b.weight")).alias("weight"))
 
 
 def _settle_by_squaring(graph: DataFrame) -> DataFrame:
     is_seed = F.col("source").isNull()
+    # A loop from nowhere to nowhere carries what the seeds have reached so far into the next pass.
+    graph = graph.unionByName(graph.sparkSession.range(1).select(F.lit(1.0).alias("weight")), allowMissingColumns=True)
     for _ in passes():
-        doubled = _followed_by(graph, graph).unionByName(graph.where(is_seed))
+        doubled = _followed_by(_by_source(graph), F.broadcast(graph))
         graph, left = materialize_and_measure(
             doubled.groupBy("source", "target").agg(F.sum("weight").alias("weight")),
             weight=F.sum(F.when(~is_seed, F.col("weight"))),
         )
         if (left["weight"] or 0) <= _NEGLIGIBLE:
-            return graph.where(is_seed)
+            return graph.where(is_seed & F.col("target").isNotNull())
 
 
 def _settle_by_steps(graph: DataFrame) -> DataFrame:
@@ -91,7 +99,7 @@ def cheapest_paths(edges: DataFrame, squaring_nodes: int = SQUARING_NODES) -> Da
     nodes = paths.select(F.explode(F.array("source", "target"))).distinct()
     squaring = size["edges"] <= squaring_nodes**2 and nodes.count() <= squaring_nodes
     for _ in passes():
-        heads, tails = (paths, paths) if squaring else (paths.where("is_new"), single_edges)
+        heads, tails = (_by_source(paths), F.broadcast(paths)) if squaring else (paths.where("is_new"), single_edges)
         longer = (
             heads.alias("a")
             .join(tails.alias("b"), F.col("a.target") == F.col("b.source"))

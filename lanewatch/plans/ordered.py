@@ -23,7 +23,7 @@ from lanewatch.plans.ranges import range_number
 
 MIN_BLOCK_ROWS_SETTING = "spark.lanewatch.minBlockRows"
 _DEFAULT_MIN_BLOCK_ROWS = 50_000
-_BLOCKS_PER_PARTITION = 4
+_BLOCKS_PER_PARTITION = 8
 _MAX_CUTS = 32_768
 _PROBES_PER_BLOCK = 16
 

@@ -17,7 +17,7 @@ from lanewatch.schemas import (
     record,
 )
 from lanewatch.sources.stored import load
-from lanewatch.sources.topics import publish, read_topics
+from lanewatch.sources.topics import message_target, read_topics
 
 
 def _logs(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
@@ -73,7 +73,8 @@ def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_feature_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every event's features as a JSON message, and read the messages back with their times as text."""
     target = scratch_folder(spark, "feature-json").path
-    publish(messages.publish_json(derive_features(spark, data_dir), FEATURE_TOPIC, FEATURE.names), target, batch_id=0)
+    as_json = messages.publish_json(derive_features(spark, data_dir), FEATURE_TOPIC, FEATURE.names)
+    message_target(spark, target).append(as_json, 0)
     as_written = record(**{**{f.name: f.dataType for f in FEATURE}, "event_ts": StringType()})
     published = messages.read_published(read_topics(spark, target, [FEATURE_TOPIC]), as_written)
     return published.select("seq", "topic", *FEATURE.names)

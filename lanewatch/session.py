@@ -17,20 +17,17 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# State that grows with the number of shipments or messages has to live off the heap.
-LARGE_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 LOCAL_SETTINGS = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run inside one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def cluster_session(app_name: str = "lanewatch") -> SparkSession:
     """A session whose master, resources and `spark.checkpoint.dir` come from `spark-submit`."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **LARGE_STATE_SETTINGS}).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -29,10 +29,16 @@ class DatabaseTable:
         self._connections, self._batch_size = connections, batch_size
 
     def read(self) -> DataFrame:
-        """The whole table, read over several connections in ranges of `seq`."""
-        first, last = self._scan(query=f"SELECT MIN(seq) AS first_seq, MAX(seq) AS last_seq FROM {self._name}").first()
-        ranges = {"partitionColumn": "seq", "lowerBound": first or 0, "upperBound": last or 0}
-        return self._conformed(self._scan(dbtable=self._name, numPartitions=self._connections, **ranges))
+        """The whole table, read over several connections in ranges of `seq`.
+
+        A table that was filled by other means may have a serial `id` instead, which then serves as `seq`.
+        """
+        order = "seq" if "seq" in self._scan(dbtable=self._name).columns else "id"
+        bounds = f'SELECT MIN("{order}") AS first_seq, MAX("{order}") AS last_seq FROM {self._name}'
+        first, last = self._scan(query=bounds).first()
+        ranges = {"partitionColumn": order, "lowerBound": first or 0, "upperBound": last or 0}
+        stored = self._scan(dbtable=self._name, numPartitions=self._connections, **ranges)
+        return self._conformed(stored.withColumnRenamed(order, "seq"))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Insert the rows whose `seq` is not stored yet, so that a batch cut short by a crash is completed.

@@ -24,6 +24,10 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._location())
 
+    def size(self) -> int:
+        """The bytes of all files inside, 0 if the folder does not exist."""
+        return self._files.getContentSummary(self._location()).getLength() if self.exists() else 0
+
     def numbers(self, label: str) -> list[int]:
         """Each N for which there is a folder `label=N` inside, in rising order."""
         entries = self._files.globStatus(self._hadoop_path(f"{self.path}/{label}=*")) or []

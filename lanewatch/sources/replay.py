@@ -14,6 +14,7 @@ from lanewatch.sources.topics import stream_folder
 
 _MIN_SLICES = 3
 _ROWS_PER_CORE_AND_SLICE = 2_000_000
+_MIN_FILE_ROWS = 25_000
 
 
 class Replay:
@@ -26,15 +27,15 @@ class Replay:
 
     def __init__(self, rows: DataFrame, order: str = "seq", slices: int | None = None):
         spark = rows.sparkSession
-        if slices is None:
-            slice_rows = _ROWS_PER_CORE_AND_SLICE * spark.sparkContext.defaultParallelism
-            slices = max(_MIN_SLICES, math.ceil(rows.count() / slice_rows))
-        self.slices = slices
+        row_count, cores = rows.count(), spark.sparkContext.defaultParallelism
+        self.slices = slices or max(_MIN_SLICES, math.ceil(row_count / (_ROWS_PER_CORE_AND_SLICE * cores)))
         rank = F.unix_micros(order) if dict(rows.dtypes)[order] == "timestamp" else F.col(order)
-        sliced = rows.withColumn("slice", range_number(rank, even_cuts(rows, rank, slices)))
+        sliced = rows.withColumn("slice", range_number(rank, even_cuts(rows, rank, self.slices)))
 
         self._waiting = OwnedFolder(spark, scratch_folder(spark, "slices").path)
-        sliced.write.partitionBy("slice").mode("append").parquet(self._waiting.path)
+        # A file per core lets each micro-batch be decoded in parallel, however few files the table has.
+        file_rows = max(_MIN_FILE_ROWS, row_count // (self.slices * cores))
+        sliced.write.option("maxRecordsPerFile", file_rows).parquet(self._waiting.path, "append", partitionBy="slice")
         if not self._waiting.numbers("slice"):
             # An empty table is one empty batch, so that the job still creates its outputs.
             rows.limit(0).write.parquet((self._waiting / "slice=0").path)

@@ -33,14 +33,19 @@ def stream_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `name` from a folder that holds each table as `NAME.parquet`."""
-    return read_table(spark, name, f"{data_dir}/{name}.parquet")
+    """The table `name` from a folder that holds each table as `NAME.parquet`, or from a `jdbc:` URL."""
+    return read_table(spark, name, data_dir if is_database(data_dir) else f"{data_dir}/{name}.parquet")
 
 
 def append_target(spark: SparkSession, name: str, location: str) -> AppendTable | DatabaseTable:
-    """Where a stream adds rows of the table `name`: a `jdbc:` URL or a folder. Created on first use."""
+    """Where a stream adds rows of the table `name`: a `jdbc:` URL or a folder. Created on first use.
+
+    Equal rows are all kept; a repeated batch is not.
+    """
     if is_database(location):
         return DatabaseTable(spark, location, name, TABLES[name])
+    if Folder(spark, location).numbers(VERSION):
+        raise ValueError(f"{location} is replaced by a batch job, so readers would not see appended rows")
     return AppendTable(spark, location, TABLES[name], EVENT_TIME.get(name))
 
 
@@ -49,16 +54,6 @@ def replace_target(spark: SparkSession, name: str, location: str) -> SnapshotTab
     return SnapshotTable(spark, location, TABLES[name], EVENT_TIME.get(name))
 
 
-def write_features(features: DataFrame, location: str, batch_id: int) -> None:
-    """Append one batch to a features table. Equal events are all kept; a repeated batch is not."""
-    append_target(features.sparkSession, "shipment_features", location).append(features, batch_id)
-
-
-def write_alerts(alerts: DataFrame, location: str, batch_id: int) -> None:
-    """Append one batch to an alerts table. Equal alerts are all kept; a repeated batch is not."""
-    append_target(alerts.sparkSession, "shipment_alerts", location).append(alerts, batch_id)
-
-
 def in_time_range(rows: DataFrame, ts: str, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
     """Rows with `start <= ts < end`. A table partitioned by day is read for those days only.
 

@@ -26,16 +26,15 @@ DELETED = "is_deleted"
 _VERSIONS_KEPT = 100
 
 
+class ForeignCheckpoint(RuntimeError):
+    """A stream's batch numbers do not continue those of the table that it writes to."""
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer recognises as empty."""
     return spark.range(0).limit(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
 
 
-def _compute_only(rows: DataFrame) -> None:
-    """Run a repeated batch without storing it: a stateful stream saves its state only if the batch runs."""
-    rows.write.format("noop").mode("append").save()
-
-
 class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, day_of: str | None = None):
         """`day_of` names a timestamp column by whose UTC day, `event_date`, the files are partitioned."""
@@ -61,13 +60,16 @@ class _Table:
             raise
         return staged
 
-    def _read(self, label: str, numbers: Sequence[int]) -> DataFrame:
+    def _read(self, folder: Folder, *partitions: StructField) -> DataFrame:
         day = [StructField(DAY_COLUMN, DateType())] if self._day_of else []
-        schema = StructType([*self.schema.fields, StructField(label, LongType()), *day])
-        if not numbers:
-            return no_rows(self.spark, schema)
-        paths = [f"{self.folder.path}/{label}={number}" for number in numbers]
-        return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+        schema = StructType([*self.schema.fields, *partitions, *day])
+        return self.spark.read.schema(schema).parquet(folder.path) if folder.exists() else no_rows(self.spark, schema)
+
+    def _skip_repeat(self, rows: DataFrame, label: str, number: int) -> None:
+        """Run a repeated batch without storing it: a stateful stream saves its state only if the batch runs."""
+        if (self.folder / f"{label}={number + 1}").exists():
+            raise ForeignCheckpoint(f"{self.folder.path} is past {label} {number}; use the checkpoint that wrote it")
+        rows.write.format("noop").mode("append").save()
 
 
 class AppendTable(_Table):
@@ -77,19 +79,19 @@ class AppendTable(_Table):
     """
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add `rows`, unless this batch has been added before."""
+        """Add `rows`, unless they repeat the last batch."""
         name = f"{BATCH}={batch_id}"
         if (self.folder / name).exists():
-            _compute_only(rows)
+            self._skip_repeat(rows, BATCH, batch_id)
         else:
             self._write(rows, name)
 
     def read(self) -> DataFrame:
-        return self.read_batches(self.folder.numbers(BATCH)).drop(BATCH)
+        return self.read_with_batch().drop(BATCH)
 
-    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, with their `batch` number."""
-        return self._read(BATCH, batch_ids)
+    def read_with_batch(self) -> DataFrame:
+        """All rows, with the number of the `batch` that added them."""
+        return self._read(self.folder, StructField(BATCH, LongType()))
 
 
 class SnapshotTable(_Table):
@@ -104,11 +106,11 @@ class SnapshotTable(_Table):
         return max((n for n in self.folder.numbers(VERSION) if before is None or n < before), default=-1)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Publish `rows` as the next version, or as `version` unless that has been published before."""
+        """Publish `rows` as the next version, or as `version` unless that repeats the last one."""
         latest = self.version()
         version = latest + 1 if version is None else version
         if version <= latest:
-            _compute_only(rows)
+            self._skip_repeat(rows, VERSION, version)
             return
         self._written.append(self._write(rows, f"{VERSION}={version}", rebalance=self._day_of is not None))
         if len(self._written) > _VERSIONS_KEPT:
@@ -116,8 +118,11 @@ class SnapshotTable(_Table):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current until version `before` was published."""
-        version = self.version(before)
-        return self._read(VERSION, [version] if version >= 0 else []).drop(VERSION)
+        return self._read(self.folder / f"{VERSION}={self.version(before)}")
+
+    def size(self) -> int:
+        """The bytes of the current version."""
+        return (self.folder / f"{VERSION}={self.version()}").size()
 
     def read_published(self) -> DataFrame:
         """The current rows of a table that has to exist."""
@@ -132,39 +137,44 @@ class StateTable(SnapshotTable):
     def before(self, batch_id: int) -> DataFrame:
         """The state that batch `batch_id` starts from, also when that batch is being repeated."""
         if self.version(before=batch_id) != batch_id - 1:
-            raise FileNotFoundError(f"{self.folder.path} lacks the state after batch {batch_id - 1}")
+            raise ForeignCheckpoint(f"{self.folder.path} lacks the state after batch {batch_id - 1}")
         return self.read(before=batch_id)
 
 
 class UpsertTable:
-    """A table with one current row per key, where a batch writes only the rows that it changes.
+    """A table with one current row per non-null key, where a batch writes only the rows that it changes.
 
-    Reading lays the recent changes over the last full copy. A new full copy is made every
-    `merge_every` batches, which bounds the number of rows that a key can have to that many.
+    Reading lays the changes over the last full copy. Every `check_every` batches, a new full copy is made if
+    the changes have outgrown the last one. The copying thus stays in proportion to the changes, however large
+    the table becomes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], merge_every: int = 50):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], check_every: int = 50):
+        self._spark, self._path = spark, path
         self._keys = list(keys)
-        self._merge_every = merge_every
+        self._check_every = check_every
         self._merged = SnapshotTable(spark, f"{path}/merged", schema)
-        change = StructType([*schema.fields, StructField(DELETED, BooleanType())])
-        self._changes = AppendTable(spark, f"{path}/changes", change)
+        self._change_schema = StructType([*schema.fields, StructField(DELETED, BooleanType())])
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or update one row per key. A row whose optional `is_deleted` is true removes its key."""
-        self._changes.append(rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False)), batch_id)
-        if batch_id - self._merged.version() >= self._merge_every:
+        merged_at = self._merged.version(before=batch_id)
+        changes = self._changes_after(merged_at)
+        changes.append(rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False)), batch_id)
+        if (batch_id - merged_at) % self._check_every == 0 and changes.folder.size() >= self._merged.size():
             self._merged.replace(self.read(before=batch_id + 1), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current until batch `before` was applied."""
         merged_at = self._merged.version(before)
-        recent = [n for n in self._changes.folder.numbers(BATCH) if merged_at < n and (before is None or n < before)]
-        merged = self._merged.read(merged_at + 1)
-        if not recent:
-            return merged
-        rows = self._changes.read_batches(recent).unionByName(
-            merged.withColumns({BATCH: F.lit(merged_at), DELETED: F.lit(False)})
-        )
+        changes = self._changes_after(merged_at).read_with_batch()
+        if before is not None:
+            changes = changes.where(F.col(BATCH) < before)
+        # A key has at most one change per batch.
         is_current = F.col(BATCH) == F.max(BATCH).over(Window.partitionBy(*self._keys))
-        return rows.withColumn("_keep", is_current & ~F.col(DELETED)).where("_keep").select(*merged.columns)
+        changed = changes.withColumn("_keep", is_current & ~F.col(DELETED)).where("_keep")
+        unchanged = self._merged.read(before=merged_at + 1).join(changes, self._keys, "left_anti")
+        return changed.select(*self._merged.schema.names).unionByName(unchanged)
+
+    def _changes_after(self, version: int) -> AppendTable:
+        return AppendTable(self._spark, f"{self._path}/changes/from-{version + 1}", self._change_schema)

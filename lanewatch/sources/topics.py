@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lanewatch.schemas import MESSAGE
+from lanewatch.schemas import MESSAGE, REJECTED_MESSAGE
 from lanewatch.sources.tables import AppendTable
 
 KAFKA_SCHEME = "kafka://"
@@ -47,31 +47,42 @@ def from_kafka_records(records: DataFrame, topics: Sequence[str]) -> DataFrame:
     )
 
 
-def stream_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def stream_folder(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """Follow the Parquet files that appear anywhere under `path`, starting with those already there.
 
-    Each micro-batch takes all new files, so folders that are published whole are never split.
+    Without `max_files`, each micro-batch takes all new files, so folders that are published whole are never
+    split. With it, files are taken oldest first, which keeps rows in order only if they were written in order.
     """
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(str(path))
+    limit = {} if max_files is None else {"maxFilesPerTrigger": max_files}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(str(path))
+
+
+def _spread(spark: SparkSession) -> dict[str, int]:
+    """A Kafka option that cuts partitions into offset ranges, so that even a single one is read on all cores."""
+    return {"minPartitions": spark.sparkContext.defaultParallelism}
 
 
 def read_topics(spark: SparkSession, source: str, topics: Sequence[str]) -> DataFrame:
     """Everything that `source` now holds for `topics`, as a table of messages."""
     if is_kafka(source):
-        return from_kafka_records(spark.read.format("kafka").options(**kafka_options(source, topics)).load(), topics)
+        reader = spark.read.format("kafka").options(**kafka_options(source, topics), **_spread(spark))
+        return from_kafka_records(reader.load(), topics)
     log = spark.read.schema(MESSAGE).option("recursiveFileLookup", "true").parquet(str(source))
     return log.where(F.col("topic").isin(*topics))
 
 
 def stream_topics(
-    spark: SparkSession, source: str, topics: Sequence[str], start: str = "earliest", max_messages: int | None = None
+    spark: SparkSession, source: str, topics: Sequence[str], batch_limit: int | None = None, start: str = "earliest"
 ) -> DataFrame:
-    """`topics` as one stream of messages. `start` and `max_messages`, a batch size, apply to Kafka."""
+    """`topics` as one stream of messages.
+
+    `batch_limit` spreads a backlog over several micro-batches: it counts messages on Kafka and files in a
+    folder. `start` is where a new subscription to Kafka begins.
+    """
     if not is_kafka(source):
-        return stream_folder(spark, source, MESSAGE).where(F.col("topic").isin(*topics))
-    reader = spark.readStream.format("kafka").options(**kafka_options(source, topics, start))
-    if max_messages is not None:
-        reader = reader.option("maxOffsetsPerTrigger", max_messages)
+        return stream_folder(spark, source, MESSAGE, batch_limit).where(F.col("topic").isin(*topics))
+    limit = {} if batch_limit is None else {"maxOffsetsPerTrigger": batch_limit}
+    reader = spark.readStream.format("kafka").options(**kafka_options(source, topics, start), **_spread(spark), **limit)
     return from_kafka_records(reader.load(), topics)
 
 
@@ -80,13 +91,21 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     return messages.select("topic", F.col("seq").cast("string").alias("key"), F.col("payload").alias("value"))
 
 
-def publish(messages: DataFrame, location: str, batch_id: int) -> None:
-    """Send one batch of messages, each to its topic.
+class KafkaLog:
+    """A Kafka cluster as the target of a stream. Each message goes to its own topic, at least once."""
 
-    A folder takes a batch exactly once and can be the source of another job. Kafka gets it at least once.
-    """
-    if is_kafka(location):
-        writer = to_kafka_records(messages).write.format("kafka")
-        writer.option("kafka.bootstrap.servers", location.removeprefix(KAFKA_SCHEME)).save()
-    else:
-        AppendTable(messages.sparkSession, location, MESSAGE).append(messages, batch_id)
+    def __init__(self, location: str):
+        self._servers = location.removeprefix(KAFKA_SCHEME)
+
+    def append(self, messages: DataFrame, batch_id: int) -> None:
+        to_kafka_records(messages).write.format("kafka").option("kafka.bootstrap.servers", self._servers).save()
+
+
+def message_target(spark: SparkSession, location: str) -> KafkaLog | AppendTable:
+    """Where a job publishes messages. A folder takes each batch exactly once and can be another job's source."""
+    return KafkaLog(location) if is_kafka(location) else AppendTable(spark, location, MESSAGE)
+
+
+def rejects_table(spark: SparkSession, path: str) -> AppendTable:
+    """Where a stream keeps the messages that it refused, each whole and with its reason."""
+    return AppendTable(spark, path, REJECTED_MESSAGE)

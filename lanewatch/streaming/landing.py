@@ -10,9 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lanewatch.operators.frames import accepted, decode_gps, rejected, without_accepted_payloads
 from lanewatch.operators.messages import triage_messages
 from lanewatch.plans.fanout import cached, run_together
-from lanewatch.schemas import REJECTED_MESSAGE
-from lanewatch.sources.stored import append_target, write_alerts, write_features
-from lanewatch.sources.tables import AppendTable
+from lanewatch.sources.stored import append_target
+from lanewatch.sources.topics import rejects_table
 from lanewatch.streaming.runner import COMMIT_INTERVAL, persist_stream
 
 
@@ -26,15 +25,17 @@ def start_timeseries_sink(
 ) -> StreamingQuery:
     """Store a mixed stream of feature and alert JSON in the two time-series tables."""
     spark = messages.sparkSession
-    reject_table = AppendTable(spark, rejects, REJECTED_MESSAGE)
+    stored_features = append_target(spark, "shipment_features", feature_table)
+    stored_alerts = append_target(spark, "shipment_alerts", alert_table)
+    reject_table = rejects_table(spark, rejects)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as triaged:
             features = triaged.where(F.col("outcome") == "feature").select("seq", "feature.*")
             alerts = triaged.where(F.col("outcome") == "alert").select("seq", "alert.*")
             writes = [
-                partial(write_features, features, feature_table, batch_id),
-                partial(write_alerts, alerts, alert_table, batch_id),
+                partial(stored_features.append, features, batch_id),
+                partial(stored_alerts.append, alerts, batch_id),
                 partial(reject_table.append, rejected(triaged), batch_id),
             ]
             run_together(spark, writes)
@@ -48,7 +49,7 @@ def start_gps_ingest(
     """Store a stream of framed GPS messages as typed points, with their values as sent."""
     spark = messages.sparkSession
     points = append_target(spark, "gps_points", point_table)
-    reject_table = AppendTable(spark, rejects, REJECTED_MESSAGE)
+    reject_table = rejects_table(spark, rejects)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as decoded:

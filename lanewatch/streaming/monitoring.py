@@ -45,7 +45,7 @@ def message_metrics(
     updates = F.when(outcome == "feature", feature_updates(F.col("feature"))).when(
         outcome == "alert", alert_updates(F.col("alert"))
     )
-    return fold_updates(triaged, updates)
+    return fold_updates(triaged.withColumn("repeats", F.lit(1)), updates)
 
 
 def start_metrics_exporter(

@@ -5,11 +5,11 @@ counters are kept in a table with one version per batch. Compared with a keyed s
 lets the hottest key be split across tasks and keeps the counting in the JVM.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lanewatch.operators.delays import (
@@ -23,11 +23,12 @@ from lanewatch.operators.delays import (
 from lanewatch.operators.frames import accepted, decode_shipments, raw_passthrough, rejected
 from lanewatch.operators.messages import publish_json
 from lanewatch.plans.fanout import cached, run_together
-from lanewatch.schemas import ALERT, ALERT_TOPIC, FEATURE, FEATURE_TOPIC, REJECTED_MESSAGE
-from lanewatch.sources.stored import write_alerts, write_features
-from lanewatch.sources.tables import AppendTable, StateTable
-from lanewatch.sources.topics import publish
-from lanewatch.streaming.runner import COMMIT_INTERVAL, persist_stream
+from lanewatch.schemas import ALERT, ALERT_TOPIC, FEATURE, FEATURE_TOPIC
+from lanewatch.sources.database import is_database
+from lanewatch.sources.stored import append_target
+from lanewatch.sources.tables import StateTable
+from lanewatch.sources.topics import is_kafka, message_target, rejects_table
+from lanewatch.streaming.runner import COMMIT_INTERVAL, BatchTarget, persist_stream
 
 
 @dataclass(frozen=True)
@@ -45,6 +46,22 @@ class ProcessorOutputs:
     feature_table: str | None = None
     alert_table: str | None = None
 
+    def open(self, spark: SparkSession) -> dict[str, BatchTarget]:
+        """The target of each chosen output, by the name of its field."""
+        chosen = {name: location for name, location in asdict(self).items() if location}
+        folders = [location for location in chosen.values() if not (is_kafka(location) or is_database(location))]
+        if len(set(folders)) < len(folders):
+            raise ValueError("each output needs a folder of its own")
+        openers = {
+            "raw": partial(message_target, spark),
+            "rejects": partial(rejects_table, spark),
+            "feature_json": partial(message_target, spark),
+            "alert_json": partial(message_target, spark),
+            "feature_table": partial(append_target, spark, "shipment_features"),
+            "alert_table": partial(append_target, spark, "shipment_alerts"),
+        }
+        return {name: openers[name](location) for name, location in chosen.items()}
+
 
 def start_processor(
     messages: DataFrame,
@@ -55,24 +72,25 @@ def start_processor(
 ) -> StreamingQuery:
     """Process a stream of shipment messages whose batches come in rising `seq`."""
     spark = messages.sparkSession
-    rejects = AppendTable(spark, outputs.rejects, REJECTED_MESSAGE)
     state = StateTable(spark, f"{checkpoint}/counters", COUNTERS)
+    targets = outputs.open(spark)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as decoded:
             features = shipment_features(accepted(decoded))
             counters = state.before(batch_id)
             alerts = delay_alerts(running_delay_stats(features, counters), rule)
-            deliveries = [
-                (publish, raw_passthrough(decoded), outputs.raw),
-                (publish, publish_json(features, FEATURE_TOPIC, FEATURE.names), outputs.feature_json),
-                (publish, publish_json(alerts, ALERT_TOPIC, ALERT.names), outputs.alert_json),
-                (write_features, features, outputs.feature_table),
-                (write_alerts, alerts, outputs.alert_table),
-            ]
-            writes = [partial(write, rows, location, batch_id) for write, rows, location in deliveries if location]
-            writes.append(partial(rejects.append, rejected(decoded), batch_id))
-            writes.append(partial(state.replace, delay_counters(features, counters), batch_id))
-            run_together(spark, writes)
+            rows = {
+                "raw": raw_passthrough(decoded),
+                "rejects": rejected(decoded),
+                "feature_table": features,
+                "alert_table": alerts,
+            }
+            if outputs.feature_json:
+                rows["feature_json"] = publish_json(features, FEATURE_TOPIC, FEATURE.names)
+            if outputs.alert_json:
+                rows["alert_json"] = publish_json(alerts, ALERT_TOPIC, ALERT.names)
+            writes = [partial(target.append, rows[name], batch_id) for name, target in targets.items()]
+            run_together(spark, [*writes, partial(state.replace, delay_counters(features, counters), batch_id)])
 
     return persist_stream(decode_shipments(messages), write_batch, checkpoint, every)

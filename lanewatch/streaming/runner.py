@@ -8,15 +8,25 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
 from threading import Event
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lanewatch.session import is_local
 from lanewatch.sources.folders import Folder
 
 COMMIT_INTERVAL = timedelta(seconds=5)
 DRAIN = None
 
+# State that grows with the number of shipments or messages has to live off the heap.
+OFF_HEAP_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # On local disk, and without Hadoop's native library, the default manager starts processes for every rename.
 _LOCAL_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -25,6 +35,20 @@ _LOCAL_CHECKPOINTS = {
 }
 
 
+class BatchTarget(Protocol):
+    """Whatever a stream can append its numbered micro-batches to: a folder, a database table or Kafka."""
+
+    def append(self, rows: DataFrame, batch_id: int, /) -> None: ...
+
+
+def _state_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    if not is_local(spark):
+        return OFF_HEAP_STATE
+    # Adaptive execution never merges state partitions, and Spark's default of 200 swamps one machine.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return one_per_core | (_LOCAL_CHECKPOINTS if Folder(spark, checkpoint).is_on_local_disk() else {})
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the `settings` that the session has no value for. A stream copies them as it starts."""
@@ -60,10 +84,8 @@ def persist_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_watermark).lower()}
-    if Folder(spark, checkpoint).is_on_local_disk():
-        settings |= _LOCAL_CHECKPOINTS
-    with _unless_set(spark, settings):
+    idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_watermark).lower()}
+    with _unless_set(spark, _state_defaults(spark, checkpoint) | idle_batches):
         return writer.start()
 
 
