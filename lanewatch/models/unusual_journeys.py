@@ -11,7 +11,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StringType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType
 
 from lanewatch.functions.labels import filled
 from lanewatch.functions.numbers import clamp, shrunk
@@ -37,6 +37,7 @@ _MODEL = record(
     signal=StringType(),
     bin=IntegerType(),
     journeys=LongType(),
+    in_bin=LongType(),
     as_extreme=LongType(),
 )
 
@@ -98,10 +99,10 @@ class JourneyNorms:
                 F.sum("in_bin").alias("journeys"),
             )
             .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(_TOP_BIN))))
+            .withColumn("in_bin", F.zeroifnull(F.col("histogram")[F.col("bin")]))
         )
-        from_the_top = Window.partitionBy(*scope).orderBy(F.desc("bin"))
-        as_extreme = F.sum(F.zeroifnull(F.col("histogram")[F.col("bin")])).over(from_the_top)
-        return cls(every_bin.select(*scope, "bin", "journeys", as_extreme.alias("as_extreme")))
+        as_extreme = F.sum("in_bin").over(Window.partitionBy(*scope).orderBy(F.desc("bin")))
+        return cls(every_bin.withColumn("as_extreme", as_extreme).select(*_MODEL.names))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -113,15 +114,13 @@ class JourneyNorms:
     def score(self, signals: DataFrame, unusual_from: float = 3.0) -> DataFrame:
         """Each shipment's `anomaly_score`, whether it `is_unusual`, and the signal that is most surprising.
 
-        The score is the summed surprise, standardised so that shipments with and without GPS compare: on
-        ordinary journeys a signal's surprise has a mean and a variance of at most about 1.
+        The score is how many standard deviations the summed surprise lies above what the shipment's signals
+        usually add up to, so shipments with and without GPS compare.
         """
+        network, routes = lookup_table(self._network_norms()), lookup_table(self.tails.where(~F.col("is_network")))
         tail_share = F.col("as_extreme") / F.col("journeys")
-        network_share = ((F.col("as_extreme") + 1) / (F.col("journeys") + 1)).alias("network_share")
-        network = lookup_table(self.tails.where("is_network").select("signal", "bin", network_share))
-        routes = lookup_table(self.tails.where(~F.col("is_network")))
         surprise = -F.log(shrunk(tail_share, F.col("journeys"), F.col("network_share"), _ROUTE_PRIOR_JOURNEYS))
-        score = (F.sum(surprise) - F.count("*")) / F.sqrt(F.count("*"))
+        score = F.zeroifnull(F.try_divide(F.sum(surprise - F.col("usual")), F.sqrt(F.sum("variance"))))
         return (
             _readings(signals)
             .join(network, ["signal", "bin"])
@@ -142,3 +141,18 @@ class JourneyNorms:
                 F.col("main.value").alias("main_value"),
             )
         )
+
+    def _network_norms(self) -> DataFrame:
+        """Per signal and bin, the `network_share` that reaches it; per signal, the `usual` surprise and its `variance`.
+
+        A signal that hardly ever varies has next to none of either, so it does not dilute the others.
+        """
+        by_signal, weight = Window.partitionBy("signal"), F.col("in_bin") / F.col("journeys")
+        surprise = -F.log("network_share")
+        return (
+            self.tails.where("is_network")
+            .withColumn("network_share", (F.col("as_extreme") + 1) / (F.col("journeys") + 1))
+            .withColumn("usual", F.sum(weight * surprise).over(by_signal))
+            .withColumn("variance", F.sum(weight * (surprise - F.col("usual")) ** 2).over(by_signal))
+            .select("signal", "bin", "network_share", "usual", "variance")
+        )
