@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lanewatch import commands
+from lanewatch.functions.times import clock
 from lanewatch.plans.scratch import temporary_scratch
 from lanewatch.queries.catalog import all_queries, public_functions
 from lanewatch.session import cluster_session, local_session
@@ -30,6 +31,11 @@ def duration(text: str) -> timedelta:
     return timedelta(**{_UNITS[match[2]]: float(match[1])})
 
 
+def moment(text: str) -> datetime:
+    """Read `now` or an ISO-8601 time, which is in UTC unless it names a zone."""
+    return clock(None if text == "now" else datetime.fromisoformat(text))
+
+
 def _add_command(parsers, name: str, function: Callable) -> None:
     """Offer `function` as a command whose options are its parameters after `spark`."""
     summary = inspect.getdoc(function).splitlines()[0]
@@ -40,7 +46,7 @@ def _add_command(parsers, name: str, function: Callable) -> None:
         required = parameter.default is parameter.empty
         parser.add_argument(
             f"--{parameter.name.replace('_', '-')}",
-            type={timedelta: duration, datetime: datetime.fromisoformat}.get(kind, kind),
+            type={timedelta: duration, datetime: moment}.get(kind, kind),
             required=required,
             default=parameter.default,
             help=None if required else "default: %(default)s",

@@ -14,6 +14,7 @@ from lanewatch.jobs import backfill, compaction, delay_state, refresh
 from lanewatch.models.delivery_time import DeliveryTimeModel
 from lanewatch.models.unusual_journeys import JourneyNorms, journey_signals
 from lanewatch.models.visit_delay import VisitDelayModel
+from lanewatch.operators import metrics
 from lanewatch.operators.anomalies import WINDOW
 from lanewatch.operators.broker import LOOKBACK
 from lanewatch.operators.delays import AlertRule
@@ -33,19 +34,38 @@ def process_shipments(
     checkpoint: str,
     raw: str,
     rejects: str,
-    feature_json: str | None = None,
-    alert_json: str | None = None,
-    features: str | None = None,
-    alerts: str | None = None,
+    feature_json: str,
+    alert_json: str,
     min_events: int = AlertRule.min_events,
     threshold: float = AlertRule.threshold,
     topic: str = SHIPMENT_TOPIC,
+    batch_limit: int | None = None,
     every: timedelta | None = COMMIT_INTERVAL,
 ) -> StreamingQuery:
-    """Turn shipment messages into raw, feature and alert outputs: as JSON, as stored tables or both."""
-    outputs = ProcessorOutputs(raw, rejects, feature_json, alert_json, features, alerts)
-    rule = AlertRule(min_events, threshold)
-    return start_processor(stream_topics(spark, source, [topic]), outputs, checkpoint, rule, every)
+    """Turn shipment messages into raw copies, feature JSON and alert JSON."""
+    messages = stream_topics(spark, source, [topic], batch_limit)
+    outputs = ProcessorOutputs(raw, rejects, feature_json=feature_json, alert_json=alert_json)
+    return start_processor(messages, outputs, checkpoint, AlertRule(min_events, threshold), every)
+
+
+def process_and_store(
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    raw: str,
+    rejects: str,
+    features: str,
+    alerts: str,
+    min_events: int = AlertRule.min_events,
+    threshold: float = AlertRule.threshold,
+    topic: str = SHIPMENT_TOPIC,
+    batch_limit: int | None = None,
+    every: timedelta | None = COMMIT_INTERVAL,
+) -> StreamingQuery:
+    """Run processing and storing as one job, from shipment messages straight to the two tables."""
+    messages = stream_topics(spark, source, [topic], batch_limit)
+    outputs = ProcessorOutputs(raw, rejects, feature_table=features, alert_table=alerts)
+    return start_processor(messages, outputs, checkpoint, AlertRule(min_events, threshold), every)
 
 
 def store_timeseries(
@@ -55,10 +75,11 @@ def store_timeseries(
     features: str,
     alerts: str,
     rejects: str,
+    batch_limit: int | None = None,
     every: timedelta | None = COMMIT_INTERVAL,
 ) -> StreamingQuery:
     """Store the feature and alert JSON topics in their time-series tables."""
-    messages = stream_topics(spark, source, [FEATURE_TOPIC, ALERT_TOPIC])
+    messages = stream_topics(spark, source, [FEATURE_TOPIC, ALERT_TOPIC], batch_limit)
     return landing.start_timeseries_sink(messages, features, alerts, rejects, checkpoint, every)
 
 
@@ -69,10 +90,12 @@ def store_gps(
     points: str,
     rejects: str,
     topic: str = GPS_TOPIC,
+    batch_limit: int | None = None,
     every: timedelta | None = COMMIT_INTERVAL,
 ) -> StreamingQuery:
     """Store GPS messages as typed points."""
-    return landing.start_gps_ingest(stream_topics(spark, source, [topic]), points, rejects, checkpoint, every)
+    messages = stream_topics(spark, source, [topic], batch_limit)
+    return landing.start_gps_ingest(messages, points, rejects, checkpoint, every)
 
 
 def export_metrics(
@@ -82,10 +105,11 @@ def export_metrics(
     target: str,
     feature_topic: str = FEATURE_TOPIC,
     alert_topic: str = ALERT_TOPIC,
+    batch_limit: int | None = None,
     every: timedelta | None = COMMIT_INTERVAL,
 ) -> StreamingQuery:
     """Keep the shipment, delay and alert counters and the rate gauge current from the JSON topics."""
-    messages = stream_topics(spark, source, [feature_topic, alert_topic])
+    messages = stream_topics(spark, source, [feature_topic, alert_topic], batch_limit)
     return monitoring.start_metrics_exporter(messages, target, checkpoint, feature_topic, alert_topic, every)
 
 
@@ -221,6 +245,14 @@ def refresh_gauges(spark: SparkSession, features: str, alerts: str, target: str)
     refresh.refresh_gauges(*tables, target)
 
 
+def write_metric_text(
+    spark: SparkSession, features: str, alerts: str, target: str, prefix: str = metrics.METRIC_PREFIX
+) -> None:
+    """Write every metric of the stored tables to a new folder, in the text format that Prometheus scrapes."""
+    tables = read_table(spark, "shipment_features", features), read_table(spark, "shipment_alerts", alerts)
+    metrics.exposition_lines(metrics.metric_snapshot(*tables), prefix).write.partitionBy("metric").text(target)
+
+
 def refresh_dashboard(
     spark: SparkSession, samples: str, target: str, as_of: datetime | None = None, lookback: timedelta = LOOKBACK
 ) -> None:

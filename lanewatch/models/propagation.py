@@ -32,7 +32,8 @@ def _recent_surplus(visits: DataFrame, since: datetime) -> DataFrame:
     tallies = materialize(tallies)
     count, delayed, hour = F.col("visits"), F.col("delayed"), utc_hour("hour_start")
     is_recent = F.col("hour_start") >= since
-    tallies = with_summary(tallies, tallies.where(~is_recent).agg((F.sum(delayed) / F.sum(count)).alias("network_rate")))
+    network = tallies.where(~is_recent).agg((F.sum(delayed) / F.sum(count)).alias("network_rate"))
+    tallies = with_summary(tallies, network)
     excess = delayed - count * F.col("network_rate")
     cycles = fit_daily_cycles(tallies.where(~is_recent), hour, count, excess, _CYCLE_PRIOR_VISITS)
     usual = clamp(F.col("network_rate") + cycle_effect(hour), 0.01, 0.99)

@@ -11,13 +11,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewatch.functions.numbers import Bands, is_finite, is_number
-from lanewatch.functions.times import SECOND, clock, micros, micros_between, slot_start
+from lanewatch.functions.numbers import Bands, denoised, is_finite, is_number
+from lanewatch.functions.times import SECOND, clock, micros, micros_between, minutes_between, slot_start
+from lanewatch.plans.gaps import silences
 from lanewatch.plans.ordered import OrderedGroups, previous_row, running_count
 
 LABELS = ["instance_name", "consumer_group", "topic", "partition_no"]
 SERIES = ["metric", *LABELS]
 LOOKBACK = timedelta(minutes=15)
+SCRAPE_INTERVAL = timedelta(seconds=15)
 
 # Names of the scraped broker metrics.
 LAG = "kafka_consumergroup_lag"
@@ -118,7 +120,10 @@ def metric_status(
 
 
 def dashboard_tiles(
-    samples: DataFrame, as_of: datetime | None = None, lookback: timedelta = LOOKBACK, tiles: Mapping[str, Panel] = TILES
+    samples: DataFrame,
+    as_of: datetime | None = None,
+    lookback: timedelta = LOOKBACK,
+    tiles: Mapping[str, Panel] = TILES,
 ) -> DataFrame:
     """Per tile, instance and legend, the latest usable sum within the `lookback`, with its `band`."""
     sums = (
@@ -176,3 +181,38 @@ def lag_breach_episodes(samples: DataFrame, bands: Bands = LAG_BANDS) -> DataFra
         .withColumn("band", bands.of(F.col("peak_lag")))
         .drop("episode")
     )
+
+
+def lag_trends(samples: DataFrame, as_of: datetime | None = None, lookback: timedelta = LOOKBACK) -> DataFrame:
+    """Whether each consumer group is keeping up with each topic over the `lookback` up to `as_of`.
+
+    A line is fitted to every partition's lag, so a partition that misses a scrape does not look like a drop.
+    `current_lag` and `growth_per_minute` add up the partitions, and `peak_partition_lag` is the worst of any.
+    `minutes_to_drain` is null unless the backlog is gone or shrinking. A negative lag means unknown.
+    """
+    lag = F.col("sample_value")
+    minute = minutes_between(F.lit(clock(as_of)), "sample_ts")
+    partitions = (
+        _once(_on_screen(_of(samples, [LAG]), as_of, lookback).where(is_finite(lag) & (lag >= 0)))
+        .groupBy(*LABELS)
+        .agg(
+            F.max_by(lag, "sample_ts").alias("latest"),
+            F.max(lag).alias("peak"),
+            F.regr_slope(lag, minute).alias("slope"),
+        )
+    )
+    groups = partitions.groupBy("instance_name", "consumer_group", "topic").agg(
+        F.count("*").alias("partitions"),
+        F.sum("latest").alias("current_lag"),
+        F.max("peak").alias("peak_partition_lag"),
+        denoised(F.sum("slope")).alias("growth_per_minute"),
+    )
+    backlog, growth = F.col("current_lag"), F.col("growth_per_minute")
+    return groups.withColumn("minutes_to_drain", F.when(backlog == 0, 0.0).when(growth < 0, backlog / -growth))
+
+
+def scrape_gaps(samples: DataFrame, interval: timedelta = SCRAPE_INTERVAL) -> DataFrame:
+    """The blind spots of monitoring: where an instance went unscraped for over one and a half intervals."""
+    gaps = silences(samples, ["instance_name"], "sample_ts", 1.5 * interval)
+    intervals = F.round(micros_between("silent_from", "silent_until") / micros(interval)).cast("long")
+    return gaps.withColumn("missed_scrapes", intervals - 1)

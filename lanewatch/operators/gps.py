@@ -2,13 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.functions.geo import great_circle_km, is_position
 from lanewatch.functions.labels import filled
-from lanewatch.functions.times import HOUR, micros, micros_between, minutes_between, slot_number
+from lanewatch.functions.times import HOUR, micros, micros_between
 from lanewatch.operators.journeys import shipment_scans
+from lanewatch.plans.gaps import silences
 from lanewatch.plans.joins import lookup_table
 from lanewatch.plans.ordered import OrderedGroups, last_known, previous_row, running_count
 
@@ -41,23 +42,9 @@ def enrich_with_status(points: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def dropouts(points: DataFrame, silence: timedelta = SILENCE) -> DataFrame:
-    """The stretches longer than `silence` between two consecutive points of a device on one shipment.
-
-    Such a gap cannot lie inside a slot of that length, so each slot is reduced to its first and last time.
-    The window then sees one row per slot, however many points the tracker sent.
-    """
+    """The stretches longer than `silence` between two consecutive points of a device on one shipment."""
     trip = ["device_id", "shipment_id"]
-    slots = (
-        points.where(filled(*trip))
-        .groupBy(*trip, slot_number("event_ts", silence).alias("slot"))
-        .agg(F.min("event_ts").alias("silent_until"), F.max("event_ts").alias("last_heard"))
-    )
-    return (
-        slots.withColumn("silent_from", F.lag("last_heard").over(Window.partitionBy(*trip).orderBy("slot")))
-        .where(micros_between("silent_from", "silent_until") > micros(silence))
-        .select(*trip, "silent_from", "silent_until")
-        .withColumn("gap_minutes", minutes_between("silent_from", "silent_until"))
-    )
+    return silences(points.where(filled(*trip)), trip, "event_ts", silence)
 
 
 def _fixes(points: DataFrame) -> tuple[OrderedGroups, DataFrame]:

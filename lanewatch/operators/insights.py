@@ -56,7 +56,9 @@ def top_delays(alerts: DataFrame, limit: int = 5) -> DataFrame:
     return worst.select("place", *_SNAPSHOT_COLUMNS)
 
 
-def hub_timelines(alerts: DataFrame, as_of: datetime | None = None, hours: int = 6, key: str | None = None) -> DataFrame:
+def hub_timelines(
+    alerts: DataFrame, as_of: datetime | None = None, hours: int = 6, key: str | None = None
+) -> DataFrame:
     """The alerts of every key, or of one, since `hours` before `as_of`, numbered from the oldest."""
     require_between("hours", hours, 1, 72)
     recent = in_time_range(alerts, "last_event_ts", start=clock(as_of) - timedelta(hours=hours))

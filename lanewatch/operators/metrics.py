@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
+from lanewatch.functions.exposition import label_set, sample_value
 from lanewatch.functions.labels import metric_label
 from lanewatch.functions.times import clock
 from lanewatch.operators.delays import KEY
@@ -25,6 +26,9 @@ FEATURE_ROWS = "shipment_features_rows"
 ALERT_ROWS = "shipment_alerts_rows"
 SNAPSHOT_DELAY_RATE = "snapshot_delay_rate"
 
+# Put before every metric name in the text that monitoring scrapes.
+METRIC_PREFIX = "lanewatch_"
+
 EVENT_SERIES = ["metric", "route_id", "hub_id", "detail"]
 EVENT_METRIC = record(**dict.fromkeys(EVENT_SERIES, StringType()), metric_value=DoubleType())
 
@@ -150,3 +154,17 @@ def metric_snapshot(features: DataFrame, alerts: DataFrame, as_of: datetime | No
     return of_events.unionByName(of_tables).select(
         F.lit(clock(as_of)).alias("sample_ts"), "metric", *_GAUGE_LABELS, "detail", "metric_value"
     )
+
+
+def exposition_lines(snapshot: DataFrame, prefix: str = METRIC_PREFIX) -> DataFrame:
+    """Each sample of a `metric_snapshot` as its `metric` and a `line` in the Prometheus text format."""
+    metric, place = F.col("metric"), {"route_id": "route_id", "hub_id": "hub_id"}
+    labels = (
+        F.when(metric.isin(FEATURE_ROWS, ALERT_ROWS), "")
+        .when(metric.isin(SNAPSHOT_DELAY_RATE, TOTAL_EVENTS), label_set(route_hub_key=KEY, **place))
+        .when(metric == SHIPMENTS_TOTAL, label_set(**place, status="detail"))
+        .when(metric == ALERTS_TOTAL, label_set(**place, alert_type="detail"))
+        .otherwise(label_set(**place))
+    )
+    line = F.concat(F.lit(prefix), metric, labels, F.lit(" "), sample_value(F.col("metric_value")))
+    return snapshot.select(metric, line.alias("line"))

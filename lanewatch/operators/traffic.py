@@ -1,8 +1,8 @@
-"""The health of the message logs themselves: framing faults, load and lateness."""
+"""The health of the message logs themselves: faults, load and lateness."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewatch.functions.times import HOUR, MINUTE, micros, micros_between, slot_start, utc_date
@@ -27,6 +27,18 @@ def frame_summary(messages: DataFrame) -> DataFrame:
     )
 
 
+def reject_summary(judged: DataFrame) -> DataFrame:
+    """Per topic, day of arrival and `error`: how many messages were refused, and their share of that day's.
+
+    `first_seq` points at an example to look at. A jump in a share shows when a producer started to misbehave.
+    """
+    counts = judged.groupBy("topic", utc_date("broker_ts").alias("arrival_date"), "error").agg(
+        F.count("*").alias("messages"), F.min("seq").alias("first_seq")
+    )
+    share = F.col("messages") / F.sum("messages").over(Window.partitionBy("topic", "arrival_date"))
+    return counts.withColumn("share", share).where(F.col("error").isNotNull())
+
+
 def hourly_throughput(messages: DataFrame) -> DataFrame:
     """Each topic's messages and bytes per hour, with the hour's busiest minute (the earliest on ties)."""
     minutes = messages.groupBy("topic", slot_start("broker_ts", MINUTE).alias("minute")).agg(

@@ -132,3 +132,38 @@ SELECT {_LABELS_SQL}, min(sample_ts) AS started_at, last(next_ts ORDER BY sample
        count(*) AS samples, max(sample_value) AS peak_lag, if(peak_lag >= 100, 'red', 'orange') AS band
 FROM breaching GROUP BY {_LABELS_SQL}, island
 """
+
+
+def lag_trends(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, lookback: timedelta = LOOKBACK
+) -> DataFrame:
+    """Show whether each consumer group is falling behind or catching up, and when its backlog will be gone."""
+    return broker.lag_trends(load(spark, data_dir, "metric_samples"), as_of, lookback)
+
+
+LAG_TRENDS_SQL = f"""
+WITH fitted AS (
+    SELECT {_LABELS_SQL}, last(sample_value ORDER BY sample_ts) AS latest, max(sample_value) AS peak,
+           if(count(*) > 1, regr_slope(sample_value, epoch(sample_ts - {AS_OF_SQL}) / 60), NULL) AS slope
+    FROM {_ON_SCREEN_SQL} WHERE metric = 'kafka_consumergroup_lag' AND isfinite(sample_value) AND sample_value >= 0
+    GROUP BY ALL
+)
+SELECT instance_name, consumer_group, topic, count(*) AS partitions, sum(latest) AS current_lag,
+       max(peak) AS peak_partition_lag, if(abs(sum(slope)) <= 1e-9, 0, sum(slope)) AS growth_per_minute,
+       CASE WHEN current_lag = 0 THEN 0 WHEN growth_per_minute < 0 THEN current_lag / -growth_per_minute END
+           AS minutes_to_drain
+FROM fitted GROUP BY 1, 2, 3
+"""
+
+
+def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the periods in which a cluster was not scraped, and so went unwatched."""
+    return broker.scrape_gaps(load(spark, data_dir, "metric_samples"))
+
+
+SCRAPE_GAPS_SQL = """
+SELECT instance_name, lag(sample_ts) OVER (PARTITION BY instance_name ORDER BY sample_ts) AS silent_from,
+       sample_ts AS silent_until, (epoch_us(sample_ts) - epoch_us(silent_from)) / 6e7 AS gap_minutes,
+       round((epoch_us(sample_ts) - epoch_us(silent_from)) / 15e6)::BIGINT - 1 AS missed_scrapes
+FROM metric_samples QUALIFY gap_minutes * 60 > 22.5
+"""

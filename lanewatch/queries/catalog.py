@@ -51,8 +51,3 @@ def public_functions(module: ModuleType) -> dict[str, Callable]:
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every query, by name."""
     return {name: query for module in _MODULES for name, query in public_functions(module).items()}
-
-
-def sql_of(name: str) -> str | None:
-    """The DuckDB statement of a query's result, if it has one."""
-    return getattr(inspect.getmodule(all_queries()[name]), f"{name.upper()}_SQL", None)

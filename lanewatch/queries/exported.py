@@ -123,3 +123,8 @@ SELECT {AS_OF_SQL} AS sample_ts, * FROM (
     UNION ALL SELECT 'route_hub_delay_rate', '', route_id, hub_id, '', delay_rate FROM ({LATEST_RATE_GAUGE_SQL})
 )
 """
+
+
+def metric_exposition(spark: SparkSession, data_dir: str, prefix: str = metrics.METRIC_PREFIX) -> DataFrame:
+    """Render all eight metric families as the lines of text that Prometheus scrapes."""
+    return metrics.exposition_lines(metric_snapshot(spark, data_dir), prefix)

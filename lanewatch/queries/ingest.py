@@ -8,14 +8,7 @@ from pyspark.sql.types import StringType
 
 from lanewatch.operators import delays, frames, messages, traffic
 from lanewatch.plans.scratch import scratch_folder
-from lanewatch.schemas import (
-    ALERT_MESSAGE,
-    FEATURE,
-    FEATURE_TOPIC,
-    GPS_POINT,
-    SHIPMENT_EVENT,
-    record,
-)
+from lanewatch.schemas import ALERT_MESSAGE, FEATURE, FEATURE_TOPIC, GPS_POINT, SHIPMENT_EVENT, record
 from lanewatch.sources.stored import load
 from lanewatch.sources.topics import message_target, read_topics
 
@@ -92,6 +85,17 @@ def parse_alert_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.parse_json(alerts, ALERT_MESSAGE).select("seq", *ALERT_MESSAGE.names, "error")
 
 
+def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per topic, day and reason, the messages of all three logs that the jobs refuse."""
+    judged = (
+        frames.decode_shipments(load(spark, data_dir, "shipment_messages")),
+        frames.decode_gps(load(spark, data_dir, "gps_messages")),
+        messages.triage_messages(load(spark, data_dir, "processed_messages")),
+    )
+    verdicts = (log.select("seq", "topic", "broker_ts", "error") for log in judged)
+    return traffic.reject_summary(reduce(DataFrame.unionByName, verdicts))
+
+
 def ingest_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each topic's hourly load and its busiest minute, over all three logs."""
     return traffic.hourly_throughput(_logs(spark, data_dir, "shipment_messages", "gps_messages", "processed_messages"))

@@ -39,7 +39,9 @@ scored AS (SELECT *, (SELECT (delay_rate - mean_delay_rate) / stdev_delay_rate F
 outliers AS (SELECT * EXCLUDE (z), abs(z) AS anomaly_score FROM scored WHERE abs(z) > 1.5 - 1e-9)"""
 
 
-def delay_z_scores(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, window: timedelta = WINDOW) -> DataFrame:
+def delay_z_scores(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, window: timedelta = WINDOW
+) -> DataFrame:
     """Show how far each key's current delay rate lies above or below the others."""
     scored = anomalies.z_scores(hub_window_stats(spark, data_dir, as_of, window))
     return scored.select(KEY, "event_count", "delay_rate", "z")

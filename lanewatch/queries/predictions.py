@@ -53,6 +53,21 @@ def hub_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_profiles(delay_profiles(load(spark, data_dir, "shipment_features")))
 
 
+# The result of `hub_profile_clusters` without its `cluster_id`.
+DELAY_PROFILES_SQL = """
+WITH dated AS (
+    SELECT route_hub_key, hour(event_ts AT TIME ZONE 'UTC') // 6 AS period, (is_delayed IS TRUE)::INT AS delayed
+    FROM shipment_features WHERE route_hub_key IS NOT NULL AND event_ts IS NOT NULL
+)
+SELECT route_hub_key, count(*) AS events,
+       coalesce(avg(delayed) FILTER (period = 0), avg(delayed)) AS night_rate,
+       coalesce(avg(delayed) FILTER (period = 1), avg(delayed)) AS morning_rate,
+       coalesce(avg(delayed) FILTER (period = 2), avg(delayed)) AS afternoon_rate,
+       coalesce(avg(delayed) FILTER (period = 3), avg(delayed)) AS evening_rate
+FROM dated GROUP BY 1 HAVING count(*) >= 10
+"""
+
+
 def learned_telemetry_anomalies(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Learn what normal journeys look like, save that to `model`, and score every shipment against it."""
     features, points = load(spark, data_dir, "shipment_features"), load(spark, data_dir, "gps_points")
