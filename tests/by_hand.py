@@ -232,6 +232,14 @@ def message_metrics(messages: list[dict]) -> list[dict]:
     return [dict(zip(names, (*labels, value), strict=True)) for labels, value in series.items()]
 
 
+def sample_line(line: str) -> tuple[str, dict, float]:
+    """The metric, labels and value of a line in the Prometheus text format."""
+    label = r'(\w+)=("(?:[^"\\\n]|\\["\\n])*"),?'
+    parts = re.fullmatch(rf"(?P<metric>\w+)(?P<labels>\{{(?:{label})+\}})? (?P<value>\S+)", line)
+    labels = {name: json.loads(text, strict=False) for name, text in re.findall(label, parts["labels"] or "")}
+    return parts["metric"], labels, float(parts["value"])
+
+
 def cheapest_costs(edges: dict[tuple, float]) -> dict[tuple, float]:
     """Floyd-Warshall over `{(source, target): cost}`."""
     costs, nodes = dict(edges), {node for pair in edges for node in pair}

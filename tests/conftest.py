@@ -12,6 +12,14 @@ from lanewatch.session import local_session
 from tests.builders import write_tables
 from tests.odd_tables import OddTables
 
+# No test runs long enough for the JVM's optimising compiler to pay off.
+SMALL_AND_QUICK = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.shuffle.partitions": "2",
+}
+
 # Makes small tables take the paths that large ones do, in a zone whose clocks change within the test data.
 AS_IF_LARGE = {
     MIN_BLOCK_ROWS_SETTING: "8",
@@ -37,7 +45,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    session = local_session(4, {"spark.driver.memory": "4g", "spark.sql.shuffle.partitions": "2"})
+    session = local_session(4, SMALL_AND_QUICK)
     session.sparkContext.setLogLevel("ERROR")
     if session.conf.get(CHECKPOINT_SETTING, None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

@@ -13,9 +13,9 @@ from lanewatch.schemas import ALERT_TOPIC, FEATURE_TOPIC, GPS_TOPIC, RAW_TOPIC,
 from tests.builders import EPOCH, at, gps_frame, message, shipment_frame
 
 HUBS = ["A", "B", "C", "D", "E", "a", "A ", "É", "É", "～", "\U0001f69a", "B:C", ""]
-ROUTES = ["R1", "R2", "R3", "R1:B", "unknown", ""]
+ROUTES = ["R1", "R2", "R3", "R1:B", "unknown", 'two\n"lines"\\n', ""]
 SHIPMENTS = ["hot", *(f"s{number}" for number in range(60)), "S1", "x" * 3000, ""]
-WRONG_CLOCKS = [EPOCH, datetime(1969, 12, 31, 23, 59, 59, 500_000, UTC), datetime(1500, 1, 1, tzinfo=UTC), at(days=9000)]
+WRONG_CLOCKS = [EPOCH, EPOCH - timedelta(milliseconds=500), datetime(1500, 1, 1, tzinfo=UTC), at(days=9000)]
 METRICS = sorted({panel.metric for panel in (*broker.CHARTS, *broker.TILES.values())})
 
 
@@ -58,7 +58,7 @@ class OddTables:
         return messages + [{**m, "broker_ts": m["broker_ts"] + self._random.choice(delays)} for m in copies]
 
     def _numbered(self, rows: list[dict]) -> list[dict]:
-        """Sequence numbers in no order, with wide gaps, both extremes and neighbours that a double cannot tell apart."""
+        """Shuffled sequence numbers with wide gaps, both extremes and neighbours that a double cannot tell apart."""
         close = [2**62 + step for step in range(len(rows) // 2)]
         numbers = [-(2**63), 2**63 - 1, *close, *self._random.sample(range(-(10**6), 10**12), len(rows))][: len(rows)]
         self._random.shuffle(numbers)

@@ -1,12 +1,18 @@
 """Every query whose result SQL can state gives that result, and every query copes with empty tables."""
 
+import inspect
+
 import pytest
 
-from lanewatch.queries.catalog import all_queries, sql_of
+from lanewatch.queries.catalog import all_queries
 from tests.compare import assert_same_rows, plan_of, run_sql
 
 QUERIES = all_queries()
-SUMMARY_QUERIES = {"nested_anomaly_report", "stream_kpi_overview"}
+SUMMARY_ROWS = {"nested_anomaly_report": 1, "stream_kpi_overview": 1, "metric_exposition": 2}
+
+
+def sql_of(name: str) -> str | None:
+    return getattr(inspect.getmodule(QUERIES[name]), f"{name.upper()}_SQL", None)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
@@ -24,4 +30,4 @@ def test_query_over_empty_tables(spark, empty_dir, name):
     if sql_of(name):
         assert_same_rows(result, run_sql(empty_dir, sql_of(name)))
     else:
-        assert len(result.collect()) == (name in SUMMARY_QUERIES)
+        assert len(result.collect()) == SUMMARY_ROWS.get(name, 0)

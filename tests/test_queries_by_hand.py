@@ -1,13 +1,13 @@
 """Queries over binary and JSON messages, against row-by-row Python."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
-from lanewatch.queries import ingest, streams, upkeep
+from lanewatch.queries import exported, ingest, streams, upkeep
 from lanewatch.schemas import ALERT_MESSAGE, ALERT_TOPIC, FEATURE, FEATURE_TOPIC, GPS_POINT, SHIPMENT_EVENT
 from tests import by_hand
 from tests.builders import read_rows
 from tests.by_hand import KEY, pick
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql, values
 
 
 def test_decode_shipments(spark, data_dir):
@@ -69,7 +69,8 @@ def test_ingest_to_top_delays(spark, data_dir):
     newest = {alert[KEY]: alert["last_event_ts"] for alert in sorted(alerts, key=lambda alert: alert["last_event_ts"])}
     latest = [alert for alert in alerts if alert["last_event_ts"] == newest[alert[KEY]]]
     worst = sorted(latest, key=lambda alert: (-alert["delay_rate"], alert[KEY], alert["seq"]))[:5]
-    kpis = {"total_shipments": len(features), "total_alerts": len(alerts), "route_hubs": len({f[KEY] for f in features})}
+    keys = {feature[KEY] for feature in features}
+    kpis = {"total_shipments": len(features), "total_alerts": len(alerts), "route_hubs": len(keys)}
 
     result = streams.ingest_to_top_delays(spark, data_dir)
     expected = [{**alert, **kpis, "place": place} for place, alert in enumerate(worst, start=1)]
@@ -117,3 +118,31 @@ def test_stream_online_anomalies(spark, data_dir):
     expected = by_hand.bursts(read_rows(data_dir, "shipment_features"))
     assert expected
     assert_same_rows(streams.stream_online_anomalies(spark, data_dir), expected)
+
+
+def test_reject_summary(spark, data_dir):
+    judged = by_hand.decoded(read_rows(data_dir, "shipment_messages"))
+    judged += by_hand.decoded(read_rows(data_dir, "gps_messages"), GPS_POINT)
+    for message in read_rows(data_dir, "processed_messages"):
+        outcome, fields = by_hand.triage(message)
+        judged.append({**message, "error": None if fields or outcome == "other_topic" else outcome})
+    arrivals, refused = Counter(), defaultdict(list)
+    for row in judged:
+        arrivals[row["topic"], row["broker_ts"].date()] += 1
+        refused[row["topic"], row["broker_ts"].date(), row["error"]].append(row["seq"])
+    summary = ingest.reject_summary(spark, data_dir)
+    assert values(summary, "topic", "arrival_date", "error", "messages", "first_seq", "share") == sorted(
+        (topic, day, error, len(seqs), min(seqs), len(seqs) / arrivals[topic, day])
+        for (topic, day, error), seqs in refused.items()
+        if error
+    )
+
+
+def test_exposition_text_reads_back_as_the_samples(spark, data_dir):
+    read_back = []
+    for line in values(exported.metric_exposition(spark, data_dir, prefix=""), "line"):
+        metric, labels, value = by_hand.sample_line(line)
+        detail = labels.pop({"shipments_total": "status", "alerts_total": "alert_type"}.get(metric), "")
+        blank = dict.fromkeys([KEY, "route_id", "hub_id"], "")
+        read_back.append({"metric": metric, **blank, **labels, "detail": detail, "metric_value": value})
+    assert_same_rows(read_back, run_sql(data_dir, exported.METRIC_SNAPSHOT_SQL).drop("sample_ts"), tolerance=0)
