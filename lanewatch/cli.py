@@ -38,8 +38,8 @@ def moment(text: str) -> datetime:
 
 def _add_command(parsers, name: str, function: Callable) -> None:
     """Offer `function` as a command whose options are its parameters after `spark`."""
-    summary = inspect.getdoc(function).splitlines()[0]
-    parser = parsers.add_parser(name, help=summary, description=summary)
+    description = inspect.getdoc(function)
+    parser = parsers.add_parser(name, help=description.splitlines()[0], description=description)
     signature = inspect.signature(function)
     for parameter in list(signature.parameters.values())[1:]:
         kind = (get_args(parameter.annotation) or [parameter.annotation])[0]

@@ -27,6 +27,24 @@ from lanewatch.streaming import landing, monitoring, positions, resends, running
 from lanewatch.streaming.processor import ProcessorOutputs, start_processor
 from lanewatch.streaming.runner import COMMIT_INTERVAL
 
+# How to open the `target` of each command.
+_TARGET_TABLES = {
+    "export-metrics": monitoring.event_metrics_table,
+    "close-windows": windows.closed_windows_table,
+    "drop-resends": resends.unique_events_table,
+    "join-positions": positions.positions_table,
+    "track-delay-rates": running_rates.delay_stats_table,
+    "track-bursts": running_rates.bursts_table,
+    "track-windows": windows.hub_windows_table,
+    "track-shipments": tracker.tracking_table,
+    "track-devices": sessions.sessions_table,
+    "track-kpis": monitoring.live_kpis_table,
+    "compact-features": compaction.compacted_table,
+    "merge-delay-state": delay_state.delay_state_table,
+    "refresh-gauges": refresh.gauges_table,
+    "refresh-dashboard": refresh.tiles_table,
+}
+
 
 def process_shipments(
     spark: SparkSession,
@@ -260,6 +278,13 @@ def refresh_dashboard(
     refresh.refresh_dashboard(read_table(spark, "metric_samples", samples), target, as_of, lookback)
 
 
+def read_target(spark: SparkSession, command: str, target: str) -> DataFrame:
+    """Read the current rows that another command, such as track-shipments, keeps in its target."""
+    if command not in _TARGET_TABLES:
+        raise ValueError(f"command must be one of {', '.join(_TARGET_TABLES)}")
+    return _TARGET_TABLES[command](spark, target).read()
+
+
 def score_visits(spark: SparkSession, features: str, model: str, since: datetime) -> DataFrame:
     """Give hub visits their chance of a delay, by a model that the query `next_hub_delay_model` saved."""
     return VisitDelayModel.load(spark, model).score(read_table(spark, "shipment_features", features), since)

@@ -9,12 +9,13 @@ from lanewatch.functions.times import utc_date
 from lanewatch.operators.delays import KEY, AlertRule, delay_alerts, running_delay_stats, shipment_features
 from lanewatch.operators.frames import accepted, decode_shipments, rejected, without_accepted_payloads
 from lanewatch.plans.fanout import run_together
-from lanewatch.plans.scratch import materialize
+from lanewatch.plans.scratch import materialize, temporary_scratch
 from lanewatch.schemas import REJECTED_MESSAGE
 from lanewatch.sources.stored import replace_target
 from lanewatch.sources.tables import SnapshotTable
 
 
+@temporary_scratch()
 def backfill(
     messages: DataFrame, feature_table: str, alert_table: str, rejects: str, rule: AlertRule = AlertRule()
 ) -> None:

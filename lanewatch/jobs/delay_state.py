@@ -6,6 +6,7 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType
 
 from lanewatch.operators.delays import KEY, AlertRule, delay_counters, with_delay_rate
 from lanewatch.plans.joins import join_groups, lookup_table
+from lanewatch.plans.scratch import temporary_scratch
 from lanewatch.schemas import record
 from lanewatch.sources.tables import SnapshotTable
 
@@ -24,6 +25,7 @@ def delay_state_table(spark: SparkSession, path: str) -> SnapshotTable:
     return SnapshotTable(spark, path, _DELAY_STATE)
 
 
+@temporary_scratch()
 def merge_load(features: DataFrame, target: str, rule: AlertRule = AlertRule()) -> None:
     """Add a load of events to the counters at `target`, without reading any earlier load.
 

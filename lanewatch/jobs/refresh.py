@@ -1,7 +1,7 @@
 """Refresh what monitoring reads: the table gauges and the broker dashboard.
 
-A refresh is published whole or not at all. Series that have vanished disappear with it, and if it
-fails the previous one stays in place.
+Each table is replaced whole or not at all. Series that have vanished disappear with a refresh, and
+if it fails the previous rows stay in place.
 """
 
 from datetime import datetime, timedelta

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lanewatch.functions.labels import filled, metric_label
 from lanewatch.functions.times import MINUTE, clock, in_minutes, micros, micros_between, minutes_between
 from lanewatch.plans.columns import with_summary
-from lanewatch.plans.joins import join_groups
-from lanewatch.plans.ordered import OrderedGroups, ordered_scan, previous_row, running_count
+from lanewatch.plans.joins import join_groups, lookup_table
+from lanewatch.plans.ordered import OrderedGroups, previous_row
 from lanewatch.plans.quantiles import exact_percentiles
 from lanewatch.plans.scratch import materialize
 
@@ -93,21 +93,26 @@ def overdue_shipments(journeys: DataFrame, as_of: datetime | None = None) -> Dat
 
 
 def hub_stays(features: DataFrame) -> DataFrame:
-    """Each shipment's stay at each hub: from its first AT_HUB scan to the first departure from then on."""
-    scans = (
-        shipment_scans(features)
-        .where(filled("hub_id") & F.col("status").isin("AT_HUB", *_DEPARTURES))
-        .select("shipment_id", "hub_id", "event_ts", "seq", (F.col("status") != "AT_HUB").cast("int").alias("leaving"))
-    )
-    arriving = F.col("leaving") == 0
-    ordered = ordered_scan(
-        scans, ["shipment_id", "hub_id"], ["event_ts", "leaving", "seq"], arrivals=running_count(arriving)
+    """Each shipment's stay at each hub: from its first AT_HUB scan to the first departure from then on.
+
+    One aggregate settles nearly all of them. Only where a departure is dated before the arrival are the
+    departures gone through again.
+    """
+    stay, event_ts, is_arrival = ["shipment_id", "hub_id"], F.col("event_ts"), F.col("status") == "AT_HUB"
+    scans = shipment_scans(features).where(filled("hub_id") & F.col("status").isin("AT_HUB", *_DEPARTURES))
+    stays = materialize(
+        scans.groupBy(*stay)
+        .agg(_first_time("AT_HUB").alias("arrived_at"), F.min(F.when(~is_arrival, event_ts)).alias("left_at"))
+        .dropna(subset="arrived_at")
     )
-    return (
-        ordered.where(F.col("arrivals") > 0)
-        .groupBy("shipment_id", "hub_id")
-        .agg(F.min("event_ts").alias("arrived_at"), F.min(F.when(~arriving, F.col("event_ts"))).alias("left_at"))
+    left_early = (F.col("left_at") < F.col("arrived_at")).eqNullSafe(True)
+    corrected = (
+        scans.where(~is_arrival)
+        .join(lookup_table(stays.where(left_early).drop("left_at")), stay)
+        .groupBy(*stay, "arrived_at")
+        .agg(F.min(F.when(event_ts >= F.col("arrived_at"), event_ts)).alias("left_at"))
     )
+    return stays.where(~left_early).unionByName(corrected)
 
 
 def hub_dwell_times(features: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lanewatch.plans.fanout import cached
 from lanewatch.plans.joins import join_groups
 from lanewatch.plans.ranges import range_number
 
@@ -112,8 +113,9 @@ def group_sum(value: Column) -> Measure:
 class OrderedGroups:
     """Where to cut the groups of `rows`, given their `keys` and non-null integer or timestamp `order` columns.
 
-    Building one reads those columns of `rows` to place the cuts, as `repartitionByRange` does. It can
-    then scan `rows` or anything derived from them. Null is a key value like any other.
+    Building one samples those columns of `rows` to place the cuts, as `repartitionByRange` does, unless a
+    known `row_count` is too small to need any. It can then scan `rows` or anything derived from them. Null is
+    a key value like any other.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None):
@@ -122,7 +124,7 @@ class OrderedGroups:
         ranks = [F.unix_micros(name) if kinds[name] == "timestamp" else F.col(name).cast("long") for name in order]
         self._group = F.xxhash64(*keys)
         self._position = F.array(self._group, *ranks)
-        self._cuts = self._place_cuts(rows, rows.count() if row_count is None else row_count)
+        self._cuts = self._place_cuts(rows, row_count)
 
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Prepare `rows` for an aggregate on the keys and further columns that precedes `scan`.
@@ -171,17 +173,18 @@ class OrderedGroups:
         ]
         return summaries.select(*self._keys, _BLOCK, *inherited)
 
-    def _place_cuts(self, rows: DataFrame, row_count: int) -> list[list[int]]:
+    def _place_cuts(self, rows: DataFrame, row_count: int | None) -> list[list[int]]:
         """Positions (group hash, order values) about one block apart within each large group."""
         spark = rows.sparkSession
-        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        blocks = min(partitions * _BLOCKS_PER_PARTITION, _MAX_CUTS)
         least = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(_DEFAULT_MIN_BLOCK_ROWS)))
-        block_rows = max(least, row_count // blocks)
-        if row_count <= block_rows:
+        if row_count is not None and row_count <= least:
             return []
-        # About _PROBES_PER_BLOCK * blocks positions come back, a number that does not grow with the data.
-        probes = rows.sample(min(1.0, _PROBES_PER_BLOCK / block_rows), seed=0).select(self._position).collect()
+        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        wanted = _PROBES_PER_BLOCK * min(partitions * _BLOCKS_PER_PARTITION, _MAX_CUTS)
+        # The sample is taken for the smallest blocks, then thinned to a number that does not grow with the data.
+        with cached(rows.sample(min(1.0, _PROBES_PER_BLOCK / least), seed=0).select(self._position)) as sampled:
+            found = sampled.count()
+            probes = sampled.sample(min(1.0, wanted / found), seed=1).collect() if found > _PROBES_PER_BLOCK else []
         cuts = []
         for _, positions in groupby(sorted(probe[0] for probe in probes), key=itemgetter(0)):
             cuts.extend(list(positions)[_PROBES_PER_BLOCK::_PROBES_PER_BLOCK])

@@ -3,17 +3,18 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from lanewatch.session import is_local
-from lanewatch.sources.folders import Folder, OwnedFolder
+from lanewatch.sources.folders import OwnedFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The folder this process has made inside each shared folder it was given.
-_run_folders: dict[str, OwnedFolder] = {}
+# The folders that this thread has made inside its innermost `temporary_scratch` block.
+_temporary: ContextVar[list[OwnedFolder]] = ContextVar("temporary_scratch")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -27,25 +28,24 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """An unused folder under `spark.checkpoint.dir`."""
-    shared = _shared_folder(spark)
-    if shared not in _run_folders:
-        _run_folders[shared] = OwnedFolder(spark, f"{shared.rstrip('/')}/lanewatch-{uuid4().hex}")
-    return Folder(spark, f"{_run_folders[shared].path}/{purpose}-{uuid4().hex}")
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnedFolder:
+    """A new, empty folder under `spark.checkpoint.dir`."""
+    folder = OwnedFolder(spark, f"{_shared_folder(spark).rstrip('/')}/lanewatch-{purpose}-{uuid4().hex}")
+    _temporary.get([]).append(folder)
+    return folder
 
 
 @contextmanager
 def temporary_scratch() -> Iterator[None]:
-    """Remove the scratch data made inside the block when it ends. DataFrames built on it then stop working."""
-    earlier = dict(_run_folders)
-    _run_folders.clear()
+    """Remove the scratch folders made inside the block when it ends. DataFrames built on them then stop working."""
+    made: list[OwnedFolder] = []
+    outer = _temporary.set(made)
     try:
         yield
     finally:
-        while _run_folders:
-            _run_folders.popitem()[1].remove()
-        _run_folders.update(earlier)
+        _temporary.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     planner the real size, which it checks before broadcasting the table.
     """
     path = scratch_folder(rows.sparkSession, "step").path
-    rows.write.parquet(path)
+    rows.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -11,14 +11,18 @@ from lanewatch.sources.stored import load
 _RUNNING_SQL = """
 running AS (
     SELECT *, count(*) OVER so_far AS total_events,
-           count(*) FILTER (is_delayed) OVER so_far AS delayed_events,
-           count(*) FILTER (is_delayed) OVER so_far / count(*) OVER so_far AS delay_rate
+           (sum((is_delayed IS TRUE)::INT) OVER so_far)::BIGINT AS delayed_events,
+           delayed_events / total_events AS delay_rate
     FROM shipment_features WINDOW so_far AS (PARTITION BY route_hub_key ORDER BY seq)
 )"""
 
 
 def running_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay each key's event count, delay count and delay rate, event by event."""
+    """Replay each key's event count, delay count and delay rate, event by event.
+
+    One row per stored event, in which the counters already include that event. This is the history that the
+    alert rule sees.
+    """
     return delays.running_delay_stats(load(spark, data_dir, "shipment_features")).select(
         "seq", KEY, "total_events", "delayed_events", "delay_rate"
     )
@@ -31,7 +35,10 @@ SELECT seq, route_hub_key, total_events, delayed_events, delay_rate FROM running
 
 
 def delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute every alert that the stored events call for."""
+    """Recompute every alert that the stored events call for.
+
+    One row per event at which its key has at least ten events and a delay rate of at least 10%.
+    """
     return delays.delay_alerts(delays.running_delay_stats(load(spark, data_dir, "shipment_features")))
 
 
@@ -44,7 +51,11 @@ FROM running WHERE total_events >= 10 AND delay_rate >= 0.10
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse the repeated alerts into episodes, each with its recovery if it has had one."""
+    """Collapse the repeated alerts into episodes, each with its recovery if it has had one.
+
+    One row per unbroken run of a key's alerts, with its length and peak rate. `recovered_seq` is the first
+    event that no longer alerted; while it is null the episode is open.
+    """
     return alert_review.alert_episodes(load(spark, data_dir, "shipment_features"))
 
 
@@ -66,7 +77,11 @@ FROM alerting GROUP BY route_hub_key, island
 
 
 def alert_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the whole history under nine settings of the alert rule."""
+    """Replay the whole history under nine settings of the alert rule.
+
+    One row per setting, with the alerts and episodes it would have raised, the keys affected and the keys still
+    alerting. It shows how much noise a stricter rule would save.
+    """
     rules = [AlertRule(*setting) for setting in product((10, 30, 100), (0.10, 0.20, 0.30))]
     return alert_review.backtest_rules(load(spark, data_dir, "shipment_features"), rules)
 
@@ -90,7 +105,11 @@ FROM replayed GROUP BY 1, 2
 
 
 def event_time_replay_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late arrivals change each key's alerts."""
+    """Measure how late arrivals change each key's alerts.
+
+    Each key is replayed in arrival order and in event-time order. `changed_events` alert in one replay but not
+    in the other.
+    """
     return alert_review.event_time_replay_diff(load(spark, data_dir, "shipment_features"))
 
 
@@ -98,9 +117,9 @@ EVENT_TIME_REPLAY_DIFF_SQL = """
 WITH replayed AS (
     SELECT route_hub_key, event_ts < max(event_ts) OVER arrival AS is_late,
            count(*) OVER arrival >= 10
-               AND count(*) FILTER (is_delayed) OVER arrival / count(*) OVER arrival >= 0.10 AS by_arrival,
+               AND sum((is_delayed IS TRUE)::INT) OVER arrival / count(*) OVER arrival >= 0.10 AS by_arrival,
            count(*) OVER happening >= 10
-               AND count(*) FILTER (is_delayed) OVER happening / count(*) OVER happening >= 0.10 AS by_time
+               AND sum((is_delayed IS TRUE)::INT) OVER happening / count(*) OVER happening >= 0.10 AS by_time
     FROM shipment_features
     WINDOW arrival AS (PARTITION BY route_hub_key ORDER BY seq),
            happening AS (PARTITION BY route_hub_key ORDER BY event_ts NULLS LAST, seq)

@@ -23,7 +23,11 @@ _LABELS_SQL = "instance_name, consumer_group, topic, partition_no"
 def broker_dashboard(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
-    """Refresh the broker dashboard and read back its tiles."""
+    """Refresh the broker dashboard and read back its tiles.
+
+    One row per tile, cluster and legend: the latest backlog, brokers, under-replicated partitions, group
+    members or topic partitions, with a colour `band` where the tile has one.
+    """
     target = scratch_folder(spark, "dashboard").path
     refresh_dashboard(load(spark, data_dir, "metric_samples"), target, as_of, lookback)
     return tiles_table(spark, target).read()
@@ -53,7 +57,10 @@ QUALIFY sample_ts = max(sample_ts) OVER (PARTITION BY panel, instance_name, lege
 def metric_series(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
-    """Select the recent points of every series that the dashboard's charts draw."""
+    """Select the recent points of every series that the dashboard's charts draw.
+
+    One row per sample, however often it was stored, with the `legend` to draw it under.
+    """
     return broker.metric_series(load(spark, data_dir, "metric_samples"), as_of, lookback)
 
 
@@ -95,7 +102,10 @@ QUALIFY sample_ts = max(sample_ts) OVER (PARTITION BY {_LABELS_SQL})
 
 
 def offset_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn write and read offsets into messages per second, surviving counter restarts."""
+    """Turn write and read offsets into messages per second, surviving counter restarts.
+
+    One row per series and five-minute window. An offset that falls is taken to have restarted from zero.
+    """
     return broker.offset_rates(load(spark, data_dir, "metric_samples"))
 
 
@@ -115,7 +125,11 @@ FROM steps WHERE earlier IS NOT NULL GROUP BY 1, 2, 3, 4, 5, 6
 
 
 def lag_breach_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every period in which a consumer's lag was outside the green band."""
+    """Find every period in which a consumer's lag was outside the green band.
+
+    One row per run of samples of 25 or more, which is red if it reaches 100. `recovered_at` is null while it
+    lasts.
+    """
     return broker.lag_breach_episodes(load(spark, data_dir, "metric_samples"))
 
 

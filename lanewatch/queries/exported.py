@@ -92,7 +92,10 @@ QUALIFY row_number() OVER (PARTITION BY route_hub_key, route_id, hub_id ORDER BY
 
 
 def table_metrics_exporter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run one refresh of the table gauges and read back what it published."""
+    """Run one refresh of the table gauges and read back what it published.
+
+    A row count for each table, and a delay rate and an event total for each key that has alerts.
+    """
     target = scratch_folder(spark, "gauges").path
     refresh_gauges(load(spark, data_dir, "shipment_features"), load(spark, data_dir, "shipment_alerts"), target)
     return gauges_table(spark, target).read()

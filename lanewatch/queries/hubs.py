@@ -10,7 +10,11 @@ from lanewatch.sources.stored import load
 
 
 def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the headline figures of the stored tables."""
+    """Give the headline figures of the stored tables.
+
+    A single row. `total_shipments` counts stored events rather than different shipments, and `route_hubs` is an
+    exact count of the keys.
+    """
     return insights.kpi_overview(load(spark, data_dir, "shipment_features"), load(spark, data_dir, "shipment_alerts"))
 
 
@@ -22,7 +26,11 @@ FROM shipment_features
 
 
 def latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the newest alerts of every key, keeping ties."""
+    """List the newest alerts of every key, keeping ties.
+
+    Newest goes by event time, so an alert that arrives late does not displace a fresher one. Alerts that lack a
+    key or a time are left out.
+    """
     return insights.latest_alerts(load(spark, data_dir, "shipment_alerts"))
 
 
@@ -35,7 +43,11 @@ QUALIFY last_event_ts = max(last_event_ts) OVER (PARTITION BY route_hub_key)
 
 
 def top_delays(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """Find the route-hub pairs with the worst delay rate in their latest alert."""
+    """Find the route-hub pairs with the worst delay rate in their latest alert.
+
+    The first `limit` (1 to 50) of `latest_alerts`, numbered by `place`. A key that has recovered raises no
+    further alert, so its last one stays in the running.
+    """
     return insights.top_delays(load(spark, data_dir, "shipment_alerts"), limit)
 
 
@@ -48,7 +60,11 @@ FROM ({LATEST_ALERTS_SQL}) QUALIFY place <= 5
 def hub_timelines(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hours: int = 6, key: str | None = None
 ) -> DataFrame:
-    """Give the recent alert history of every key, or of one, oldest first."""
+    """Give the recent alert history of every key, or of one, oldest first.
+
+    One row per alert of the last `hours` (1 to 72), numbered within its key by `point_no`. Alerts dated after
+    `as_of` are included.
+    """
     return insights.hub_timelines(load(spark, data_dir, "shipment_alerts"), as_of, hours, key)
 
 
@@ -67,7 +83,10 @@ def nested_hub_timelines(
 
 
 def recent_vs_baseline(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Pair each active key's mean alert rate of the last hour with its seven-day mean."""
+    """Pair each active key's mean alert rate of the last hour with its seven-day mean.
+
+    A key is active if it has an alert in that hour. These are the two figures behind `hub_risk`.
+    """
     return risk.recent_vs_baseline(load(spark, data_dir, "shipment_alerts"), as_of)
 
 
@@ -98,7 +117,11 @@ risk AS (
 
 
 def hub_risk(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, limit: int = 10) -> DataFrame:
-    """Rank the keys whose last hour is worst against their seven-day baseline."""
+    """Rank the keys whose last hour is worst against their seven-day baseline.
+
+    The first `limit` (1 to 100) keys. A `risk_score` of 0.5 means half as bad again as usual; `severity` turns
+    medium at 0.10, high at 0.25 and critical at 0.5.
+    """
     return risk.hub_risk(load(spark, data_dir, "shipment_alerts"), as_of, limit)
 
 
@@ -111,7 +134,10 @@ FROM risk QUALIFY place <= 10
 
 
 def hub_risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill every key's risk score and severity for every hour of the history."""
+    """Backfill every key's risk score and severity for every hour of the history.
+
+    One row per key and whole hour that follows an alert, showing what `hub_risk` would have said at the time.
+    """
     return risk.hub_risk_history(load(spark, data_dir, "shipment_alerts"))
 
 

@@ -18,7 +18,11 @@ def _logs(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
 
 
 def split_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the messages of both ingest logs by topic, schema id and framing fault."""
+    """Count the messages of both ingest logs by topic, schema id and framing fault.
+
+    Only the five-byte header is examined, which makes this a cheap way to spot a producer with a new schema or
+    broken framing.
+    """
     return traffic.frame_summary(_logs(spark, data_dir, "shipment_messages", "gps_messages"))
 
 
@@ -37,7 +41,10 @@ FROM checked GROUP BY 1, 2, 3
 
 
 def decode_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every shipment message, marking each bad one with its reason."""
+    """Decode every shipment message, marking each bad one with its reason.
+
+    One row per message. Where `error` is `too_short`, `bad_magic` or `bad_body`, the fields are null.
+    """
     decoded = frames.decode_shipments(load(spark, data_dir, "shipment_messages"))
     return decoded.select("seq", *SHIPMENT_EVENT.names, "error")
 
@@ -74,7 +81,11 @@ def publish_feature_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_message_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every message of the mixed JSON log its outcome and, if it is accepted, its event time."""
+    """Give every message of the mixed JSON log its outcome and, if it is accepted, its event time.
+
+    `outcome` is `feature` or `alert` for an accepted message, else `other_topic`, `bad_json`, `not_object` or
+    `wrong_type`.
+    """
     event_time = F.coalesce("feature.event_ts", "alert.last_event_ts").alias("event_time")
     return messages.triage_messages(load(spark, data_dir, "processed_messages")).select("seq", "outcome", event_time)
 
@@ -116,5 +127,9 @@ FROM minutes GROUP BY 1, 2
 
 
 def approx_ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate daily percentiles of how late each source system's events reach the broker."""
+    """Estimate daily percentiles of how late each source system's events reach the broker.
+
+    Latency is broker time minus event time, so it is negative for a clock that runs ahead. `late_events` took
+    over ten minutes.
+    """
     return traffic.ingest_latency(frames.shipment_events(load(spark, data_dir, "shipment_messages")))

@@ -19,7 +19,11 @@ steps AS (
 
 
 def lane_transit_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the lanes that shipments really take, with their volume and travel times."""
+    """Recover the lanes that shipments really take, with their volume and travel times.
+
+    A hop leads from a shipment's first scan at one hub to its first scan at the next. One row per ordered pair
+    of hubs, with exact percentiles.
+    """
     return network.lane_transit_times(load(spark, data_dir, "shipment_features"))
 
 
@@ -32,7 +36,11 @@ FROM steps WHERE to_hub IS NOT NULL GROUP BY 1, 2
 
 
 def delay_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure on each lane how much a delay at one hub raises the chance of one at the next."""
+    """Measure on each lane how much a delay at one hub raises the chance of one at the next.
+
+    Where `rate_after_delay` is well above `rate_otherwise`, the lane passes delays on instead of absorbing
+    them.
+    """
     return network.delay_carryover(load(spark, data_dir, "shipment_features"))
 
 
@@ -46,15 +54,26 @@ FROM steps WHERE to_hub IS NOT NULL GROUP BY 1, 2
 
 
 def fastest_hub_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the fastest way between any two hubs over the planned lanes."""
+    """Find the fastest way between any two hubs over the planned lanes.
+
+    A lane costs its observed median time, so one that nobody has travelled is not used. One row per connected
+    pair, with the `next_hub` to head for.
+    """
     return network.fastest_hub_paths(load(spark, data_dir, "shipment_features"), load(spark, data_dir, "route_catalog"))
 
 
 def hub_criticality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank hubs by how much of the shipment flow leads to them."""
+    """Rank hubs by how much of the shipment flow leads to them.
+
+    `score` is PageRank over the observed lanes, weighted by their hops, and adds up to 1. A high score marks a
+    hub whose failure would be felt widely.
+    """
     return network.hub_criticality(load(spark, data_dir, "shipment_features"))
 
 
 def downstream_delay_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the chance that a shipment reaching a hub is delayed there or further on."""
+    """Give the chance that a shipment reaching a hub is delayed there or further on.
+
+    `local_risk` covers the hub itself, and `onward_risk` also every way in which journeys continue from it.
+    """
     return network.downstream_delay_risk(load(spark, data_dir, "shipment_features"))

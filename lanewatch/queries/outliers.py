@@ -15,7 +15,10 @@ from lanewatch.sources.stored import load
 def hub_window_stats(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, window: timedelta = WINDOW
 ) -> DataFrame:
-    """Give every key's delay rate and volume over the trailing window."""
+    """Give every key's delay rate and volume over the trailing window.
+
+    The window ends just before `as_of` and goes by event time. Keys without events in it have no row.
+    """
     return anomalies.hub_window_stats(load(spark, data_dir, "shipment_features"), as_of, window)
 
 
@@ -42,7 +45,11 @@ outliers AS (SELECT * EXCLUDE (z), abs(z) AS anomaly_score FROM scored WHERE abs
 def delay_z_scores(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, window: timedelta = WINDOW
 ) -> DataFrame:
-    """Show how far each key's current delay rate lies above or below the others."""
+    """Show how far each key's current delay rate lies above or below the others.
+
+    `z` is in population standard deviations of the rates in `hub_window_stats`. A quiet key weighs as much as a
+    busy one.
+    """
     scored = anomalies.z_scores(hub_window_stats(spark, data_dir, as_of, window))
     return scored.select(KEY, "event_count", "delay_rate", "z")
 
@@ -74,7 +81,11 @@ def anomaly_report(
     window: timedelta = WINDOW,
     z_threshold: float = Z_THRESHOLD,
 ) -> DataFrame:
-    """List the current outliers, each with the summary of all keys."""
+    """List the current outliers, each with the summary of all keys.
+
+    An outlier lies at least `z_threshold` deviations from the mean, on either side. If there is none, one row
+    with only the summary shows that the check has run.
+    """
     return anomalies.anomaly_report(hub_window_stats(spark, data_dir, as_of, window), as_of, z_threshold)
 
 
@@ -101,7 +112,11 @@ def nested_hub_insights(
 
 
 def hub_insights(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub_id: str | None = None) -> DataFrame:
-    """Give the pooled delay rate, volume, alert count and anomaly result of every hub, or of one."""
+    """Give the pooled delay rate, volume, alert count and anomaly result of every hub, or of one.
+
+    The rate and volume add up the latest alerts of the hub's routes. `anomaly_count` and `top_anomaly_score`
+    are its part of `anomaly_report`.
+    """
     return nested_hub_insights(spark, data_dir, as_of, hub_id).drop("anomalies")
 
 
@@ -122,7 +137,10 @@ FROM snapshots s WHERE hub_id IS NOT NULL GROUP BY hub_id
 def anomaly_history(
     spark: SparkSession, data_dir: str, window: timedelta = WINDOW, z_threshold: float = Z_THRESHOLD
 ) -> DataFrame:
-    """Run the outlier check on every window of the history."""
+    """Run the outlier check on every window of the history.
+
+    One row per window and outlying key, with the mean and deviation of that window.
+    """
     return anomalies.anomaly_history(load(spark, data_dir, "shipment_features"), window, z_threshold)
 
 

@@ -21,7 +21,11 @@ from lanewatch.sources.stored import in_time_range, load
 def next_hub_delay_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF, model: str | None = None
 ) -> DataFrame:
-    """Learn which hub visits get delayed, save that to `model`, and score the visits from `cutoff` on."""
+    """Learn which hub visits get delayed, save that to `model`, and score the visits from `cutoff` on.
+
+    One row per visit, with the `probability` known on arrival and whether it `was_delayed`. Nothing from
+    `cutoff` on is learned from, so the rows are a fair test.
+    """
     features = load(spark, data_dir, "shipment_features")
     model = model or scratch_folder(spark, "visit-delay-model").path
     VisitDelayModel.fit(features, cutoff).save(model)
@@ -31,7 +35,11 @@ def next_hub_delay_model(
 def delivery_time_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF, model: str | None = None
 ) -> DataFrame:
-    """Learn delivery times, save that to `model`, and predict them for the shipments created from `cutoff` on."""
+    """Learn delivery times, save that to `model`, and predict them for the shipments created from `cutoff` on.
+
+    One row per shipment, with `predicted_minutes` beside the planned and the real time. Nothing from `cutoff`
+    on is learned from.
+    """
     features = load(spark, data_dir, "shipment_features")
     model = model or scratch_folder(spark, "delivery-time-model").path
     DeliveryTimeModel.fit(features, cutoff).save(model)
@@ -44,12 +52,19 @@ def delivery_time_model(
 def hub_delay_forecast(
     spark: SparkSession, data_dir: str, cutoff: datetime = FORECAST_CUTOFF, hours: int = 24
 ) -> DataFrame:
-    """Forecast every hub's hourly delay rate from `cutoff` on, beside what really happened."""
+    """Forecast every hub's hourly delay rate from `cutoff` on, beside what really happened.
+
+    One row per hub and hour. The forecast uses earlier events only.
+    """
     return forecast_hub_delays(load(spark, data_dir, "shipment_features"), cutoff, hours)
 
 
 def hub_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the keys by the time of day at which they run late."""
+    """Group the keys by the time of day at which they run late.
+
+    One row per key with at least ten events: its delay rate in each quarter of the UTC day, and one of four
+    clusters.
+    """
     return cluster_profiles(delay_profiles(load(spark, data_dir, "shipment_features")))
 
 
@@ -69,7 +84,11 @@ FROM dated GROUP BY 1 HAVING count(*) >= 10
 
 
 def learned_telemetry_anomalies(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
-    """Learn what normal journeys look like, save that to `model`, and score every shipment against it."""
+    """Learn what normal journeys look like, save that to `model`, and score every shipment against it.
+
+    One row per shipment, with an `anomaly_score` from its scans and its GPS track, and the `main_signal` that
+    explains it.
+    """
     features, points = load(spark, data_dir, "shipment_features"), load(spark, data_dir, "gps_points")
     signals = materialize(journey_signals(features, points))
     model = model or scratch_folder(spark, "journey-norms").path
@@ -80,11 +99,18 @@ def learned_telemetry_anomalies(spark: SparkSession, data_dir: str, model: str |
 def delay_propagation_forecast(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hours: int = 12
 ) -> DataFrame:
-    """Forecast which hubs the ongoing incidents will reach in the coming hours, and how hard."""
+    """Forecast which hubs the ongoing incidents will reach in the coming hours, and how hard.
+
+    One row per troubled hub, hub downstream and hour, with the shipments exposed and the extra delays to
+    expect.
+    """
     features, routes = load(spark, data_dir, "shipment_features"), load(spark, data_dir, "route_catalog")
     return forecast_propagation(features, routes, as_of, hours)
 
 
 def routing_policy_learning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the best next hub for every hub, destination and period of the day."""
+    """Learn the best next hub for every hub, destination and period of the day.
+
+    Each row has the expected time to go, and how much the choice saves over the second best.
+    """
     return learn_routing_policy(load(spark, data_dir, "shipment_features"), load(spark, data_dir, "route_catalog"))

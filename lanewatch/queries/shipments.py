@@ -12,7 +12,11 @@ SCANS_SQL = "(SELECT * FROM shipment_features WHERE event_ts IS NOT NULL AND shi
 
 
 def shipment_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold each shipment's events into one record of its journey so far."""
+    """Fold each shipment's events into one record of its journey so far.
+
+    The route and baseline come from its first scan and the status from its last. `transit_minutes` runs from
+    creation to delivery, and is null if the clocks put them the wrong way round.
+    """
     return journeys.shipment_journeys(load(spark, data_dir, "shipment_features"))
 
 
@@ -30,7 +34,11 @@ FROM {SCANS_SQL} GROUP BY 1
 
 
 def route_eta_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each route's real delivery times with its baseline."""
+    """Compare each route's real delivery times with its baseline.
+
+    One row per route with deliveries: the share that kept to the baseline, and the exact median and 90th
+    percentile.
+    """
     return journeys.route_eta_adherence(shipment_journeys(spark, data_dir))
 
 
@@ -42,7 +50,10 @@ FROM ({SHIPMENT_JOURNEYS_SQL}) WHERE transit_minutes >= 0 AND eta_baseline_minut
 
 
 def overdue_shipments(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """List the open shipments that are past their baseline, with where each was last seen."""
+    """List the open shipments that are past their baseline, with where each was last seen.
+
+    A shipment is due its baseline after its creation, and open until it is delivered or cancelled.
+    """
     return journeys.overdue_shipments(shipment_journeys(spark, data_dir), as_of)
 
 
@@ -55,7 +66,11 @@ WHERE eta_baseline_minutes > 0 AND delivered_at IS NULL AND NOT cancelled AND du
 
 
 def hub_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find slow hubs by how long shipments stay in them."""
+    """Find slow hubs by how long shipments stay in them.
+
+    One row per hub. A stay without a departure is open and has no duration. A `vs_network` of 2 means that the
+    hub's median stay is twice the network's.
+    """
     return journeys.hub_dwell_times(load(spark, data_dir, "shipment_features"))
 
 
@@ -77,7 +92,11 @@ FROM stays GROUP BY 1
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the moves from one status to the next, and how long they take."""
+    """Count the moves from one status to the next, and how long they take.
+
+    One row per pair of statuses, with its `share` of the moves out of `from_status`. A resent scan is not a
+    move.
+    """
     return journeys.status_transitions(load(spark, data_dir, "shipment_features"))
 
 

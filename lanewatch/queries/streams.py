@@ -1,6 +1,6 @@
 """Queries that replay stored tables through the streaming jobs and read back what these wrote.
 
-The input arrives in several slices, and the job is stopped and resumed from its checkpoint between them.
+The input arrives in several slices, and the job is stopped and resumed from its checkpoint on the way.
 """
 
 from functools import partial
@@ -17,13 +17,12 @@ from lanewatch.queries.alerting import RUNNING_DELAY_STATS_SQL
 from lanewatch.queries.outliers import TUMBLING_WINDOW_STATS_SQL
 from lanewatch.queries.shipments import SCANS_SQL
 from lanewatch.schemas import ALERT, ALERT_TOPIC
-from lanewatch.sources.replay import Replay, run_replay
 from lanewatch.sources.stored import load, read_table
 from lanewatch.sources.tables import DAY_COLUMN
 from lanewatch.sources.topics import read_topics
 from lanewatch.streaming import landing, monitoring, positions, resends, running_rates, sessions, tracker, windows
 from lanewatch.streaming.processor import ProcessorOutputs, start_processor
-from lanewatch.streaming.runner import DRAIN
+from lanewatch.streaming.replay import Replay, run_replay
 
 
 def _workspace(spark: SparkSession, purpose: str) -> tuple[str, str]:
@@ -33,33 +32,44 @@ def _workspace(spark: SparkSession, purpose: str) -> tuple[str, str]:
 
 
 def shipment_stream_processor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the main job over the shipment log, and read back the alert messages that it published."""
+    """Run the main job over the shipment log, and read back the alert messages that it published.
+
+    The job also forwards every payload, publishes each event's features and keeps the rejects. One row per
+    alert.
+    """
     out, checkpoint = _workspace(spark, "processor")
     outputs = ProcessorOutputs(f"{out}/raw", f"{out}/rejects", f"{out}/feature_json", f"{out}/alert_json")
     log = Replay(load(spark, data_dir, "shipment_messages"))
-    run_replay(partial(start_processor, log.stream, outputs, checkpoint, every=DRAIN), log)
+    run_replay(partial(start_processor, log.stream, outputs, checkpoint), log)
     return read_published(read_topics(spark, outputs.alert_json, [ALERT_TOPIC]), ALERT).select("seq", *ALERT.names)
 
 
 def ingest_to_top_delays(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """Process and store the shipment log, then answer from the stored tables: the worst delays and the KPIs."""
+    """Process and store the shipment log, then answer from the stored tables: the worst delays and the KPIs.
+
+    The rows of `top_delays`, each with the counts of stored events, stored alerts and keys.
+    """
     out, checkpoint = _workspace(spark, "platform")
     outputs = ProcessorOutputs(
         f"{out}/raw", f"{out}/rejects", feature_table=f"{out}/features", alert_table=f"{out}/alerts"
     )
     log = Replay(load(spark, data_dir, "shipment_messages"))
-    run_replay(partial(start_processor, log.stream, outputs, checkpoint, every=DRAIN), log)
+    run_replay(partial(start_processor, log.stream, outputs, checkpoint), log)
     features = read_table(spark, "shipment_features", outputs.feature_table)
     alerts = read_table(spark, "shipment_alerts", outputs.alert_table)
     return with_summary(top_delays(alerts, limit), kpi_overview(features, alerts).drop("last_event_ts"))
 
 
 def timeseries_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the mixed JSON log in the two time-series tables, and read both back as one, told apart by `kind`."""
+    """Store the mixed JSON log in the two time-series tables, and read both back as one, told apart by `kind`.
+
+    One row per accepted message. An alert shows the event that raised it as `shipment_id`, `status` and
+    `event_ts`.
+    """
     out, checkpoint = _workspace(spark, "sink")
     targets = f"{out}/features", f"{out}/alerts", f"{out}/rejects"
     log = Replay(load(spark, data_dir, "processed_messages"))
-    run_replay(partial(landing.start_timeseries_sink, log.stream, *targets, checkpoint, every=DRAIN), log)
+    run_replay(partial(landing.start_timeseries_sink, log.stream, *targets, checkpoint), log)
 
     of_event = ["shipment_id", "status", "event_ts"]
     shared = ["route_id", "hub_id", KEY, *of_event]
@@ -71,27 +81,37 @@ def timeseries_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gps_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the framed GPS log as a typed table."""
+    """Land the framed GPS log as a typed table.
+
+    One row per sound message, with its values as sent. The others are kept as rejects.
+    """
     out, checkpoint = _workspace(spark, "gps")
     points, rejects = f"{out}/points", f"{out}/rejects"
     log = Replay(load(spark, data_dir, "gps_messages"))
-    run_replay(partial(landing.start_gps_ingest, log.stream, points, rejects, checkpoint, every=DRAIN), log)
+    run_replay(partial(landing.start_gps_ingest, log.stream, points, rejects, checkpoint), log)
     return read_table(spark, "gps_points", points).drop(DAY_COLUMN)
 
 
 def stream_metrics_exporter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the shipment, delay and alert counters and the rate gauge current over the mixed JSON log."""
+    """Keep the shipment, delay and alert counters and the rate gauge current over the mixed JSON log.
+
+    One row per series. `detail` is the status or the alert type where the metric has one, and a missing label
+    is `unknown`.
+    """
     out, checkpoint = _workspace(spark, "metrics")
     log = Replay(load(spark, data_dir, "processed_messages"))
-    run_replay(partial(monitoring.start_metrics_exporter, log.stream, out, checkpoint, every=DRAIN), log)
+    run_replay(partial(monitoring.start_metrics_exporter, log.stream, out, checkpoint), log)
     return monitoring.event_metrics_table(spark, out).read()
 
 
 def stream_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit each key's updated counters and delay rate for every event."""
+    """Emit each key's updated counters and delay rate for every event.
+
+    The rows are those of `running_delay_stats`.
+    """
     out, checkpoint = _workspace(spark, "delay-stats")
     events = Replay(load(spark, data_dir, "shipment_features").select("seq", KEY, "is_delayed"))
-    run_replay(partial(running_rates.start_delay_stats, events.stream, out, checkpoint, every=DRAIN), events)
+    run_replay(partial(running_rates.start_delay_stats, events.stream, out, checkpoint), events)
     return running_rates.delay_stats_table(spark, out).read()
 
 
@@ -99,18 +119,25 @@ STREAM_DELAY_STATS_SQL = RUNNING_DELAY_STATS_SQL
 
 
 def stream_online_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signal bursts of delays as events arrive, against each key's own running rate."""
+    """Signal bursts of delays as events arrive, against each key's own running rate.
+
+    One row per event at which `recent_rate`, a moving average over roughly the last ten, is 1.5 deviations or
+    more above the key's `delay_rate`.
+    """
     out, checkpoint = _workspace(spark, "bursts")
     events = Replay(load(spark, data_dir, "shipment_features").select("seq", KEY, "is_delayed"))
-    run_replay(partial(running_rates.start_burst_signals, events.stream, out, checkpoint, every=DRAIN), events)
+    run_replay(partial(running_rates.start_burst_signals, events.stream, out, checkpoint), events)
     return running_rates.bursts_table(spark, out).read()
 
 
 def stream_hub_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep five-minute statistics per key, revising them as late events arrive."""
+    """Keep five-minute statistics per key, revising them as late events arrive.
+
+    One row per key and window. No event is too late, so no row is ever final.
+    """
     out, checkpoint = _workspace(spark, "hub-windows")
     events = Replay(load(spark, data_dir, "shipment_features").select("seq", KEY, "hub_id", "event_ts", "is_delayed"))
-    run_replay(partial(windows.start_hub_windows, events.stream, out, checkpoint, every=DRAIN), events)
+    run_replay(partial(windows.start_hub_windows, events.stream, out, checkpoint), events)
     return windows.hub_windows_table(spark, out).read()
 
 
@@ -118,36 +145,48 @@ STREAM_HUB_WINDOWS_SQL = TUMBLING_WINDOW_STATS_SQL
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit each five-minute window of the shipment log once, ten minutes after its end."""
+    """Emit each five-minute window of the shipment log once, ten minutes after its end.
+
+    Time is the broker's. Events that arrive after the wait are not counted, and windows that are still open
+    have no row.
+    """
     out, checkpoint = _workspace(spark, "closed-windows")
     log = Replay(load(spark, data_dir, "shipment_messages"), order="broker_ts")
-    run_replay(partial(windows.start_closed_windows, log.stream, out, checkpoint, every=DRAIN), log)
+    run_replay(partial(windows.start_closed_windows, log.stream, out, checkpoint), log)
     return windows.closed_windows_table(spark, out).read()
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each shipment event on once, dropping the copies that producers send again."""
+    """Pass each shipment event on once, dropping the copies that producers send again.
+
+    Copies agree in all decoded fields, and the first to arrive is kept. Events over a day late are dropped.
+    """
     out, checkpoint = _workspace(spark, "unique-events")
     log = Replay(load(spark, data_dir, "shipment_messages"), order="broker_ts")
-    run_replay(partial(resends.start_drop_resends, log.stream, out, checkpoint, every=DRAIN), log)
+    run_replay(partial(resends.start_drop_resends, log.stream, out, checkpoint), log)
     return resends.unique_events_table(spark, out).read()
 
 
 def stream_gps_shipment_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each shipment event the positions reported in the half hour before it."""
+    """Give each shipment event the positions reported in the half hour before it.
+
+    One row per event and point of the same shipment. Either may arrive first, by up to a day after it happened.
+    """
     out, checkpoint = _workspace(spark, "positions")
     events = Replay(load(spark, data_dir, "shipment_messages"), order="broker_ts")
     points = Replay(load(spark, data_dir, "gps_messages"), order="broker_ts", slices=events.slices)
-    job = partial(positions.start_position_join, events.stream, points.stream, out, checkpoint, every=DRAIN)
-    run_replay(job, events, points)
+    run_replay(partial(positions.start_position_join, events.stream, points.stream, out, checkpoint), events, points)
     return positions.positions_table(spark, out).read()
 
 
 def stream_shipment_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of every shipment's current status and hub."""
+    """Keep a table of every shipment's current status and hub.
+
+    One row per shipment, from its newest scan by event time, with whether it was `ever_delayed`.
+    """
     out, checkpoint = _workspace(spark, "tracker")
     events = Replay(load(spark, data_dir, "shipment_features").drop(KEY, "eta_baseline_minutes"))
-    run_replay(partial(tracker.start_shipment_tracker, events.stream, out, checkpoint, every=DRAIN), events)
+    run_replay(partial(tracker.start_shipment_tracker, events.stream, out, checkpoint), events)
     return tracker.tracking_table(spark, out).read()
 
 
@@ -159,10 +198,14 @@ FROM {SCANS_SQL} QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY ev
 
 
 def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each GPS device's periods of unbroken reporting."""
+    """Track each GPS device's periods of unbroken reporting.
+
+    One row per session, which ends after half an hour of silence. A late point can extend a session or join
+    two.
+    """
     out, checkpoint = _workspace(spark, "sessions")
     points = Replay(load(spark, data_dir, "gps_points").select("seq", "device_id", "event_ts"))
-    run_replay(partial(sessions.start_device_sessions, points.stream, out, checkpoint, every=DRAIN), points)
+    run_replay(partial(sessions.start_device_sessions, points.stream, out, checkpoint), points)
     return sessions.sessions_table(spark, out).read()
 
 
@@ -171,7 +214,7 @@ WITH marked AS (
     SELECT *, event_ts > lag(event_ts) OVER (PARTITION BY device_id ORDER BY event_ts) + INTERVAL 30 MINUTE AS opens
     FROM (SELECT DISTINCT seq, device_id, event_ts FROM gps_points WHERE device_id <> '')
 ),
-numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY device_id ORDER BY event_ts) AS n FROM marked)
+numbered AS (SELECT *, sum((opens IS TRUE)::INT) OVER (PARTITION BY device_id ORDER BY event_ts) AS n FROM marked)
 SELECT device_id, min(event_ts) AS started_at, max(event_ts) AS ended_at, count(*) AS points
 FROM numbered GROUP BY device_id, n
 """
@@ -182,6 +225,5 @@ def stream_kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     out, checkpoint = _workspace(spark, "live-kpis")
     events = Replay(load(spark, data_dir, "shipment_features").select("seq", KEY, "shipment_id", "event_ts"))
     alerts = Replay(load(spark, data_dir, "shipment_alerts").select("seq"), slices=events.slices)
-    job = partial(monitoring.start_live_kpis, events.stream, alerts.stream, out, checkpoint, every=DRAIN)
-    run_replay(job, events, alerts)
+    run_replay(partial(monitoring.start_live_kpis, events.stream, alerts.stream, out, checkpoint), events, alerts)
     return monitoring.live_kpis_table(spark, out).read()

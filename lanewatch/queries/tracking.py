@@ -15,7 +15,11 @@ fixes AS (
 
 
 def gps_status_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every GPS point its shipment's route, hub and status as of that moment."""
+    """Give every GPS point its shipment's route, hub and status as of that moment.
+
+    One row per point. The status is that of the last scan at or before it, however old, and null if there is
+    none.
+    """
     return gps.enrich_with_status(load(spark, data_dir, "gps_points"), load(spark, data_dir, "shipment_features"))
 
 
@@ -27,7 +31,10 @@ QUALIFY row_number() OVER (PARTITION BY p.seq ORDER BY s.event_ts DESC, s.seq DE
 
 
 def gps_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches in which a tracker fell silent during a shipment."""
+    """Find the stretches in which a tracker fell silent during a shipment.
+
+    One row per gap of more than half an hour between two points of the same tracker and shipment.
+    """
     return gps.dropouts(load(spark, data_dir, "gps_points"))
 
 
@@ -40,7 +47,11 @@ FROM gps_points WHERE device_id <> '' AND shipment_id <> '' QUALIFY gap_minutes
 
 
 def gps_trip_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the distance that each tracked shipment travelled, leaving out impossible jumps."""
+    """Measure the distance that each tracked shipment travelled, leaving out impossible jumps.
+
+    Distances are great-circle legs between consecutive valid positions. A leg faster than 200 km/h counts as
+    one of the `jumps` instead.
+    """
     return gps.trip_distances(load(spark, data_dir, "gps_points"))
 
 
@@ -61,7 +72,10 @@ FROM legs GROUP BY 1
 
 
 def gps_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where and for how long each tracked shipment stood still."""
+    """Find where and for how long each tracked shipment stood still.
+
+    One row per run of positions slower than 5 km/h that lasts at least a quarter of an hour.
+    """
     return gps.stops(load(spark, data_dir, "gps_points"))
 
 
@@ -80,5 +94,9 @@ FROM numbered WHERE speed_kmh < 5 GROUP BY shipment_id, island HAVING ended_at >
 
 
 def standstill_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover yards and congestion spots as connected areas in which vehicles stand still."""
+    """Discover yards and congestion spots as connected areas in which vehicles stand still.
+
+    Positions slower than 5 km/h are put on a grid of about 100 metres, and touching cells form a zone. One row
+    per zone, with its size, visitors and centre.
+    """
     return zones.standstill_zones(load(spark, data_dir, "gps_points"))

@@ -14,7 +14,10 @@ from lanewatch.sources.tables import DAY_COLUMN
 
 
 def replay_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the feature and alert tables from the message log, and summarise them by day and key."""
+    """Rebuild the feature and alert tables from the message log, and summarise them by day and key.
+
+    The tables hold the same rows that the stream processor would have written, without its micro-batches.
+    """
     out = scratch_folder(spark, "backfill").path
     features, alerts = f"{out}/features", f"{out}/alerts"
     backfill(load(spark, data_dir, "shipment_messages"), features, alerts, f"{out}/rejects")
@@ -22,7 +25,11 @@ def replay_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_state_upsert(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
-    """Build the table of per-key counters by merging the stored events into it in several loads."""
+    """Build the table of per-key counters by merging the stored events into it in several loads.
+
+    One row per key, with its counters and whether it is `alerting` now. Where the loads are cut makes no
+    difference.
+    """
     target = scratch_folder(spark, "delay-state").path
     for part in even_parts(load(spark, data_dir, "shipment_features"), F.col("seq"), loads):
         merge_load(part, target)
@@ -38,7 +45,10 @@ FROM shipment_features GROUP BY 1
 
 
 def compact_stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the features table without repeated rows, and read it back."""
+    """Rewrite the features table without repeated rows, and read it back.
+
+    Of rows that differ only in `seq` the first to arrive is kept, and `copies` says how many there were.
+    """
     target = scratch_folder(spark, "compacted").path
     compact_features(load(spark, data_dir, "shipment_features"), target)
     return compacted_table(spark, target).read().drop(DAY_COLUMN)
@@ -50,7 +60,11 @@ SELECT min(seq) AS seq, * EXCLUDE (seq), count(*) AS copies FROM shipment_featur
 
 
 def stored_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored rows that break the record models or the processor's own rules."""
+    """Count the stored rows that break the record models or the processor's own rules.
+
+    One row per table and check: missing fields, keys, flags or rates that disagree with their inputs, unknown
+    statuses, and alerts below the threshold.
+    """
     return quality.audit_tables(load(spark, data_dir, "shipment_features"), load(spark, data_dir, "shipment_alerts"))
 
 
@@ -81,7 +95,11 @@ UNPIVOT (failed_rows FOR check_name IN (COLUMNS(* EXCLUDE (table_name, total_row
 
 
 def route_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the events against the route catalogue."""
+    """Check the events against the route catalogue.
+
+    One row per route that is in use or planned. It shows unknown and idle routes, scans off the route, wrong
+    baselines and hubs that never report.
+    """
     return quality.route_conformance(load(spark, data_dir, "shipment_features"), load(spark, data_dir, "route_catalog"))
 
 

@@ -10,7 +10,10 @@ from lanewatch.sources.stored import load
 
 
 def delay_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break events, shipments and delay rate down by day, route and hub, with every subtotal."""
+    """Break events, shipments and delay rate down by day, route and hub, with every subtotal.
+
+    The flags `by_day`, `by_route` and `by_hub` say which dimensions a row is split by. `shipments` is exact.
+    """
     return rollups.delay_rollup(load(spark, data_dir, "shipment_features"))
 
 
@@ -26,7 +29,11 @@ GROUP BY CUBE (event_date, route_id, hub_id) HAVING count(*) > 0
 def rolling_delay_series(
     spark: SparkSession, data_dir: str, start: datetime = PERIOD_START, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Give every hub an unbroken hourly series, with its trailing 24-hour delay rate."""
+    """Give every hub an unbroken hourly series, with its trailing 24-hour delay rate.
+
+    One row per hub and hour from `start` up to `as_of`, with zeros for quiet hours, so that a chart has no
+    holes.
+    """
     return rollups.rolling_delay_series(load(spark, data_dir, "shipment_features"), start, as_of)
 
 
@@ -49,5 +56,8 @@ GROUP BY 1, 2
 
 
 def approx_distinct_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different shipments each hub handled per day and over the trailing week."""
+    """Estimate how many different shipments each hub handled per day and over the trailing week.
+
+    One row per hub and UTC day with events. The estimates are typically within 1%; `events` is exact.
+    """
     return rollups.distinct_shipments(load(spark, data_dir, "shipment_features"))

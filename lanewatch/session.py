@@ -1,6 +1,7 @@
 """Spark sessions with the settings the jobs are tuned for. Results do not depend on them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,19 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the duration of the block, apply those `settings` that the session has no value for."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in missing:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
 def cluster_session(app_name: str = "lanewatch") -> SparkSession:
     """A session whose master, resources and `spark.checkpoint.dir` come from `spark-submit`."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()

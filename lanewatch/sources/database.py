@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lanewatch.plans.scratch import materialize
+from lanewatch.plans.scratch import materialize, temporary_scratch
 
 
 def is_database(location: str) -> bool:
@@ -40,6 +40,7 @@ class DatabaseTable:
         stored = self._scan(dbtable=self._name, numPartitions=self._connections, **ranges)
         return self._conformed(stored.withColumnRenamed(order, "seq"))
 
+    @temporary_scratch()
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Insert the rows whose `seq` is not stored yet, so that a batch cut short by a crash is completed.
 

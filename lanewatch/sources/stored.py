@@ -27,9 +27,15 @@ def read_table(spark: SparkSession, name: str, location: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(path).drop(BATCH)
 
 
+def _appended_folder(spark: SparkSession, folder: str) -> str:
+    if Folder(spark, folder).numbers(VERSION):
+        raise ValueError(f"{folder} is replaced by a batch job, so a stream can neither follow it nor add to it")
+    return folder
+
+
 def stream_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
     """Follow the table `name` as batches are appended to its folder."""
-    return stream_folder(spark, folder, TABLES[name])
+    return stream_folder(spark, _appended_folder(spark, folder), TABLES[name])
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,9 +50,7 @@ def append_target(spark: SparkSession, name: str, location: str) -> AppendTable
     """
     if is_database(location):
         return DatabaseTable(spark, location, name, TABLES[name])
-    if Folder(spark, location).numbers(VERSION):
-        raise ValueError(f"{location} is replaced by a batch job, so readers would not see appended rows")
-    return AppendTable(spark, location, TABLES[name], EVENT_TIME.get(name))
+    return AppendTable(spark, _appended_folder(spark, location), TABLES[name], EVENT_TIME.get(name))
 
 
 def replace_target(spark: SparkSession, name: str, location: str) -> SnapshotTable:

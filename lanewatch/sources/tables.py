@@ -32,7 +32,8 @@ class ForeignCheckpoint(RuntimeError):
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer recognises as empty."""
-    return spark.range(0).limit(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    return spark.range(0).limit(0).selectExpr(*nulls)
 
 
 class _Table:
@@ -44,7 +45,7 @@ class _Table:
         self._day_of = day_of
 
     def _write(self, rows: DataFrame, name: str, rebalance: bool = False) -> OwnedFolder:
-        rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema))
+        rows = rows.select(*self.schema.names).to(self.schema)
         by_day = [DAY_COLUMN] if self._day_of else []
         if by_day:
             rows = rows.withColumn(DAY_COLUMN, utc_date(self._day_of))

@@ -4,8 +4,7 @@ Every job takes `every`, its commit interval. With `every=DRAIN` it instead proc
 and stops, which suits scheduled runs and replays.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import timedelta
 from threading import Event
 from typing import Protocol
@@ -13,19 +12,20 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lanewatch.session import is_local
+from lanewatch.session import is_local, unless_set
 from lanewatch.sources.folders import Folder
 
 COMMIT_INTERVAL = timedelta(seconds=5)
 DRAIN = None
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 # State that grows with the number of shipments or messages has to live off the heap.
 OFF_HEAP_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+ON_HEAP_STATE = {_STATE_STORE: "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"}
 
 # On local disk, and without Hadoop's native library, the default manager starts processes for every rename.
 _LOCAL_CHECKPOINTS = {
@@ -41,27 +41,12 @@ class BatchTarget(Protocol):
     def append(self, rows: DataFrame, batch_id: int, /) -> None: ...
 
 
-def _state_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
-    if not is_local(spark):
-        return OFF_HEAP_STATE
+def _one_machine_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     # Adaptive execution never merges state partitions, and Spark's default of 200 swamps one machine.
     one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     return one_per_core | (_LOCAL_CHECKPOINTS if Folder(spark, checkpoint).is_on_local_disk() else {})
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the `settings` that the session has no value for. A stream copies them as it starts."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in missing:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
-
-
 def persist_stream(
     stream: DataFrame,
     write_batch: Callable[[DataFrame, int], None],
@@ -84,8 +69,11 @@ def persist_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
-    idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_watermark).lower()}
-    with _unless_set(spark, _state_defaults(spark, checkpoint) | idle_batches):
+    defaults = OFF_HEAP_STATE | {"spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_watermark).lower()}
+    if is_local(spark):
+        defaults |= _one_machine_defaults(spark, checkpoint)
+    # A stream copies the settings as it starts.
+    with unless_set(spark, defaults):
         return writer.start()
 
 

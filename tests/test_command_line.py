@@ -9,11 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from lanewatch import cli
-from lanewatch.jobs import compaction, delay_state, refresh
+from lanewatch.jobs import refresh
 from lanewatch.queries import broker_health, predictions
 from lanewatch.schemas import ALERT, FEATURE
 from lanewatch.sources.stored import read_table
-from lanewatch.streaming import monitoring, positions, resends, running_rates, sessions, tracker, windows
+from lanewatch.streaming import monitoring
 from tests import by_hand
 from tests.builders import read_rows
 from tests.by_hand import pick
@@ -74,28 +74,30 @@ def test_separate_jobs_store_what_the_combined_job_stores(spark, run, odd_dir, t
 
 STREAM = " --checkpoint {out}/checkpoint --once"
 FEATURES, ALERTS = " --features {inbox}/shipment_features", " --alerts {inbox}/shipment_alerts"
-TABLE_OF_COMMAND = {
-    "close-windows --source {inbox}/shipment_messages --wait 1h" + STREAM: windows.closed_windows_table,
-    "drop-resends --source {inbox}/shipment_messages" + STREAM: resends.unique_events_table,
-    "join-positions --shipment-source {inbox}/shipment_messages --gps-source {inbox}/gps_messages" + STREAM: (
-        positions.positions_table
-    ),
-    "track-delay-rates" + FEATURES + STREAM: running_rates.delay_stats_table,
-    "track-bursts" + FEATURES + STREAM: running_rates.bursts_table,
-    "track-windows --window 1h" + FEATURES + STREAM: windows.hub_windows_table,
-    "track-shipments" + FEATURES + STREAM: tracker.tracking_table,
-    "track-devices --points {inbox}/gps_points" + STREAM: sessions.sessions_table,
-    "track-kpis" + FEATURES + ALERTS + STREAM: monitoring.live_kpis_table,
-    "compact-features" + FEATURES: compaction.compacted_table,
-    "merge-delay-state" + FEATURES: delay_state.delay_state_table,
-    "refresh-gauges" + FEATURES + ALERTS: refresh.gauges_table,
-}
-
-
-@pytest.mark.parametrize("line", TABLE_OF_COMMAND, ids=lambda line: line.split()[0])
-def test_command_fills_its_target(spark, run, tmp_path, line):
-    run(line + " --target {out}/target")
-    assert not TABLE_OF_COMMAND[line](spark, tmp_path / "target").read().isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("command", "options"),
+    [
+        ("close-windows", "--source {inbox}/shipment_messages --wait 1h" + STREAM),
+        ("drop-resends", "--source {inbox}/shipment_messages" + STREAM),
+        ("join-positions", "--shipment-source {inbox}/shipment_messages --gps-source {inbox}/gps_messages" + STREAM),
+        ("track-delay-rates", FEATURES + STREAM),
+        ("track-bursts", FEATURES + STREAM),
+        ("track-windows", "--window 1h" + FEATURES + STREAM),
+        ("track-shipments", FEATURES + STREAM),
+        ("track-devices", "--points {inbox}/gps_points" + STREAM),
+        ("track-kpis", FEATURES + ALERTS + STREAM),
+        ("compact-features", FEATURES),
+        ("merge-delay-state", FEATURES),
+        ("refresh-gauges", FEATURES + ALERTS),
+    ],
+    ids=lambda text: "" if " " in text else text,
+)
+def test_command_fills_its_target(spark, run, tmp_path, command, options):
+    run(f"{command} {options} --target {{out}}/target")
+    run(f"read-target --command {command} --target {{out}}/target --output {{out}}/rows")
+    assert not spark.read.parquet(str(tmp_path / "rows")).isEmpty()
 
 
 def test_gps_and_backfill_commands(spark, run, tmp_path):

@@ -12,14 +12,14 @@ from lanewatch.jobs.backfill import backfill
 from lanewatch.operators.messages import parse_json
 from lanewatch.queries import streams
 from lanewatch.schemas import ALERT, ALERT_TOPIC, FEATURE, FEATURE_TOPIC, GPS_POINT, RAW_TOPIC, REJECTED_MESSAGE
-from lanewatch.sources import replay
-from lanewatch.sources.replay import Replay
 from lanewatch.sources.stored import load, read_table
 from lanewatch.sources.tables import AppendTable, SnapshotTable
 from lanewatch.sources.topics import read_topics, rejects_table
+from lanewatch.streaming import replay
 from lanewatch.streaming.landing import start_gps_ingest
 from lanewatch.streaming.processor import ProcessorOutputs, start_processor
-from lanewatch.streaming.runner import DRAIN, OFF_HEAP_STATE, run_until
+from lanewatch.streaming.replay import Replay
+from lanewatch.streaming.runner import OFF_HEAP_STATE, run_until
 from tests import by_hand
 from tests.builders import read_rows
 from tests.by_hand import pick
@@ -88,7 +88,7 @@ def test_all_outputs_of_the_processor_survive_the_failure_of_one(spark, odd_dir,
 
     monkeypatch.setattr(AppendTable, "append", append_or_crash)
     log = Replay(load(spark, odd_dir, "shipment_messages"))
-    replay_through_a_crash(partial(start_processor, log.stream, outputs, tmp_path / "checkpoint", every=DRAIN), log)
+    replay_through_a_crash(partial(start_processor, log.stream, outputs, tmp_path / "checkpoint"), log)
 
     messages = read_rows(odd_dir, "shipment_messages")
     features = pick(by_hand.features(messages), "seq", *FEATURE.names)
