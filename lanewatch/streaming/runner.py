@@ -6,7 +6,7 @@ and stops, which suits scheduled runs and replays.
 
 from collections.abc import Callable
 from datetime import timedelta
-from threading import Event
+from threading import Event, Lock
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,8 @@ from lanewatch.sources.folders import Folder
 COMMIT_INTERVAL = timedelta(seconds=5)
 DRAIN = None
 
+_STARTING = Lock()
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 # State that grows with the number of shipments or messages has to live off the heap.
@@ -64,7 +66,7 @@ def persist_stream(
     the watermark merely frees state, that waits for the next batch with data.
     """
     spark = stream.sparkSession
-    writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch).option("checkpointLocation", str(checkpoint))
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", str(checkpoint))
     if every is DRAIN:
         writer = writer.trigger(availableNow=True)
     else:
@@ -72,9 +74,9 @@ def persist_stream(
     defaults = OFF_HEAP_STATE | {"spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_watermark).lower()}
     if is_local(spark):
         defaults |= _one_machine_defaults(spark, checkpoint)
-    # A stream copies the settings as it starts.
-    with unless_set(spark, defaults):
-        return writer.start()
+    # A stream copies the settings as it starts. The lock keeps it from copying those meant for another.
+    with _STARTING, unless_set(spark, defaults):
+        return writer.foreachBatch(write_batch).start()
 
 
 def run_until(stop: Event, start_job: Callable[..., StreamingQuery], every: timedelta = COMMIT_INTERVAL) -> None:

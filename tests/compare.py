@@ -41,9 +41,9 @@ def records(rows: DataFrame | pa.Table | Iterable[Mapping]) -> list[dict]:
     return rows.to_pylist() if isinstance(rows, pa.Table) else [dict(row) for row in rows]
 
 
-def values(rows: DataFrame, *columns: str) -> list:
+def values(rows: DataFrame | pa.Table, *columns: str) -> list:
     """The sorted values of one column, or the sorted tuples of several, with nulls first."""
-    found = sorted((tuple(row.values()) for row in records(rows.select(*columns))), key=_nulls_first)
+    found = sorted((tuple(row.values()) for row in records(rows.select(list(columns)))), key=_nulls_first)
     return found if len(columns) > 1 else [value for (value,) in found]
 
 

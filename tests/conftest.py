@@ -1,7 +1,9 @@
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
@@ -10,6 +12,7 @@ from lanewatch.plans.ordered import MIN_BLOCK_ROWS_SETTING
 from lanewatch.plans.scratch import CHECKPOINT_SETTING, temporary_scratch
 from lanewatch.session import local_session
 from tests.builders import write_tables
+from tests.compare import plan_of
 from tests.odd_tables import OddTables
 
 # No test runs long enough for the JVM's optimising compiler to pay off.
@@ -45,7 +48,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    session = local_session(4, SMALL_AND_QUICK)
+    session = local_session(6, SMALL_AND_QUICK)
     session.sparkContext.setLogLevel("ERROR")
     if session.conf.get(CHECKPOINT_SETTING, None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
@@ -64,6 +67,12 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def history_dir() -> str:
+    """Tables large enough for accuracy to be measured."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **OddTables(seed=1).build())
@@ -75,8 +84,47 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(params=["sample", "odd"])
-def data_dir(request) -> str:
-    """The sample tables under default settings, and the odd ones as if they were large."""
-    if request.param == "odd":
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(f"{request.param}_dir")
+def tables(request) -> str:
+    """Which tables a test runs on. Queries treat the odd ones as if they were large."""
+    return request.param
+
+
+@pytest.fixture
+def data_dir(request, tables) -> str:
+    return request.getfixturevalue(f"{tables}_dir")
+
+
+def _run_query(spark: SparkSession, query: Callable, data_dir: str, chosen: Mapping[str, str]) -> tuple[pa.Table, str]:
+    session = spark.newSession()
+    with settings(session, chosen), temporary_scratch():
+        rows = query(session, data_dir)
+        return rows.toArrow(), plan_of(rows)
+
+
+@pytest.fixture(scope="session")
+def query_runs(request, spark) -> dict[tuple[Callable, str], Future]:
+    """Every `query` over every `tables` that a selected test asks for, run once and several at a time."""
+    asking = (item.callspec.params for item in request.session.items if "query_runs" in item.fixturenames)
+    runs = {}
+    with ThreadPoolExecutor(5) as pool:
+        for query, tables in dict.fromkeys((params["query"], params["tables"]) for params in asking):
+            data_dir, chosen = request.getfixturevalue(f"{tables}_dir"), AS_IF_LARGE if tables == "odd" else {}
+            runs[query, tables] = pool.submit(_run_query, spark, query, data_dir, chosen)
+    return runs
+
+
+@pytest.fixture
+def result(query_runs, query, tables) -> pa.Table:
+    """The rows of a query that `each_query` has named."""
+    return query_runs[query, tables].result()[0]
+
+
+@pytest.fixture
+def plan(query_runs, query, tables) -> str:
+    """The physical plan behind `result`."""
+    return query_runs[query, tables].result()[1]
+
+
+def each_query(*queries: Callable):
+    """Run a test for each of `queries`."""
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)

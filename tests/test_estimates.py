@@ -12,20 +12,22 @@ from lanewatch.queries import ingest, streams, volumes
 from tests import by_hand
 from tests.builders import NOW, read_rows
 from tests.compare import records
+from tests.conftest import each_query
 
 
 def about(count: int):
     return pytest.approx(count, rel=0.05, abs=2)
 
 
-def test_distinct_shipments_per_day_and_week(spark, data_dir):
+@each_query(volumes.approx_distinct_shipments)
+def test_distinct_shipments_per_day_and_week(data_dir, result):
     shipments, events = defaultdict(set), Counter()
     for row in read_rows(data_dir, "shipment_features"):
         if row["shipment_id"] and row["hub_id"] and row["event_ts"]:
             shipments[row["hub_id"], row["event_ts"].date()].add(row["shipment_id"])
             events[row["hub_id"], row["event_ts"].date()] += 1
 
-    found = records(volumes.approx_distinct_shipments(spark, data_dir))
+    found = records(result)
     assert sorted(((row["hub_id"], row["event_date"]), row["events"]) for row in found) == sorted(events.items())
     for row in found:
         days = [shipments[row["hub_id"], row["event_date"] - timedelta(back)] for back in range(7)]
@@ -42,13 +44,14 @@ def test_sketches_hold_once_they_are_full(spark):
     assert (row["events"], row["shipments_day"], row["shipments_week"]) == (300_000, about(100_000), about(100_000))
 
 
-def test_ingest_latency(spark, data_dir):
+@each_query(ingest.approx_ingest_latency)
+def test_ingest_latency(data_dir, result):
     latencies = defaultdict(list)
     for event in by_hand.events(read_rows(data_dir, "shipment_messages")):
         latency = (event["broker_ts"] - event["event_ts"]) // timedelta(microseconds=1)
         latencies[event["source_system"], event["broker_ts"].date()].append(float(latency) / 1000)
 
-    found = records(ingest.approx_ingest_latency(spark, data_dir))
+    found = records(result)
     assert sorted((row["source_system"], row["arrival_date"]) for row in found) == sorted(latencies)
     for row in found:
         group = sorted(latencies[row["source_system"], row["arrival_date"]])
@@ -59,9 +62,10 @@ def test_ingest_latency(spark, data_dir):
             assert bisect_left(group, row[name]) <= (share + 0.005) * len(group)
 
 
-def test_live_kpis(spark, data_dir):
+@each_query(streams.stream_kpi_overview)
+def test_live_kpis(data_dir, result):
     features = read_rows(data_dir, "shipment_features")
-    assert records(streams.stream_kpi_overview(spark, data_dir)) == [
+    assert records(result) == [
         {
             "total_shipments": len(features),
             "total_alerts": len(read_rows(data_dir, "shipment_alerts")),

@@ -5,6 +5,7 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lanewatch.plans import graphs
@@ -13,6 +14,7 @@ from lanewatch.queries import lanes, tracking
 from tests import by_hand
 from tests.builders import read_rows
 from tests.compare import assert_same_rows, records, run_sql, values
+from tests.conftest import each_query
 
 BOTH_METHODS = pytest.mark.parametrize("squaring_nodes", [graphs.SQUARING_NODES, 0], ids=["squaring", "stepping"])
 
@@ -61,16 +63,18 @@ def test_areas_are_traced_across_many_tiles(spark):
     assert sorted(found.values()) == sorted(map(sorted, by_hand.areas(cells)))
 
 
-def test_fastest_hub_paths(spark, data_dir):
+@each_query(lanes.fastest_hub_paths)
+def test_fastest_hub_paths(data_dir, result):
     planned = {pair for route in read_rows(data_dir, "route_catalog") for pair in pairwise(route["hubs"])}
     observed = records(run_sql(data_dir, lanes.LANE_TRANSIT_TIMES_SQL))
     medians = {(lane["from_hub"], lane["to_hub"]): lane["median_minutes"] for lane in observed}
-    paths = values(lanes.fastest_hub_paths(spark, data_dir), "from_hub", "to_hub", "minutes", "next_hub")
+    paths = values(result, "from_hub", "to_hub", "minutes", "next_hub")
     assert paths
     assert_cheapest(paths, {pair: medians[pair] for pair in planned & medians.keys()})
 
 
-def test_hub_criticality(spark, data_dir):
+@each_query(lanes.hub_criticality)
+def test_hub_criticality(data_dir, result):
     observed = records(run_sql(data_dir, lanes.LANE_TRANSIT_TIMES_SQL))
     hubs = sorted({lane[end] for lane in observed for end in ("from_hub", "to_hub")})
     hops = np.zeros((len(hubs), len(hubs)), int)
@@ -79,12 +83,11 @@ def test_hub_criticality(spark, data_dir):
     exits = np.where(hops.any(axis=1, keepdims=True), hops, 1)
     walk = 0.85 * exits / exits.sum(axis=1, keepdims=True) + 0.15 / len(hubs)
     columns = (hubs, hops.sum(axis=0).tolist(), hops.sum(axis=1).tolist(), np.linalg.matrix_power(walk, 512)[0])
+    assert_same_rows(result, pa.table(list(columns), result.column_names))
 
-    result = lanes.hub_criticality(spark, data_dir)
-    assert_same_rows(result, [dict(zip(result.columns, row, strict=True)) for row in zip(*columns, strict=True)])
 
-
-def test_downstream_delay_risk(spark, data_dir):
+@each_query(lanes.downstream_delay_risk)
+def test_downstream_delay_risk(data_dir, result):
     steps = records(run_sql(data_dir, f"WITH {lanes.VISITS_SQL} SELECT * FROM steps"))
     hubs = sorted({step["from_hub"] for step in steps})
     visits, delayed, onward = np.zeros(len(hubs), int), np.zeros(len(hubs)), np.zeros((len(hubs), len(hubs)))
@@ -95,12 +98,11 @@ def test_downstream_delay_risk(spark, data_dir):
         if step["to_hub"] and not step["delayed"]:
             onward[here, hubs.index(step["to_hub"])] += 1
     columns = (hubs, visits.tolist(), delayed / visits, np.linalg.solve(np.diag(visits) - onward, delayed))
-
-    result = lanes.downstream_delay_risk(spark, data_dir)
-    assert_same_rows(result, [dict(zip(result.columns, row, strict=True)) for row in zip(*columns, strict=True)])
+    assert_same_rows(result, pa.table(list(columns), result.column_names))
 
 
-def test_standstill_zones(spark, data_dir):
+@each_query(tracking.standstill_zones)
+def test_standstill_zones(data_dir, result):
     by_cell = {}
     for point in {point["seq"]: point for point in read_rows(data_dir, "gps_points")}.values():
         lat, lon = point["lat"], point["lon"]
@@ -121,4 +123,4 @@ def test_standstill_zones(spark, data_dir):
             }
         )
     assert expected
-    assert_same_rows(tracking.standstill_zones(spark, data_dir), expected)
+    assert_same_rows(result, expected)

@@ -1,7 +1,6 @@
 """The models: accuracy on held-out days, no look at the future, and recovery of planted patterns."""
 
 import math
-import os
 import random
 from collections import Counter
 from datetime import timedelta
@@ -24,14 +23,12 @@ from lanewatch.queries.shipments import SHIPMENT_JOURNEYS_SQL
 from lanewatch.sources.stored import load
 from tests.builders import NOW, at, read_rows, scan, table
 from tests.compare import assert_same_rows, records, run_sql, values
+from tests.conftest import each_query
 
 ODD_SCANS = [{}, scan("", "", "DELAYED", NOW), scan("undated", "A", "DELAYED", None)]
 
-
-@pytest.fixture(scope="module")
-def history_dir() -> str:
-    """Tables large enough for accuracy to be measured."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+ON_HISTORY = pytest.mark.parametrize("tables", ["history"])
+ON_ODD_TABLES = pytest.mark.parametrize("tables", ["odd"])
 
 
 def frame(rows) -> pd.DataFrame:
@@ -48,18 +45,21 @@ def routes(spark, **hubs: str):
     return table(spark, "route_catalog", rows)
 
 
-def test_visit_model_ranks_delayed_visits_first(spark, history_dir):
-    scored = frame(predictions.next_hub_delay_model(spark, history_dir))
+@each_query(predictions.next_hub_delay_model)
+@ON_HISTORY
+def test_visit_model_ranks_delayed_visits_first(result):
+    scored = frame(result)
     delayed = scored.was_delayed.sum()
     wins = scored.probability.rank()[scored.was_delayed].sum() - delayed * (delayed + 1) / 2
     assert wins / (delayed * (len(scored) - delayed)) >= 0.65
 
 
-def test_visit_model_scores_every_later_visit(spark, odd_dir, as_if_large):
-    scored = predictions.next_hub_delay_model(spark, odd_dir)
-    visits = run_sql(odd_dir, f"WITH {VISITS_SQL} SELECT * RENAME (delayed AS was_delayed) FROM visits")
-    assert_same_rows(scored.drop("probability"), [v for v in records(visits) if v["arrived_at"] >= TRAINING_CUTOFF])
-    assert all(0 < chance < 1 for chance in values(scored, "probability"))
+@each_query(predictions.next_hub_delay_model)
+@ON_ODD_TABLES
+def test_visit_model_scores_every_later_visit(data_dir, result):
+    visits = run_sql(data_dir, f"WITH {VISITS_SQL} SELECT * RENAME (delayed AS was_delayed) FROM visits")
+    assert_same_rows(result.drop("probability"), [v for v in records(visits) if v["arrived_at"] >= TRAINING_CUTOFF])
+    assert all(0 < chance < 1 for chance in values(result, "probability"))
 
 
 def test_a_visit_is_scored_from_earlier_scans_alone(spark, sample_dir, tmp_path):
@@ -78,19 +78,22 @@ def test_a_visit_is_scored_from_earlier_scans_alone(spark, sample_dir, tmp_path)
     assert chance["p"] == chance["q"] == chance["r"] < chance["s"]
 
 
-def test_delivery_model_beats_the_baseline(spark, history_dir):
-    judged = frame(predictions.delivery_time_model(spark, history_dir))
+@each_query(predictions.delivery_time_model)
+@ON_HISTORY
+def test_delivery_model_beats_the_baseline(result):
+    judged = frame(result)
     judged = judged.dropna(subset=["transit_minutes", "eta_baseline_minutes"])
     errors = judged[["predicted_minutes", "eta_baseline_minutes"]].sub(judged.transit_minutes, axis=0).abs().median()
     assert errors.predicted_minutes <= 0.75 * errors.eta_baseline_minutes
 
 
-def test_delivery_model_predicts_for_every_new_shipment(spark, odd_dir, as_if_large):
-    predicted = predictions.delivery_time_model(spark, odd_dir)
-    given = predicted.drop("predicted_minutes")
-    created = run_sql(odd_dir, f"SELECT * FROM ({SHIPMENT_JOURNEYS_SQL}) WHERE created_at >= '{TRAINING_CUTOFF}'")
-    assert_same_rows(given, created.select(given.columns))
-    assert all(0 < minutes < math.inf for minutes in values(predicted, "predicted_minutes"))
+@each_query(predictions.delivery_time_model)
+@ON_ODD_TABLES
+def test_delivery_model_predicts_for_every_new_shipment(data_dir, result):
+    given = result.drop("predicted_minutes")
+    created = run_sql(data_dir, f"SELECT * FROM ({SHIPMENT_JOURNEYS_SQL}) WHERE created_at >= '{TRAINING_CUTOFF}'")
+    assert_same_rows(given, created.select(given.column_names))
+    assert all(0 < minutes < math.inf for minutes in values(result, "predicted_minutes"))
 
 
 def test_delivery_model_ignores_wrong_clocks_and_later_deliveries(spark):
@@ -111,10 +114,12 @@ def test_a_model_that_was_never_saved_is_not_silently_empty(spark, tmp_path):
         DeliveryTimeModel.load(spark, tmp_path)
 
 
-def test_forecast_beats_the_overall_rate(spark, history_dir):
-    hours = frame(predictions.hub_delay_forecast(spark, history_dir)).dropna()
+@each_query(predictions.hub_delay_forecast)
+@ON_HISTORY
+def test_forecast_beats_the_overall_rate(data_dir, result):
+    hours = frame(result).dropna()
     earlier = f"FROM shipment_features WHERE hub_id <> '' AND event_ts < '{FORECAST_CUTOFF}'"
-    (overall,) = records(run_sql(history_dir, f"SELECT count(*) FILTER (is_delayed) / count(*) AS rate {earlier}"))
+    (overall,) = records(run_sql(data_dir, f"SELECT count(*) FILTER (is_delayed) / count(*) AS rate {earlier}"))
 
     def error(forecast) -> float:
         return (hours.events * (hours.actual_rate - forecast) ** 2).sum()
@@ -137,8 +142,10 @@ def test_forecast_covers_every_known_hub_and_ignores_what_follows(spark, odd_dir
     assert all(0 <= rate <= 1 for rate in values(forecast, "forecast_rate"))
 
 
-def test_clusters_are_tight_and_settled(spark, history_dir):
-    keys = frame(predictions.hub_profile_clusters(spark, history_dir))
+@each_query(predictions.hub_profile_clusters)
+@ON_HISTORY
+def test_clusters_are_tight_and_settled(result):
+    keys = frame(result)
     profiles = keys.filter(like="_rate")
     centres = profiles.groupby(keys.cluster_id).mean()
     distances = ((profiles.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
@@ -147,10 +154,11 @@ def test_clusters_are_tight_and_settled(spark, history_dir):
     assert np.mean(distances.argmin(axis=1) == keys.cluster_id) >= 0.95
 
 
-def test_profiles_of_odd_keys(spark, odd_dir, as_if_large):
-    clustered = predictions.hub_profile_clusters(spark, odd_dir)
-    assert_same_rows(clustered.drop("cluster_id"), run_sql(odd_dir, predictions.DELAY_PROFILES_SQL))
-    assert set(values(clustered, "cluster_id")) <= {0, 1, 2, 3}
+@each_query(predictions.hub_profile_clusters)
+@ON_ODD_TABLES
+def test_profiles_of_odd_keys(data_dir, result):
+    assert_same_rows(result.drop("cluster_id"), run_sql(data_dir, predictions.DELAY_PROFILES_SQL))
+    assert set(values(result, "cluster_id")) <= {0, 1, 2, 3}
 
 
 def test_unusual_journeys_stand_out_with_their_reason(spark):
@@ -219,16 +227,15 @@ def test_routing_prefers_whichever_way_is_faster_at_the_time(spark):
     assert values(policy.where("hub_id = 'C'"), "advantage_minutes") == [None] * 4
 
 
-@pytest.mark.parametrize(
-    ("query", "key", "number"),
-    [
-        (predictions.learned_telemetry_anomalies, ["shipment_id"], "anomaly_score"),
-        (predictions.delay_propagation_forecast, ["incident_hub", "hub_id", "hour_start"], "added_delay_rate"),
-        (predictions.routing_policy_learning, ["hub_id", "destination", "period"], "expected_minutes"),
-    ],
-    ids=lambda value: getattr(value, "__name__", ""),
-)
-def test_odd_tables_give_one_finite_answer_per_key(spark, odd_dir, as_if_large, query, key, number):
-    rows = values(query(spark, odd_dir), number, *key)
+ANSWER_AND_KEY = {
+    predictions.learned_telemetry_anomalies: ["anomaly_score", "shipment_id"],
+    predictions.delay_propagation_forecast: ["added_delay_rate", "incident_hub", "hub_id", "hour_start"],
+    predictions.routing_policy_learning: ["expected_minutes", "hub_id", "destination", "period"],
+}
+
+
+@each_query(*ANSWER_AND_KEY)
+def test_each_key_has_one_finite_answer(query, result):
+    rows = values(result, *ANSWER_AND_KEY[query])
     assert all(math.isfinite(row[0]) for row in rows)
     assert len({row[1:] for row in rows}) == len(rows)

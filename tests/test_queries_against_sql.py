@@ -5,29 +5,30 @@ import inspect
 import pytest
 
 from lanewatch.queries.catalog import all_queries
-from tests.compare import assert_same_rows, plan_of, run_sql
+from tests.compare import assert_same_rows, run_sql
+from tests.conftest import each_query
 
-QUERIES = all_queries()
+QUERIES = all_queries().values()
 SUMMARY_ROWS = {"nested_anomaly_report": 1, "stream_kpi_overview": 1, "metric_exposition": 2}
 
 
-def sql_of(name: str) -> str | None:
-    return getattr(inspect.getmodule(QUERIES[name]), f"{name.upper()}_SQL", None)
+def sql_of(query) -> str | None:
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_gives_the_rows_of_its_sql(spark, data_dir, name):
-    result, expected = QUERIES[name](spark, data_dir), run_sql(data_dir, sql_of(name))
-    assert result.columns == expected.column_names
+@each_query(*filter(sql_of, QUERIES))
+def test_query_gives_the_rows_of_its_sql(query, data_dir, result, plan):
+    expected = run_sql(data_dir, sql_of(query))
+    assert result.column_names == expected.column_names
     assert expected.num_rows > 0
     assert_same_rows(result, expected)
-    assert not any(step in plan_of(result) for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
+    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_over_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if sql_of(name):
-        assert_same_rows(result, run_sql(empty_dir, sql_of(name)))
+@each_query(*QUERIES)
+@pytest.mark.parametrize("tables", ["empty"])
+def test_query_over_empty_tables(query, data_dir, result):
+    if sql_of(query):
+        assert_same_rows(result, run_sql(data_dir, sql_of(query)))
     else:
-        assert len(result.collect()) == SUMMARY_ROWS.get(name, 0)
+        assert result.num_rows == SUMMARY_ROWS.get(query.__name__, 0)

@@ -8,62 +8,86 @@ from tests import by_hand
 from tests.builders import read_rows
 from tests.by_hand import KEY, pick
 from tests.compare import assert_same_rows, run_sql, values
+from tests.conftest import each_query
 
 
-def test_decode_shipments(spark, data_dir):
+@each_query(ingest.decode_shipments)
+def test_decode_shipments(data_dir, result):
     expected = pick(by_hand.decoded(read_rows(data_dir, "shipment_messages")), "seq", *SHIPMENT_EVENT.names, "error")
-    assert_same_rows(ingest.decode_shipments(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_gps_is_decoded_alike_in_batch_and_stream(spark, data_dir):
+@each_query(ingest.ingest_gps)
+def test_ingest_gps(data_dir, result):
     points = by_hand.decoded(read_rows(data_dir, "gps_messages"), GPS_POINT)
-    assert_same_rows(ingest.ingest_gps(spark, data_dir), pick(points, "seq", *GPS_POINT.names, "error"), tolerance=0)
-    landed = pick((point for point in points if not point["error"]), "seq", *GPS_POINT.names)
-    assert_same_rows(streams.gps_stream_ingest(spark, data_dir), landed, tolerance=0)
+    assert_same_rows(result, pick(points, "seq", *GPS_POINT.names, "error"), tolerance=0)
 
 
-def test_features_typed_and_as_json(spark, data_dir):
+@each_query(streams.gps_stream_ingest)
+def test_gps_stream_ingest(data_dir, result):
+    points = by_hand.events(read_rows(data_dir, "gps_messages"), GPS_POINT)
+    assert_same_rows(result, pick(points, "seq", *GPS_POINT.names), tolerance=0)
+
+
+@each_query(ingest.derive_features)
+def test_derive_features(data_dir, result):
+    features = by_hand.features(read_rows(data_dir, "shipment_messages"))
+    assert_same_rows(result, pick(features, "seq", "broker_ts", *FEATURE.names))
+
+
+@each_query(ingest.publish_feature_json)
+def test_publish_feature_json(data_dir, result):
     features = by_hand.features(read_rows(data_dir, "shipment_messages"))
-    assert_same_rows(ingest.derive_features(spark, data_dir), pick(features, "seq", "broker_ts", *FEATURE.names))
     published = [{**row, "topic": FEATURE_TOPIC, "event_ts": row["event_ts"].isoformat()} for row in features]
-    assert_same_rows(ingest.publish_feature_json(spark, data_dir), pick(published, "seq", "topic", *FEATURE.names))
+    assert_same_rows(result, pick(published, "seq", "topic", *FEATURE.names))
 
 
-def test_json_message_triage(spark, data_dir):
-    expected, parsed_alerts = [], []
+@each_query(ingest.json_message_triage)
+def test_json_message_triage(data_dir, result):
+    expected = []
     for message in read_rows(data_dir, "processed_messages"):
         outcome, fields = by_hand.triage(message)
         event_time = fields.get("event_ts", fields.get("last_event_ts"))
         expected.append({"seq": message["seq"], "outcome": outcome, "event_time": event_time})
+    assert_same_rows(result, expected)
+
+
+@each_query(ingest.parse_alert_json)
+def test_parse_alert_json(data_dir, result):
+    expected, blank = [], dict.fromkeys(ALERT_MESSAGE.names)
+    for message in read_rows(data_dir, "processed_messages"):
         if message["topic"] == ALERT_TOPIC:
-            blank = dict.fromkeys(ALERT_MESSAGE.names)
-            parsed_alerts.append({"seq": message["seq"], **blank, **fields, "error": None if fields else outcome})
-    assert_same_rows(ingest.json_message_triage(spark, data_dir), expected)
-    assert_same_rows(ingest.parse_alert_json(spark, data_dir), parsed_alerts, tolerance=0)
+            outcome, fields = by_hand.triage(message)
+            expected.append({"seq": message["seq"], **blank, **fields, "error": None if fields else outcome})
+    assert_same_rows(result, expected, tolerance=0)
 
 
-def test_timeseries_sink(spark, data_dir):
-    stored, expected = streams.timeseries_sink(spark, data_dir), []
+@each_query(streams.timeseries_sink)
+def test_timeseries_sink(data_dir, result):
+    expected = []
     for message in read_rows(data_dir, "processed_messages"):
         outcome, fields = by_hand.triage(message)
         shown = {name.removeprefix("last_"): value for name, value in fields.items()}
         if fields:
-            expected.append({**dict.fromkeys(stored.columns), "seq": message["seq"], "kind": outcome, **shown})
-    assert_same_rows(stored, expected, tolerance=0)
+            expected.append({**dict.fromkeys(result.column_names), "seq": message["seq"], "kind": outcome, **shown})
+    assert_same_rows(result, expected, tolerance=0)
 
 
-def test_stream_metrics_exporter(spark, data_dir):
+@each_query(streams.stream_metrics_exporter)
+def test_stream_metrics_exporter(data_dir, result):
     expected = by_hand.message_metrics(read_rows(data_dir, "processed_messages"))
-    assert_same_rows(streams.stream_metrics_exporter(spark, data_dir), expected, tolerance=0)
+    assert_same_rows(result, expected, tolerance=0)
 
 
-def test_shipment_stream_processor(spark, data_dir):
+@each_query(streams.shipment_stream_processor)
+def test_shipment_stream_processor(data_dir, result):
     expected = by_hand.alerts(by_hand.features(read_rows(data_dir, "shipment_messages")))
     assert expected
-    assert_same_rows(streams.shipment_stream_processor(spark, data_dir), expected, tolerance=0)
+    assert_same_rows(result, expected, tolerance=0)
 
 
-def test_ingest_to_top_delays(spark, data_dir):
+@each_query(streams.ingest_to_top_delays)
+def test_ingest_to_top_delays(data_dir, result):
     features = by_hand.features(read_rows(data_dir, "shipment_messages"))
     alerts = by_hand.alerts(features)
     newest = {alert[KEY]: alert["last_event_ts"] for alert in sorted(alerts, key=lambda alert: alert["last_event_ts"])}
@@ -72,12 +96,12 @@ def test_ingest_to_top_delays(spark, data_dir):
     keys = {feature[KEY] for feature in features}
     kpis = {"total_shipments": len(features), "total_alerts": len(alerts), "route_hubs": len(keys)}
 
-    result = streams.ingest_to_top_delays(spark, data_dir)
     expected = [{**alert, **kpis, "place": place} for place, alert in enumerate(worst, start=1)]
-    assert_same_rows(result, pick(expected, *result.columns))
+    assert_same_rows(result, pick(expected, *result.column_names))
 
 
-def test_replay_backfill(spark, data_dir):
+@each_query(upkeep.replay_backfill)
+def test_replay_backfill(data_dir, result):
     features = by_hand.features(read_rows(data_dir, "shipment_messages"))
     rates = {alert["seq"]: alert["delay_rate"] for alert in by_hand.alerts(features)}
     days = defaultdict(list)
@@ -95,32 +119,37 @@ def test_replay_backfill(spark, data_dir):
         }
         for (day, key), rows in days.items()
     ]
-    assert_same_rows(upkeep.replay_backfill(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_stream_closed_windows(spark, data_dir):
+@each_query(streams.stream_closed_windows)
+def test_stream_closed_windows(data_dir, result):
     expected = by_hand.closed_windows(read_rows(data_dir, "shipment_messages"))
-    assert_same_rows(streams.stream_closed_windows(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_stream_drop_resends(spark, data_dir):
+@each_query(streams.stream_drop_resends)
+def test_stream_drop_resends(data_dir, result):
     expected = by_hand.unique_events(read_rows(data_dir, "shipment_messages"))
-    assert_same_rows(streams.stream_drop_resends(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_stream_gps_shipment_join(spark, data_dir):
+@each_query(streams.stream_gps_shipment_join)
+def test_stream_gps_shipment_join(data_dir, result):
     expected = by_hand.positions(read_rows(data_dir, "shipment_messages"), read_rows(data_dir, "gps_messages"))
     assert expected
-    assert_same_rows(streams.stream_gps_shipment_join(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_stream_online_anomalies(spark, data_dir):
+@each_query(streams.stream_online_anomalies)
+def test_stream_online_anomalies(data_dir, result):
     expected = by_hand.bursts(read_rows(data_dir, "shipment_features"))
     assert expected
-    assert_same_rows(streams.stream_online_anomalies(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_reject_summary(spark, data_dir):
+@each_query(ingest.reject_summary)
+def test_reject_summary(data_dir, result):
     judged = by_hand.decoded(read_rows(data_dir, "shipment_messages"))
     judged += by_hand.decoded(read_rows(data_dir, "gps_messages"), GPS_POINT)
     for message in read_rows(data_dir, "processed_messages"):
@@ -130,18 +159,18 @@ def test_reject_summary(spark, data_dir):
     for row in judged:
         arrivals[row["topic"], row["broker_ts"].date()] += 1
         refused[row["topic"], row["broker_ts"].date(), row["error"]].append(row["seq"])
-    summary = ingest.reject_summary(spark, data_dir)
-    assert values(summary, "topic", "arrival_date", "error", "messages", "first_seq", "share") == sorted(
+    assert values(result, "topic", "arrival_date", "error", "messages", "first_seq", "share") == sorted(
         (topic, day, error, len(seqs), min(seqs), len(seqs) / arrivals[topic, day])
         for (topic, day, error), seqs in refused.items()
         if error
     )
 
 
-def test_exposition_text_reads_back_as_the_samples(spark, data_dir):
+@each_query(exported.metric_exposition)
+def test_exposition_text_reads_back_as_the_samples(data_dir, result):
     read_back = []
-    for line in values(exported.metric_exposition(spark, data_dir, prefix=""), "line"):
-        metric, labels, value = by_hand.sample_line(line)
+    for line in values(result, "line"):
+        metric, labels, value = by_hand.sample_line(line.removeprefix("lanewatch_"))
         detail = labels.pop({"shipments_total": "status", "alerts_total": "alert_type"}.get(metric), "")
         blank = dict.fromkeys([KEY, "route_id", "hub_id"], "")
         read_back.append({"metric": metric, **blank, **labels, "detail": detail, "metric_value": value})

@@ -24,7 +24,7 @@ from tests import by_hand
 from tests.builders import read_rows
 from tests.by_hand import pick
 from tests.compare import assert_same_rows, records, values
-from tests.conftest import settings
+from tests.conftest import each_query, settings
 
 
 class SimulatedCrash(Exception):
@@ -38,26 +38,22 @@ def replay_through_a_crash(start_job, *inputs: Replay) -> None:
     replay.run_replay(start_job, *inputs)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        streams.timeseries_sink,
-        streams.stream_metrics_exporter,
-        streams.stream_delay_stats,
-        streams.stream_online_anomalies,
-        streams.stream_hub_windows,
-        streams.stream_closed_windows,
-        streams.stream_drop_resends,
-        streams.stream_gps_shipment_join,
-        streams.stream_shipment_tracker,
-        streams.stream_device_sessions,
-        streams.stream_kpi_overview,
-    ],
-    ids=lambda query: query.__name__,
+@each_query(
+    streams.timeseries_sink,
+    streams.stream_metrics_exporter,
+    streams.stream_delay_stats,
+    streams.stream_online_anomalies,
+    streams.stream_hub_windows,
+    streams.stream_closed_windows,
+    streams.stream_drop_resends,
+    streams.stream_gps_shipment_join,
+    streams.stream_shipment_tracker,
+    streams.stream_device_sessions,
+    streams.stream_kpi_overview,
 )
-def test_a_crash_between_a_write_and_its_commit_changes_nothing(spark, odd_dir, monkeypatch, query):
-    """The second run also has other batch boundaries, and keeps its state the way a cluster does."""
-    undisturbed = records(query(spark, odd_dir))
+@pytest.mark.parametrize("tables", ["odd"])
+def test_a_crash_between_a_write_and_its_commit_changes_nothing(spark, data_dir, monkeypatch, query, result):
+    """Compared with `result`, the run also has other batch boundaries, and keeps its state in RocksDB."""
     register, crashes_due = DataStreamWriter.foreachBatch, {1}
 
     def register_crashing(writer, write_batch):
@@ -73,7 +69,7 @@ def test_a_crash_between_a_write_and_its_commit_changes_nothing(spark, odd_dir,
     monkeypatch.setattr(streams, "run_replay", replay_through_a_crash)
     monkeypatch.setattr(replay, "_MIN_SLICES", 4)
     with settings(spark, OFF_HEAP_STATE):
-        assert_same_rows(query(spark, odd_dir), undisturbed)
+        assert_same_rows(query(spark, data_dir), result)
 
 
 def test_all_outputs_of_the_processor_survive_the_failure_of_one(spark, odd_dir, tmp_path, monkeypatch):
