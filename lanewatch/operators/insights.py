@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.functions.times import clock
@@ -22,9 +22,15 @@ def require_between(name: str, value: int, least: int, most: int) -> None:
         raise ValueError(f"{name} must be from {least} to {most}, not {value}")
 
 
-def first_places(rows: DataFrame, limit: int, *order: Column | str) -> DataFrame:
-    """The first `limit` rows with their `place`. Each task keeps only its best, so nothing is fully sorted."""
-    return rows.orderBy(*order).limit(limit).withColumn("place", F.row_number().over(Window.orderBy(*order)))
+def first_places(rows: DataFrame, limit: int, score: str, *tie_breakers: str) -> DataFrame:
+    """The `limit` rows with the highest `score`, with their `place`. Null and then NaN rank above all numbers.
+
+    Each task keeps only its best rows, so nothing is fully sorted.
+    """
+    rank = F.struct(F.isnotnull(score), ~F.isnan(score), F.negative(score), *tie_breakers).alias("rank")
+    best = rows.select(rank, F.struct(*rows.columns).alias("row")).orderBy("rank").limit(limit)
+    listed = best.agg(F.sort_array(F.collect_list(F.struct("rank", "row"))).alias("best"))
+    return listed.select(F.posexplode("best.row").alias("at", "row")).select((F.col("at") + 1).alias("place"), "row.*")
 
 
 def kpi_overview(features: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -52,8 +58,7 @@ def latest_alerts(alerts: DataFrame) -> DataFrame:
 def top_delays(alerts: DataFrame, limit: int = 5) -> DataFrame:
     """The latest alerts with the worst delay rates. An unknown rate ranks first, so that it gets seen."""
     require_between("limit", limit, 1, 50)
-    worst = first_places(latest_alerts(alerts), limit, F.desc_nulls_first("delay_rate"), KEY, "seq")
-    return worst.select("place", *_SNAPSHOT_COLUMNS)
+    return first_places(latest_alerts(alerts), limit, "delay_rate", KEY, "seq").drop("seq")
 
 
 def hub_timelines(

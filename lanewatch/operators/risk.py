@@ -56,7 +56,7 @@ def hub_risk(alerts: DataFrame, as_of: datetime | None = None, limit: int = 10)
     """The keys whose last hour is worst against their last seven days. An unknown score ranks first."""
     require_between("limit", limit, 1, 100)
     scored = with_risk(recent_vs_baseline(alerts, as_of))
-    ranked = first_places(scored, limit, F.desc_nulls_first("risk_score"), KEY)
+    ranked = first_places(scored, limit, "risk_score", KEY)
     return ranked.select(KEY, "place", *scored.drop(KEY).columns)
 
 

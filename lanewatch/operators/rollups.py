@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lanewatch.functions.labels import filled, null_if_empty
 from lanewatch.functions.sketches import distinct_sketch
 from lanewatch.functions.times import HOUR, clock, slot_start, utc_date
+from lanewatch.plans.scratch import materialize
 
 _TRAILING_HOURS = 24
 _WEEK_DAYS = 7
@@ -81,25 +82,13 @@ def rolling_delay_series(features: DataFrame, start: datetime, end: datetime) ->
     start, end = clock(start), clock(end)
     lead_in = start - (_TRAILING_HOURS - 1) * HOUR
     hour = F.when((F.col("event_ts") >= lead_in) & (F.col("event_ts") < end), slot_start("event_ts", HOUR))
-    tallies = (
+    tallies = materialize(
         features.where(filled("hub_id"))
-        .groupBy("hub_id", hour.alias("hour"))
-        .agg(F.struct(F.count("*").alias("events"), F.count_if("is_delayed").alias("delayed")).alias("tally"))
-    )
-    # One entry per hour of the period at most, so the grid needs neither a second scan nor a join.
-    by_hour = F.map_from_entries(F.collect_list(F.when(F.col("hour").isNotNull(), F.struct("hour", "tally"))))
-    tally = F.col("by_hour")[F.col("hour_start")]
-    series = (
-        tallies.groupBy("hub_id")
-        .agg(by_hour.alias("by_hour"))
-        .withColumn("hour_start", every_hour(lead_in, end))
-        .select(
-            "hub_id",
-            "hour_start",
-            F.zeroifnull(tally["events"]).alias("events"),
-            F.zeroifnull(tally["delayed"]).alias("delayed_events"),
-        )
+        .groupBy("hub_id", hour.alias("hour_start"))
+        .agg(F.count("*").alias("events"), F.count_if("is_delayed").alias("delayed_events"))
     )
+    grid = tallies.select("hub_id").distinct().withColumn("hour_start", every_hour(lead_in, end))
+    series = grid.join(tallies, ["hub_id", "hour_start"], "left").fillna(0)
     trailing = Window.partitionBy("hub_id").orderBy("hour_start").rowsBetween(1 - _TRAILING_HOURS, 0)
     events, delayed = F.sum("events").over(trailing), F.sum("delayed_events").over(trailing)
     rolled = series.withColumns({"events_24h": events, "delay_rate_24h": F.try_divide(delayed, events)})

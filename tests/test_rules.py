@@ -10,7 +10,7 @@ from lanewatch.operators.delays import KEY, AlertRule, delay_alerts, running_del
 from lanewatch.queries import hubs, outliers
 from lanewatch.sources.stored import load
 from tests.builders import NOW, at, scan, table
-from tests.compare import assert_same_rows, records, values
+from tests.compare import assert_same_rows, plan_of, records, values
 
 
 def events(spark, **flags_by_hub: str):
@@ -55,6 +55,13 @@ def test_three_meanings_of_latest(spark):
     assert values(metrics.latest_rate_gauge(stored), "delay_rate") == [0.5]
 
 
+def test_unknown_rates_head_the_worst_delays_and_ties_all_compete(spark):
+    rates = [("d", 0.5), ("c", 0.5), ("c", 0.5), ("b", math.inf), ("y", math.nan), ("z", None), ("a", 0.0)]
+    worst = insights.top_delays(alerts(spark, *((key, NOW, rate) for key, rate in rates)), limit=6)
+    assert values(worst, "place", KEY) == list(enumerate("zybccd", start=1))
+    assert "TakeOrderedAndProject" in plan_of(worst)
+
+
 def test_risk_scores_and_severities(spark):
     older_and_recent = {"a": (0.125, 0.375), "b": (0.375, 0.625), "c": (0.4375, 0.5625), "d": (0.0, 0.0)}
     rows = [(key, at(days=-7), older) for key, (older, _) in older_and_recent.items()]
