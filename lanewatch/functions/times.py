@@ -98,7 +98,7 @@ def parse_timestamp(text: Column) -> Column:
     has_offset = (F.length(text) > len("yyyy-MM-dd")) & F.substring(text, -_OFFSET_LENGTH, 1).isin("+", "-")
     zone_length = F.when(has_offset, _OFFSET_LENGTH).when(text.endswith("Z"), 1).otherwise(0)
     wall_clock = text.substr(F.lit(1), F.length(text) - zone_length).try_cast("timestamp_ntz")
-    # The offset is applied by hand because Spark's own stop at 18 hours.
+    # The offset is applied by hand because Spark refuses one of more than 18 hours.
     offset_minutes = F.substring(text, -5, 2).try_cast("long") * 60 + F.substring(text, -2, 2).try_cast("long")
     sign = F.when(F.substring(text, -_OFFSET_LENGTH, 1) == "-", -1).otherwise(1)
     ahead_of_utc = F.when(has_offset, sign * offset_minutes * micros(MINUTE)).otherwise(0)

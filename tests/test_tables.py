@@ -8,6 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from lanewatch.functions.times import parse_timestamp
 from lanewatch.jobs.delay_state import delay_state_table, merge_load
 from lanewatch.jobs.refresh import gauges_table, refresh_gauges
 from lanewatch.operators.anomalies import hub_window_stats
@@ -95,6 +96,15 @@ def test_a_time_filter_reaches_the_day_folders_and_the_scan(spark, tmp_path):
     assert "shipment_id" not in steps["ReadSchema"]
 
 
+def test_times_just_outside_the_calendar_do_not_spoil_a_table(spark, tmp_path):
+    texts = ["0001-01-01T00:00+01:00", "9999-12-31T23:59:59.999999-01:00"]
+    features = table(spark, "shipment_features", [{"status": text} for text in texts])
+    dated = features.withColumn("event_ts", parse_timestamp(F.col("status")))
+    append_target(spark, "shipment_features", tmp_path).append(dated, 0)
+    stored = read_table(spark, "shipment_features", tmp_path).select("seq", F.col("event_ts").cast("string"))
+    assert values(stored, "seq", "event_ts") == [(1, "0000-12-31 23:00:00"), (2, "+10000-01-01 00:59:59.999999")]
+
+
 def test_a_stream_cannot_append_where_a_batch_job_replaces(spark, tmp_path):
     replace_target(spark, "shipment_features", tmp_path).replace(table(spark, "shipment_features", [{}]))
     with pytest.raises(ValueError, match="replaced by a batch job"):
