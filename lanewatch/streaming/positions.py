@@ -43,7 +43,8 @@ def positions_before_events(
 
     The join key holds a time slot as well as the shipment. A busy shipment is thus spread over the tasks,
     and an event is compared with the points of two slots instead of the whole track. Records that are
-    more than `max_lateness` late are dropped, which lets both sides' state expire.
+    more than `max_lateness` late are dropped, which lets both sides' state expire. Each resent copy makes pairs
+    of its own, in the task of its slot.
     """
     event_side = on_broker_clock(events.where(filled("shipment_id")), "event_ts", max_lateness).select(
         F.col("seq").alias("event_seq"),

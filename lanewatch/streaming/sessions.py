@@ -1,7 +1,7 @@
 """Keep a table of each GPS device's periods of unbroken reporting.
 
 Spark's `session_window` can revise a session only by writing all of them again. Here a batch is merged
-with the stored sessions of its own devices, and only the sessions that it touches are written.
+with the nearby sessions of its own devices, and only the sessions that it touches are written.
 """
 
 from datetime import timedelta
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, TimestampType
 
 from lanewatch.functions.labels import filled
-from lanewatch.functions.times import micros, micros_between, slot_number
+from lanewatch.functions.times import micros, micros_between, shifted, slot_number
 from lanewatch.operators.gps import SILENCE
 from lanewatch.plans.fanout import cached
 from lanewatch.schemas import record
@@ -37,12 +37,21 @@ def reporting_spans(points: DataFrame, gap: timedelta = SILENCE) -> DataFrame:
     )
 
 
+def _within_reach(sessions: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
+    """The sessions that lie no further than `gap` from the period covered by their device's `spans`."""
+    reach = spans.groupBy("device_id").agg(
+        shifted(F.min("started_at"), -gap).alias("reach_from"), shifted(F.max("ended_at"), gap).alias("reach_until")
+    )
+    is_near = (F.col("ended_at") >= F.col("reach_from")) & (F.col("started_at") <= F.col("reach_until"))
+    return sessions.join(reach, "device_id").where(is_near).select(*_SESSION.names)
+
+
 def session_changes(sessions: DataFrame, spans: DataFrame, gap: timedelta = SILENCE) -> DataFrame:
     """The upserts and deletions that merge new `spans` into `sessions`.
 
     A device has at most one span and one session per slot, however many points it sends.
     """
-    known = sessions.join(spans.select("device_id").distinct(), "device_id", "left_semi")
+    known = _within_reach(sessions, spans, gap)
     pieces = known.withColumn("is_new", F.lit(False)).unionByName(spans.withColumn("is_new", F.lit(True)))
 
     in_order = Window.partitionBy("device_id").orderBy("started_at", "is_new")
