@@ -25,6 +25,9 @@ DELETED = "is_deleted"
 # Of the versions that one run writes, this many stay available to slow readers.
 _VERSIONS_KEPT = 100
 
+# The property in which Spark gives a micro-batch its stream's id. The id is stored in the checkpoint.
+_STREAM_ID = "sql.streaming.queryId"
+
 
 class ForeignCheckpoint(RuntimeError):
     """A stream's batch numbers do not continue those of the table that it writes to."""
@@ -52,6 +55,7 @@ class _Table:
         if rebalance:
             # Adaptive execution splits a busy day and merges quiet ones, which gives files of even size.
             rows = rows.hint("rebalance", *by_day)
+        self._writer_mark().create()
         staged = OwnedFolder(self.spark, f"{self.folder.path}/_staging/{uuid4().hex}")
         try:
             rows.write.partitionBy(*by_day).mode("append").parquet(staged.path)
@@ -66,10 +70,14 @@ class _Table:
         schema = StructType([*self.schema.fields, *partitions, *day])
         return self.spark.read.schema(schema).parquet(folder.path) if folder.exists() else no_rows(self.spark, schema)
 
+    def _writer_mark(self) -> Folder:
+        """An empty folder that shows that the running stream has written to this table."""
+        return self.folder / f"_writers/{self.spark.sparkContext.getLocalProperty(_STREAM_ID) or 'batch-job'}"
+
     def _skip_repeat(self, rows: DataFrame, label: str, number: int) -> None:
         """Run a repeated batch without storing it: a stateful stream saves its state only if the batch runs."""
-        if (self.folder / f"{label}={number + 1}").exists():
-            raise ForeignCheckpoint(f"{self.folder.path} is past {label} {number}; use the checkpoint that wrote it")
+        if not self._writer_mark().exists() or (self.folder / f"{label}={number + 1}").exists():
+            raise ForeignCheckpoint(f"{self.folder.path} already has {label} {number}; use its own checkpoint")
         rows.write.format("noop").mode("append").save()
 
 

@@ -19,7 +19,7 @@ from lanewatch.streaming import replay
 from lanewatch.streaming.landing import start_gps_ingest
 from lanewatch.streaming.processor import ProcessorOutputs, start_processor
 from lanewatch.streaming.replay import Replay
-from lanewatch.streaming.runner import OFF_HEAP_STATE, run_until
+from lanewatch.streaming.runner import DRAIN, OFF_HEAP_STATE, run_until
 from tests import by_hand
 from tests.builders import read_rows
 from tests.by_hand import pick
@@ -122,6 +122,16 @@ def test_stopping_a_job_flushes_what_has_arrived(spark, odd_dir, tmp_path):
     assert sorted(landed + refused) == [(row["seq"], row["error"]) for row in decoded]
 
 
+def test_a_new_checkpoint_is_not_mistaken_for_a_repeat_of_the_first_batch(spark, odd_dir, tmp_path):
+    log = Replay(load(spark, odd_dir, "gps_messages"), slices=2)
+    start_job = partial(start_gps_ingest, log.stream, tmp_path / "points", tmp_path / "rejects", every=DRAIN)
+    log.deliver()
+    start_job(tmp_path / "checkpoint").awaitTermination()
+    log.deliver()
+    with pytest.raises(StreamingQueryException, match="ForeignCheckpoint"):
+        start_job(tmp_path / "another").awaitTermination()
+
+
 def test_a_backfill_replaces_the_output_of_a_failed_one(spark, odd_dir, tmp_path, monkeypatch):
     messages = load(spark, odd_dir, "shipment_messages")
     features, alerts, rejects = (str(tmp_path / name) for name in ("features", "alerts", "rejects"))
