@@ -54,13 +54,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like `checkpoint()`. It also lets later steps prune columns and shows the
     planner the real size, which it checks before broadcasting the table.
     """
-    path = scratch_folder(rows.sparkSession, "step").path
-    rows.write.mode("append").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return materialize_and_measure(rows)[0]
 
 
 def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """`materialize(rows)`, and the values of whole-table `aggregates` taken in the same pass."""
-    observation = Observation()
-    table = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return table, observation.get
+    return Passes().write(rows, **aggregates)
+
+
+class Passes:
+    """The successive results of an iteration, of which only the latest stays on disk."""
+
+    def __init__(self) -> None:
+        self._latest: OwnedFolder | None = None
+
+    def write(self, rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """Like `materialize_and_measure`. The table that the previous call returned then stops working."""
+        folder, observation = scratch_folder(rows.sparkSession, "step"), Observation()
+        if aggregates:
+            rows = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+        rows.write.mode("append").parquet(folder.path)
+        self.discard()
+        self._latest = folder
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder.path), observation.get if aggregates else {}
+
+    def discard(self) -> None:
+        """Remove the latest table."""
+        if self._latest:
+            self._latest.remove()
+            self._latest = None

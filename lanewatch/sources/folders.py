@@ -18,6 +18,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location())
 
+    def uri(self) -> str:
+        """The path with its file system spelled out, which means the same to programs other than Hadoop."""
+        return self._files.makeQualified(self._location()).toUri().toASCIIString()
+
     def is_on_local_disk(self) -> bool:
         return self._files.getUri().getScheme() == "file"
 
