@@ -27,7 +27,9 @@ def fewest_possible(sizes: Sequence[int], capacity: int) -> int:
     """A lower bound on the bins (Martello and Toth, 1990): room that no item can use is wasted in any packing."""
     counts, all_sizes = np.bincount(np.asarray(sizes, np.int64), minlength=capacity + 1), np.arange(capacity + 1)
     small = 2 * all_sizes < capacity
-    room_beside_large, small_items = np.cumsum((counts[::-1] * all_sizes)[small]), np.cumsum((counts * all_sizes)[small])
+    room_beside_large, small_items = np.cumsum(
+        (counts[::-1] * all_sizes)[small]
+    ), np.cumsum((counts * all_sizes)[small])
     return -(-(sum(sizes) + int((room_beside_large - small_items).max())) // capacity)
 
 
@@ -80,7 +82,9 @@ class _Stock:
             waste = capacity - largest - total
             if waste > max_waste:
                 break
-            yield from ([largest, *others] for others in self._subsets(total, total) if not self._dominated(others, waste))
+            yield from (
+                [largest, *others] for others in self._subsets(total, total) if not self._dominated(others, waste)
+            )
         self._add(largest, 1)
 
     def _add(self, size: int, count: int) -> None:
@@ -126,4 +130,6 @@ class _Stock:
             of_one |= 1 << size
         replaceable = 1 | of_one | of_several
         self.steps -= waste
-        return bool(of_several & self._present) or any(replaceable << more & self._present for more in range(1, waste + 1))
+        return bool(of_several & self._present) or any(
+            replaceable << more & self._present for more in range(1, waste + 1)
+        )

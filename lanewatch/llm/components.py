@@ -29,6 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if large_star:
             downward = upward.join(around, "node").select(other.alias("node"), least.alias("other"))
         else:
-            downward = downward.join(around, "node").select(F.explode(F.array(node, other)), least).toDF("node", "other")
+            downward = downward.join(around, "node").select(
+                F.explode(F.array(node, other)), least
+            ).toDF("node", "other")
     node_passes.discard()
     return downward.withColumnRenamed("other", "component")

@@ -23,7 +23,9 @@ from lanewatch.plans.scratch import Passes
 
 _LEAKS = "array<struct<edits int, item_id long>>"
 _ARROW_LEAKS = pa.list_(pa.struct({"edits": pa.int32(), "item_id": pa.int64()}))
-_ASCII_SIGNS_AS_SPACES = np.array([byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8)
+_ASCII_SIGNS_AS_SPACES = np.array(
+    [byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8
+)
 _OTHER_SIGNS = r"[^\x00-\x7F\pL\pM\pN]+"
 _SCRIPTS_WITHOUT_SPACES = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
 

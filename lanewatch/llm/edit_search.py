@@ -56,7 +56,9 @@ class PieceIndex:
         """`(text, item, edits)` for each item within its budget of a text. Texts lie in `words` between `bounds`."""
         for text, item, starts in self._candidates(words, bounds):
             length, budget = self._lengths[item], self._budgets[item]
-            lows, highs = np.maximum(starts - budget, bounds[text]), np.minimum(starts + length + budget, bounds[text + 1])
+            lows, highs = np.maximum(starts - budget, bounds[text]), np.minimum(
+                starts + length + budget, bounds[text + 1]
+            )
             apart = np.flatnonzero(lows[1:] > highs[:-1])
             stretches = zip(lows[[0, *(apart + 1)]], highs[[*apart, -1]], strict=True)
             pattern = self._words[self._bounds[item] : self._bounds[item + 1]].tolist()
@@ -72,7 +74,9 @@ class PieceIndex:
             places = np.flatnonzero(sieve[windows & (len(sieve) - 1)])
             first, last = (np.searchsorted(hashes, windows[places], side) for side in ("left", "right"))
             places, pieces = np.repeat(places, last - first), ranges(first, last - first)
-            found.append(np.stack([places - offsets[pieces], items[pieces], np.searchsorted(bounds, places, "right") - 1]))
+            found.append(
+                np.stack([places - offsets[pieces], items[pieces], np.searchsorted(bounds, places, "right") - 1])
+            )
         hits = np.concatenate(found, axis=1)
         starts, items, texts = hits[:, np.lexsort(hits)]
         for low, high in pairwise([*np.flatnonzero(changes(texts) | changes(items)), len(starts)]):

@@ -29,7 +29,9 @@ _BLOCK_TYPE = (
 
 # Kinds of element, after the HTML standard.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_NOT_TEXT = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_NOT_TEXT = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = set("blockquote p pre".split())
 _SECTIONS = set("article aside body center dialog div footer form header main nav section td".split())
@@ -180,7 +182,9 @@ class _Page(HTMLParser):
         names = " ".join(_NAME_PARTS.findall(" ".join(labels))).lower()
         # The header of a page is furniture, while that of an article holds its headline.
         is_header = tag == "header" or bool(_HEADER_NAMES.search(names))
-        if tag in _FURNITURE_TAGS - {"header"} or _FURNITURE_NAMES.search(names) or (is_header and not outer.in_article):
+        if tag in _FURNITURE_TAGS - {"header"} or _FURNITURE_NAMES.search(names) or (
+            is_header and not outer.in_article
+        ):
             inner.furniture = _Furniture(outer.furniture, tag in ("div", "form", "main", "article") and not is_header)
             self._furniture.append(inner.furniture)
         inner.in_article |= tag in _ARTICLE_TAGS or bool(_ARTICLE_NAMES.search(names))

@@ -51,12 +51,16 @@ def link_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8, tile
     )
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_tokens: int = 1_000_000) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_tokens: int = 1_000_000
+) -> DataFrame:
     """Exactly one row of each component of `link_documents`, that with the smallest id, with all its columns."""
     texts = _link_texts(docs, width, threshold, tile_tokens)
     linked = lookup_table(texts.where("n_links > 0").select("digest", "component_id", "is_first"))
     rows = docs.select(F.struct("*").alias("row"), _digest(F.col("text")).alias("digest"))
-    firsts = rows.join(linked, "digest").where(F.col("is_first") & F.col("row.doc_id").eqNullSafe(F.col("component_id")))
+    firsts = rows.join(linked, "digest").where(
+        F.col("is_first") & F.col("row.doc_id").eqNullSafe(F.col("component_id"))
+    )
     unlinked = rows.join(linked, "digest", "anti")
     return unlinked.select("row").union(firsts.dropDuplicates(["digest"]).select("row")).select("row.*")
 
@@ -144,7 +148,9 @@ def _join_tiles(sets: DataFrame, visits: DataFrame, threshold: Fraction, tile_to
     tiled = visits.join(lookup_table(crowded), "home", "left").withColumn("own", F.pmod(F.xxhash64("id"), parts))
     tiled = tiled.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
     tile, side = F.least(own, other) * parts + F.greatest(own, other), F.signum(own - other).cast("int")
-    members = tiled.select("id", "home", "owned", tile.alias("tile"), side.alias("side")).join(sets.drop("twin_key"), "id")
+    members = tiled.select(
+        "id", "home", "owned", tile.alias("tile"), side.alias("side")
+    ).join(sets.drop("twin_key"), "id")
 
     def join(one_tile: pa.Table) -> pa.Table:
         return join_tile(one_tile, threshold)
@@ -152,23 +158,34 @@ def _join_tiles(sets: DataFrame, visits: DataFrame, threshold: Fraction, tile_to
     return members.groupBy("home", "tile").applyInArrow(join, "id long, root long, links long")
 
 
-def _with_components(texts: DataFrame, sets: DataFrame, twins: DataFrame, found: DataFrame, threshold: Fraction) -> DataFrame:
+def _with_components(
+    texts: DataFrame, sets: DataFrame, twins: DataFrame, found: DataFrame, threshold: Fraction
+) -> DataFrame:
     """Hand the answers of the sets that stood for their twins back to all texts."""
     components = connected_components(found.select("id", "root")).withColumnRenamed("node", "id")
-    answers = twins.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(components, "id", "left")
+    answers = twins.join(
+        found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left"
+    ).join(components, "id", "left")
     twins_link = _reaches(F.size("tokens"), 2 * F.col("size") - F.size("tokens"), threshold)
     answers = answers.where(twins_link | F.col("links").isNotNull()).select(
-        "twin_key", F.coalesce("component", "id").alias("group"), "links", F.when(twins_link, F.col("weight")).alias("weight")
+        "twin_key",
+        F.coalesce("component", "id").alias("group"),
+        "links",
+        F.when(twins_link, F.col("weight")).alias("weight"),
     )
     others = F.zeroifnull("links") + F.zeroifnull(F.col("weight") - F.col("copies"))
-    answers = sets.select("id", "copies", "twin_key").join(answers, "twin_key").select("id", "group", others.alias("others"))
+    answers = sets.select("id", "copies", "twin_key").join(answers, "twin_key").select(
+        "id", "group", others.alias("others")
+    )
 
     n_links = F.when(F.col("size") > 0, F.col("copies") - 1 + F.zeroifnull("others")).otherwise(0)
     grouped = texts.join(answers, "id", "left").withColumns({"group": F.coalesce("group", "id"), "n_links": n_links})
     grouped = materialize(grouped.select("digest", "size", "first_doc", "group", "n_links"))
     first = F.min(F.struct(F.isnull("first_doc"), "first_doc", "digest")).alias("first")
     firsts = grouped.where("n_links > 0").groupBy("group").agg(first)
-    firsts = firsts.select("group", F.col("first.first_doc").alias("component_id"), F.col("first.digest").alias("first"))
+    firsts = firsts.select(
+        "group", F.col("first.first_doc").alias("component_id"), F.col("first.digest").alias("first")
+    )
     is_first = F.col("digest") == F.col("first")
     linked = grouped.join(lookup_table(firsts), "group", "left")
     return linked.select("digest", "size", "n_links", "component_id", is_first.alias("is_first"))

@@ -17,7 +17,9 @@ from lanewatch.llm.steps import sparing_disk
 from lanewatch.plans.scratch import materialize_and_measure
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 4096, batch_pieces: int = 8192, steps_per_piece: int = 100) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = 4096, batch_pieces: int = 8192, steps_per_piece: int = 100
+) -> DataFrame:
     """Add each piece's `sequence_id` and its `offset` there, so that sequences are gapless and within `capacity`.
 
     A batch has about `batch_pieces` pieces. Its search stops at a proven optimum or after `steps_per_piece` steps

@@ -62,7 +62,9 @@ class _Example:
         headline = self.main_block(random.choice(["h1", "h1", "h2"]), 1, 14) if random.random() < 0.9 else ""
         paragraph = random.choice(["p", "p", "p", "div"])
         body = [self.main_block(paragraph, 60 if style == "plain" else 1, 150)]
-        for kind in random.choices(["text", "h2", "ul", "table", "blockquote"], [14, 2, 1, 1, 1], k=random.randint(0, 12)):
+        for kind in random.choices(
+            ["text", "h2", "ul", "table", "blockquote"], [14, 2, 1, 1, 1], k=random.randint(0, 12)
+        ):
             if kind == "ul":
                 body.append(f"<ul>{''.join(self.main_block('li', 1, 20, 0.3) for _ in range(3))}</ul>")
             elif kind == "table":
@@ -74,7 +76,11 @@ class _Example:
         for insert in self.parts(1):
             body.insert(random.randint(1, len(body)), insert)
         if style != "plain" and random.random() < 0.4:
-            body = ["<section>", *(block + "</section><section>" * (random.random() < 0.4) for block in body), "</section>"]
+            body = [
+                "<section>",
+                *(block + "</section><section>" * (random.random() < 0.4) for block in body),
+                "</section>",
+            ]
         elif random.random() < 0.4:
             body = ["<div>", *body, "</div>"]
         return self.marked(headline + "".join(body), "article", "post", style)
@@ -102,6 +108,8 @@ class _Example:
             case "sidebar":
                 return filler("h3", 1, 3) + filler("p", 5, 100)
             case "comments":
-                return filler("h3", 1, 2) + "".join(f"<div>{filler('a', 1, 2)}{filler('p', 3, 100)}</div>" for _ in several)
+                return filler("h3", 1, 2) + "".join(
+                    f"<div>{filler('a', 1, 2)}{filler('p', 3, 100)}</div>" for _ in several
+                )
             case _:
                 return filler(prose, 2, 60) + self.random.choice(["", f" {filler('a', 1, 4)}"])

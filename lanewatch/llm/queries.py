@@ -32,7 +32,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, and whether the weighed votes of the quality rules keep it."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return weigh_quality(read_corpus_table(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "probability")
+    return weigh_quality(read_corpus_table(spark, data_dir)).select(
+        "doc_id", *counts, "base_failed", "kept", "probability"
+    )
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

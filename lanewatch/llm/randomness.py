@@ -115,7 +115,9 @@ def _neighbour_agreement(values: Column) -> Column:
 def _chi_squared(token: Column, by_frequency: Column, cells: Column) -> Column:
     """A key is too short to count each symbol, so symbols that are about as common in prose share a cell."""
     size = F.length(by_frequency)
-    cell_of_symbols = F.transform(F.split(token, ""), lambda it: F.floor((F.instr(by_frequency, it) - 1) * cells / size))
+    cell_of_symbols = F.transform(
+        F.split(token, ""), lambda it: F.floor((F.instr(by_frequency, it) - 1) * cells / size)
+    )
 
     def deviation(found: Column, cell: Column) -> Column:
         expected = F.size(found) * (F.ceil((cell + 1) * size / cells) - F.ceil(cell * size / cells)) / size

@@ -86,7 +86,9 @@ def evidence_needed(docs: DataFrame, false_discovery_rate: float = 0.05) -> dict
     stratum = Window.partitionBy("stratum")
     rank, candidates = F.sum("count").over(stratum.orderBy(F.desc("evidence"))), F.sum("count").over(stratum)
     allowed = histogram.withColumn("allowed", false_discovery_rate * rank / candidates)
-    significant = allowed.where((F.col("evidence") > 0) & (normal_tail(F.col("evidence") / _STEPS_PER_SIGMA) <= F.col("allowed")))
+    significant = allowed.where(
+        (F.col("evidence") > 0) & (normal_tail(F.col("evidence") / _STEPS_PER_SIGMA) <= F.col("allowed"))
+    )
     return dict(significant.groupBy("stratum").agg(F.min("evidence")).collect())
 
 
@@ -99,7 +101,8 @@ def secret_spans(text: Column, needed: Mapping[str, int]) -> Column:
 
     def numbered(number: int, matches: Column) -> Column:
         return F.transform(
-            matches, lambda it: F.struct(it["start"].alias("start"), F.lit(number).alias("kind"), it["end"].alias("end"))
+            matches,
+            lambda it: F.struct(it["start"].alias("start"), F.lit(number).alias("kind"), it["end"].alias("end")),
         )
 
     def named(it: Column) -> Column:

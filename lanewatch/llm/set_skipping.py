@@ -78,7 +78,9 @@ class _Tile:
                 if len(candidates := self._candidates(probe)):
                     own = self._tokens_of(probe)
                     gained, lost = own[~np.isin(own, known, kind="table")], known[~np.isin(known, own, kind="table")]
-                    yield probe, self._verified(probe, candidates, overlaps + self._overlaps(gained) - self._overlaps(lost))
+                    yield probe, self._verified(
+                        probe, candidates, overlaps + self._overlaps(gained) - self._overlaps(lost)
+                    )
             answered[similar] = True
 
     def _tokens_of(self, member: int) -> np.ndarray:

@@ -46,7 +46,9 @@ def remove_repeats(docs: DataFrame, window: int = 100, max_bucket: int = _MAX_BU
     if window < 2:
         raise ValueError("the window must be at least two bytes")
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    identity = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"), F.xxhash64(content).alias("digest")
+    identity = F.coalesce(
+        F.col("doc_id").cast("long"), F.lit(_LAST_ID)
+    ).alias("id"), F.xxhash64(content).alias("digest")
     texts = docs.select("doc_id", *identity, content.alias("bytes"))
     with sparing_disk(docs.sparkSession):
         repeats = _repeated_suffixes(texts, window, max_bucket)
@@ -80,7 +82,9 @@ def _by_document(spans: DataFrame, name: str) -> DataFrame:
 
 def _runs(stretches: DataFrame, window: int, with_bytes: bool = False) -> DataFrame:
     schema = f"{_SPANS}, anchor long, {'bytes binary' if with_bytes else 'periodic boolean'}"
-    return stretches.select(*_PLACE, "bytes").mapInArrow(partial(cut_runs, window=window, with_bytes=with_bytes), schema)
+    return stretches.select(*_PLACE, "bytes").mapInArrow(
+        partial(cut_runs, window=window, with_bytes=with_bytes), schema
+    )
 
 
 def _repeated_suffixes(texts: DataFrame, window: int, max_bucket: int) -> DataFrame:

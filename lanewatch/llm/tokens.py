@@ -23,7 +23,9 @@ _PROBE = "Probe  it's 42,\nÉté\t(x)\x0b\x0c\r\ńa probe "
 _SEPARATOR = "\x01"
 
 
-def token_pieces(docs: DataFrame, max_length: int = 4096, tokenizer_file: str | None = None, end_id: int = 1) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, max_length: int = 4096, tokenizer_file: str | None = None, end_id: int = 1
+) -> DataFrame:
     """The ids of each whole `text` and then `end_id`, in pieces of `max_length` of which the last may be shorter.
 
     The columns are `doc_id`, `piece` (from 0), `start` (the ids before it), `length` and the binary `ids`.
@@ -102,4 +104,7 @@ class _Encoder:
         if len(cuts) != len(words) - 1:
             return self._one_by_one(words)
         data = ids.tobytes()
-        return [data[low + ID_TYPE.itemsize : high] for low, high in pairwise([-ID_TYPE.itemsize, *cuts.tolist(), len(data)])]
+        return [
+            data[low + ID_TYPE.itemsize : high]
+            for low, high in pairwise([-ID_TYPE.itemsize, *cuts.tolist(), len(data)])
+        ]

@@ -50,7 +50,9 @@ def write_archives(records: DataFrame, path: str) -> None:
     A task writes under a hidden name and renames at the end, so a lost or repeated task leaves no half package.
     """
     folder = OwnedFolder(records.sparkSession, path)
-    records.mapInArrow(partial(_write_package, folder=folder.uri()), "records long").write.format("noop").mode("append").save()
+    records.mapInArrow(
+        partial(_write_package, folder=folder.uri()), "records long"
+    ).write.format("noop").mode("append").save()
 
 
 def _write_package(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
@@ -121,10 +123,14 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     if unindexed := contents.where("unindexed").first():
         raise ValueError(f"{unindexed.archive} has no index")
 
-    lines = members.where(is_index).repartition("archive", "name").mapInArrow(_read_lines, "archive string, line string")
+    lines = members.where(is_index).repartition("archive", "name").mapInArrow(
+        _read_lines, "archive string, line string"
+    )
     parts = F.split("line", " ", 3)
     fields = ", ".join(f"{name} string" for name in ("url", "mime", "digest", "offset", "length", "filename"))
-    entries = lines.select("archive", F.get(parts, 1).alias("timestamp"), F.from_json(F.get(parts, 2), fields).alias("it"))
+    entries = lines.select(
+        "archive", F.get(parts, 1).alias("timestamp"), F.from_json(F.get(parts, 2), fields).alias("it")
+    )
     warcs = members.where(is_warc & (F.col("method") == STORED)).select(
         "archive", F.substring_index("name", "/", -1).alias("filename"), "offset", "size"
     )

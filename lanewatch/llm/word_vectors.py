@@ -28,7 +28,10 @@ POOLED_SIZE = 2 * (DIMENSIONS + 3) + 1
 
 _COORDINATES = [f"x{number}" for number in range(DIMENSIONS)]
 _BYTE_CLASSES = np.array(
-    [ord("a") if byte > 127 or chr(byte).isalpha() else ord("0") if chr(byte).isdigit() else byte for byte in range(256)]
+    [
+        ord("a") if byte > 127 or chr(byte).isalpha() else ord("0") if chr(byte).isdigit() else byte
+        for byte in range(256)
+    ]
 )
 
 
