@@ -1,126 +1,90 @@
-"""Graph algorithms as repeated joins. Every pass is written to shared storage, so plans stay short.
+"""Graph algorithms on sparse edge tables. Every pass is written to shared storage, so plans stay short."""
 
-A pass normally extends paths by one edge. On a graph of at most `SQUARING_NODES` nodes it joins the
-paths found so far with themselves instead: their length then doubles per pass, and the node bound
-keeps that denser join small.
-"""
+import math
+from itertools import count
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewatch.plans.scratch import materialize, materialize_and_measure
+from lanewatch.plans.relaxation import TOLERANCE, relax_block
+from lanewatch.plans.scratch import Passes, materialize, materialize_and_measure
 
-SQUARING_NODES = 256
-_SQUARING_TASKS = 4
-_NEGLIGIBLE = 1e-12
-_MAX_PASSES = 2000
+# Paths are extended by longer strides only while there are at most so many of those per edge.
+_STRIDES_PER_EDGE = 16
 
 
 class NotConverged(RuntimeError):
-    """An iteration was still changing after its last allowed pass."""
-
-
-def passes() -> Iterator[int]:
-    """Pass numbers for a loop that leaves when it is done. Running out of them is an error, never a result."""
-    yield from range(_MAX_PASSES)
-    raise NotConverged(f"no stable result after {_MAX_PASSES} passes")
+    """An iteration has stopped getting closer to a result."""
 
 
-def propagate(seeds: DataFrame, edges: DataFrame, squaring_nodes: int = SQUARING_NODES) -> DataFrame:
+def propagate(seeds: DataFrame, edges: DataFrame, block_rows: int = 1_000_000) -> DataFrame:
     """The least solution of `value(target) = seed(target) + sum of weight * value(source)`.
 
     `seeds` is `node, value`, with a row for every node; `edges` is `source, target, weight`. All numbers
     must be non-negative, and the weight of long paths must die away. Returns `node, value`.
+
+    This is block relaxation. Nodes are dealt by hash into blocks that hold about `block_rows` nodes and outgoing
+    edges. In a pass, each block follows what has flowed into it along its inner paths, however long, and hands on
+    what leaves it. The passes end when nothing is left in flow.
     """
-    # A seed is an edge from nowhere, so that one join extends seeds and paths alike.
-    nowhere = F.lit(None).cast(seeds.schema["node"].dataType)
-    seeded = seeds.select(nowhere.alias("source"), F.col("node").alias("target"), F.col("value").alias("weight"))
-    is_seed = F.col("source").isNull()
-    graph, size = materialize_and_measure(seeded.unionByName(edges), nodes=F.count_if(is_seed))
-    settle = _settle_by_squaring if size["nodes"] <= squaring_nodes else _settle_by_steps
-    return settle(graph).select(F.col("target").alias("node"), F.col("weight").alias("value"))
-
-
-def _by_source(paths: DataFrame) -> DataFrame:
-    """Share the sources among the cores. A join multiplies these few rows, which Spark would leave in one task."""
-    return paths.repartition(min(paths.sparkSession.sparkContext.defaultParallelism, _SQUARING_TASKS), "source")
-
-
-def _followed_by(paths: DataFrame, edges: DataFrame) -> DataFrame:
-    joined = paths.alias("a").join(edges.alias("b"), F.col("a.target").eqNullSafe(F.col("b.source")))
-    return joined.select("a.source", "b.target", (F.col("a.weight") * F.col("b.weight")).alias("weight"))
-
-
-def _settle_by_squaring(graph: DataFrame) -> DataFrame:
-    is_seed = F.col("source").isNull()
-    # A loop from nowhere to nowhere carries what the seeds have reached so far into the next pass.
-    graph = graph.unionByName(graph.sparkSession.range(1).select(F.lit(1.0).alias("weight")), allowMissingColumns=True)
-    for _ in passes():
-        doubled = _followed_by(_by_source(graph), F.broadcast(graph))
-        graph, left = materialize_and_measure(
-            doubled.groupBy("source", "target").agg(F.sum("weight").alias("weight")),
-            weight=F.sum(F.when(~is_seed, F.col("weight"))),
-        )
-        if (left["weight"] or 0) <= _NEGLIGIBLE:
-            return graph.where(is_seed & F.col("target").isNotNull())
-
-
-def _settle_by_steps(graph: DataFrame) -> DataFrame:
-    reached = graph.where(F.col("source").isNull()).withColumn("settled", F.lit(0.0))
-    for _ in passes():
-        kept = reached.select("source", "target", (F.col("settled") + F.col("weight")).alias("settled"))
-        stepped = _followed_by(reached.where(F.col("weight") > 0), graph).unionByName(kept, allowMissingColumns=True)
-        reached, left = materialize_and_measure(
-            stepped.groupBy("source", "target").agg(
-                F.zeroifnull(F.sum("weight")).alias("weight"), F.sum("settled").alias("settled")
-            ),
-            weight=F.max("weight"),
+    passes, inflow = Passes(), F.col("inflow")
+    edges, of_edges = materialize_and_measure(edges.withColumnRenamed("source", "node"), rows=F.count("*"))
+    start = seeds.select("node", F.col("value").alias("inflow"), F.lit(0.0).alias("value"))
+    nodes, of_nodes = passes.write(start, rows=F.count("*"), inflow=F.zeroifnull(F.sum(inflow)))
+    block = F.pmod(F.xxhash64("node"), F.lit(math.ceil((of_edges["rows"] + of_nodes["rows"] + 1) / block_rows)))
+    lowest, lowest_at = of_nodes["inflow"], 0
+    for number in count(1):
+        blocks = nodes.unionByName(edges, allowMissingColumns=True).withColumn("block", block).groupBy("block")
+        relaxed = blocks.applyInArrow(relax_block, nodes.schema).groupBy("node")
+        nodes, left = passes.write(
+            relaxed.agg(F.sum(inflow).alias("inflow"), F.sum("value").alias("value")),
+            inflow=F.zeroifnull(F.sum(F.abs(inflow))),
+            value=F.zeroifnull(F.sum("value")),
         )
-        if (left["weight"] or 0) <= _NEGLIGIBLE:
-            return reached.select("target", F.col("settled").alias("weight"))
+        if left["inflow"] <= TOLERANCE * left["value"] and 2 * left["inflow"] <= of_nodes["inflow"]:
+            return nodes.select("node", "value")
+        lowest, lowest_at = min((lowest, lowest_at), (left["inflow"], number))
+        # Flow that has not shrunk in more passes than there are nodes is going round a cycle.
+        if number - lowest_at > of_nodes["rows"]:
+            raise NotConverged("the weight of long paths does not die away")
 
 
-def cheapest_paths(edges: DataFrame, squaring_nodes: int = SQUARING_NODES) -> DataFrame:
+def cheapest_paths(edges: DataFrame) -> DataFrame:
     """`source, target, cost, edges, first_step` of the cheapest path between every two connected nodes.
 
     `edges` is `source, target, cost` with non-negative integer costs, which add up exactly. Ties go to
     the path with fewer edges, so a cycle that costs nothing is never entered.
+
+    Every part of a cheapest path is itself a cheapest path. So once those of up to `reach` edges are known, the
+    next ones are a known path of exactly `stride` edges followed by one of the longest known. Where paths of a
+    length are few, as on chains and rings, the stride follows the reach, which then doubles with every pass.
     """
-    direct = edges.where(F.col("source") != F.col("target")).groupBy("source", "target")
-    paths, size = materialize_and_measure(
-        direct.agg(F.min("cost").alias("cost")).withColumns(
-            {"edges": F.lit(1), "first_step": F.col("target"), "is_new": F.lit(True)}
-        ),
-        edges=F.count("*"),
+    passes, length = Passes(), F.col("edges")
+    direct = edges.where(
+        F.col("source") != F.col("target")
+    ).groupBy("source", "target").agg(F.min("cost").alias("cost"))
+    paths, found = passes.write(
+        direct.withColumns({"edges": F.lit(1), "first_step": F.col("target")}), longest=F.count("*")
+    )
+    reach, stride, most_strides = 1, 1, _STRIDES_PER_EDGE * found["longest"]
+    while found["longest"]:
+        stride = reach if found["longest"] <= most_strides else stride
+        longer = _followed_by(paths.where(length == stride), paths.where(length > reach - stride))
+        reach += stride
+        best = F.min(F.struct("cost", "edges", "first_step")).alias("best")
+        cheapest = longer.unionByName(paths).groupBy("source", "target").agg(best).select("source", "target", "best.*")
+        paths, found = passes.write(cheapest, longest=F.count_if(length == reach))
+    return paths
+
+
+def _followed_by(heads: DataFrame, tails: DataFrame) -> DataFrame:
+    def total(name: str) -> Column:
+        return (F.col(f"a.{name}") + F.col(f"b.{name}")).alias(name)
+
+    joined = heads.alias("a").join(tails.alias("b"), F.col("a.target") == F.col("b.source"))
+    return joined.where(F.col("a.source") != F.col("b.target")).select(
+        "a.source", "b.target", total("cost"), total("edges"), "a.first_step"
     )
-    single_edges = paths
-    nodes = paths.select(F.explode(F.array("source", "target"))).distinct()
-    squaring = size["edges"] <= squaring_nodes**2 and nodes.count() <= squaring_nodes
-    for _ in passes():
-        heads, tails = (_by_source(paths), F.broadcast(paths)) if squaring else (paths.where("is_new"), single_edges)
-        longer = (
-            heads.alias("a")
-            .join(tails.alias("b"), F.col("a.target") == F.col("b.source"))
-            .where(F.col("a.source") != F.col("b.target"))
-            .select(
-                "a.source",
-                "b.target",
-                (F.col("a.cost") + F.col("b.cost")).alias("cost"),
-                (F.col("a.edges") + F.col("b.edges")).alias("edges"),
-                "a.first_step",
-                F.lit(True).alias("is_new"),
-            )
-        )
-        best = (
-            longer.unionByName(paths.withColumn("is_new", F.lit(False)))
-            .groupBy("source", "target")
-            .agg(F.min(F.struct("cost", "edges", "first_step", "is_new")).alias("best"))
-        )
-        paths, found = materialize_and_measure(best.select("source", "target", "best.*"), new=F.count_if("is_new"))
-        if not found["new"]:
-            return paths.drop("is_new")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -129,11 +93,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass merges every node into the neighbour that a hash ranks first. That shrinks the graph by a
     constant factor, so even a long chain takes only logarithmically many passes.
     """
-    merges = []
-    for salt in passes():
+    merges, passes = [], Passes()
+    for salt in count():
         both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
         links = edges.where(F.col("a") != F.col("b")).select(F.inline(both_ways)).distinct()
-        links, size = materialize_and_measure(links, rows=F.count("*"))
+        links, size = passes.write(links, rows=F.count("*"))
         if not size["rows"]:
             break
         candidates = links.select(F.col("a").alias("node"), F.explode(F.array("a", "b")).alias("into"))

@@ -7,17 +7,17 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from lanewatch.plans import graphs
 from lanewatch.plans.grids import connected_areas
+from lanewatch.plans.scratch import Passes
 from lanewatch.queries import lanes, tracking
 from tests import by_hand
 from tests.builders import read_rows
 from tests.compare import assert_same_rows, records, run_sql, values
 from tests.conftest import each_query
 
-BOTH_METHODS = pytest.mark.parametrize("squaring_nodes", [graphs.SQUARING_NODES, 0], ids=["squaring", "stepping"])
-
 
 def assert_cheapest(paths: list[tuple], edges: dict[tuple, float]) -> None:
     """`paths`, as `(source, target, cost, first_step)`, are all the cheapest ones over `edges`."""
@@ -28,27 +28,54 @@ def assert_cheapest(paths: list[tuple], edges: dict[tuple, float]) -> None:
         assert cost == pytest.approx(costs[source, target]) == edges[source, step] + rest
 
 
-@BOTH_METHODS
-def test_propagation_around_cycles(spark, squaring_nodes):
+@pytest.mark.parametrize("block_rows", [1_000_000, 1], ids=["one block", "many blocks"])
+def test_propagation_around_cycles(spark, block_rows):
     seeds = spark.createDataFrame([("a", 1.0), ("b", 0.0), ("", 2.0), ("alone", 3.0)], "node string, value double")
     edges = [("a", "b", 0.5), ("b", "a", 0.01), ("", "", 0.05)]
-    solved = graphs.propagate(seeds, spark.createDataFrame(edges, ["source", "target", "weight"]), squaring_nodes)
+    solved = graphs.propagate(seeds, spark.createDataFrame(edges, ["source", "target", "weight"]), block_rows)
     expected = {"a": 1 / 0.995, "b": 0.5 / 0.995, "": 2 / 0.95, "alone": 3.0}
     assert dict(values(solved, "node", "value")) == pytest.approx(expected, rel=1e-10)
 
 
-def test_running_out_of_passes_is_an_error(spark, monkeypatch):
-    monkeypatch.setattr(graphs, "_MAX_PASSES", 2)
+def ring(spark, nodes: int, **numbers: float):
+    edges = spark.range(nodes).selectExpr("id AS source", f"(id + 1) % {nodes} AS target")
+    return edges.withColumns({name: F.lit(number) for name, number in numbers.items()})
+
+
+@pytest.fixture
+def writes(monkeypatch) -> list:
+    """The tables that are written during the test."""
+    written, write = [], Passes.write
+    monkeypatch.setattr(Passes, "write", lambda *given, **named: written.append(given) or write(*given, **named))
+    return written
+
+
+@pytest.mark.parametrize(("nodes", "kept"), [(256, 0.85), (257, 0.85), (257, 0.99999), (3000, 0.999)])
+def test_propagation_has_no_cliff_in_size_or_decay(spark, writes, nodes, kept):
+    seeds = spark.range(nodes).selectExpr("id AS node", "double(id = 0) AS value")
+    solved = dict(values(graphs.propagate(seeds, ring(spark, nodes, weight=kept)), "node", "value"))
+    assert solved == pytest.approx({node: kept**node / (1 - kept**nodes) for node in range(nodes)}, rel=1e-9)
+    assert len(writes) <= 4
+
+
+def test_paths_round_a_long_ring_take_few_passes(spark, writes):
+    paths = graphs.cheapest_paths(ring(spark, 300, cost=1))
+    assert paths.count() == paths.where("cost = pmod(target - source, 300)").count() == 300 * 299
+    assert len(writes) <= 11
+
+
+def test_weights_that_never_die_away_are_an_error(spark):
     seeds = spark.createDataFrame([("a", 1.0)], ["node", "value"])
     with pytest.raises(graphs.NotConverged):
         graphs.propagate(seeds, spark.createDataFrame([("a", "a", 1.0)], ["source", "target", "weight"]))
 
 
-@BOTH_METHODS
-def test_cheapest_paths_with_free_cycles_and_detours(spark, squaring_nodes):
+@pytest.mark.parametrize("strides_per_edge", [16, 0], ids=["growing strides", "single edges"])
+def test_cheapest_paths_with_free_cycles_and_detours(spark, monkeypatch, strides_per_edge):
+    monkeypatch.setattr(graphs, "_STRIDES_PER_EDGE", strides_per_edge)
     edges = {**dict.fromkeys(pairwise("abcdef"), 1), ("a", "f"): 9, ("c", "z"): 0, ("z", "c"): 0, ("x", "y"): 4}
     rows = [(*pair, cost) for pair, cost in edges.items()] + [("a", "a", 0), ("x", "y", 5)]
-    paths = graphs.cheapest_paths(spark.createDataFrame(rows, ["source", "target", "cost"]), squaring_nodes)
+    paths = graphs.cheapest_paths(spark.createDataFrame(rows, ["source", "target", "cost"]))
     assert_cheapest(values(paths, "source", "target", "cost", "first_step"), edges)
 
 
