@@ -1,7 +1,8 @@
 """Predict how long a newly created shipment will take, better than its route's baseline does.
 
 The model is the median ratio of real to planned time, per route and drawn towards the network's.
-Medians are used because wrong clocks put durations of decades into the history.
+Medians are used because wrong clocks put durations of decades into the history. Of recent shipments only the
+fast ones have arrived, so the others count as censored: known to take longer than they have been seen to travel.
 """
 
 from dataclasses import dataclass
@@ -12,33 +13,51 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType
 
-from lanewatch.functions.numbers import clamp, shrunk
+from lanewatch.functions.numbers import NOISE, shrunk
 from lanewatch.functions.times import clock, minutes_between
 from lanewatch.operators.journeys import shipment_journeys
 from lanewatch.plans.columns import with_summary
 from lanewatch.plans.joins import lookup_table
-from lanewatch.plans.quantiles import exact_percentiles
+from lanewatch.plans.ordered import OrderedGroups, group_sum, running_sum
+from lanewatch.plans.scratch import materialize, materialize_and_measure
 from lanewatch.schemas import record
 from lanewatch.sources.stored import in_time_range
 from lanewatch.sources.tables import SnapshotTable
 
-_LONGEST_PLAUSIBLE_MINUTES = 90 * 24 * 60
+# Senders that know no baseline give 0, -1 or this.
+_NO_BASELINE = 2**31 - 1
 _UNINFORMED_MINUTES = 24 * 60
 _ROUTE_PRIOR_DELIVERIES = 5
 _RATIO_STEPS = 1000
 
-# Of shipments created shortly before the cut-off only the fast ones have arrived. To avoid that bias,
-# a shipment is learned from only if it has had this multiple of its baseline.
-_MATURITY = 1.5
-
 _MODEL = record(
     is_network=BooleanType(), route_id=StringType(), deliveries=LongType(), ratio=DoubleType(), minutes=DoubleType()
 )
 
 
-def _plausible_baseline() -> Column:
+def _usable_baseline() -> Column:
     baseline = F.col("eta_baseline_minutes")
-    return F.when(baseline.between(1, _LONGEST_PLAUSIBLE_MINUTES), baseline)
+    return F.when((baseline > 0) & (baseline != _NO_BASELINE), baseline)
+
+
+def _censored_medians(observations: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group with `deliveries`, the Kaplan-Meier `median` of `amount`, which is a lower bound unless it `ended`.
+
+    If over half of a group may still be under way, the median is the largest amount seen.
+    """
+    histogram, size = materialize_and_measure(
+        observations.groupBy(*keys, "amount").agg(F.count("*").alias("seen"), F.count_if("ended").alias("ended")),
+        rows=F.count("*"),
+    )
+    seen = F.col("seen")
+    going_on = 1 - F.col("ended") / (F.col("everyone") - F.col("up_to_here") + seen)
+    curve = OrderedGroups(histogram, keys, ["amount"], size["rows"]).scan_in_stages(
+        histogram,
+        {"up_to_here": running_sum(seen), "everyone": group_sum(seen)},
+        {"halvings": running_sum(-F.log2(F.greatest(going_on, F.lit(NOISE))))},
+    )
+    median = F.coalesce(F.min(F.when(F.col("halvings") > 1 - NOISE, F.col("amount"))), F.max("amount"))
+    return curve.groupBy(*keys).agg(F.sum("ended").alias("deliveries"), median.alias("median")).where("deliveries > 0")
 
 
 @dataclass(frozen=True)
@@ -49,16 +68,16 @@ class DeliveryTimeModel:
 
     @classmethod
     def fit(cls, features: DataFrame, cutoff: datetime) -> Self:
-        """Learn from the events dated before `cutoff`."""
-        cutoff, transit = clock(cutoff), F.col("transit_minutes")
-        mature = minutes_between("created_at", F.lit(cutoff)) >= _MATURITY * _plausible_baseline()
+        """Learn from every journey that was created before `cutoff`, as far as it is known by then."""
+        transit = F.col("transit_minutes")
+        travelled = F.coalesce(transit, minutes_between("created_at", "last_event_ts"))
         quantities = F.create_map(
-            F.lit("ratio"), transit / _plausible_baseline() * _RATIO_STEPS, F.lit("minutes"), transit
+            F.lit("ratio"), travelled / _usable_baseline() * _RATIO_STEPS, F.lit("minutes"), travelled
         )
         observations = (
-            shipment_journeys(in_time_range(features, "event_ts", end=cutoff))
-            .where(transit.isNotNull() & mature)
-            .select("route_id", F.explode(quantities).alias("quantity", "amount"))
+            shipment_journeys(in_time_range(features, "event_ts", end=clock(cutoff)))
+            .select("route_id", transit.isNotNull().alias("ended"), F.explode(quantities).alias("quantity", "amount"))
+            .dropna(subset="amount")
             .withColumn("is_network", F.explode(F.lit([False, True])))
             .withColumns(
                 {"route_id": F.when(~F.col("is_network"), F.col("route_id")), "amount": F.rint("amount").cast("long")}
@@ -68,15 +87,16 @@ class DeliveryTimeModel:
         def median_of(quantity: str) -> Column:
             return F.max(F.when(F.col("quantity") == quantity, F.col("median"))).cast("double")
 
-        return cls(
-            exact_percentiles(observations, ["is_network", "route_id", "quantity"], "amount", median=50)
+        medians = (
+            _censored_medians(observations, ["is_network", "route_id", "quantity"])
             .groupBy("is_network", "route_id")
             .agg(
-                F.max("measured").alias("deliveries"),
+                F.max(F.when(F.col("quantity") == "ratio", F.col("deliveries"))).alias("deliveries"),
                 (median_of("ratio") / _RATIO_STEPS).alias("ratio"),
                 median_of("minutes").alias("minutes"),
             )
         )
+        return cls(materialize(medians))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -88,7 +108,7 @@ class DeliveryTimeModel:
     def predict(self, shipments: DataFrame) -> DataFrame:
         """Add `predicted_minutes` to rows with a `route_id` and an `eta_baseline_minutes`.
 
-        Without a plausible baseline, the route's median time is used, and failing that the network's.
+        Without a usable baseline, the route's median time is used, and failing that the network's.
         """
         network = self.medians.where("is_network").agg(
             F.coalesce(F.max("ratio"), F.lit(1.0)).alias("network_ratio"),
@@ -96,9 +116,9 @@ class DeliveryTimeModel:
         )
         routes = lookup_table(self.medians.where(~F.col("is_network")))
         ratio = shrunk(F.col("ratio"), F.col("deliveries"), F.col("network_ratio"), _ROUTE_PRIOR_DELIVERIES)
-        predicted = F.coalesce(_plausible_baseline() * ratio, "minutes", "network_minutes")
+        predicted = F.coalesce(_usable_baseline() * ratio, "minutes", "network_minutes")
         return (
             with_summary(shipments, network)
             .join(routes, "route_id", "left")
-            .select(*shipments.columns, clamp(predicted, 1.0, _LONGEST_PLAUSIBLE_MINUTES).alias("predicted_minutes"))
+            .select(*shipments.columns, F.greatest(predicted, F.lit(1.0)).alias("predicted_minutes"))
         )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lanewatch.functions.numbers import clamp, shrunk
 from lanewatch.functions.times import HOUR, clock, micros, micros_between, slot_start, utc_hour
 from lanewatch.models.daily_cycle import cycle_effect, fit_daily_cycles
-from lanewatch.operators.network import LANE, hub_visits, onward_steps, plausible_hops
+from lanewatch.operators.network import LANE, hub_visits, onward_steps, winsorized_hops
 from lanewatch.operators.rollups import every_hour
 from lanewatch.plans.columns import with_summary
 from lanewatch.plans.scratch import materialize
@@ -55,7 +55,7 @@ def _lane_behaviour(visits: DataFrame) -> DataFrame:
     """Per lane, and without a lane for the network: the mean time it `took` and the `lift` a delay passes on."""
     before, after = F.col("delayed_before"), F.col("delayed_after").cast("double")
     return (
-        plausible_hops(onward_steps(visits))
+        winsorized_hops(onward_steps(visits))
         .groupingSets([LANE, []], *LANE)
         .agg(
             F.avg("took").alias("took"),

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from lanewatch.functions.numbers import shrunk
 from lanewatch.functions.times import in_minutes
 from lanewatch.models.profiles import PERIOD_HOURS, PERIODS, period_number
-from lanewatch.operators.network import LANE, planned_lanes, plausible_hops, shipment_hops
-from lanewatch.plans.graphs import passes
-from lanewatch.plans.scratch import materialize, materialize_and_measure
+from lanewatch.operators.network import LANE, planned_lanes, shipment_hops, winsorized_hops
+from lanewatch.plans.scratch import Passes, materialize
 
 _PERIOD_PRIOR_TRIPS = 10
 # The surcharge on a lane with a single trip. It falls with the square root of the trips.
@@ -38,7 +37,7 @@ def learn_lanes(features: DataFrame, routes: DataFrame) -> DataFrame:
         # A trip of 1.25 periods that starts at a random moment ends 1 period later three times in four.
         distance = F.abs(F.pmod(minutes / (PERIOD_HOURS * 60) - number + 1, F.lit(len(PERIODS))) - 1)
         columns += [cost.alias(f"cost_{period}"), F.avg(F.greatest(1 - distance, F.lit(0.0))).alias(f"shift_{number}")]
-    lanes = plausible_hops(shipment_hops(features)).groupBy(*LANE).agg(trips.alias("trips"), *columns)
+    lanes = winsorized_hops(shipment_hops(features)).groupBy(*LANE).agg(trips.alias("trips"), *columns)
     return lanes.join(planned_lanes(routes), LANE, "left_semi")
 
 
@@ -69,12 +68,13 @@ def _remaining_minutes(lanes: DataFrame, destinations: DataFrame) -> DataFrame:
     )
     gains = [F.min(F.when(F.col("next_hub").isNull(), F.col(period))) - F.min(period) for period in PERIODS]
     improved = F.coalesce(F.greatest(*gains) > _SETTLED_MINUTES, F.lit(True))
-    for _ in passes():
+    passes = Passes()
+    while True:
         offers = _action_values(lanes, remaining.where("improved")).unionByName(remaining, allowMissingColumns=True)
         best = offers.groupBy("hub_id", "destination").agg(
             *(F.min(period).alias(period) for period in PERIODS), improved.alias("improved")
         )
-        remaining, progress = materialize_and_measure(best, improved=F.count_if("improved"))
+        remaining, progress = passes.write(best, improved=F.count_if("improved"))
         if not progress["improved"]:
             return remaining
 

@@ -14,21 +14,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType
 
 from lanewatch.functions.labels import filled
-from lanewatch.functions.numbers import clamp, shrunk
+from lanewatch.functions.numbers import shrunk
 from lanewatch.functions.times import minutes_between
 from lanewatch.operators.gps import STANDSTILL_KMH, track_legs
 from lanewatch.operators.journeys import shipment_scans
+from lanewatch.plans.columns import with_summary
 from lanewatch.plans.joins import lookup_table
 from lanewatch.plans.ordered import ordered_scan, previous_row
+from lanewatch.plans.scratch import materialize_and_measure
 from lanewatch.schemas import record
 from lanewatch.sources.tables import SnapshotTable
 
 SCAN_SIGNALS = ("delayed_scans", "hub_changes", "longest_scan_gap_minutes", "elapsed_minutes")
 GPS_SIGNALS = ("gps_jumps", "longest_gps_gap_minutes", "standstill_minutes", "distance_km")
 
-# Values are counted in logarithmic bins: four per doubling, up to about a million.
+# Values are counted in logarithmic bins: four per doubling.
 _BINS_PER_DOUBLING = 4
-_TOP_BIN = 80
 _ROUTE_PRIOR_JOURNEYS = 50
 
 _MODEL = record(
@@ -74,7 +75,7 @@ def _readings(signals: DataFrame) -> DataFrame:
     """One row per shipment and known signal, with the `value` and its `bin`."""
     readings = signals.unpivot(["shipment_id", "route_id"], [*SCAN_SIGNALS, *GPS_SIGNALS], "signal", "value")
     position = F.floor(F.log2(F.col("value") + 1) * _BINS_PER_DOUBLING)
-    return readings.dropna(subset="value").withColumn("bin", clamp(position, 0, _TOP_BIN).cast("int"))
+    return readings.dropna(subset="value").withColumn("bin", position.cast("int"))
 
 
 @dataclass(frozen=True)
@@ -92,13 +93,15 @@ class JourneyNorms:
             .groupingSets([["route_id", "signal", "bin"], ["signal", "bin"]], "route_id", "signal", "bin")
             .agg((F.grouping("route_id") == 1).alias("is_network"), F.count("*").alias("in_bin"))
         )
+        counts, highest = materialize_and_measure(counts, bin=F.zeroifnull(F.max("bin")))
+        # The top bin is empty. It stands for every value beyond those that were seen.
         every_bin = (
             counts.groupBy(*scope)
             .agg(
                 F.map_from_entries(F.collect_list(F.struct("bin", "in_bin"))).alias("histogram"),
                 F.sum("in_bin").alias("journeys"),
             )
-            .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(_TOP_BIN))))
+            .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(highest["bin"] + 1))))
             .withColumn("in_bin", F.zeroifnull(F.col("histogram")[F.col("bin")]))
         )
         as_extreme = F.sum("in_bin").over(Window.partitionBy(*scope).orderBy(F.desc("bin")))
@@ -122,7 +125,8 @@ class JourneyNorms:
         surprise = -F.log(shrunk(tail_share, F.col("journeys"), F.col("network_share"), _ROUTE_PRIOR_JOURNEYS))
         score = F.zeroifnull(F.try_divide(F.sum(surprise - F.col("usual")), F.sqrt(F.sum("variance"))))
         return (
-            _readings(signals)
+            with_summary(_readings(signals), network.agg(F.max("bin").alias("top_bin")))
+            .withColumn("bin", F.least("bin", "top_bin"))
             .join(network, ["signal", "bin"])
             .join(routes, ["route_id", "signal", "bin"], "left")
             .groupBy("shipment_id", "route_id")

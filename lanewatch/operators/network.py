@@ -1,15 +1,14 @@
 """The network of hubs and lanes, recovered from the way shipments really travel."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewatch.functions.labels import filled
-from lanewatch.functions.times import in_minutes, micros, micros_between
+from lanewatch.functions.times import in_minutes, micros_between
 from lanewatch.operators.journeys import percentile_minutes, shipment_scans
 from lanewatch.plans.columns import with_summary
 from lanewatch.plans.graphs import cheapest_paths, propagate
+from lanewatch.plans.joins import lookup_table
 from lanewatch.plans.quantiles import exact_percentiles
 from lanewatch.plans.scratch import materialize
 
@@ -52,9 +51,19 @@ def shipment_hops(features: DataFrame) -> DataFrame:
     return onward_steps(hub_visits(features)).where(F.col("to_hub").isNotNull())
 
 
-def plausible_hops(hops: DataFrame, longest: timedelta = timedelta(days=7)) -> DataFrame:
-    """The hops fit for averaging. One that seems to take longer than `longest` comes from a wrong clock."""
-    return hops.where(F.col("took") <= micros(longest))
+def winsorized_hops(hops: DataFrame) -> DataFrame:
+    """All hops, made fit for averaging: the slowest few of each lane count as having taken as long as the next one.
+
+    A wrong clock can make a hop seem to take decades. How long is too long is judged by the lane's own hops,
+    so a lane that is really slow stays slow. The few are 2%, plus a margin for chance that is at least one hop.
+    """
+
+    def slowest_believed(count: Column) -> Column:
+        return count - F.ceil(0.02 * count + F.sqrt(count) / 2)
+
+    hops = materialize(hops.where(F.col("to_hub").isNotNull()))
+    limits = lookup_table(exact_percentiles(hops, LANE, "took", limit=slowest_believed).select(*LANE, "limit"))
+    return hops.join(limits, LANE).withColumn("took", F.least("took", "limit")).drop("limit")
 
 
 def planned_lanes(routes: DataFrame) -> DataFrame:
@@ -139,5 +148,7 @@ def downstream_delay_risk(features: DataFrame) -> DataFrame:
         hubs.select("hub_id", "local_risk").toDF("node", "value"),
         steps.dropna(subset="to_hub").select("to_hub", "from_hub", passed_on).toDF("source", "target", "weight"),
     )
-    onward = risk.select(F.col("node").alias("hub_id"), F.least("value", F.lit(1.0)).alias("onward_risk"))
-    return hubs.join(onward, "hub_id")
+    onward_risk = F.least(F.greatest("value", "local_risk"), F.lit(1.0))
+    return hubs.join(
+        risk.withColumnRenamed("node", "hub_id"), "hub_id"
+    ).withColumn("onward_risk", onward_risk).drop("value")

@@ -4,9 +4,9 @@ Spark's `percentile` holds all distinct values of a group in one task's memory.
 a block-wise scan instead and picks the values at the wanted ranks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.plans.ordered import OrderedGroups, group_sum, running_sum
@@ -15,11 +15,14 @@ from lanewatch.plans.scratch import materialize_and_measure
 _LAST = 2**63 - 1
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, **percents: int) -> DataFrame:
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, **percents: int | Callable[[Column], Column]
+) -> DataFrame:
     """One row per group: `keys`, the counts `measured` and `missing`, and a column per entry of `percents`.
 
     `value` is an integer column, and its nulls count as `missing`. Percentile p is the smallest value
-    with at least p% of the measured values at or below it; it is null if there are none.
+    with at least p% of the measured values at or below it; it is null if there are none. In place of p,
+    a function may turn the number of measured values into the wanted rank, counted from 1.
     """
     histogram, size = materialize_and_measure(rows.groupBy(*keys, value).count(), rows=F.count("*"))
     histogram = histogram.withColumn("_rank_by", F.coalesce(value, F.lit(_LAST)))
@@ -27,10 +30,12 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, **percen
     ranked = OrderedGroups(histogram, keys, ["_rank_by"], size["rows"]).scan(
         histogram, _at_or_below=running_sum(measured), _measured=group_sum(measured)
     )
-    percentiles = [
-        F.min(F.when(F.col("_at_or_below") * 100 >= F.col("_measured") * percent, F.col(value))).alias(name)
-        for name, percent in percents.items()
-    ]
+
+    def at_rank(percent: int | Callable[[Column], Column]) -> Column:
+        hundredths = 100 * percent(F.col("_measured")) if callable(percent) else percent * F.col("_measured")
+        return F.min(F.when(F.col("_at_or_below") * 100 >= hundredths, F.col(value)))
+
+    percentiles = [at_rank(percent).alias(name) for name, percent in percents.items()]
     return ranked.groupBy(*keys).agg(
         F.sum(measured).alias("measured"), F.sum(F.col("count") - measured).alias("missing"), *percentiles
     )

@@ -21,7 +21,7 @@ from lanewatch.queries.lanes import VISITS_SQL
 from lanewatch.queries.period import FORECAST_CUTOFF, TRAINING_CUTOFF
 from lanewatch.queries.shipments import SHIPMENT_JOURNEYS_SQL
 from lanewatch.sources.stored import load
-from tests.builders import NOW, at, read_rows, scan, table
+from tests.builders import EPOCH, NOW, at, read_rows, scan, table
 from tests.compare import assert_same_rows, records, run_sql, values
 from tests.conftest import each_query
 
@@ -109,6 +109,21 @@ def test_delivery_model_ignores_wrong_clocks_and_later_deliveries(spark):
     assert values(predicted, "predicted_minutes") == [150, 900, 900, 900, 900]
 
 
+def test_delivery_model_counts_open_journeys_as_longer_and_has_no_ceiling(spark):
+    """Of the delivered journeys most took 600 minutes, but those still under way at 800 show that most take longer."""
+    scans = []
+    for number, (status, minutes) in enumerate(
+        [("DELIVERED", 600)] * 3 + [("AT_HUB", 800)] * 4 + [("DELIVERED", 1200)] * 2
+    ):
+        scans += [
+            scan(f"s{number}", "A", "CREATED", at(minutes=-1 - minutes)),
+            scan(f"s{number}", "B", status, at(minutes=-1)),
+        ]
+    model = DeliveryTimeModel.fit(table(spark, "shipment_features", scans), NOW)
+    asked = spark.createDataFrame([("R", 600), ("R", 200_000)], "route_id string, eta_baseline_minutes int")
+    assert values(model.predict(asked), "predicted_minutes") == [1200, 400_000]
+
+
 def test_a_model_that_was_never_saved_is_not_silently_empty(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         DeliveryTimeModel.load(spark, tmp_path)
@@ -183,6 +198,14 @@ def test_unusual_journeys_stand_out_with_their_reason(spark):
     assert reasons["stranded"] in ("standstill_minutes", "longest_gps_gap_minutes")
 
 
+def test_huge_values_of_a_signal_are_still_told_apart(spark):
+    years = [3] * 150 + [6] * 50 + [55]
+    scans = [scan(f"s{n}", "A", "AT_HUB", at(days=-365 * ago)) for n, took in enumerate(years) for ago in (took, 0)]
+    signals = journey_signals(table(spark, "shipment_features", scans), table(spark, "gps_points", []))
+    scored = JourneyNorms.fit(signals.where("shipment_id <> 's200'")).score(signals)
+    assert values(scored.where("is_unusual"), "shipment_id") == ["s200"]
+
+
 def test_an_incident_is_forecast_to_reach_the_hubs_downstream(spark):
     """Hub B goes from 15% to 70% delays for twelve hours; a delay adds 50 points to the next hub's chance."""
     chance, scans, still_to_come = random.Random(6), [], Counter()
@@ -227,6 +250,20 @@ def test_routing_prefers_whichever_way_is_faster_at_the_time(spark):
     assert values(policy.where("hub_id = 'C'"), "advantage_minutes") == [None] * 4
 
 
+def test_routing_sees_slow_trips_but_not_wrong_clocks(spark):
+    """Nine in ten trips through B take 8 days and all through C 20 hours. Two through C seem to start in 1970."""
+    scans = []
+    for number in range(50):
+        for hubs, hours in (("ABZ", 192 if number % 10 else 1), ("ACZ", 19), ("SZ", 192)):
+            start = EPOCH if hubs == "ACZ" and number < 2 else NOW
+            times = start, at(hours=hours), at(hours=hours + 1)
+            scans += [scan(f"{hubs}{number}", hub, "AT_HUB", when) for hub, when in zip(hubs, times, strict=False)]
+    policy = learn_routing_policy(table(spark, "shipment_features", scans), routes(spark, b="ABZ", c="ACZ", slow="SZ"))
+    choices = values(policy.where("hub_id IN ('A', 'S')"), "hub_id", "next_hub", "trips", "expected_minutes")
+    hours_20, days_8 = (pytest.approx(minutes, rel=0.05) for minutes in (1200, 11_520))
+    assert choices == [("A", "C", 50, hours_20)] * 4 + [("S", "Z", 50, days_8)] * 4
+
+
 ANSWER_AND_KEY = {
     predictions.learned_telemetry_anomalies: ["anomaly_score", "shipment_id"],
     predictions.delay_propagation_forecast: ["added_delay_rate", "incident_hub", "hub_id", "hour_start"],
@@ -239,3 +276,10 @@ def test_each_key_has_one_finite_answer(query, result):
     rows = values(result, *ANSWER_AND_KEY[query])
     assert all(math.isfinite(row[0]) for row in rows)
     assert len({row[1:] for row in rows}) == len(rows)
+
+
+@each_query(*ANSWER_AND_KEY)
+@ON_HISTORY
+def test_the_history_gives_answers(query, result):
+    answers = values(result, ANSWER_AND_KEY[query][0])
+    assert len(set(answers)) > 10 and all(map(math.isfinite, answers))
