@@ -9,6 +9,9 @@ string field it gives the same text for `7` as for `"7"`. One rewrite of the inp
   then read as text, called a token here, which starts with the tag only if the value was a string.
 * The name `end` has no tag, so no input can imitate it. It comes out as the second of the `values` only
   if the input is exactly one JSON value.
+
+Spark's parser guards itself against values nested about 1,000 deep and numbers of over 1,000 digits. Such input
+counts as malformed, even in a field that is not read.
 """
 
 from collections.abc import Callable, Iterable
@@ -23,7 +26,7 @@ from lanewatch.schemas import record
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _TAG = " "
 _END = '{"end":1}'
-_NUMBER_TEXT = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+_NUMBER_TEXT = r"\A[ \t\r\n]*-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?[ \t\r\n]*\z"
 
 
 def _tagged(payload: Column) -> Column:

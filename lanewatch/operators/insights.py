@@ -72,11 +72,14 @@ def hub_timelines(
     return numbered.withColumnRenamed("last_event_ts", "ts").select(KEY, *_POINT_COLUMNS)
 
 
-def nest_timelines(timelines: DataFrame, page_size: int = 100_000) -> DataFrame:
+def nest_timelines(timelines: DataFrame, page_size: int | None = None) -> DataFrame:
     """One record per key of `hub_timelines`, with its `points` in order.
 
-    A record has to fit in memory, so a key with more than `page_size` points continues on further pages.
+    A record has to fit in one task's memory. For keys with many millions of points, give a `page_size`: there is
+    then a record per key and `page`.
     """
+    points = F.sort_array(F.collect_list(F.struct(*_POINT_COLUMNS))).alias("points")
+    if page_size is None:
+        return timelines.groupBy(KEY).agg(points)
     page = F.call_function("div", F.col("point_no") - 1, F.lit(page_size)) + 1
-    points = F.sort_array(F.collect_list(F.struct(*_POINT_COLUMNS)))
-    return timelines.groupBy(KEY, page.alias("page")).agg(points.alias("points"))
+    return timelines.groupBy(KEY, page.alias("page")).agg(points)

@@ -76,10 +76,18 @@ FROM shipment_alerts WHERE route_hub_key IS NOT NULL AND last_event_ts >= {AS_OF
 
 
 def nested_hub_timelines(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hours: int = 6, key: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    hours: int = 6,
+    key: str | None = None,
+    page_size: int | None = None,
 ) -> DataFrame:
-    """Give `hub_timelines` as one record per key, with its points nested in order."""
-    return insights.nest_timelines(hub_timelines(spark, data_dir, as_of, hours, key))
+    """Give `hub_timelines` as one record per key, with its points nested in order.
+
+    With a `page_size`, a key's points are spread over records of at most that many.
+    """
+    return insights.nest_timelines(hub_timelines(spark, data_dir, as_of, hours, key), page_size)
 
 
 def recent_vs_baseline(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

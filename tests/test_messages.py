@@ -85,6 +85,7 @@ def test_mutated_messages_are_judged_as_a_strict_parser_judges_them(spark):
 
 def test_an_alert_counts_whatever_its_rate_looks_like(spark):
     rates = ["0.5", '"0.25"', '"n/a"', '"NaN"', '"1d"', "true", "[1]", '{"a": 1, "a": 2}', "null"]
+    rates += ['"+0.5"', '".5"', '"5."', '"007"']
     log = alert_log(spark, [f'{{"delay_rate": {rate}, "hub_id": "H"}}'.encode() for rate in rates])
     assert values(message_metrics(log), "metric", "route_id", "hub_id", "metric_value") == [
         ("alerts_total", "unknown", "H", len(rates)),
@@ -92,6 +93,17 @@ def test_an_alert_counts_whatever_its_rate_looks_like(spark):
     ]
 
 
+def test_the_limits_of_the_parser(spark):
+    fields = ["[" * 900 + "]" * 900, "9" * 1000, "[" * 1200 + "]" * 1200, "9" * 1500]
+    log = alert_log(spark, [f'{{"unknown": {field}}}'.encode() for field in fields])
+    assert values(triage_messages(log), "seq", "outcome") == [
+        (1, "alert"),
+        (2, "alert"),
+        (3, "bad_json"),
+        (4, "bad_json"),
+    ]
+
+
 def test_filtering_on_the_result_does_not_parse_again(spark):
     parsed = parse_json(alert_log(spark, [b"{}"]), ALERT).where("error IS NULL AND total_events > 1")
     assert plan_of(parsed).count("StructField( route_id,StringType") == 1

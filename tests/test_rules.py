@@ -114,6 +114,14 @@ def test_a_nested_timeline_holds_its_points_in_order_across_pages(spark, odd_dir
     assert whole["points"] == points == [point for page in pages for point in page["points"]]
 
 
+def test_a_long_timeline_is_one_record_unless_pages_are_asked_for(spark):
+    columns = (
+        "id + 1 AS point_no", *(f"id AS {name}" for name in ("ts", "delay_rate", "total_events", "delayed_events"))
+    )
+    nested = insights.nest_timelines(spark.range(100_001).selectExpr(f"'k' AS {KEY}", *columns))
+    assert values(nested.selectExpr("size(points) AS points"), "points") == [100_001]
+
+
 def test_one_hub_is_still_scored_against_all_keys(spark, sample_dir):
     every_hub = records(outliers.nested_hub_insights(spark, sample_dir))
     assert all({anomaly["hub_id"] for anomaly in hub["anomalies"]} <= {hub["hub_id"]} for hub in every_hub)
