@@ -1,12 +1,13 @@
 """Replay the alert rule over stored events, to see how it behaves and how it might be tuned."""
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.operators.delays import KEY, AlertRule, delay_flag, running_delay_stats, with_delay_rate
-from lanewatch.plans.ordered import Measure, OrderedGroups, ordered_scan, running_count, running_max
+from lanewatch.plans.ordered import Measure, OrderedGroups, previous_row, running_count, running_max
 
 _AFTER_ALL_TIMES = 2**63 - 1
 
@@ -77,7 +78,10 @@ def event_time_replay_diff(features: DataFrame, rule: AlertRule = AlertRule()) -
     """
     happened = F.coalesce(F.unix_micros("event_ts"), F.lit(_AFTER_ALL_TIMES)).alias("happened")
     events = features.select("seq", KEY, "event_ts", "is_delayed", happened)
-    by_arrival = ordered_scan(events, [KEY], ["seq"], newest=running_max(F.col("event_ts")), **_counters()).select(
+    in_time = OrderedGroups(events, [KEY], ["happened", "seq"])
+    measures = {"newest": running_max(F.col("event_ts")), **_counters()}
+    by_arrival = in_time.ignoring_first_order().scan_in_stages(events, measures)
+    by_arrival = by_arrival.select(
         "seq",
         KEY,
         "is_delayed",
@@ -85,7 +89,7 @@ def event_time_replay_diff(features: DataFrame, rule: AlertRule = AlertRule()) -
         (F.col("event_ts") < F.col("newest")).alias("is_late"),
         rule.holds().alias("alerted"),
     )
-    by_event_time = OrderedGroups(events, [KEY], ["happened", "seq"]).scan(by_arrival, **_counters())
+    by_event_time = in_time.scan_in_stages(by_arrival, _counters())
     return by_event_time.groupBy(KEY).agg(
         F.count("*").alias("events"),
         F.count_if("is_late").alias("late_events"),
@@ -93,3 +97,25 @@ def event_time_replay_diff(features: DataFrame, rule: AlertRule = AlertRule()) -
         F.count_if(rule.holds()).alias("event_time_alerts"),
         F.count_if(rule.holds() != F.col("alerted")).alias("changed_events"),
     )
+
+
+def alert_loss_audit(alerts: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame:
+    """Per key, the alerts that were stored twice or lost, and how often the sender's counters started again.
+
+    Delays are never uncounted. So where `total_events` jumps, the rule must have fired at every skipped total at
+    which it holds for the delays counted before the jump.
+    """
+    identity = [KEY, "total_events", "delayed_events", "last_shipment_id", "last_event_ts"]
+    usable = alerts.dropna(subset=identity[:3])
+    kept = usable.groupBy(*identity).agg(F.min("seq").alias("seq"), F.count("*").alias("copies")).drop(*identity[3:])
+    paired = OrderedGroups(usable, [KEY], ["seq"]).scan_in_stages(kept, {"before": previous_row(*identity[1:3])})
+
+    total, before, threshold = F.col("total_events"), F.col("before"), Fraction(str(rule.threshold))
+    diluted_after = F.floor(F.try_divide(before["delayed_events"] * threshold.denominator, F.lit(threshold.numerator)))
+    skipped = F.least(total - 1, diluted_after) - F.greatest(before["total_events"] + 1, F.lit(rule.min_events)) + 1
+    return paired.groupBy(KEY).agg(
+        F.sum("copies").alias("stored_alerts"),
+        F.sum(F.col("copies") - 1).alias("repeated_alerts"),
+        F.count_if(total <= before["total_events"]).alias("restarts"),
+        F.sum(F.when(before.isNotNull() & (skipped > 0), skipped).otherwise(0)).alias("lost_alerts"),
+    )

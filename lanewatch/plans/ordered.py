@@ -10,10 +10,13 @@ fall decides only the balance of the tasks, never the result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
+from typing import Self
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -123,8 +126,17 @@ class OrderedGroups:
         kinds = dict(rows.dtypes)
         ranks = [F.unix_micros(name) if kinds[name] == "timestamp" else F.col(name).cast("long") for name in order]
         self._group = F.xxhash64(*keys)
-        self._position = F.array(self._group, *ranks)
-        self._cuts = self._place_cuts(rows, row_count)
+        self._ranks = ranks
+        self._probes = self._sample(rows, row_count)
+        self._cuts = _place_cuts(self._probes)
+
+    def ignoring_first_order(self) -> Self:
+        """The same groups in the order of all but the first `order` column, cut from the same sample."""
+        other = copy(self)
+        other._order, other._ranks = self._order[1:], self._ranks[1:]
+        other._probes = [[group, *rest] for group, _, *rest in self._probes]
+        other._cuts = _place_cuts(other._probes)
+        return other
 
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Prepare `rows` for an aggregate on the keys and further columns that precedes `scan`.
@@ -135,13 +147,24 @@ class OrderedGroups:
         return rows if self._cuts else rows.repartition(*self._keys)
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per measure. The `order` columns must be unique within each group of `rows`."""
+        """Add one column per measure. The `order` columns must be unique within each group of `rows`.
+
+        The summaries of the blocks are read from `rows` a second time, which for a table is a few of its columns.
+        """
+        if self._cuts:
+            return self._scan_blocks(self._with_block(rows), measures).drop(_BLOCK)
         return self.scan_in_stages(rows, measures)
 
     def scan_in_stages(self, rows: DataFrame, *stages: Mapping[str, Measure]) -> DataFrame:
-        """Like `scan`, on one shuffle, where each stage may use the columns that earlier ones added."""
+        """Like `scan`, where each stage may use the columns that earlier ones added, and `rows` is read only once.
+
+        All stages and all summaries read one shuffle. It carries every column of `rows`, so select first.
+        """
         if self._cuts:
-            return reduce(self._scan_blocks, stages, self._with_block(rows)).drop(_BLOCK)
+            shuffled = self._with_block(rows).repartition(*self._keys, _BLOCK)
+            # Observed rows and columns are never pruned, so every reader asks for the same shuffle and shares it.
+            shared = shuffled.observe(f"rows_in_blocks_{uuid4().hex}", *map(F.count, shuffled.columns))
+            return reduce(self._scan_blocks, stages, shared).drop(_BLOCK)
         group = Window.partitionBy(*self._keys).orderBy(*self._order)
         for measures in stages:
             rows = rows.withColumns({name: measure.within_block(group) for name, measure in measures.items()})
@@ -173,8 +196,11 @@ class OrderedGroups:
         ]
         return summaries.select(*self._keys, _BLOCK, *inherited)
 
-    def _place_cuts(self, rows: DataFrame, row_count: int | None) -> list[list[int]]:
-        """Positions (group hash, order values) about one block apart within each large group."""
+    def _position(self) -> Column:
+        return F.array(self._group, *self._ranks)
+
+    def _sample(self, rows: DataFrame, row_count: int | None) -> list[list[int]]:
+        """The positions (group hash, order values) of about `_PROBES_PER_BLOCK` rows for every block."""
         spark = rows.sparkSession
         least = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(_DEFAULT_MIN_BLOCK_ROWS)))
         if row_count is not None and row_count <= least:
@@ -182,13 +208,10 @@ class OrderedGroups:
         partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
         wanted = _PROBES_PER_BLOCK * min(partitions * _BLOCKS_PER_PARTITION, _MAX_CUTS)
         # The sample is taken for the smallest blocks, then thinned to a number that does not grow with the data.
-        with cached(rows.sample(min(1.0, _PROBES_PER_BLOCK / least), seed=0).select(self._position)) as sampled:
+        with cached(rows.sample(min(1.0, _PROBES_PER_BLOCK / least), seed=0).select(self._position())) as sampled:
             found = sampled.count()
             probes = sampled.sample(min(1.0, wanted / found), seed=1).collect() if found > _PROBES_PER_BLOCK else []
-        cuts = []
-        for _, positions in groupby(sorted(probe[0] for probe in probes), key=itemgetter(0)):
-            cuts.extend(list(positions)[_PROBES_PER_BLOCK::_PROBES_PER_BLOCK])
-        return cuts
+        return [probe[0] for probe in probes]
 
     def _is_cut(self) -> Column:
         return self._group.isin(sorted({cut[0] for cut in self._cuts}))
@@ -196,10 +219,16 @@ class OrderedGroups:
     def _with_block(self, rows: DataFrame) -> DataFrame:
         position = F.col("_position")
         block = F.when(position.isNotNull(), range_number(position, self._cuts, "array<bigint>"))
-        positioned = rows.withColumn("_position", F.when(self._is_cut(), self._position))
+        positioned = rows.withColumn("_position", F.when(self._is_cut(), self._position()))
         return positioned.withColumn(_BLOCK, block.otherwise(_WHOLE_GROUP)).drop("_position")
 
 
+def _place_cuts(probes: list[list[int]]) -> list[list[int]]:
+    """Positions about one block apart within each large group."""
+    groups = (list(positions) for _, positions in groupby(sorted(probes), key=itemgetter(0)))
+    return [cut for positions in groups for cut in positions[_PROBES_PER_BLOCK::_PROBES_PER_BLOCK]]
+
+
 def ordered_scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
     """Add one column per measure, computed over each group of `keys` in `order`."""
     return OrderedGroups(rows, keys, order).scan(rows, **measures)

@@ -129,3 +129,30 @@ SELECT route_hub_key, count(*) AS events, count(*) FILTER (is_late) AS late_even
        count(*) FILTER (by_arrival <> by_time) AS changed_events
 FROM replayed GROUP BY 1
 """
+
+
+def alert_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show from the counters in the stored alerts how many were lost or stored twice, and how often state was lost.
+
+    One row per key. A restart is an alert whose `total_events` is no higher than that of the one before it.
+    """
+    return alert_review.alert_loss_audit(load(spark, data_dir, "shipment_alerts"))
+
+
+ALERT_LOSS_AUDIT_SQL = """
+WITH kept AS (
+    SELECT route_hub_key, total_events::BIGINT AS total, delayed_events::BIGINT AS delayed, last_shipment_id,
+           last_event_ts, min(seq) AS seq, count(*) AS copies
+    FROM shipment_alerts WHERE route_hub_key IS NOT NULL AND total_events IS NOT NULL AND delayed_events IS NOT NULL
+    GROUP BY ALL
+),
+paired AS (
+    SELECT *, lag(total) OVER arrival AS total_before, lag(delayed) OVER arrival AS delayed_before
+    FROM kept WINDOW arrival AS (PARTITION BY route_hub_key ORDER BY seq)
+)
+SELECT route_hub_key, sum(copies)::BIGINT AS stored_alerts, sum(copies - 1)::BIGINT AS repeated_alerts,
+       count(*) FILTER (total <= total_before) AS restarts,
+       sum(if(total > total_before, greatest(least(total - 1, 10 * delayed_before) - greatest(total_before, 9), 0), 0))
+           ::BIGINT AS lost_alerts
+FROM paired GROUP BY 1
+"""

@@ -2,12 +2,14 @@
 
 import math
 import random
+import re
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lanewatch.operators import alert_review
 from lanewatch.plans import scratch
 from lanewatch.plans.fanout import run_together
 from lanewatch.plans.joins import BROADCAST_BYTES_SETTING, lookup_table
@@ -21,6 +23,7 @@ from lanewatch.plans.ordered import (
 )
 from lanewatch.plans.quantiles import exact_percentiles
 from lanewatch.plans.ranges import even_parts, range_number
+from lanewatch.sources.stored import load
 from tests.compare import assert_same_rows, plan_of, values
 from tests.conftest import settings
 
@@ -73,6 +76,16 @@ def test_a_hot_key_is_shared_among_the_tasks(spark, readings, as_if_large):
         assert max(row["rows"] for row in per_task.collect()) < readings.count() / 5
 
 
+@pytest.mark.parametrize(
+    ("review", "orders"), [(alert_review.alert_episodes, 1), (alert_review.event_time_replay_diff, 2)]
+)
+def test_a_scan_in_blocks_reads_its_table_once_for_each_order(spark, odd_dir, as_if_large, review, orders):
+    reviewed = review(load(spark, odd_dir, "shipment_features"))
+    reviewed.collect()
+    plan = plan_of(reviewed)
+    assert "_block" in plan and len(re.findall("Scan parquet", plan.partition("== Initial Plan ==")[0])) <= orders
+
+
 def test_small_groups_take_one_window_and_no_join(readings):
     plan = plan_of(ordered_scan(readings, ["key"], ["seq"], number=running_count()))
     assert "Window" in plan and "Join" not in plan
@@ -119,6 +132,15 @@ def test_scratch_data_lives_in_the_shared_folder_and_only_it_is_removed(spark, t
     assert [path.name for path in tmp_path.iterdir()] == ["not-ours"]
 
 
+def test_only_the_latest_pass_stays_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.lanewatch.test.sharedFolder")
+    numbers, passes = spark.range(2), scratch.Passes()
+    with settings(spark, {scratch.CHECKPOINT_SETTING: str(tmp_path)}):
+        for _ in range(3):
+            numbers, _ = passes.write(numbers.selectExpr("id + 1 AS id"))
+    assert values(numbers, "id") == [3, 4] and len(list(tmp_path.iterdir())) == 1
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.lanewatch.test.sharedFolder")
     monkeypatch.setattr(scratch, "is_local", lambda session: False)
