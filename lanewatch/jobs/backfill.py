@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.functions.times import utc_date
-from lanewatch.operators.delays import KEY, AlertRule, delay_alerts, running_delay_stats, shipment_features
+from lanewatch.jobs.handover import Handover
+from lanewatch.operators.delays import (
+    KEY,
+    AlertRule,
+    delay_alerts,
+    delay_counters,
+    running_delay_stats,
+    shipment_features,
+)
 from lanewatch.operators.frames import accepted, decode_shipments, rejected, without_accepted_payloads
 from lanewatch.plans.fanout import run_together
 from lanewatch.plans.scratch import materialize, temporary_scratch
-from lanewatch.schemas import REJECTED_MESSAGE
-from lanewatch.sources.stored import replace_target
-from lanewatch.sources.tables import SnapshotTable
+from lanewatch.sources.stored import HANDOVER, live_table
+from lanewatch.sources.topics import rejects_table
 
 
 @temporary_scratch()
@@ -21,18 +28,32 @@ def backfill(
 ) -> None:
     """Replace both tables and the rejects with the rows that the stream processor gives for `messages`.
 
-    The log is decoded once. Each table keeps its earlier content until its new version is complete.
+    The log is decoded once, and all three keep their earlier content until all new content is written. They may be
+    the tables of a stopped processor. Resumed from its checkpoint, that skips what has been stored here and goes on
+    with these counters.
     """
     spark = messages.sparkSession
+    tables = [
+        live_table(spark, "shipment_features", feature_table),
+        live_table(spark, "shipment_alerts", alert_table),
+        rejects_table(spark, rejects),
+    ]
+    streamed = [table.last_batch() for table in tables]
+    if streamed[0] >= 0 and _last_seq(tables[0].read_with_batch()) > _last_seq(messages):
+        raise ValueError(f"the log ends before rows that a stream has stored in {feature_table} and will not repeat")
+
     decoded = materialize(without_accepted_payloads(decode_shipments(messages)))
     features = shipment_features(accepted(decoded))
-    alerts = delay_alerts(running_delay_stats(features), rule)
-    writes = [
-        partial(replace_target(spark, "shipment_features", feature_table).replace, features),
-        partial(replace_target(spark, "shipment_alerts", alert_table).replace, alerts),
-        partial(SnapshotTable(spark, rejects, REJECTED_MESSAGE).replace, rejected(decoded)),
-    ]
-    run_together(spark, writes)
+    contents = features, delay_alerts(running_delay_stats(features), rule), rejected(decoded)
+    switches = run_together(spark, [partial(it.stage_rebuild, rows) for it, rows in zip(tables, contents, strict=True)])
+    if streamed != [table.last_batch() for table in tables]:
+        raise RuntimeError(f"a stream is writing to {feature_table}; stop it for the backfill")
+    (tables[1].folder / HANDOVER).create()
+    Handover(spark, feature_table).complete(switches, delay_counters(features), decoded)
+
+
+def _last_seq(rows: DataFrame) -> int:
+    return rows.agg(F.coalesce(F.max("seq"), F.lit(-(2**63)))).first()[0]
 
 
 def daily_summary(features: DataFrame, alerts: DataFrame) -> DataFrame:

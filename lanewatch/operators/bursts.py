@@ -4,18 +4,15 @@ import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lanewatch.functions.numbers import reaches
-from lanewatch.operators.delays import KEY, delay_flag, running_delay_stats
-from lanewatch.schemas import record
+from lanewatch.operators.delays import COUNTERS, KEY, delay_flag, running_delay_stats
 
 # The weight of each new event in the moving average.
 SMOOTHING = 0.1
 
-RATE_STATE = record(
-    route_hub_key=StringType(), total_events=LongType(), delayed_events=LongType(), recent_rate=DoubleType()
-)
+RATE_STATE = StructType([*COUNTERS, StructField("recent_rate", DoubleType())])
 
 # A weight this small no longer changes a double-precision rate.
 _VANISHED = 1e-24
@@ -59,7 +56,7 @@ def with_recent_rate(features: DataFrame, state: DataFrame | None = None, smooth
 
 def rate_state(rated: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """Where every key stands after the rows of `with_recent_rate`, starting from an earlier `state`."""
-    rows = rated.select(*RATE_STATE.names)
+    rows = rated.withColumnRenamed("seq", "last_seq").select(*RATE_STATE.names)
     if state is not None:
         rows = rows.unionByName(state)
     return rows.groupBy(KEY).agg(*(F.max_by(name, "total_events").alias(name) for name in RATE_STATE.names[1:]))

@@ -108,6 +108,18 @@ def delay_counters(features: DataFrame, counters: DataFrame | None = None) -> Da
     )
 
 
+class OutOfOrder(RuntimeError):
+    """A batch holds an event that belongs before some that have already been counted."""
+
+
+def require_rising(features: DataFrame, counters: DataFrame) -> None:
+    """Raise `OutOfOrder` unless every event comes after the `last_seq` of its key in `counters`."""
+    both = features.select(KEY, "seq").unionByName(counters.select(KEY, "last_seq"), allowMissingColumns=True)
+    per_key = both.groupBy(KEY).agg(F.min("seq").alias("seq"), F.max("last_seq").alias("last_seq"))
+    if late := per_key.where("seq <= last_seq").first():
+        raise OutOfOrder(f"seq {late.seq} of {late[KEY]!r} came after seq {late.last_seq}; backfill to take it in")
+
+
 def delay_alerts(stats: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame:
     """One alert for every row of `running_delay_stats` at which the rule holds.
 

@@ -17,10 +17,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], None]]) -> None:
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
     """Run independent Spark actions at the same time. Waits for all of them, then raises the first failure."""
     with ThreadPoolExecutor(len(actions)) as pool:
         # Each thread gets its own copy of the job group, so that stopping a stream cancels its writes.
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]

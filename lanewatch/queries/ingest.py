@@ -55,9 +55,10 @@ def ingest_gps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forward every shipment message to the raw topic, with its bytes shown in hexadecimal."""
-    forwarded = frames.raw_passthrough(load(spark, data_dir, "shipment_messages"))
-    return forwarded.select("seq", "topic", F.hex("payload").alias("payload_hex"))
+    """Forward every shipment message to the raw topic, and read the copies back with their bytes in hexadecimal."""
+    target = scratch_folder(spark, "raw").path
+    message_target(spark, target).append(frames.raw_passthrough(load(spark, data_dir, "shipment_messages")), 0)
+    return read_topics(spark, target).select("seq", "topic", F.hex("payload").alias("payload_hex"))
 
 
 RAW_PASSTHROUGH_SQL = """

@@ -8,21 +8,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewatch.jobs.backfill import backfill
 from lanewatch.operators.delays import KEY
 from lanewatch.operators.insights import kpi_overview, top_delays
 from lanewatch.operators.messages import read_published
 from lanewatch.plans.columns import with_summary
+from lanewatch.plans.fanout import run_together
 from lanewatch.plans.scratch import scratch_folder
 from lanewatch.queries.alerting import RUNNING_DELAY_STATS_SQL
 from lanewatch.queries.outliers import TUMBLING_WINDOW_STATS_SQL
 from lanewatch.queries.shipments import SCANS_SQL
 from lanewatch.schemas import ALERT, ALERT_TOPIC
-from lanewatch.sources.stored import load, read_table
+from lanewatch.sources.stored import live_table, load, read_table
 from lanewatch.sources.tables import DAY_COLUMN
 from lanewatch.sources.topics import read_topics
 from lanewatch.streaming import landing, monitoring, positions, resends, running_rates, sessions, tracker, windows
 from lanewatch.streaming.processor import ProcessorOutputs, start_processor
 from lanewatch.streaming.replay import Replay, run_replay
+from lanewatch.streaming.runner import DRAIN
 
 
 def _workspace(spark: SparkSession, purpose: str) -> tuple[str, str]:
@@ -60,6 +63,33 @@ def ingest_to_top_delays(spark: SparkSession, data_dir: str, limit: int = 5) ->
     return with_summary(top_delays(alerts, limit), kpi_overview(features, alerts).drop("last_event_ts"))
 
 
+def backfill_stream_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream a third of the shipment log into live tables, backfill them from two thirds, and let the stream finish.
+
+    Both tables are then compacted and read back. One row per stored event, with the counters of its alert if it
+    raised one.
+    """
+    out, checkpoint = _workspace(spark, "handover")
+    outputs = ProcessorOutputs(
+        f"{out}/raw", f"{out}/rejects", feature_table=f"{out}/features", alert_table=f"{out}/alerts"
+    )
+    log = Replay(load(spark, data_dir, "shipment_messages"))
+    start_job = partial(start_processor, log.stream, outputs, checkpoint)
+    for _ in range(log.slices // 3):
+        log.deliver()
+        start_job(every=DRAIN).awaitTermination()
+    for _ in range(log.slices // 3):
+        log.deliver()
+    backfill(log.delivered(), outputs.feature_table, outputs.alert_table, outputs.rejects)
+    run_replay(start_job, log)
+
+    features = live_table(spark, "shipment_features", outputs.feature_table)
+    alerts = live_table(spark, "shipment_alerts", outputs.alert_table)
+    run_together(spark, [features.compact, alerts.compact])
+    counters = alerts.read().select("seq", "total_events", "delayed_events", "delay_rate")
+    return features.read().select("seq", KEY, "event_ts", "is_delayed").join(counters, "seq", "left")
+
+
 def timeseries_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mixed JSON log in the two time-series tables, and read both back as one, told apart by `kind`.
 

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from lanewatch.sources.folders import Folder
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -20,12 +22,38 @@ SETTINGS = {
 
 LOCAL_SETTINGS = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
 
+# State that grows with the number of shipments or messages has to live off the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# On local disk, and without Hadoop's native library, the default manager starts processes for every rename.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session's tasks run inside one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    """What a stream is started with where its session, which may be anybody's, has not chosen otherwise."""
+    if not is_local(spark):
+        return _STATE_SETTINGS
+    # Adaptive execution never merges state partitions, and Spark's default of 200 swamps one machine.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STATE_SETTINGS | one_per_core | (
+        _LOCAL_DISK_SETTINGS if Folder(spark, checkpoint).is_on_local_disk() else {}
+    )
+
+
 @contextmanager
 def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the duration of the block, apply those `settings` that the session has no value for."""

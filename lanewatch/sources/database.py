@@ -6,6 +6,9 @@ from pyspark.sql.types import StructType
 
 from lanewatch.plans.scratch import materialize, temporary_scratch
 
+# The rows that go to a database in one statement.
+INSERT_ROWS_SETTING = "spark.lanewatch.jdbcBatchRows"
+
 
 def is_database(location: str) -> bool:
     return str(location).startswith("jdbc:")
@@ -21,19 +24,22 @@ class DatabaseTable:
         name: str,
         schema: StructType,
         connections: int = 16,
-        batch_size: int = 1000,
     ):
         self.spark = spark
         self.schema = schema
         self._url, self._name = url, name
-        self._connections, self._batch_size = connections, batch_size
+        self._connections, self._batch_size = connections, int(spark.conf.get(INSERT_ROWS_SETTING, "1000"))
+
+    def as_stored(self) -> DataFrame:
+        """The table under its own column names and types, read over one connection."""
+        return self._scan(dbtable=self._name)
 
     def read(self) -> DataFrame:
         """The whole table, read over several connections in ranges of `seq`.
 
         A table that was filled by other means may have a serial `id` instead, which then serves as `seq`.
         """
-        order = "seq" if "seq" in self._scan(dbtable=self._name).columns else "id"
+        order = "seq" if "seq" in self.as_stored().columns else "id"
         bounds = f'SELECT MIN("{order}") AS first_seq, MAX("{order}") AS last_seq FROM {self._name}'
         first, last = self._scan(query=bounds).first()
         ranges = {"partitionColumn": order, "lowerBound": first or 0, "upperBound": last or 0}
@@ -48,11 +54,13 @@ class DatabaseTable:
         insert twice; a unique index on `seq` turns that into a failure, and the batch is repeated.
         """
         rows = self._conformed(rows)
-        self._insert(rows.limit(0))
+        self.insert(rows.limit(0), mode="ignore")
+        if "seq" not in self.as_stored().columns:
+            raise ValueError(f"{self._name} has no column seq; add one, or use the command append-to-existing")
         first, last = rows.agg(F.min("seq"), F.max("seq")).first()
         if first is not None:
-            stored = self._scan(dbtable=self._name).select("seq").where(F.col("seq").between(first, last))
-            self._insert(rows.join(materialize(stored), "seq", "left_anti"))
+            stored = self.as_stored().select("seq").where(F.col("seq").between(first, last))
+            self.insert(rows.join(materialize(stored), "seq", "left_anti"))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema))
@@ -60,7 +68,7 @@ class DatabaseTable:
     def _scan(self, **options) -> DataFrame:
         return self.spark.read.format("jdbc").options(url=self._url, fetchsize=self._batch_size, **options).load()
 
-    def _insert(self, rows: DataFrame) -> None:
+    def insert(self, rows: DataFrame, mode: str = "append") -> None:
         """Append `rows`, creating the table first if it is missing."""
         options = {"dbtable": self._name, "batchsize": self._batch_size, "numPartitions": self._connections}
-        rows.write.format("jdbc").options(url=self._url, **options).mode("append").save()
+        rows.write.format("jdbc").options(url=self._url, **options).mode(mode).save()

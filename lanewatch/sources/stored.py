@@ -8,34 +8,42 @@ from pyspark.sql import functions as F
 from lanewatch.schemas import TABLES
 from lanewatch.sources.database import DatabaseTable, is_database
 from lanewatch.sources.folders import Folder
-from lanewatch.sources.tables import BATCH, DAY_COLUMN, VERSION, AppendTable, SnapshotTable
+from lanewatch.sources.tables import BATCH, DAY_COLUMN, VERSION, AppendTable
 from lanewatch.sources.topics import stream_folder
 
 # The timestamp by whose day each time-series table is partitioned.
 EVENT_TIME = {"shipment_features": "event_ts", "shipment_alerts": "last_event_ts", "gps_points": "event_ts"}
 
+# The folder inside a table in which a backfill leaves what the stream needs to carry on.
+HANDOVER = "_handover"
+
 
 def read_table(spark: SparkSession, name: str, location: str) -> DataFrame:
     """The table `name` with its declared schema, from a `jdbc:` URL or a Parquet file or folder.
 
-    The folder may be one that a streaming job appends to or one that a batch job replaces.
+    The folder may be one that streams, backfills and compactions share, or one that a batch job replaces.
     """
     if is_database(location):
         return DatabaseTable(spark, location, name, TABLES[name]).read()
+    if (table := AppendTable(spark, location, TABLES[name], EVENT_TIME.get(name))).has_history():
+        return table.read()
     versions = Folder(spark, location).numbers(VERSION)
     path = f"{location}/{VERSION}={versions[-1]}" if versions else str(location)
     return spark.read.schema(TABLES[name]).parquet(path).drop(BATCH)
 
 
-def _appended_folder(spark: SparkSession, folder: str) -> str:
-    if Folder(spark, folder).numbers(VERSION):
-        raise ValueError(f"{folder} is replaced by a batch job, so a stream can neither follow it nor add to it")
-    return folder
+def live_table(spark: SparkSession, name: str, folder: str) -> AppendTable:
+    """The table `name` in a folder that streams append to, and that backfills and compactions rewrite."""
+    if is_database(folder) or Folder(spark, folder).numbers(VERSION):
+        raise ValueError(f"{folder} is a database or is replaced by a batch job, so it cannot hold a live table")
+    return AppendTable(spark, folder, TABLES[name], EVENT_TIME.get(name))
 
 
 def stream_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
-    """Follow the table `name` as batches are appended to its folder."""
-    return stream_folder(spark, _appended_folder(spark, folder), TABLES[name])
+    """Follow the table `name` as batches are appended to its folder. Compactions do not disturb that."""
+    if (live_table(spark, name, folder).folder / HANDOVER).exists():
+        raise ValueError(f"{folder} has been backfilled, so its batches are no longer all of its rows")
+    return stream_folder(spark, folder, TABLES[name])
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,12 +58,7 @@ def append_target(spark: SparkSession, name: str, location: str) -> AppendTable
     """
     if is_database(location):
         return DatabaseTable(spark, location, name, TABLES[name])
-    return AppendTable(spark, _appended_folder(spark, location), TABLES[name], EVENT_TIME.get(name))
-
-
-def replace_target(spark: SparkSession, name: str, location: str) -> SnapshotTable:
-    """The folder in which a batch job replaces the table `name`."""
-    return SnapshotTable(spark, location, TABLES[name], EVENT_TIME.get(name))
+    return live_table(spark, name, location)
 
 
 def in_time_range(rows: DataFrame, ts: str, start: datetime | None = None, end: datetime | None = None) -> DataFrame:

@@ -7,10 +7,12 @@ one writer per table.
 """
 
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import count, takewhile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, LongType, StructField, StructType
 
@@ -47,7 +49,7 @@ class _Table:
         self.schema = schema
         self._day_of = day_of
 
-    def _write(self, rows: DataFrame, name: str, rebalance: bool = False) -> OwnedFolder:
+    def _stage(self, rows: DataFrame, rebalance: bool = False) -> OwnedFolder:
         rows = rows.select(*self.schema.names).to(self.schema)
         by_day = [DAY_COLUMN] if self._day_of else []
         if by_day:
@@ -59,48 +61,100 @@ class _Table:
         staged = OwnedFolder(self.spark, f"{self.folder.path}/_staging/{uuid4().hex}")
         try:
             rows.write.partitionBy(*by_day).mode("append").parquet(staged.path)
-            staged.publish(self.folder / name)
         except Exception:
             staged.remove()
             raise
         return staged
 
-    def _read(self, folder: Folder, *partitions: StructField) -> DataFrame:
+    def _read(self, parent: Folder, label: str, numbers: Sequence[int]) -> DataFrame:
+        """The rows of the folders `parent/label=N`, with N in the column `label`."""
         day = [StructField(DAY_COLUMN, DateType())] if self._day_of else []
-        schema = StructType([*self.schema.fields, *partitions, *day])
-        return self.spark.read.schema(schema).parquet(folder.path) if folder.exists() else no_rows(self.spark, schema)
+        schema = StructType([*self.schema.fields, StructField(label, LongType()), *day])
+        if not numbers:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", parent.path)
+        return reader.parquet(*(f"{parent.path}/{label}={number}" for number in numbers))
 
     def _writer_mark(self) -> Folder:
         """An empty folder that shows that the running stream has written to this table."""
         return self.folder / f"_writers/{self.spark.sparkContext.getLocalProperty(_STREAM_ID) or 'batch-job'}"
 
-    def _skip_repeat(self, rows: DataFrame, label: str, number: int) -> None:
+    def _skip_repeat(self, rows: DataFrame, number: int, latest: int) -> None:
         """Run a repeated batch without storing it: a stateful stream saves its state only if the batch runs."""
-        if not self._writer_mark().exists() or (self.folder / f"{label}={number + 1}").exists():
-            raise ForeignCheckpoint(f"{self.folder.path} already has {label} {number}; use its own checkpoint")
+        if number < latest or not self._writer_mark().exists():
+            raise ForeignCheckpoint(f"{self.folder.path} already has write {number}; use its own checkpoint")
         rows.write.format("noop").mode("append").save()
 
 
 class AppendTable(_Table):
-    """A table that grows by one `batch=N` folder per micro-batch. Any Parquet reader can read it.
+    """A table that grows by one `batch=N` folder per micro-batch.
 
-    Batch numbers come from a stream's checkpoint, so a table and its checkpoint belong together.
+    Batch numbers come from a stream's checkpoint and have no gaps, so a table and its checkpoint belong together.
+
+    Compactions and backfills write `_history/version=V`, which takes the place of all batches through the one that
+    its mark `through` names. The table is the versions from the last mark `since` on, and the later batches.
+    Until then any Parquet reader can read it.
     """
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, day_of: str | None = None):
+        super().__init__(spark, path, schema, day_of)
+        self._history = self.folder / "_history"
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add `rows`, unless they repeat the last batch."""
-        name = f"{BATCH}={batch_id}"
-        if (self.folder / name).exists():
-            self._skip_repeat(rows, BATCH, batch_id)
+        latest = max([self._settled()[1], *self._batches_from(batch_id)])
+        if batch_id <= latest:
+            self._skip_repeat(rows, batch_id, latest)
         else:
-            self._write(rows, name)
+            self._stage(rows).publish(self.folder / f"{BATCH}={batch_id}")
+
+    def last_batch(self) -> int:
+        """The number of the last batch that was appended, -1 if there was none."""
+        through = self._settled()[1]
+        return max(self._batches_after(through), default=through)
+
+    def has_history(self) -> bool:
+        return self._history.exists()
 
     def read(self) -> DataFrame:
-        return self.read_with_batch().drop(BATCH)
+        versions, through = self._settled()
+        recent = self._read(self.folder, BATCH, self._batches_after(through)).drop(BATCH)
+        return self._read(self._history, VERSION, versions).drop(VERSION).unionByName(recent) if versions else recent
 
     def read_with_batch(self) -> DataFrame:
-        """All rows, with the number of the `batch` that added them."""
-        return self._read(self.folder, StructField(BATCH, LongType()))
+        """The rows that are still in batches, with the number of the `batch` that added them."""
+        return self._read(self.folder, BATCH, self._batches_after(self._settled()[1]))
+
+    def compact(self) -> None:
+        """Merge the batches into large files by day. A stream may go on appending, late events included."""
+        versions, through = self._settled()
+        if batches := self._batches_after(through):
+            self._stage_history(self._read(self.folder, BATCH, batches), versions, versions.start, batches[-1])()
+
+    def stage_rebuild(self, rows: DataFrame) -> Callable[[], None]:
+        """Write `rows` aside. Calling the result puts them in the place of all that the table holds now."""
+        versions = self._settled()[0]
+        return self._stage_history(rows, versions, versions.stop, self.last_batch())
+
+    def _stage_history(self, rows: DataFrame, versions: range, since: int, through: int) -> Callable[[], None]:
+        staged = self._stage(rows, rebalance=True)
+        (staged / f"_marks/since={since}").create()
+        (staged / f"_marks/through={through}").create()
+        return partial(staged.publish, self._history / f"{VERSION}={versions.stop}")
+
+    def _settled(self) -> tuple[range, int]:
+        """The current versions of the history, and the last batch that they stand for."""
+        if not (versions := self._history.numbers(VERSION)):
+            return range(0), -1
+        marks = self._history / f"{VERSION}={versions[-1]}/_marks"
+        return range(*marks.numbers("since"), versions[-1] + 1), *marks.numbers("through")
+
+    def _batches_after(self, through: int) -> list[int]:
+        """Batches that have gone into the history are not even listed."""
+        return self.folder.numbers(BATCH) if through < 0 else list(self._batches_from(through + 1))
+
+    def _batches_from(self, first: int) -> Iterator[int]:
+        return takewhile(lambda number: (self.folder / f"{BATCH}={number}").exists(), count(first))
 
 
 class SnapshotTable(_Table):
@@ -119,15 +173,18 @@ class SnapshotTable(_Table):
         latest = self.version()
         version = latest + 1 if version is None else version
         if version <= latest:
-            self._skip_repeat(rows, VERSION, version)
+            self._skip_repeat(rows, version, latest)
             return
-        self._written.append(self._write(rows, f"{VERSION}={version}", rebalance=self._day_of is not None))
+        staged = self._stage(rows, rebalance=self._day_of is not None)
+        staged.publish(self.folder / f"{VERSION}={version}")
+        self._written.append(staged)
         if len(self._written) > _VERSIONS_KEPT:
             self._written.popleft().remove()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current until version `before` was published."""
-        return self._read(self.folder / f"{VERSION}={self.version(before)}")
+        version = self.version(before)
+        return self._read(self.folder, VERSION, [version] if version >= 0 else []).drop(VERSION)
 
     def size(self) -> int:
         """The bytes of the current version."""
@@ -158,11 +215,19 @@ class UpsertTable:
     the table becomes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], check_every: int = 50):
-        self._spark, self._path = spark, path
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        check_every: int = 50,
+        day_of: str | None = None,
+    ):
+        self._spark, self._path, self._day_of = spark, path, day_of
         self._keys = list(keys)
         self._check_every = check_every
-        self._merged = SnapshotTable(spark, f"{path}/merged", schema)
+        self._merged = SnapshotTable(spark, f"{path}/merged", schema, day_of)
         self._change_schema = StructType([*schema.fields, StructField(DELETED, BooleanType())])
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
@@ -173,17 +238,20 @@ class UpsertTable:
         if (batch_id - merged_at) % self._check_every == 0 and changes.folder.size() >= self._merged.size():
             self._merged.replace(self.read(before=batch_id + 1), batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current until batch `before` was applied."""
+    def read(self, before: int | None = None, where: Column | str = "true") -> DataFrame:
+        """The current rows, or those that were current until batch `before` was applied.
+
+        `where` is applied as the files are read. If it holds for a row it must hold for all later rows of that key.
+        """
         merged_at = self._merged.version(before)
-        changes = self._changes_after(merged_at).read_with_batch()
+        changes = self._changes_after(merged_at).read_with_batch().where(where)
         if before is not None:
             changes = changes.where(F.col(BATCH) < before)
         # A key has at most one change per batch.
         is_current = F.col(BATCH) == F.max(BATCH).over(Window.partitionBy(*self._keys))
         changed = changes.withColumn("_keep", is_current & ~F.col(DELETED)).where("_keep")
-        unchanged = self._merged.read(before=merged_at + 1).join(changes, self._keys, "left_anti")
-        return changed.select(*self._merged.schema.names).unionByName(unchanged)
+        unchanged = self._merged.read(before=merged_at + 1).where(where).join(changes, self._keys, "left_anti")
+        return changed.select(*unchanged.columns).union(unchanged).select(*self._merged.schema.names)
 
     def _changes_after(self, version: int) -> AppendTable:
-        return AppendTable(self._spark, f"{self._path}/changes/from-{version + 1}", self._change_schema)
+        return AppendTable(self._spark, f"{self._path}/changes/from-{version + 1}", self._change_schema, self._day_of)

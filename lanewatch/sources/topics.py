@@ -4,8 +4,9 @@ Either way a message is `seq, topic, payload, broker_ts`. Kafka needs Spark's `s
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +18,8 @@ KAFKA_SCHEME = "kafka://"
 # A Kafka message's seq is its offset, followed by these many bits for its topic and its partition.
 _TOPIC_BITS = 4
 _PARTITION_BITS = 14
+# A message that a job has published brings the seq of its origin along in this header.
+_SEQ_HEADER = "seq"
 
 
 def is_kafka(location: str) -> bool:
@@ -31,30 +34,49 @@ def kafka_options(location: str, topics: Sequence[str], start: str = "earliest")
         "kafka.bootstrap.servers": location.removeprefix(KAFKA_SCHEME),
         "subscribe": ",".join(topics),
         "startingOffsets": start,
+        "includeHeaders": "true",
     }
 
 
 def from_kafka_records(records: DataFrame, topics: Sequence[str]) -> DataFrame:
     """Messages from the rows of Spark's Kafka source.
 
-    `seq` is unique across the topics and rises within each partition. Kafka has no order between
-    partitions, so a stream and a replay agree on a key's running counts if the key keeps to one.
+    Unless a header gives it, `seq` is unique across the topics and rises within each partition. Kafka has no
+    order between partitions, so a stream and a replay agree on a key's running counts if the key keeps to one.
     """
     topic_number = F.array_position(F.lit(sorted(topics)), F.col("topic")) - 1
-    seq = (F.col("offset") * 2**_TOPIC_BITS + topic_number) * 2**_PARTITION_BITS + F.col("partition")
+    position = (F.col("offset") * 2**_TOPIC_BITS + topic_number) * 2**_PARTITION_BITS + F.col("partition")
+    carried = F.get(F.filter("headers", lambda header: header["key"] == _SEQ_HEADER), 0)["value"]
+    seq = F.coalesce(carried.cast("string").try_cast("long"), position)
     return records.select(
         seq.alias("seq"), "topic", F.col("value").alias("payload"), F.col("timestamp").alias("broker_ts")
     )
 
 
-def stream_folder(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+def log_lane(seq: Column) -> Column:
+    """One of a fixed number of parts of a log in which `seq` rises: on Kafka a partition, in a folder any part."""
+    return F.pmod(seq, F.lit(2 ** (_TOPIC_BITS + _PARTITION_BITS)))
+
+
+def without_repeats(messages: DataFrame, memory: timedelta = timedelta(days=1)) -> DataFrame:
+    """Each message once, where its publisher repeated a batch after a crash.
+
+    A stream remembers a message for `memory` after reading it. That is by its own clock, so nothing is ever late.
+    """
+    marked, identity = messages.withColumn("_content", F.xxhash64("payload")), ["topic", "seq", "_content"]
+    if not messages.isStreaming:
+        return marked.dropDuplicates(identity).select(*messages.columns)
+    timed = marked.withColumn("_read_at", F.current_timestamp())
+    remembered = timed.withWatermark("_read_at", f"{memory.total_seconds():.0f} seconds")
+    return remembered.dropDuplicatesWithinWatermark(identity).select(*messages.columns)
+
+
+def stream_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Follow the Parquet files that appear anywhere under `path`, starting with those already there.
 
-    Without `max_files`, each micro-batch takes all new files, so folders that are published whole are never
-    split. With it, files are taken oldest first, which keeps rows in order only if they were written in order.
+    Each micro-batch takes all new files, so folders that are published whole are never split.
     """
-    limit = {} if max_files is None else {"maxFilesPerTrigger": max_files}
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(str(path))
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True).parquet(str(path))
 
 
 def _spread(spark: SparkSession) -> dict[str, int]:
@@ -62,33 +84,58 @@ def _spread(spark: SparkSession) -> dict[str, int]:
     return {"minPartitions": spark.sparkContext.defaultParallelism}
 
 
-def read_topics(spark: SparkSession, source: str, topics: Sequence[str]) -> DataFrame:
-    """Everything that `source` now holds for `topics`, as a table of messages."""
+def subscription(source: str, topic: str | None, usual: str) -> list[str]:
+    """The topics of a job that reads one log: `topic` if named, else the `usual` one on Kafka and all of a folder."""
+    return [topic or usual] if topic or is_kafka(source) else []
+
+
+def _of_topics(log: DataFrame, topics: Sequence[str]) -> DataFrame:
+    return log.where(F.col("topic").isin(*topics)) if topics else log
+
+
+def read_topics(spark: SparkSession, source: str, topics: Sequence[str] = ()) -> DataFrame:
+    """Everything that `source` now holds for `topics`, as a table of messages. No topics means all of a folder."""
     if is_kafka(source):
         reader = spark.read.format("kafka").options(**kafka_options(source, topics), **_spread(spark))
         return from_kafka_records(reader.load(), topics)
-    log = spark.read.schema(MESSAGE).option("recursiveFileLookup", "true").parquet(str(source))
-    return log.where(F.col("topic").isin(*topics))
+    return _of_topics(spark.read.schema(MESSAGE).option("recursiveFileLookup", "true").parquet(str(source)), topics)
 
 
 def stream_topics(
-    spark: SparkSession, source: str, topics: Sequence[str], batch_limit: int | None = None, start: str = "earliest"
+    spark: SparkSession,
+    source: str,
+    topics: Sequence[str] = (),
+    batch_limit: int | None = None,
+    start: str = "earliest",
 ) -> DataFrame:
-    """`topics` as one stream of messages.
+    """`topics` as one stream of messages. No topics means all of a folder.
 
-    `batch_limit` spreads a backlog over several micro-batches: it counts messages on Kafka and files in a
-    folder. `start` is where a new subscription to Kafka begins.
+    On Kafka a micro-batch has at most `batch_limit` messages, and `start` is where a new subscription begins.
+    A folder's new messages are always admitted together; `streaming.commits` can cut them afterwards.
     """
     if not is_kafka(source):
-        return stream_folder(spark, source, MESSAGE, batch_limit).where(F.col("topic").isin(*topics))
+        return _of_topics(stream_folder(spark, source, MESSAGE), topics)
     limit = {} if batch_limit is None else {"maxOffsetsPerTrigger": batch_limit}
     reader = spark.readStream.format("kafka").options(**kafka_options(source, topics, start), **_spread(spark), **limit)
     return from_kafka_records(reader.load(), topics)
 
 
+def stream_published(
+    spark: SparkSession, source: str, topics: Sequence[str], batch_limit: int | None = None
+) -> DataFrame:
+    """`stream_topics` for topics that another job publishes, with each of its messages exactly once."""
+    messages = stream_topics(spark, source, topics, batch_limit)
+    return without_repeats(messages) if is_kafka(source) else messages
+
+
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Rows for Spark's Kafka sink. The key is `seq`, by which a consumer can recognise a repeat."""
-    return messages.select("topic", F.col("seq").cast("string").alias("key"), F.col("payload").alias("value"))
+    """Rows for Spark's Kafka sink, with `seq` in a header by which a reader can recognise a repeat.
+
+    The key is a JSON message's `route_hub_key`, which keeps each route and hub in order on one partition.
+    """
+    key = F.get_json_object(F.col("payload").cast("string"), "$.route_hub_key")
+    header = F.struct(F.lit(_SEQ_HEADER).alias("key"), F.col("seq").cast("string").cast("binary").alias("value"))
+    return messages.select("topic", key.alias("key"), F.col("payload").alias("value"), F.array(header).alias("headers"))
 
 
 class KafkaLog:

@@ -12,6 +12,7 @@ from lanewatch.operators.messages import triage_messages
 from lanewatch.plans.fanout import cached, run_together
 from lanewatch.sources.stored import append_target
 from lanewatch.sources.topics import rejects_table
+from lanewatch.streaming.commits import in_commits
 from lanewatch.streaming.runner import COMMIT_INTERVAL, persist_stream
 
 
@@ -22,8 +23,9 @@ def start_timeseries_sink(
     rejects: str,
     checkpoint: str,
     every: timedelta | None = COMMIT_INTERVAL,
+    commit_rows: int | None = None,
 ) -> StreamingQuery:
-    """Store a mixed stream of feature and alert JSON in the two time-series tables."""
+    """Store a mixed stream of feature and alert JSON in the two time-series tables, `commit_rows` at a time."""
     spark = messages.sparkSession
     stored_features = append_target(spark, "shipment_features", feature_table)
     stored_alerts = append_target(spark, "shipment_alerts", alert_table)
@@ -40,13 +42,19 @@ def start_timeseries_sink(
             ]
             run_together(spark, writes)
 
-    return persist_stream(without_accepted_payloads(triage_messages(messages)), write_batch, checkpoint, every)
+    writer = in_commits(write_batch, checkpoint, commit_rows)
+    return persist_stream(without_accepted_payloads(triage_messages(messages)), writer, checkpoint, every)
 
 
 def start_gps_ingest(
-    messages: DataFrame, point_table: str, rejects: str, checkpoint: str, every: timedelta | None = COMMIT_INTERVAL
+    messages: DataFrame,
+    point_table: str,
+    rejects: str,
+    checkpoint: str,
+    every: timedelta | None = COMMIT_INTERVAL,
+    commit_rows: int | None = None,
 ) -> StreamingQuery:
-    """Store a stream of framed GPS messages as typed points, with their values as sent."""
+    """Store a stream of framed GPS messages as typed points, with their values as sent, `commit_rows` at a time."""
     spark = messages.sparkSession
     points = append_target(spark, "gps_points", point_table)
     reject_table = rejects_table(spark, rejects)
@@ -59,4 +67,5 @@ def start_gps_ingest(
             ]
             run_together(spark, writes)
 
-    return persist_stream(without_accepted_payloads(decode_gps(messages)), write_batch, checkpoint, every)
+    writer = in_commits(write_batch, checkpoint, commit_rows)
+    return persist_stream(without_accepted_payloads(decode_gps(messages)), writer, checkpoint, every)

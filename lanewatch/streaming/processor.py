@@ -12,11 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lanewatch.jobs.handover import Handover
 from lanewatch.operators.delays import (
     COUNTERS,
     AlertRule,
     delay_alerts,
     delay_counters,
+    require_rising,
     running_delay_stats,
     shipment_features,
 )
@@ -28,6 +30,7 @@ from lanewatch.sources.database import is_database
 from lanewatch.sources.stored import append_target
 from lanewatch.sources.tables import StateTable
 from lanewatch.sources.topics import is_kafka, message_target, rejects_table
+from lanewatch.streaming.commits import in_commits
 from lanewatch.streaming.runner import COMMIT_INTERVAL, BatchTarget, persist_stream
 
 
@@ -69,20 +72,30 @@ def start_processor(
     checkpoint: str,
     rule: AlertRule = AlertRule(),
     every: timedelta | None = COMMIT_INTERVAL,
+    commit_rows: int | None = None,
 ) -> StreamingQuery:
-    """Process a stream of shipment messages whose batches come in rising `seq`."""
+    """Process a stream of shipment messages, at most `commit_rows` of them in one commit.
+
+    A batch that goes back in a key's `seq` fails before anything of it is written. Messages that a backfill has
+    already put into the `feature_table` are only copied to `raw`.
+    """
     spark = messages.sparkSession
     state = StateTable(spark, f"{checkpoint}/counters", COUNTERS)
     targets = outputs.open(spark)
+    can_be_backfilled = outputs.feature_table and not is_database(outputs.feature_table)
+    handover = Handover(spark, outputs.feature_table) if can_be_backfilled else None
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as decoded:
-            features = shipment_features(accepted(decoded))
-            counters = state.before(batch_id)
+            unseen, counters = decoded, state.before(batch_id)
+            if handover:
+                unseen, counters = handover.resume(unseen, counters)
+            features = shipment_features(accepted(unseen))
+            require_rising(features, counters)
             alerts = delay_alerts(running_delay_stats(features, counters), rule)
             rows = {
                 "raw": raw_passthrough(decoded),
-                "rejects": rejected(decoded),
+                "rejects": rejected(unseen),
                 "feature_table": features,
                 "alert_table": alerts,
             }
@@ -93,4 +106,6 @@ def start_processor(
             writes = [partial(target.append, rows[name], batch_id) for name, target in targets.items()]
             run_together(spark, [*writes, partial(state.replace, delay_counters(features, counters), batch_id)])
 
-    return persist_stream(decode_shipments(messages), write_batch, checkpoint, every)
+    return persist_stream(
+        decode_shipments(messages), in_commits(write_batch, checkpoint, commit_rows), checkpoint, every
+    )

@@ -1,7 +1,7 @@
 """Feed a stored table to a streaming job in order, to build up its state from history."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,33 +10,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lanewatch.plans.ranges import even_cuts, range_number
 from lanewatch.plans.scratch import scratch_folder
-from lanewatch.session import unless_set
 from lanewatch.sources.topics import stream_folder
-from lanewatch.streaming.runner import DRAIN, ON_HEAP_STATE
+from lanewatch.streaming.runner import DRAIN
 
 _MIN_SLICES = 3
 _ROWS_PER_CORE_AND_SLICE = 2_000_000
 _MIN_FILE_ROWS = 25_000
 
-# The state of a replay this short fits on the heap, which saves starting RocksDB.
-_ON_HEAP_ROWS = 500_000
-
 
 class Replay:
     """All of `rows` as a `stream`, in consecutive slices of the integer or timestamp column `order`.
 
     A file stream takes files by age, which says nothing about the rows in them. So the rows are copied
     once, without a shuffle, into a folder per slice, and each folder is handed over whole. Unless
-    `slices` is given, their number grows with the table so that a micro-batch stays of bounded size.
+    `slices` is given, or the `cuts` at which they begin, their number grows with the table so that a
+    micro-batch stays of bounded size.
     """
 
-    def __init__(self, rows: DataFrame, order: str = "seq", slices: int | None = None):
+    def __init__(self, rows: DataFrame, order: str = "seq", slices: int | None = None, cuts: Sequence[int] = ()):
         spark = rows.sparkSession
-        self.row_count = rows.count()
-        rows_per_core = self.row_count // spark.sparkContext.defaultParallelism
+        rows_per_core = rows.count() // spark.sparkContext.defaultParallelism
         self.slices = slices or max(_MIN_SLICES, math.ceil(rows_per_core / _ROWS_PER_CORE_AND_SLICE))
         rank = F.unix_micros(order) if dict(rows.dtypes)[order] == "timestamp" else F.col(order)
-        sliced = rows.withColumn("slice", range_number(rank, even_cuts(rows, rank, self.slices)))
+        sliced = rows.withColumn("slice", range_number(rank, cuts or even_cuts(rows, rank, self.slices)))
 
         self._waiting = scratch_folder(spark, "slices")
         # A file per core lets each micro-batch be decoded in parallel, however few files the table has.
@@ -59,6 +55,11 @@ class Replay:
             name = f"slice={self._pending.pop(0)}"
             self._waiting.publish_part(name, self._inbox / name)
 
+    def delivered(self) -> DataFrame:
+        """The rows that have arrived so far, as a table."""
+        reader = self.stream.sparkSession.read.schema(self.stream.schema)
+        return reader.option("recursiveFileLookup", "true").parquet(self._inbox.path)
+
     def discard(self) -> None:
         """Remove the copy of the rows."""
         self._waiting.remove()
@@ -76,20 +77,18 @@ def run_replay(start_job: Callable[..., StreamingQuery], *inputs: Replay) -> Non
         for replay in inputs:
             replay.deliver()
 
-    is_short = sum(replay.row_count for replay in inputs) <= _ON_HEAP_ROWS
-    with unless_set(inputs[0].stream.sparkSession, ON_HEAP_STATE if is_short else {}):
-        deliver()
-        query = start_job(every=timedelta(0))
-        try:
+    deliver()
+    query = start_job(every=timedelta(0))
+    try:
+        query.processAllAvailable()
+        while max(replay.slices_left for replay in inputs) > 1:
+            deliver()
+            # The first wait can end on a listing that was made just before the delivery.
+            query.processAllAvailable()
             query.processAllAvailable()
-            while max(replay.slices_left for replay in inputs) > 1:
-                deliver()
-                # The first wait can end on a listing that was made just before the delivery.
-                query.processAllAvailable()
-                query.processAllAvailable()
-        finally:
-            query.stop()
-        deliver()
-        start_job(every=DRAIN).awaitTermination()
+    finally:
+        query.stop()
+    deliver()
+    start_job(every=DRAIN).awaitTermination()
     for replay in inputs:
         replay.discard()

@@ -9,33 +9,16 @@ from datetime import timedelta
 from threading import Event, Lock
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lanewatch.session import is_local, unless_set
-from lanewatch.sources.folders import Folder
+from lanewatch.session import stream_settings, unless_set
 
 COMMIT_INTERVAL = timedelta(seconds=5)
 DRAIN = None
 
 _STARTING = Lock()
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-
-# State that grows with the number of shipments or messages has to live off the heap.
-OFF_HEAP_STATE = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-ON_HEAP_STATE = {_STATE_STORE: "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"}
-
-# On local disk, and without Hadoop's native library, the default manager starts processes for every rename.
-_LOCAL_CHECKPOINTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    )
-}
-
 
 class BatchTarget(Protocol):
     """Whatever a stream can append its numbered micro-batches to: a folder, a database table or Kafka."""
@@ -43,12 +26,6 @@ class BatchTarget(Protocol):
     def append(self, rows: DataFrame, batch_id: int, /) -> None: ...
 
 
-def _one_machine_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
-    # Adaptive execution never merges state partitions, and Spark's default of 200 swamps one machine.
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    return one_per_core | (_LOCAL_CHECKPOINTS if Folder(spark, checkpoint).is_on_local_disk() else {})
-
-
 def persist_stream(
     stream: DataFrame,
     write_batch: Callable[[DataFrame, int], None],
@@ -71,11 +48,9 @@ def persist_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
-    defaults = OFF_HEAP_STATE | {"spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_watermark).lower()}
-    if is_local(spark):
-        defaults |= _one_machine_defaults(spark, checkpoint)
+    extra_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_watermark).lower()}
     # A stream copies the settings as it starts. The lock keeps it from copying those meant for another.
-    with _STARTING, unless_set(spark, defaults):
+    with _STARTING, unless_set(spark, stream_settings(spark, checkpoint) | extra_batches):
         return writer.foreachBatch(write_batch).start()
 
 

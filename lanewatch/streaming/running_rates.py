@@ -1,4 +1,4 @@
-"""Jobs that follow every key's delay rate event by event. Batches must come in rising `seq`."""
+"""Jobs that follow every key's delay rate event by event. A batch that goes back in `seq` fails unwritten."""
 
 from datetime import timedelta
 from functools import partial
@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from lanewatch.operators.bursts import RATE_STATE, delay_bursts, rate_state, with_recent_rate
-from lanewatch.operators.delays import COUNTERS, KEY, delay_counters, running_delay_stats
+from lanewatch.operators.delays import COUNTERS, KEY, delay_counters, require_rising, running_delay_stats
 from lanewatch.plans.fanout import cached, run_together
 from lanewatch.schemas import record
 from lanewatch.sources.tables import AppendTable, StateTable
@@ -33,6 +33,7 @@ def start_delay_stats(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as events:
             counters = state.before(batch_id)
+            require_rising(events, counters)
             writes = [
                 partial(output.append, running_delay_stats(events, counters), batch_id),
                 partial(state.replace, delay_counters(events, counters), batch_id),
@@ -58,6 +59,7 @@ def start_burst_signals(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rates = state.before(batch_id)
         with cached(batch) as events, cached(with_recent_rate(events, rates)) as rated:
+            require_rising(events, rates)
             writes = [
                 partial(output.append, delay_bursts(rated), batch_id),
                 partial(state.replace, rate_state(rated, rates), batch_id),
