@@ -11,12 +11,15 @@ from lanewatch.functions.labels import filled
 from lanewatch.functions.times import slot_number
 from lanewatch.operators.frames import ingest_gps, shipment_events
 from lanewatch.schemas import record
+from lanewatch.sources.folders import Folder
 from lanewatch.sources.tables import AppendTable
 from lanewatch.streaming.resends import MAX_LATENESS
 from lanewatch.streaming.runner import COMMIT_INTERVAL, persist_stream
 from lanewatch.streaming.state import on_broker_clock
 
 LOOKBACK = timedelta(minutes=30)
+# The tasks among which the events of one shipment and half hour are shared. Each holds a copy of its points.
+SALTS = 4
 
 _PAIR = record(
     event_seq=LongType(),
@@ -37,14 +40,18 @@ def positions_table(spark: SparkSession, path: str) -> AppendTable:
 
 
 def positions_before_events(
-    events: DataFrame, points: DataFrame, lookback: timedelta = LOOKBACK, max_lateness: timedelta = MAX_LATENESS
+    events: DataFrame,
+    points: DataFrame,
+    lookback: timedelta = LOOKBACK,
+    max_lateness: timedelta = MAX_LATENESS,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Pair each event with its shipment's points from the `lookback` before it, whichever arrives first.
 
     The join key holds a time slot as well as the shipment. A busy shipment is thus spread over the tasks,
     and an event is compared with the points of two slots instead of the whole track. Records that are
-    more than `max_lateness` late are dropped, which lets both sides' state expire. Each resent copy makes pairs
-    of its own, in the task of its slot.
+    more than `max_lateness` late are dropped, which lets both sides' state expire. Within a slot, events are
+    dealt by hash over `salts` keys and each point is copied to all of those, so a pair still meets exactly once.
     """
     event_side = on_broker_clock(events.where(filled("shipment_id")), "event_ts", max_lateness).select(
         F.col("seq").alias("event_seq"),
@@ -53,6 +60,7 @@ def positions_before_events(
         "status",
         "event_ts",
         slot_number("event_ts", lookback).alias("slot"),
+        F.pmod(F.hash("seq"), F.lit(salts)).alias("salt"),
     )
     own_slot = slot_number("event_ts", lookback)
     point_side = on_broker_clock(points.where(filled("shipment_id")), "event_ts", max_lateness).select(
@@ -63,9 +71,10 @@ def positions_before_events(
         "lon",
         F.explode(F.array(own_slot, own_slot + 1)).alias("serves_slot"),
     )
-    same_slot = (F.col("shipment_id") == F.col("tracked_id")) & (F.col("slot") == F.col("serves_slot"))
+    point_side = point_side.withColumn("serves_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    same_key = F.expr("shipment_id = tracked_id AND slot = serves_slot AND salt = serves_salt")
     just_before = (F.col("gps_ts") <= F.col("event_ts")) & (F.col("event_ts") <= F.col("gps_ts") + F.lit(lookback))
-    return event_side.join(point_side, same_slot & just_before).select(*_PAIR.names)
+    return event_side.join(point_side, same_key & just_before).select(*_PAIR.names)
 
 
 def start_position_join(
@@ -74,7 +83,11 @@ def start_position_join(
     target: str,
     checkpoint: str,
     every: timedelta | None = COMMIT_INTERVAL,
+    salts: int = SALTS,
 ) -> StreamingQuery:
-    """Append the `positions_before_events` of the two framed streams."""
-    pairs = positions_before_events(shipment_events(shipment_messages), ingest_gps(gps_messages))
+    """Append the `positions_before_events` of the two framed streams. A checkpoint keeps its first `salts`."""
+    chosen = Folder(shipment_messages.sparkSession, checkpoint)
+    (salts,) = chosen.numbers("salts") or [salts]
+    (chosen / f"salts={salts}").create()
+    pairs = positions_before_events(shipment_events(shipment_messages), ingest_gps(gps_messages), salts=salts)
     return persist_stream(pairs, positions_table(pairs.sparkSession, target).append, checkpoint, every)

@@ -1,31 +1,35 @@
 """Keep a table of each GPS device's periods of unbroken reporting.
 
 Spark's `session_window` can revise a session only by writing all of them again. Here a batch is merged
-with the nearby sessions of its own devices, and only the sessions that it touches are written.
+with the nearby sessions of its own devices, and only the sessions that it touches are written. The table is
+partitioned by the day on which a session ends, so a batch reads only the days around its own points.
 """
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, TimestampType
 
 from lanewatch.functions.labels import filled
-from lanewatch.functions.times import micros, micros_between, shifted, slot_number
+from lanewatch.functions.times import DAY, micros, micros_between, shifted, slot_number, utc_date
 from lanewatch.operators.gps import SILENCE
 from lanewatch.plans.fanout import cached
 from lanewatch.schemas import record
-from lanewatch.sources.tables import DELETED, UpsertTable
+from lanewatch.sources.tables import DAY_COLUMN, DELETED, UpsertTable
 from lanewatch.streaming.runner import COMMIT_INTERVAL, persist_stream
 from lanewatch.streaming.state import first_sightings
 
 _SESSION = record(device_id=StringType(), started_at=TimestampType(), ended_at=TimestampType(), points=LongType())
+_MAX_PERIODS = 16
 
 
 def sessions_table(spark: SparkSession, path: str) -> UpsertTable:
     """The table that `start_device_sessions` maintains."""
-    return UpsertTable(spark, path, _SESSION, ["device_id", "started_at"])
+    return UpsertTable(spark, path, _SESSION, ["device_id", "started_at"], day_of="ended_at")
 
 
 def reporting_spans(points: DataFrame, gap: timedelta = SILENCE) -> DataFrame:
@@ -37,6 +41,21 @@ def reporting_spans(points: DataFrame, gap: timedelta = SILENCE) -> DataFrame:
     )
 
 
+def _in_periods_of(spans: DataFrame, gap: timedelta) -> Column:
+    """A filter, simple enough to skip files by, for the sessions that any of `spans` can touch.
+
+    There is one period for each year, so that a wrong clock does not make it span the whole history.
+    """
+    reach = F.min(F.unix_micros("started_at")) - micros(gap), F.max(F.unix_micros("ended_at")) + micros(gap)
+    periods = spans.groupBy(F.pmod(slot_number("started_at", 365 * DAY), F.lit(_MAX_PERIODS))).agg(*reach).collect()
+
+    def overlaps(first: Column, last: Column) -> Column:
+        return (F.col(DAY_COLUMN) >= utc_date(first)) & (F.col("ended_at") >= first) & (F.col("started_at") <= last)
+
+    bounds = ((F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))) for _, first, last in periods)
+    return reduce(or_, (overlaps(*period) for period in bounds), F.lit(False))
+
+
 def _within_reach(sessions: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
     """The sessions that lie no further than `gap` from the period covered by their device's `spans`."""
     reach = spans.groupBy("device_id").agg(
@@ -80,7 +99,8 @@ def start_device_sessions(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(reporting_spans(batch, gap)) as spans:
-            table.upsert(session_changes(table.read(before=batch_id), spans, gap), batch_id)
+            nearby = table.read(before=batch_id, where=_in_periods_of(spans, gap))
+            table.upsert(session_changes(nearby, spans, gap), batch_id)
 
     unique = first_sightings(points.where(filled("device_id")), ["seq", "device_id", "event_ts"])
     return persist_stream(unique, write_batch, checkpoint, every, mode="update")

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from lanewatch.functions.times import MICROSECOND, shifted
 
+# How far, by the broker's clock, one partition of a log may be read behind the others.
+PARTITION_LAG_SETTING = "spark.lanewatch.maxPartitionLag"
+
 
 def on_broker_clock(stream: DataFrame, ts: str, grace: timedelta) -> DataFrame:
     """Keep rows that reached the broker by `ts + grace`, and expire state on `ts` by the same rule.
@@ -15,10 +18,10 @@ def on_broker_clock(stream: DataFrame, ts: str, grace: timedelta) -> DataFrame:
     A watermark on the event time would let one scanner with a fast clock close everybody's windows. So
     the watermark is read from `broker_ts`, and Spark's event-time mark is then passed on to `ts`, the
     way `window()` passes it on to its result. Stateful steps that use `ts` drop their state for it as
-    soon as some message, even a late one, arrives after `ts + grace`.
+    soon as some message, even a late one, arrives after `ts + grace` and the allowance `PARTITION_LAG_SETTING`.
     """
     watched = stream.withColumn("_horizon", shifted("broker_ts", -grace - MICROSECOND))
-    watched = watched.withWatermark("_horizon", "0 seconds")
+    watched = watched.withWatermark("_horizon", stream.sparkSession.conf.get(PARTITION_LAG_SETTING, "0 seconds"))
     in_time = watched.where(F.col(ts) > F.col("_horizon"))
     return in_time.withMetadata(ts, watched.schema["_horizon"].metadata).drop("_horizon")
 
