@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewatch.operators import anomalies
+from lanewatch.operators import anomalies, incidents
 from lanewatch.operators.anomalies import WINDOW, Z_THRESHOLD
 from lanewatch.operators.delays import KEY
 from lanewatch.queries.exported import SNAPSHOTS_SQL
@@ -158,3 +158,11 @@ SELECT window_start, route_hub_key, event_count, delay_rate, count(*) OVER peers
 FROM ({TUMBLING_WINDOW_STATS_SQL}) WINDOW peers AS (PARTITION BY window_start)
 QUALIFY min(delay_rate) OVER peers < max(delay_rate) OVER peers AND anomaly_score > 1.5 - 1e-9
 """
+
+
+def hub_incidents(spark: SparkSession, data_dir: str, penalty: float = 10.0) -> DataFrame:
+    """Find when each hub's incidents began and ended: the hours in which delays ran well above its daily pattern.
+
+    One row per incident. Its `score` is a log likelihood ratio, and only what is worth more than `penalty` is one.
+    """
+    return incidents.hub_incidents(load(spark, data_dir, "shipment_features"), penalty)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewatch.operators import gps, zones
+from lanewatch.operators import geofences, gps, zones
 from lanewatch.queries.shipments import SCANS_SQL
 from lanewatch.sources.stored import load
 
@@ -100,3 +100,36 @@ def standstill_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     per zone, with its size, visitors and centre.
     """
     return zones.standstill_zones(load(spark, data_dir, "gps_points"))
+
+
+def hub_geofence_visits(spark: SparkSession, data_dir: str, radius_km: float = 1.0) -> DataFrame:
+    """Locate the hubs from GPS and scans together, and list every tracked shipment's visits to them.
+
+    One row per shipment and hub. A visit that was not `scanned` points to a missed arrival scan or a detour.
+    """
+    tables = (load(spark, data_dir, name) for name in ("gps_points", "shipment_features", "route_catalog"))
+    return geofences.geofence_visits(*tables, radius_km)
+
+
+HUB_GEOFENCE_VISITS_SQL = f"""
+WITH fixes AS (
+    FROM ({GPS_STATUS_ENRICHMENT_SQL})
+    WHERE shipment_id <> '' AND abs(lat) <= 90 AND abs(lon) <= 180 AND NOT (lat = 0 AND lon = 0)
+),
+hubs AS (
+    SELECT hub_id AS hub, median(lat) AS hub_lat, median(lon) AS hub_lon
+    FROM fixes WHERE status = 'AT_HUB' AND hub_id IN (SELECT unnest(hubs) FROM route_catalog) GROUP BY 1
+),
+visits AS (
+    SELECT shipment_id, hub AS hub_id, hub_lat, hub_lon, count(*) AS fixes, min(event_ts) AS first_seen,
+           max(event_ts) AS last_seen
+    FROM fixes, hubs
+    WHERE sin(radians(lat - hub_lat) / 2) ** 2
+          + cos(radians(lat)) * cos(radians(hub_lat)) * sin(radians(lon - hub_lon) / 2) ** 2 <= sin(0.5 / 6371) ** 2
+    GROUP BY 1, 2, 3, 4
+)
+SELECT *, EXISTS (
+    FROM shipment_features f WHERE status = 'AT_HUB' AND f.shipment_id = visits.shipment_id AND f.hub_id = visits.hub_id
+) AS scanned
+FROM visits
+"""
