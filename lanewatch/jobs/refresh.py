@@ -1,4 +1,4 @@
-"""Refresh what monitoring reads: the table gauges and the broker dashboard.
+"""Refresh what monitoring reads: gauges, scrape text, metric history, the watch list and the broker dashboard.
 
 Each table is replaced whole or not at all. Series that have vanished disappear with a refresh, and
 if it fails the previous rows stay in place.
@@ -6,16 +6,21 @@ if it fails the previous rows stay in place.
 
 from datetime import datetime, timedelta
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, StringType, TimestampType
+from pyspark.sql.types import DoubleType, IntegerType, StringType, TimestampType
 
 from lanewatch.functions.times import clock
-from lanewatch.operators.broker import LOOKBACK, SERIES, dashboard_tiles, metric_series
-from lanewatch.operators.metrics import TABLE_GAUGE, table_gauges
+from lanewatch.operators.broker import LOOKBACK, SCRAPE_INTERVAL, SERIES, dashboard_tiles, metric_series
+from lanewatch.operators.metric_history import SAMPLE, metric_snapshots
+from lanewatch.operators.metrics import METRIC_PREFIX, TABLE_GAUGE, exposition_lines, table_gauges
+from lanewatch.operators.risk import open_shipment_risk
 from lanewatch.plans.fanout import run_together
 from lanewatch.schemas import record
-from lanewatch.sources.tables import SnapshotTable
+from lanewatch.sources.folders import Folder, OwnedFolder
+from lanewatch.sources.stored import in_time_range
+from lanewatch.sources.tables import VERSION, AppendTable, SnapshotTable
 
 _TILE = record(
     panel=StringType(),
@@ -28,6 +33,14 @@ _TILE = record(
 _CHART_POINT = record(
     **dict.fromkeys(SERIES, StringType()), sample_ts=TimestampType(), legend=StringType(), sample_value=DoubleType()
 )
+_WATCHED_STOP = record(
+    shipment_id=StringType(),
+    stop_no=IntegerType(),
+    **dict.fromkeys(("route_id", "last_hub_id", "hub_id"), StringType()),
+    current_delay_rate=DoubleType(),
+    risk_score=DoubleType(),
+    severity=StringType(),
+)
 
 
 def gauges_table(spark: SparkSession, target: str) -> SnapshotTable:
@@ -40,6 +53,48 @@ def refresh_gauges(features: DataFrame, alerts: DataFrame, target: str) -> None:
     gauges_table(features.sparkSession, target).replace(table_gauges(features, alerts))
 
 
+def refresh_metric_text(snapshot: DataFrame, target: str, prefix: str = METRIC_PREFIX) -> None:
+    """Publish samples as scrape text in the next folder `target/version=N`. Its files continue each other."""
+    folder = Folder(snapshot.sparkSession, target)
+    staged = OwnedFolder(snapshot.sparkSession, f"{folder.path}/_staging/{uuid4().hex}")
+    exposition_lines(snapshot, prefix).select("line").write.mode("append").text(staged.path)
+    staged.publish(folder / f"{VERSION}={max(folder.numbers(VERSION), default=-1) + 1}")
+
+
+def metric_history_table(spark: SparkSession, target: str) -> AppendTable:
+    """The table that `extend_metric_history` adds to."""
+    return AppendTable(spark, target, SAMPLE, day_of="sample_ts")
+
+
+def extend_metric_history(
+    features: DataFrame,
+    alerts: DataFrame,
+    target: str,
+    first: datetime,
+    last: datetime,
+    every: timedelta = SCRAPE_INTERVAL,
+) -> None:
+    """Add the snapshots from `first` to `last`. One that is already stored stays as it is."""
+    history = metric_history_table(features.sparkSession, target)
+    stored = in_time_range(
+        history.read(), "sample_ts", clock(first), clock(last) + every
+    ).select("sample_ts").distinct()
+    snapshots = metric_snapshots(features, alerts, first, last, every)
+    history.append(snapshots.join(stored, "sample_ts", "anti"), history.last_batch() + 1)
+
+
+def watch_list_table(spark: SparkSession, target: str) -> SnapshotTable:
+    """The table that `refresh_watch_list` replaces."""
+    return SnapshotTable(spark, target, _WATCHED_STOP)
+
+
+def refresh_watch_list(
+    features: DataFrame, alerts: DataFrame, routes: DataFrame, target: str, as_of: datetime | None = None
+) -> None:
+    """Publish the hubs that are still ahead of every open shipment, each with its current risk."""
+    watch_list_table(features.sparkSession, target).replace(open_shipment_risk(features, alerts, routes, as_of))
+
+
 def tiles_table(spark: SparkSession, target: str) -> SnapshotTable:
     """The current values that `refresh_dashboard` publishes."""
     return SnapshotTable(spark, f"{target}/tiles", _TILE)

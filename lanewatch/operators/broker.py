@@ -81,7 +81,8 @@ def _once(samples: DataFrame) -> DataFrame:
     return samples.dropDuplicates([*SERIES, "sample_ts"])
 
 
-def _on_screen(samples: DataFrame, as_of: datetime | None, lookback: timedelta) -> DataFrame:
+def on_screen(samples: DataFrame, as_of: datetime | None, lookback: timedelta) -> DataFrame:
+    """The samples of the `lookback` up to `as_of`, both ends included."""
     now = clock(as_of)
     return samples.where(F.col("sample_ts").between(now - lookback, now))
 
@@ -98,7 +99,7 @@ def metric_series(
     samples: DataFrame, as_of: datetime | None = None, lookback: timedelta = LOOKBACK, charts: Sequence[Panel] = CHARTS
 ) -> DataFrame:
     """The points that `charts` draw over the `lookback` up to `as_of`, both ends included, with their legends."""
-    points = _once(_on_screen(_of(samples, (chart.metric for chart in charts)), as_of, lookback))
+    points = _once(on_screen(_of(samples, (chart.metric for chart in charts)), as_of, lookback))
     return points.select(*SERIES, "sample_ts", _legend(charts).alias("legend"), "sample_value")
 
 
@@ -127,7 +128,7 @@ def dashboard_tiles(
 ) -> DataFrame:
     """Per tile, instance and legend, the latest usable sum within the `lookback`, with its `band`."""
     sums = (
-        _once(_on_screen(_of(samples, (tile.metric for tile in tiles.values())), as_of, lookback))
+        _once(on_screen(_of(samples, (tile.metric for tile in tiles.values())), as_of, lookback))
         .groupBy("metric", "instance_name", _legend(tiles.values()).alias("legend"), "sample_ts")
         .agg(F.sum("sample_value").alias("panel_value"))
     )
@@ -193,7 +194,7 @@ def lag_trends(samples: DataFrame, as_of: datetime | None = None, lookback: time
     lag = F.col("sample_value")
     minute = minutes_between(F.lit(clock(as_of)), "sample_ts")
     partitions = (
-        _once(_on_screen(_of(samples, [LAG]), as_of, lookback).where(is_finite(lag) & (lag >= 0)))
+        _once(on_screen(_of(samples, [LAG]), as_of, lookback).where(is_finite(lag) & (lag >= 0)))
         .groupBy(*LABELS)
         .agg(
             F.max_by(lag, "sample_ts").alias("latest"),

@@ -4,6 +4,7 @@ Event metrics are folded from features and alerts as they pass, on a table or a
 missing label as `unknown`. Table gauges describe the stored tables and write it as the empty string.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from lanewatch.functions.exposition import label_set, sample_value
 from lanewatch.functions.labels import metric_label
 from lanewatch.functions.times import clock
 from lanewatch.operators.delays import KEY
+from lanewatch.plans.scratch import materialize
 from lanewatch.schemas import record
 
 # Metric names.
@@ -26,14 +28,25 @@ FEATURE_ROWS = "shipment_features_rows"
 ALERT_ROWS = "shipment_alerts_rows"
 SNAPSHOT_DELAY_RATE = "snapshot_delay_rate"
 
+_HELP = {
+    SHIPMENTS_TOTAL: "Shipment events per route, hub and status.",
+    SHIPMENTS_DELAYED_TOTAL: "Delayed shipment events per route and hub.",
+    ALERTS_TOTAL: "Alerts per route, hub and alert type.",
+    DELAY_RATE: "Delay rate in the last alert to arrive for a route and hub.",
+    SNAPSHOT_DELAY_RATE: "Delay rate in the newest stored alert of a route-hub key.",
+    TOTAL_EVENTS: "Events counted in the newest stored alert of a route-hub key.",
+    FEATURE_ROWS: "Rows in the features table.",
+    ALERT_ROWS: "Rows in the alerts table.",
+}
+
 # Put before every metric name in the text that monitoring scrapes.
 METRIC_PREFIX = "lanewatch_"
 
 EVENT_SERIES = ["metric", "route_id", "hub_id", "detail"]
 EVENT_METRIC = record(**dict.fromkeys(EVENT_SERIES, StringType()), metric_value=DoubleType())
 
-_GAUGE_LABELS = [KEY, "route_id", "hub_id"]
-TABLE_GAUGE = record(metric=StringType(), **dict.fromkeys(_GAUGE_LABELS, StringType()), metric_value=DoubleType())
+GAUGE_LABELS = [KEY, "route_id", "hub_id"]
+TABLE_GAUGE = record(metric=StringType(), **dict.fromkeys(GAUGE_LABELS, StringType()), metric_value=DoubleType())
 
 
 def _update(metric: str, row: Column, detail: str | None = None, reading: Column | None = None) -> Column:
@@ -59,14 +72,14 @@ def alert_updates(alert: Column) -> Column:
     return F.array(_update(ALERTS_TOTAL, alert, "alert_type"), rate)
 
 
-def fold_updates(rows: DataFrame, updates: Column) -> DataFrame:
-    """The value of every series after the `updates` of all rows, each made `repeats` times.
+def fold_updates(rows: DataFrame, updates: Column, by: Sequence[str] = ()) -> DataFrame:
+    """The value of every series after the `updates` of all rows, each made `repeats` times, per group of `by`.
 
     A gauge shows its last reading by `seq`.
     """
-    steps = rows.select("seq", "repeats", F.inline(updates)).where(F.col("metric").isNotNull())
+    steps = rows.select(*by, "seq", "repeats", F.inline(updates)).where(F.col("metric").isNotNull())
     last_reading = F.max_by("reading", F.when(F.col("reading").isNotNull(), F.col("seq")))
-    return steps.groupBy(*EVENT_SERIES).agg(F.coalesce(last_reading, F.sum("repeats")).alias("metric_value"))
+    return steps.groupBy(*by, *EVENT_SERIES).agg(F.coalesce(last_reading, F.sum("repeats")).alias("metric_value"))
 
 
 def _feature_metrics(features: DataFrame) -> DataFrame:
@@ -119,29 +132,38 @@ def table_row_counts(features: DataFrame, alerts: DataFrame) -> DataFrame:
     return gauge(FEATURE_ROWS, features).unionByName(gauge(ALERT_ROWS, alerts))
 
 
-def latest_snapshots(alerts: DataFrame, *columns: str) -> DataFrame:
-    """Each key with `columns` of exactly one alert: an undated one, else the newest; on ties the last to arrive."""
-    recency = F.struct(F.col("last_event_ts").isNull(), "last_event_ts", "seq")
-    return alerts.groupBy(KEY).agg(F.max_by(F.struct(*columns), recency).alias("latest")).select(KEY, "latest.*")
+def recency() -> Column:
+    """Orders alerts so that an undated one comes last, else the newest; on ties the last to arrive."""
+    return F.struct(F.col("last_event_ts").isNull(), "last_event_ts", "seq")
+
 
+def latest_snapshots(alerts: DataFrame, *columns: str, by: Sequence[str] = ()) -> DataFrame:
+    """Each key with `columns` of exactly one alert, the last by `recency`, per group of `by`."""
+    latest = F.max_by(F.struct(*columns), recency()).alias("latest")
+    return alerts.groupBy(*by, KEY).agg(latest).select(*by, KEY, "latest.*")
 
-def snapshot_gauges(alerts: DataFrame) -> DataFrame:
+
+def snapshot_gauges(alerts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each key's `delay_rate` and `total_events` by its latest snapshot, with nulls shown as 0.
 
     The null key and the empty key can end up with equal labels. The null key is then the one shown.
     """
-    snapshots = latest_snapshots(alerts, "route_id", "hub_id", "delay_rate", "total_events")
-    labels = [metric_label(name, "").alias(name) for name in _GAUGE_LABELS]
+    snapshots = latest_snapshots(alerts, "route_id", "hub_id", "delay_rate", "total_events", by=by)
+    labels = [metric_label(name, "").alias(name) for name in GAUGE_LABELS]
     values = [F.max_by(F.zeroifnull(name), F.col(KEY).isNull()).alias(name) for name in ("delay_rate", "total_events")]
-    return snapshots.groupBy(*labels).agg(*values)
+    return snapshots.groupBy(*by, *labels).agg(*values)
+
+
+def snapshot_series(alerts: DataFrame, rate_metric: str, by: Sequence[str] = ()) -> DataFrame:
+    """The `snapshot_gauges` as one row per metric and labels."""
+    wide = snapshot_gauges(alerts, by).withColumnsRenamed({"delay_rate": rate_metric, "total_events": TOTAL_EVENTS})
+    return wide.unpivot([*by, *GAUGE_LABELS], [rate_metric, TOTAL_EVENTS], "metric", "metric_value")
 
 
 def table_gauges(features: DataFrame, alerts: DataFrame, rate_metric: str = DELAY_RATE) -> DataFrame:
     """The row counts and snapshot gauges as one row per metric and labels."""
-    wide = snapshot_gauges(alerts).withColumnsRenamed({"delay_rate": rate_metric, "total_events": TOTAL_EVENTS})
-    snapshots = wide.unpivot(_GAUGE_LABELS, [rate_metric, TOTAL_EVENTS], "metric", "metric_value")
-    counts = table_row_counts(features, alerts).withColumns(dict.fromkeys(_GAUGE_LABELS, F.lit("")))
-    return snapshots.unionByName(counts).select(*TABLE_GAUGE.names)
+    counts = table_row_counts(features, alerts).withColumns(dict.fromkeys(GAUGE_LABELS, F.lit("")))
+    return snapshot_series(alerts, rate_metric).unionByName(counts).select(*TABLE_GAUGE.names)
 
 
 def metric_snapshot(features: DataFrame, alerts: DataFrame, as_of: datetime | None = None) -> DataFrame:
@@ -152,12 +174,15 @@ def metric_snapshot(features: DataFrame, alerts: DataFrame, as_of: datetime | No
     of_events = _feature_metrics(features).unionByName(_alert_metrics(alerts)).withColumn(KEY, F.lit(""))
     of_tables = table_gauges(features, alerts, SNAPSHOT_DELAY_RATE).withColumn("detail", F.lit(""))
     return of_events.unionByName(of_tables).select(
-        F.lit(clock(as_of)).alias("sample_ts"), "metric", *_GAUGE_LABELS, "detail", "metric_value"
+        F.lit(clock(as_of)).alias("sample_ts"), "metric", *GAUGE_LABELS, "detail", "metric_value"
     )
 
 
 def exposition_lines(snapshot: DataFrame, prefix: str = METRIC_PREFIX) -> DataFrame:
-    """Each sample of a `metric_snapshot` as its `metric` and a `line` in the Prometheus text format."""
+    """The `line`s of a `metric_snapshot` in the Prometheus text format, in order and each with its `metric`.
+
+    Every metric that has samples starts with its HELP and its TYPE, which sort before any name.
+    """
     metric, place = F.col("metric"), {"route_id": "route_id", "hub_id": "hub_id"}
     labels = (
         F.when(metric.isin(FEATURE_ROWS, ALERT_ROWS), "")
@@ -167,4 +192,9 @@ def exposition_lines(snapshot: DataFrame, prefix: str = METRIC_PREFIX) -> DataFr
         .otherwise(label_set(**place))
     )
     line = F.concat(F.lit(prefix), metric, labels, F.lit(" "), sample_value(F.col("metric_value")))
-    return snapshot.select(metric, line.alias("line"))
+    samples = materialize(snapshot.select(metric, line.alias("line")))
+    meaning = F.create_map(*(F.lit(text) for entry in _HELP.items() for text in entry))[metric]
+    facts = {"HELP": meaning, "TYPE": F.when(metric.endswith("_total"), "counter").otherwise("gauge")}
+    comments = (F.concat(F.lit(f"# {fact} {prefix}"), metric, F.lit(" "), text) for fact, text in facts.items())
+    headers = samples.select(metric).distinct().withColumn("line", F.explode(F.array(*comments)))
+    return samples.unionByName(headers).orderBy("metric", "line")

@@ -8,10 +8,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanewatch.functions.labels import route_hub_key
 from lanewatch.functions.numbers import denoised, is_finite, risk_severity
-from lanewatch.functions.times import HOUR, clock, micros, slot_number, slot_offset
+from lanewatch.functions.times import HOUR, MICROSECOND, clock, micros, slot_number, slot_offset
 from lanewatch.operators.delays import KEY
 from lanewatch.operators.insights import first_places, require_between
+from lanewatch.operators.journeys import shipment_scans
+from lanewatch.plans.joins import lookup_table
 from lanewatch.sources.stored import in_time_range
 
 RECENT = timedelta(hours=1)
@@ -99,3 +102,34 @@ def hub_risk_history(alerts: DataFrame) -> DataFrame:
             (trailing("rates", BASELINE) / trailing("alerts", BASELINE)).alias("baseline_delay_rate"),
         )
     )
+
+
+def open_shipment_risk(
+    features: DataFrame, alerts: DataFrame, routes: DataFrame, as_of: datetime | None = None
+) -> DataFrame:
+    """For each shipment that is under way at `as_of`, the planned stops after its last hub, with their risk by then.
+
+    A stop without an alert in the last hour has a null risk. A shipment that has left its route has no stops.
+    """
+    now = clock(as_of)
+    latest = F.max(F.struct("event_ts", "seq", "route_id", F.col("hub_id").alias("last_hub_id"))).alias("latest")
+    under_way = (
+        shipment_scans(in_time_range(features, "event_ts", end=now + MICROSECOND))
+        .groupBy("shipment_id")
+        .agg(latest, F.count_if(F.col("status").isin("DELIVERED", "CANCELLED")).alias("endings"))
+        .where("endings = 0")
+        .select("shipment_id", "latest.route_id", "latest.last_hub_id")
+    )
+    passed = F.array_position("hubs", F.col("last_hub_id"))
+    ahead = (
+        under_way.join(routes, "route_id")
+        .select("*", F.posexplode("hubs").alias("at", "hub_id"))
+        .where((passed > 0) & (F.col("at") >= passed) & F.col("hub_id").isNotNull())
+        .withColumns({"stop_no": F.col("at") + 1, KEY: route_hub_key("route_id", "hub_id")})
+    )
+    known = in_time_range(alerts, "last_event_ts", end=now + MICROSECOND).where(is_finite("delay_rate"))
+    figures = "current_delay_rate", "risk_score", "severity"
+    risks = lookup_table(with_risk(recent_vs_baseline(known, now)).select(KEY, *figures))
+    return ahead.join(risks, KEY, "left").select(
+        "shipment_id", "stop_no", "route_id", "last_hub_id", "hub_id", *figures
+    )

@@ -1,14 +1,16 @@
 """Queries for the counters and gauges that the platform exports."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewatch.jobs.refresh import gauges_table, refresh_gauges
+from lanewatch.jobs.refresh import extend_metric_history, gauges_table, metric_history_table, refresh_gauges
 from lanewatch.operators import metrics
+from lanewatch.operators.broker import LOOKBACK, SCRAPE_INTERVAL, on_screen
 from lanewatch.plans.scratch import scratch_folder
 from lanewatch.queries.period import AS_OF, AS_OF_SQL
 from lanewatch.sources.stored import load
+from lanewatch.sources.tables import DAY_COLUMN
 
 _PLACE_SQL = """
 coalesce(nullif(route_id, ''), 'unknown') AS route_id, coalesce(nullif(hub_id, ''), 'unknown') AS hub_id"""
@@ -129,5 +131,55 @@ SELECT {AS_OF_SQL} AS sample_ts, * FROM (
 
 
 def metric_exposition(spark: SparkSession, data_dir: str, prefix: str = metrics.METRIC_PREFIX) -> DataFrame:
-    """Render all eight metric families as the lines of text that Prometheus scrapes."""
+    """Render all eight metric families as the lines of text that Prometheus scrapes, with HELP and TYPE."""
     return metrics.exposition_lines(metric_snapshot(spark, data_dir), prefix)
+
+
+def platform_metric_history(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, lookback: timedelta = LOOKBACK
+) -> DataFrame:
+    """Store a snapshot of all eight metric families for every 15 seconds of the `lookback`, and chart them from there.
+
+    One row per time and series. A snapshot sees the rows that are undated or dated by then. The history is filled
+    in two runs that share a snapshot, which is stored once.
+    """
+    tables = load(spark, data_dir, "shipment_features"), load(spark, data_dir, "shipment_alerts")
+    target, first = scratch_folder(spark, "metric-history").path, as_of - lookback
+    middle = first + lookback // SCRAPE_INTERVAL // 2 * SCRAPE_INTERVAL
+    for period in ((first, middle), (middle, as_of)):
+        extend_metric_history(*tables, target, *period)
+    return on_screen(metric_history_table(spark, target).read(), as_of, lookback).drop(DAY_COLUMN)
+
+
+PLATFORM_METRIC_HISTORY_SQL = f"""
+WITH scrapes AS (SELECT {AS_OF_SQL} - n * INTERVAL 15 SECOND AS sample_ts FROM range(61) AS numbers(n)),
+features AS (FROM scrapes JOIN shipment_features ON coalesce(event_ts, '-infinity') <= sample_ts),
+alerts AS (FROM scrapes JOIN shipment_alerts ON coalesce(last_event_ts, '-infinity') <= sample_ts),
+newest AS (
+    SELECT sample_ts, coalesce(a.route_hub_key, '') AS label, coalesce(route_id, '') AS route,
+           coalesce(hub_id, '') AS hub, coalesce(delay_rate, 0) AS rate, coalesce(total_events, 0) AS total,
+           a.route_hub_key IS NULL AS had_no_key
+    FROM alerts a QUALIFY row_number() OVER (
+        PARTITION BY sample_ts, a.route_hub_key ORDER BY last_event_ts DESC NULLS FIRST, seq DESC
+    ) = 1
+),
+gauges AS (
+    FROM newest QUALIFY row_number() OVER (PARTITION BY sample_ts, label, route, hub ORDER BY had_no_key DESC) = 1
+)
+SELECT sample_ts, 'snapshot_delay_rate' AS metric, label AS route_hub_key, route AS route_id, hub AS hub_id,
+       '' AS detail, rate AS metric_value
+FROM gauges
+UNION ALL SELECT sample_ts, 'route_hub_total_events', label, route, hub, '', total FROM gauges
+UNION ALL SELECT sample_ts, 'shipment_features_rows', '', '', '', '', count(seq)
+          FROM scrapes LEFT JOIN features USING (sample_ts) GROUP BY 1
+UNION ALL SELECT sample_ts, 'shipment_alerts_rows', '', '', '', '', count(seq)
+          FROM scrapes LEFT JOIN alerts USING (sample_ts) GROUP BY 1
+UNION ALL SELECT sample_ts, 'shipments_total', '', {_PLACE_SQL}, coalesce(nullif(status, ''), 'unknown'), count(*)
+          FROM features GROUP BY 1, 4, 5, 6
+UNION ALL SELECT sample_ts, 'shipments_delayed_total', '', {_PLACE_SQL}, '', count(*)
+          FROM features WHERE is_delayed GROUP BY 1, 4, 5
+UNION ALL SELECT sample_ts, 'alerts_total', '', {_PLACE_SQL}, coalesce(nullif(alert_type, ''), 'unknown'), count(*)
+          FROM alerts GROUP BY 1, 4, 5, 6
+UNION ALL SELECT sample_ts, 'route_hub_delay_rate', '', {_PLACE_SQL}, '', arg_max(delay_rate, seq)
+          FROM alerts WHERE delay_rate IS NOT NULL GROUP BY 1, 4, 5
+"""

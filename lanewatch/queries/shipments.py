@@ -4,7 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewatch.jobs.refresh import refresh_watch_list, watch_list_table
 from lanewatch.operators import journeys
+from lanewatch.plans.scratch import scratch_folder
+from lanewatch.queries.hubs import HUB_RISK_HISTORY_SQL
 from lanewatch.queries.period import AS_OF, AS_OF_SQL
 from lanewatch.sources.stored import load
 
@@ -114,3 +117,29 @@ SELECT from_status, to_status, count(*) AS transitions,
        count(*) / sum(count(*)) OVER (PARTITION BY from_status) AS share, quantile_disc(minutes, 0.5) AS median_minutes
 FROM moves WHERE from_status IS NOT NULL GROUP BY 1, 2
 """
+
+
+def open_shipment_risk(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Refresh the watch list of the hubs still ahead of every open shipment, and read it back.
+
+    One row per shipment and planned stop, with the risk of that route and hub if it has alerted in the last hour.
+    """
+    tables = (load(spark, data_dir, name) for name in ("shipment_features", "shipment_alerts", "route_catalog"))
+    target = scratch_folder(spark, "watch-list").path
+    refresh_watch_list(*tables, target, as_of)
+    return watch_list_table(spark, target).read()
+
+
+OPEN_SHIPMENT_RISK_SQL = f"""
+WITH under_way AS (
+    SELECT shipment_id, route_id, hub_id AS last_hub_id FROM {SCANS_SQL} WHERE event_ts <= {AS_OF_SQL}
+    QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY event_ts DESC, seq DESC) = 1
+        AND count(*) FILTER (status IN ('DELIVERED', 'CANCELLED')) OVER (PARTITION BY shipment_id) = 0
+),
+stops AS (SELECT route_id, unnest(hubs) AS hub_id, generate_subscripts(hubs, 1)::INT AS stop_no FROM route_catalog),
+passed AS (SELECT route_id, hub_id AS last_hub_id, min(stop_no) AS last_stop FROM stops GROUP BY ALL)
+SELECT shipment_id, stop_no, route_id, last_hub_id, hub_id, current_delay_rate, risk_score, severity
+FROM under_way JOIN passed USING (route_id, last_hub_id) JOIN stops USING (route_id)
+LEFT JOIN ({HUB_RISK_HISTORY_SQL}) ON route_hub_key = route_id || ':' || hub_id AND as_of = {AS_OF_SQL}
+WHERE stop_no > last_stop AND hub_id IS NOT NULL
+"""

@@ -9,7 +9,7 @@ from tests.compare import assert_same_rows, run_sql
 from tests.conftest import each_query
 
 QUERIES = all_queries().values()
-SUMMARY_ROWS = {"nested_anomaly_report": 1, "stream_kpi_overview": 1, "metric_exposition": 2}
+SUMMARY_ROWS = {"nested_anomaly_report": 1, "stream_kpi_overview": 1, "metric_exposition": 6}
 
 
 def sql_of(query) -> str | None:

@@ -1,13 +1,14 @@
 """Queries over binary and JSON messages, against row-by-row Python."""
 
 from collections import Counter, defaultdict
+from itertools import groupby
 
 from lanewatch.queries import exported, ingest, streams, upkeep
 from lanewatch.schemas import ALERT_MESSAGE, ALERT_TOPIC, FEATURE, FEATURE_TOPIC, GPS_POINT, SHIPMENT_EVENT
 from tests import by_hand
 from tests.builders import read_rows
 from tests.by_hand import KEY, pick
-from tests.compare import assert_same_rows, run_sql, values
+from tests.compare import assert_same_rows, records, run_sql, values
 from tests.conftest import each_query
 
 
@@ -86,6 +87,14 @@ def test_shipment_stream_processor(data_dir, result):
     assert_same_rows(result, expected, tolerance=0)
 
 
+@each_query(streams.backfill_stream_handover)
+def test_backfill_stream_handover(data_dir, result):
+    features = by_hand.features(read_rows(data_dir, "shipment_messages"))
+    alerts = {alert["seq"]: alert for alert in by_hand.alerts(features)}
+    expected = [{**dict.fromkeys(result.column_names), **row, **alerts.get(row["seq"], {})} for row in features]
+    assert_same_rows(result, pick(expected, *result.column_names), tolerance=0)
+
+
 @each_query(streams.ingest_to_top_delays)
 def test_ingest_to_top_delays(data_dir, result):
     features = by_hand.features(read_rows(data_dir, "shipment_messages"))
@@ -168,8 +177,13 @@ def test_reject_summary(data_dir, result):
 
 @each_query(exported.metric_exposition)
 def test_exposition_text_reads_back_as_the_samples(data_dir, result):
-    read_back = []
-    for line in values(result, "line"):
+    read_back, lines = [], []
+    for metric, rows in groupby(records(result), key=lambda row: row["metric"]):
+        explained, typed, *samples = (row["line"] for row in rows)
+        assert explained.startswith(f"# HELP lanewatch_{metric} ") and samples
+        assert typed == f"# TYPE lanewatch_{metric} {'counter' if metric.endswith('_total') else 'gauge'}"
+        lines += samples
+    for line in lines:
         metric, labels, value = by_hand.sample_line(line.removeprefix("lanewatch_"))
         detail = labels.pop({"shipments_total": "status", "alerts_total": "alert_type"}.get(metric), "")
         blank = dict.fromkeys([KEY, "route_id", "hub_id"], "")
