@@ -44,8 +44,12 @@ def _add_command(parsers, name: str, function: Callable) -> None:
     for parameter in list(signature.parameters.values())[1:]:
         kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
         required = parameter.default is parameter.empty
+        option = f"--{parameter.name.replace('_', '-')}"
+        if kind is bool:
+            parser.add_argument(option, action="store_true")
+            continue
         parser.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
+            option,
             type={timedelta: duration, datetime: moment}.get(kind, kind),
             required=required,
             default=parameter.default,

@@ -2,11 +2,15 @@
 
 A `source` is `kafka://host:port` or a folder of messages. A table is a folder or a `jdbc:` URL. The
 command line offers every function here as a command, with its parameters as options.
+
+A job that reads one log takes all messages of a folder unless a `topic` is named. `batch_limit` is the most
+messages in one commit, and changes no result.
 """
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lanewatch.functions.times import clock
@@ -14,18 +18,20 @@ from lanewatch.jobs import backfill, compaction, delay_state, refresh
 from lanewatch.models.delivery_time import DeliveryTimeModel
 from lanewatch.models.unusual_journeys import JourneyNorms, journey_signals
 from lanewatch.models.visit_delay import VisitDelayModel
-from lanewatch.operators import metrics
+from lanewatch.operators import metric_history, metrics
 from lanewatch.operators.anomalies import WINDOW
-from lanewatch.operators.broker import LOOKBACK
-from lanewatch.operators.delays import AlertRule
+from lanewatch.operators.broker import LOOKBACK, SCRAPE_INTERVAL
+from lanewatch.operators.delays import KEY, AlertRule
 from lanewatch.operators.gps import SILENCE
 from lanewatch.operators.journeys import shipment_journeys
 from lanewatch.schemas import ALERT_TOPIC, FEATURE_TOPIC, GPS_TOPIC, SHIPMENT_TOPIC
-from lanewatch.sources.stored import in_time_range, read_table, stream_table
-from lanewatch.sources.topics import read_topics, stream_topics
+from lanewatch.sources.stored import in_time_range, live_table, read_table, stream_table
+from lanewatch.sources.topics import read_topics, stream_folder, stream_published, stream_topics, subscription
 from lanewatch.streaming import landing, monitoring, positions, resends, running_rates, sessions, tracker, windows
+from lanewatch.streaming.partition_merge import PARTITIONED_MESSAGE, PartitionMerge, merged_table
 from lanewatch.streaming.processor import ProcessorOutputs, start_processor
-from lanewatch.streaming.runner import COMMIT_INTERVAL
+from lanewatch.streaming.runner import COMMIT_INTERVAL, DRAIN
+from lanewatch.streaming.takeover import COMMIT_ROWS, start_takeover
 
 # How to open the `target` of each command.
 _TARGET_TABLES = {
@@ -43,6 +49,9 @@ _TARGET_TABLES = {
     "merge-delay-state": delay_state.delay_state_table,
     "refresh-gauges": refresh.gauges_table,
     "refresh-dashboard": refresh.tiles_table,
+    "refresh-watch-list": refresh.watch_list_table,
+    "store-metric-history": refresh.metric_history_table,
+    "merge-partitions": merged_table,
 }
 
 
@@ -56,14 +65,14 @@ def process_shipments(
     alert_json: str,
     min_events: int = AlertRule.min_events,
     threshold: float = AlertRule.threshold,
-    topic: str = SHIPMENT_TOPIC,
+    topic: str | None = None,
     batch_limit: int | None = None,
     every: timedelta | None = COMMIT_INTERVAL,
 ) -> StreamingQuery:
     """Turn shipment messages into raw copies, feature JSON and alert JSON."""
-    messages = stream_topics(spark, source, [topic], batch_limit)
+    messages = stream_topics(spark, source, subscription(source, topic, SHIPMENT_TOPIC), batch_limit)
     outputs = ProcessorOutputs(raw, rejects, feature_json=feature_json, alert_json=alert_json)
-    return start_processor(messages, outputs, checkpoint, AlertRule(min_events, threshold), every)
+    return start_processor(messages, outputs, checkpoint, AlertRule(min_events, threshold), every, batch_limit)
 
 
 def process_and_store(
@@ -76,14 +85,14 @@ def process_and_store(
     alerts: str,
     min_events: int = AlertRule.min_events,
     threshold: float = AlertRule.threshold,
-    topic: str = SHIPMENT_TOPIC,
+    topic: str | None = None,
     batch_limit: int | None = None,
     every: timedelta | None = COMMIT_INTERVAL,
 ) -> StreamingQuery:
     """Run processing and storing as one job, from shipment messages straight to the two tables."""
-    messages = stream_topics(spark, source, [topic], batch_limit)
+    messages = stream_topics(spark, source, subscription(source, topic, SHIPMENT_TOPIC), batch_limit)
     outputs = ProcessorOutputs(raw, rejects, feature_table=features, alert_table=alerts)
-    return start_processor(messages, outputs, checkpoint, AlertRule(min_events, threshold), every)
+    return start_processor(messages, outputs, checkpoint, AlertRule(min_events, threshold), every, batch_limit)
 
 
 def store_timeseries(
@@ -97,8 +106,23 @@ def store_timeseries(
     every: timedelta | None = COMMIT_INTERVAL,
 ) -> StreamingQuery:
     """Store the feature and alert JSON topics in their time-series tables."""
-    messages = stream_topics(spark, source, [FEATURE_TOPIC, ALERT_TOPIC], batch_limit)
-    return landing.start_timeseries_sink(messages, features, alerts, rejects, checkpoint, every)
+    messages = stream_published(spark, source, [FEATURE_TOPIC, ALERT_TOPIC], batch_limit)
+    return landing.start_timeseries_sink(messages, features, alerts, rejects, checkpoint, every, batch_limit)
+
+
+def append_to_existing(
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    features: str,
+    alerts: str,
+    rejects: str,
+    batch_limit: int | None = COMMIT_ROWS,
+    every: timedelta | None = COMMIT_INTERVAL,
+) -> StreamingQuery:
+    """Store the feature and alert JSON topics in existing tables that have a serial id instead of seq."""
+    messages = stream_published(spark, source, [FEATURE_TOPIC, ALERT_TOPIC])
+    return start_takeover(messages, features, alerts, rejects, checkpoint, every, batch_limit)
 
 
 def store_gps(
@@ -107,13 +131,13 @@ def store_gps(
     checkpoint: str,
     points: str,
     rejects: str,
-    topic: str = GPS_TOPIC,
+    topic: str | None = None,
     batch_limit: int | None = None,
     every: timedelta | None = COMMIT_INTERVAL,
 ) -> StreamingQuery:
     """Store GPS messages as typed points."""
-    messages = stream_topics(spark, source, [topic], batch_limit)
-    return landing.start_gps_ingest(messages, points, rejects, checkpoint, every)
+    messages = stream_topics(spark, source, subscription(source, topic, GPS_TOPIC), batch_limit)
+    return landing.start_gps_ingest(messages, points, rejects, checkpoint, every, batch_limit)
 
 
 def export_metrics(
@@ -126,8 +150,11 @@ def export_metrics(
     batch_limit: int | None = None,
     every: timedelta | None = COMMIT_INTERVAL,
 ) -> StreamingQuery:
-    """Keep the shipment, delay and alert counters and the rate gauge current from the JSON topics."""
-    messages = stream_topics(spark, source, [feature_topic, alert_topic], batch_limit)
+    """Keep the shipment, delay and alert counters and the rate gauge current from the JSON topics.
+
+    The counters are sums, so all new messages of a folder are taken in one commit whatever `batch_limit` says.
+    """
+    messages = stream_published(spark, source, [feature_topic, alert_topic], batch_limit)
     return monitoring.start_metrics_exporter(messages, target, checkpoint, feature_topic, alert_topic, every)
 
 
@@ -141,7 +168,7 @@ def close_windows(
     every: timedelta | None = COMMIT_INTERVAL,
 ) -> StreamingQuery:
     """Emit each delay window of the shipment messages once, after a wait for stragglers."""
-    messages = stream_topics(spark, source, [SHIPMENT_TOPIC])
+    messages = stream_topics(spark, source, subscription(source, None, SHIPMENT_TOPIC))
     return windows.start_closed_windows(messages, target, checkpoint, window, wait, every)
 
 
@@ -154,7 +181,7 @@ def drop_resends(
     every: timedelta | None = COMMIT_INTERVAL,
 ) -> StreamingQuery:
     """Pass each shipment event on once."""
-    messages = stream_topics(spark, source, [SHIPMENT_TOPIC])
+    messages = stream_topics(spark, source, subscription(source, None, SHIPMENT_TOPIC))
     return resends.start_drop_resends(messages, target, checkpoint, max_lateness, every)
 
 
@@ -164,12 +191,36 @@ def join_positions(
     gps_source: str,
     checkpoint: str,
     target: str,
+    salts: int = positions.SALTS,
     every: timedelta | None = COMMIT_INTERVAL,
 ) -> StreamingQuery:
     """Pair shipment events with the positions reported in the half hour before them."""
-    events = stream_topics(spark, shipment_source, [SHIPMENT_TOPIC])
-    points = stream_topics(spark, gps_source, [GPS_TOPIC])
-    return positions.start_position_join(events, points, target, checkpoint, every)
+    # Two logs that share a source can only be told apart by their topics.
+    events, points = (
+        stream_topics(spark, source, subscription(source, usual if shipment_source == gps_source else None, usual))
+        for source, usual in ((shipment_source, SHIPMENT_TOPIC), (gps_source, GPS_TOPIC))
+    )
+    return positions.start_position_join(events, points, target, checkpoint, every, salts)
+
+
+def merge_partitions(
+    spark: SparkSession,
+    source: str,
+    partitions: int,
+    checkpoint: str,
+    target: str,
+    rejects: str,
+    every: timedelta | None = COMMIT_INTERVAL,
+) -> StreamingQuery:
+    """Number each key's events across the partitions of a log: a folder with partition_no, log_offset and log_ts."""
+    messages = stream_folder(spark, source, PARTITIONED_MESSAGE)
+    return PartitionMerge(spark, partitions, target, rejects, checkpoint).start(messages, every)
+
+
+def finish_merge(spark: SparkSession, source: str, partitions: int, checkpoint: str, target: str, rejects: str) -> None:
+    """Run merge-partitions to the end of a log that is complete, and release the events that it holds back."""
+    merge_partitions(spark, source, partitions, checkpoint, target, rejects, DRAIN).awaitTermination()
+    PartitionMerge(spark, partitions, target, rejects, checkpoint).finish()
 
 
 def track_delay_rates(
@@ -241,10 +292,16 @@ def backfill_tables(
     rejects: str,
     min_events: int = AlertRule.min_events,
     threshold: float = AlertRule.threshold,
-    topic: str = SHIPMENT_TOPIC,
+    topic: str | None = None,
 ) -> None:
-    """Rebuild the features and alerts folders from the whole shipment log."""
-    backfill.backfill(read_topics(spark, source, [topic]), features, alerts, rejects, AlertRule(min_events, threshold))
+    """Rebuild the features and alerts folders from the whole shipment log. A stopped stream can then resume in them."""
+    messages = read_topics(spark, source, subscription(source, topic, SHIPMENT_TOPIC))
+    backfill.backfill(messages, features, alerts, rejects, AlertRule(min_events, threshold))
+
+
+def compact_table(spark: SparkSession, name: str, table: str) -> None:
+    """Merge the batches of a live table, such as shipment_features, into large files by day. Its stream may run on."""
+    live_table(spark, name, table).compact()
 
 
 def compact_features(spark: SparkSession, features: str, target: str) -> None:
@@ -266,9 +323,51 @@ def refresh_gauges(spark: SparkSession, features: str, alerts: str, target: str)
 def write_metric_text(
     spark: SparkSession, features: str, alerts: str, target: str, prefix: str = metrics.METRIC_PREFIX
 ) -> None:
-    """Write every metric of the stored tables to a new folder, in the text format that Prometheus scrapes."""
+    """Publish every metric of the stored tables in the text format that Prometheus scrapes, replacing the last text."""
+    tables = read_table(spark, "shipment_features", features), read_table(spark, "shipment_alerts", alerts)
+    refresh.refresh_metric_text(metrics.metric_snapshot(*tables), target, prefix)
+
+
+def write_counter_text(spark: SparkSession, counters: str, target: str, prefix: str = metrics.METRIC_PREFIX) -> None:
+    """Like write-metric-text, for the live counters that export-metrics keeps in its target."""
+    live = monitoring.event_metrics_table(spark, counters).read()
+    refresh.refresh_metric_text(live.withColumn(KEY, F.lit("")), target, prefix)
+
+
+def store_metric_history(
+    spark: SparkSession,
+    features: str,
+    alerts: str,
+    target: str,
+    first: datetime | None = None,
+    last: datetime | None = None,
+    step: timedelta = SCRAPE_INTERVAL,
+) -> None:
+    """Add snapshots of every metric to a history, for each step from first to last; by default one for now."""
+    tables = read_table(spark, "shipment_features", features), read_table(spark, "shipment_alerts", alerts)
+    last = clock(last)
+    refresh.extend_metric_history(*tables, target, first or last, last, step)
+
+
+def chart_metric(
+    spark: SparkSession,
+    history: str,
+    metric: str,
+    as_of: datetime | None = None,
+    lookback: timedelta = LOOKBACK,
+    summed: bool = False,
+) -> DataFrame:
+    """Give the points of one metric from the target of store-metric-history, per series or summed."""
+    samples = refresh.metric_history_table(spark, history).read()
+    return metric_history.chart_metric(samples, metric, as_of, lookback, summed)
+
+
+def refresh_watch_list(
+    spark: SparkSession, features: str, alerts: str, routes: str, target: str, as_of: datetime | None = None
+) -> None:
+    """Publish the hubs still ahead of every open shipment with their current risk, by default as of now."""
     tables = read_table(spark, "shipment_features", features), read_table(spark, "shipment_alerts", alerts)
-    metrics.exposition_lines(metrics.metric_snapshot(*tables), prefix).write.partitionBy("metric").text(target)
+    refresh.refresh_watch_list(*tables, read_table(spark, "route_catalog", routes), target, as_of)
 
 
 def refresh_dashboard(

@@ -1,10 +1,9 @@
 """The commands, chained through folders as they are when deployed."""
 
-import os
 import shlex
-import time
 from datetime import timedelta
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -22,15 +21,13 @@ from tests.compare import assert_same_rows, run_sql, values
 
 @pytest.fixture(scope="module")
 def inbox(odd_dir, tmp_path_factory):
-    """A folder per table, in which its rows have arrived as two files."""
+    """A folder per table, in which its rows have arrived as three files, in no order."""
     folder = tmp_path_factory.mktemp("inbox")
     for name in ("shipment_messages", "gps_messages", "shipment_features", "shipment_alerts", "gps_points"):
         rows = pq.read_table(f"{odd_dir}/{name}.parquet").sort_by("seq")
         (folder / name).mkdir()
-        for age, part in ((2, rows[:300]), (1, rows[300:])):
-            file = folder / name / f"{age}.parquet"
-            pq.write_table(part, file)
-            os.utime(file, (time.time() - age,) * 2)
+        for part in range(3):
+            pq.write_table(rows.take(list(range(part, len(rows), 3))), folder / name / f"{part}.parquet")
     return folder
 
 
@@ -46,7 +43,7 @@ def run(spark, odd_dir, inbox, tmp_path):
 def test_separate_jobs_store_what_the_combined_job_stores(spark, run, odd_dir, tmp_path):
     log = "--source {inbox}/shipment_messages --min-events 5 --threshold 0.12 --once"
     run(
-        "process-and-store --checkpoint {out}/c0 --raw {out}/raw0 --rejects {out}/r0 --batch-limit 1"
+        "process-and-store --checkpoint {out}/c0 --raw {out}/raw0 --rejects {out}/r0 --batch-limit 300"
         " --features {out}/shipment_features.parquet --alerts {out}/shipment_alerts.parquet " + log
     )
     run(
@@ -58,6 +55,7 @@ def test_separate_jobs_store_what_the_combined_job_stores(spark, run, odd_dir, t
         " --features {out}/shipment_features --alerts {out}/shipment_alerts --once"
     )
     run("export-metrics --source {out}/topics --checkpoint {out}/c3 --target {out}/metrics --once")
+    run("write-counter-text --counters {out}/metrics --target {out}/text")
     run("query kpi_overview --data-dir {out} --output {out}/kpis")
 
     features = pick(by_hand.features(read_rows(odd_dir, "shipment_messages")), "seq", *FEATURE.names)
@@ -70,6 +68,8 @@ def test_separate_jobs_store_what_the_combined_job_stores(spark, run, odd_dir, t
     assert values(kpis, "total_shipments", "total_alerts") == [(len(features), len(alerts))]
     series = monitoring.event_metrics_table(spark, tmp_path / "metrics").read()
     assert sum(values(series.where("metric = 'alerts_total'"), "metric_value")) == len(alerts)
+    counters = [line for line in scrape_text(tmp_path / "text/version=0") if line.startswith("lanewatch_alerts_total")]
+    assert sum(float(line.rpartition(" ")[2]) for line in counters) == len(alerts)
 
 
 STREAM = " --checkpoint {out}/checkpoint --once"
@@ -91,6 +91,7 @@ FEATURES, ALERTS = " --features {inbox}/shipment_features", " --alerts {inbox}/s
         ("compact-features", FEATURES),
         ("merge-delay-state", FEATURES),
         ("refresh-gauges", FEATURES + ALERTS),
+        ("refresh-watch-list", FEATURES + ALERTS + " --routes {tables}/route_catalog.parquet --as-of 2025-03-15"),
     ],
     ids=lambda text: "" if " " in text else text,
 )
@@ -100,13 +101,39 @@ def test_command_fills_its_target(spark, run, tmp_path, command, options):
     assert not spark.read.parquet(str(tmp_path / "rows")).isEmpty()
 
 
-def test_gps_and_backfill_commands(spark, run, tmp_path):
-    run("store-gps --source {inbox}/gps_messages --points {out}/points --rejects {out}/r0" + STREAM)
-    run("backfill-tables --source {inbox}/shipment_messages --features {out}/f --alerts {out}/a --rejects {out}/r1")
-    run("write-metric-text --features {out}/f --alerts {out}/a --target {out}/text --prefix depot_")
-    assert not read_table(spark, "gps_points", tmp_path / "points").isEmpty()
-    stored = read_table(spark, "shipment_alerts", tmp_path / "a").count()
-    assert f"depot_shipment_alerts_rows {stored}.0" in values(spark.read.text(str(tmp_path / "text")), "value")
+def test_every_message_of_a_folder_is_taken_unless_a_topic_is_named(spark, run, odd_dir, tmp_path):
+    log = pq.read_table(f"{odd_dir}/gps_messages.parquet")
+    (tmp_path / "log").mkdir()
+    mixed = log.set_column(1, "topic", pa.array(f"topic{number % 2}" for number in range(len(log))))
+    pq.write_table(mixed, tmp_path / "log" / "0.parquet")
+    for name, option, expected in (("all", "", len(log)), ("one", "--topic topic1", len(log) // 2)):
+        folders = " ".join(f"--{output} {{out}}/{name}/{output}" for output in ("points", "rejects", "checkpoint"))
+        run(f"store-gps --source {{out}}/log {folders} --once {option}")
+        counts = [spark.read.parquet(str(tmp_path / name / output)).count() for output in ("points", "rejects")]
+        assert sum(counts) == expected and all(counts)
+
+
+def scrape_text(folder) -> list[str]:
+    return "".join(file.read_text() for file in sorted(folder.glob("part-*"))).split("\n")
+
+
+def test_backfill_compaction_and_metric_commands(spark, run, tmp_path):
+    tables = " --features {out}/f --alerts {out}/a"
+    run("backfill-tables --source {inbox}/shipment_messages --rejects {out}/r1" + tables)
+    run("compact-table --name shipment_alerts --table {out}/a")
+    run("write-metric-text --target {out}/text" + tables)
+    run("write-metric-text --target {out}/text --prefix depot_" + tables)
+    stored, text = read_table(
+        spark, "shipment_alerts", tmp_path / "a"
+    ).count(), scrape_text(tmp_path / "text/version=1")
+    assert text[text.index("# TYPE depot_shipment_alerts_rows gauge") + 1] == f"depot_shipment_alerts_rows {stored}.0"
+
+    run("store-metric-history --target {out}/history --first 9000-01-01 --last 9000-01-01T00:20 --step 10m" + tables)
+    run(
+        "chart-metric --history {out}/history --metric alerts_total --as-of 9000-01-01T00:20"
+        " --summed --output {out}/chart"
+    )
+    assert values(spark.read.parquet(str(tmp_path / "chart")), "metric_value") == [stored, stored]
 
 
 def test_a_dashboard_refresh_replaces_the_last(spark, run, odd_dir, tmp_path):

@@ -8,23 +8,27 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from lanewatch import commands
 from lanewatch.jobs.backfill import backfill
 from lanewatch.operators.messages import parse_json
 from lanewatch.queries import streams
 from lanewatch.schemas import ALERT, ALERT_TOPIC, FEATURE, FEATURE_TOPIC, GPS_POINT, RAW_TOPIC, REJECTED_MESSAGE
-from lanewatch.sources.stored import load, read_table
-from lanewatch.sources.tables import AppendTable, SnapshotTable
-from lanewatch.sources.topics import read_topics, rejects_table
+from lanewatch.sources.folders import OwnedFolder
+from lanewatch.sources.stored import load, read_table, stream_table
+from lanewatch.sources.tables import AppendTable
+from lanewatch.sources.topics import read_topics, rejects_table, stream_topics
 from lanewatch.streaming import replay
 from lanewatch.streaming.landing import start_gps_ingest
+from lanewatch.streaming.partition_merge import PARTITIONED_MESSAGE, merged_table
 from lanewatch.streaming.processor import ProcessorOutputs, start_processor
 from lanewatch.streaming.replay import Replay
-from lanewatch.streaming.runner import DRAIN, OFF_HEAP_STATE, run_until
+from lanewatch.streaming.runner import DRAIN, run_until
+from lanewatch.streaming.running_rates import start_burst_signals, start_delay_stats
 from tests import by_hand
-from tests.builders import read_rows
+from tests.builders import NOW, message, read_rows, scan, shipment_frame, table
 from tests.by_hand import pick
 from tests.compare import assert_same_rows, records, values
-from tests.conftest import each_query, settings
+from tests.conftest import each_query
 
 
 class SimulatedCrash(Exception):
@@ -53,7 +57,7 @@ def replay_through_a_crash(start_job, *inputs: Replay) -> None:
 )
 @pytest.mark.parametrize("tables", ["odd"])
 def test_a_crash_between_a_write_and_its_commit_changes_nothing(spark, data_dir, monkeypatch, query, result):
-    """Compared with `result`, the run also has other batch boundaries, and keeps its state in RocksDB."""
+    """Compared with `result`, the run also has other batch boundaries."""
     register, crashes_due = DataStreamWriter.foreachBatch, {1}
 
     def register_crashing(writer, write_batch):
@@ -68,8 +72,7 @@ def test_a_crash_between_a_write_and_its_commit_changes_nothing(spark, data_dir,
     monkeypatch.setattr(DataStreamWriter, "foreachBatch", register_crashing)
     monkeypatch.setattr(streams, "run_replay", replay_through_a_crash)
     monkeypatch.setattr(replay, "_MIN_SLICES", 4)
-    with settings(spark, OFF_HEAP_STATE):
-        assert_same_rows(query(spark, data_dir), result)
+    assert_same_rows(query(spark, data_dir), result)
 
 
 def test_all_outputs_of_the_processor_survive_the_failure_of_one(spark, odd_dir, tmp_path, monkeypatch):
@@ -132,22 +135,125 @@ def test_a_new_checkpoint_is_not_mistaken_for_a_repeat_of_the_first_batch(spark,
         start_job(tmp_path / "another").awaitTermination()
 
 
-def test_a_backfill_replaces_the_output_of_a_failed_one(spark, odd_dir, tmp_path, monkeypatch):
+def crash_once(monkeypatch, published: str) -> None:
+    """Let the next write fail that would publish a folder whose path ends in `published`."""
+    publish, crashes_due = OwnedFolder.publish, [published]
+
+    def publish_or_crash(staged, target):
+        if crashes_due and target.path.endswith(published):
+            raise SimulatedCrash(crashes_due.pop())
+        publish(staged, target)
+
+    monkeypatch.setattr(OwnedFolder, "publish", publish_or_crash)
+
+
+@pytest.fixture
+def live(tmp_path) -> ProcessorOutputs:
+    raw, rejects, features, alerts = (str(tmp_path / name) for name in ("raw", "rejects", "features", "alerts"))
+    return ProcessorOutputs(raw, rejects, feature_table=features, alert_table=alerts)
+
+
+def assert_one_replay(spark, live: ProcessorOutputs, messages: list[dict]) -> None:
+    expected = pick(by_hand.features(messages), "seq", *FEATURE.names)
+    assert_same_rows(read_table(spark, "shipment_features", live.feature_table).drop("event_date"), expected)
+    assert_same_rows(
+        read_table(spark, "shipment_alerts", live.alert_table).drop("event_date"), by_hand.alerts(expected)
+    )
+    assert rejects_table(spark, live.rejects).read().count() == len(messages) - len(expected)
+
+
+def test_a_backfill_replaces_the_output_of_a_failed_one(spark, odd_dir, live, monkeypatch):
     messages = load(spark, odd_dir, "shipment_messages")
-    features, alerts, rejects = (str(tmp_path / name) for name in ("features", "alerts", "rejects"))
-    replace = SnapshotTable.replace
+    crash_once(monkeypatch, "alerts/_history/version=0")
+    with pytest.raises(SimulatedCrash):
+        backfill(messages, live.feature_table, live.alert_table, live.rejects)
+    backfill(messages, live.feature_table, live.alert_table, live.rejects)
+    assert_one_replay(spark, live, records(messages))
 
-    def replace_or_crash(table, rows):
-        if table.folder.path == alerts:
-            raise SimulatedCrash
-        replace(table, rows)
 
-    with monkeypatch.context() as patched, pytest.raises(SimulatedCrash):
-        patched.setattr(SnapshotTable, "replace", replace_or_crash)
-        backfill(messages, features, alerts, rejects)
-    backfill(messages, features, alerts, rejects)
+def test_a_crashed_stream_resumes_in_backfilled_tables(spark, odd_dir, live, tmp_path, monkeypatch):
+    log, targets = Replay(load(spark, odd_dir, "shipment_messages")), (
+        live.feature_table, live.alert_table, live.rejects
+    )
+    start_job = partial(start_processor, log.stream, live, tmp_path / "checkpoint", every=DRAIN)
+    log.deliver()
+    crash_once(monkeypatch, "alerts/batch=0")
+    with pytest.raises(StreamingQueryException, match="SimulatedCrash"):
+        start_job().awaitTermination()
+    with pytest.raises(ValueError, match="the log ends before"):
+        backfill(log.delivered().orderBy("seq").limit(1), *targets)
+
+    log.deliver()
+    crash_once(monkeypatch, "alerts/_history/version=0")
+    with pytest.raises(SimulatedCrash):
+        backfill(log.delivered(), *targets)
+    with pytest.raises(StreamingQueryException, match="a backfill was cut short"):
+        start_job().awaitTermination()
+    backfill(log.delivered(), *targets)
+
+    log.deliver()
+    start_job().awaitTermination()
+    messages = read_rows(odd_dir, "shipment_messages")
+    assert_one_replay(spark, live, messages)
+    assert read_topics(spark, live.raw).count() == len(messages)
+    with pytest.raises(ValueError, match="has been backfilled"):
+        stream_table(spark, "shipment_alerts", live.alert_table)
+
+
+def test_commits_of_an_unsorted_batch_survive_a_crash_and_a_new_limit(spark, odd_dir, live, tmp_path, monkeypatch):
+    messages = load(spark, odd_dir, "shipment_messages")
+    messages.repartition(3).write.parquet(str(tmp_path / "inbox"))
+    start_job = partial(
+        start_processor, stream_topics(spark, tmp_path / "inbox"), live, tmp_path / "checkpoint", every=DRAIN
+    )
+    crash_once(monkeypatch, "alerts/batch=1")
+    with pytest.raises(StreamingQueryException, match="SimulatedCrash"):
+        start_job(commit_rows=messages.count() // 3 + 1).awaitTermination()
+    start_job(commit_rows=None).awaitTermination()
+    assert_one_replay(spark, live, records(messages))
+    assert sorted(path.name for path in (tmp_path / "alerts").glob("batch=*")) == ["batch=0", "batch=1", "batch=2"]
+
+
+@pytest.mark.parametrize(
+    "start", [start_processor, start_delay_stats, start_burst_signals], ids=lambda job: job.__name__
+)
+def test_a_batch_that_goes_back_in_seq_fails_before_any_write(spark, live, tmp_path, start):
+    name, target = ("shipment_messages", live) if start is start_processor else ("shipment_features", live.raw)
 
-    expected = pick(by_hand.features(records(messages)), "seq", *FEATURE.names)
-    assert_same_rows(read_table(spark, "shipment_features", features).drop("event_date"), expected)
-    assert_same_rows(read_table(spark, "shipment_alerts", alerts).drop("event_date"), by_hand.alerts(expected))
-    assert SnapshotTable(spark, rejects, REJECTED_MESSAGE).read().count() == messages.count() - len(expected)
+    def run_batch(seq: int) -> None:
+        row = {"seq": seq, **message(shipment_frame()), **scan("s", "H", "AT_HUB", NOW)}
+        table(spark, name, [row]).write.mode("append").parquet(str(tmp_path / "inbox"))
+        start(
+            stream_table(spark, name, tmp_path / "inbox"), target, tmp_path / "checkpoint", every=DRAIN
+        ).awaitTermination()
+
+    run_batch(5)
+    with pytest.raises(StreamingQueryException, match="seq 4 of 'R:H' came after seq 5"):
+        run_batch(4)
+    assert not [*tmp_path.rglob("batch=1"), *tmp_path.rglob("version=1")]
+
+
+def test_a_merge_waits_for_the_slowest_partition_and_survives_a_crash(spark, tmp_path, monkeypatch):
+    options = spark, str(tmp_path / "log"), 2, *(str(tmp_path / name) for name in ("checkpoint", "events", "rejects"))
+
+    def deliver(*places: tuple[int, int, int]) -> None:
+        rows = [
+            (minute, "topic", shipment_frame() if minute != 4 else None, NOW, partition, offset, at(minutes=minute))
+            for partition, offset, minute in places
+        ]
+        spark.createDataFrame(rows, PARTITIONED_MESSAGE).write.mode("append").parquet(str(tmp_path / "log"))
+        commands.merge_partitions(*options, every=DRAIN).awaitTermination()
+
+    def merged() -> list[tuple]:
+        return values(merged_table(spark, tmp_path / "events").read(), "key_position", "partition_no", "seq")
+
+    deliver((1, 0, 1), (1, 1, 3), (1, 2, 4), (1, 3, 9), (0, 0, 3))
+    assert merged() == [(1, 1, 1), (2, 0, 3)]
+    crash_once(monkeypatch, "counts/version=1")
+    with pytest.raises(StreamingQueryException, match="SimulatedCrash"):
+        deliver((1, 2, 4), (0, 0, 3), (0, 1, 3), (0, 2, 5), (0, 2, 5))
+    commands.finish_merge(*options)
+    assert merged() == [(1, 1, 1), (2, 0, 3), (3, 0, 3), (4, 1, 3), (5, 0, 5), (6, 1, 9)]
+    assert values(rejects_table(spark, tmp_path / "rejects").read(), "seq", "error") == [(4, "too_short")]
+    with pytest.raises(StreamingQueryException, match="declared complete"):
+        deliver((0, 3, 6))

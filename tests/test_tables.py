@@ -13,12 +13,16 @@ from lanewatch.jobs.delay_state import delay_state_table, merge_load
 from lanewatch.jobs.refresh import gauges_table, refresh_gauges
 from lanewatch.operators.anomalies import hub_window_stats
 from lanewatch.operators.delays import KEY
+from lanewatch.operators.messages import publish_json
 from lanewatch.queries import upkeep
-from lanewatch.schemas import record
+from lanewatch.schemas import ALERT_TOPIC, FEATURE, MESSAGE, record
 from lanewatch.sources import tables, topics
-from lanewatch.sources.stored import append_target, load, read_table, replace_target
+from lanewatch.sources.folders import Folder
+from lanewatch.sources.stored import append_target, live_table, load, read_table
 from lanewatch.sources.tables import AppendTable, ForeignCheckpoint, SnapshotTable, StateTable, UpsertTable
-from tests.builders import NOW, at, scan, table
+from lanewatch.streaming.runner import DRAIN, persist_stream
+from lanewatch.streaming.takeover import SerialTable
+from tests.builders import NOW, at, message, scan, table
 from tests.compare import assert_same_rows, plan_of, records, run_sql, values
 
 NUMBERS = record(id=LongType())
@@ -96,6 +100,27 @@ def test_a_time_filter_reaches_the_day_folders_and_the_scan(spark, tmp_path):
     assert "shipment_id" not in steps["ReadSchema"]
 
 
+def test_compaction_hides_past_batches_and_takes_late_events(spark, tmp_path, monkeypatch):
+    live, days = live_table(spark, "shipment_features", tmp_path), [-2, -2, -1, -2, 0]
+    rows = [{"seq": number, **scan("s", "H", "AT_HUB", at(days=day))} for number, day in enumerate(days)]
+    for batch_id, row in enumerate(rows):
+        for _ in ("first try", "repeat"):
+            live.append(table(spark, "shipment_features", [row]), batch_id)
+            if batch_id in (2, 3):
+                live.compact()
+    with pytest.raises(ForeignCheckpoint):
+        live.append(table(spark, "shipment_features", rows), 3)
+
+    listed, numbers = [], Folder.numbers
+    monkeypatch.setattr(Folder, "numbers", lambda folder, label: listed.append(label) or numbers(folder, label))
+    stored = read_table(spark, "shipment_features", tmp_path)
+    assert_same_rows(stored.drop("event_date"), rows)
+    assert tables.BATCH not in listed
+    assert sorted(
+        file.split("/")[-3] for file in stored.inputFiles()
+    ) == ["batch=4", "version=0", "version=0", "version=1"]
+
+
 def test_times_just_outside_the_calendar_do_not_spoil_a_table(spark, tmp_path):
     texts = ["0001-01-01T00:00+01:00", "9999-12-31T23:59:59.999999-01:00"]
     features = table(spark, "shipment_features", [{"status": text} for text in texts])
@@ -106,7 +131,7 @@ def test_times_just_outside_the_calendar_do_not_spoil_a_table(spark, tmp_path):
 
 
 def test_a_stream_cannot_append_where_a_batch_job_replaces(spark, tmp_path):
-    replace_target(spark, "shipment_features", tmp_path).replace(table(spark, "shipment_features", [{}]))
+    SnapshotTable(spark, tmp_path, NUMBERS).replace(spark.range(1))
     with pytest.raises(ValueError, match="replaced by a batch job"):
         append_target(spark, "shipment_features", tmp_path)
 
@@ -156,18 +181,67 @@ def test_a_database_table_may_have_a_serial_id_instead_of_seq(spark, database_ur
     features = table(spark, "shipment_features", [scan("s", "H", "AT_HUB", NOW), {}])
     features.withColumnRenamed("seq", "id").write.jdbc(database_url, "shipment_features")
     assert_same_rows(load(spark, database_url, "shipment_features"), features)
+    with pytest.raises(ValueError, match="append-to-existing"):
+        append_target(spark, "shipment_features", database_url).append(features, 0)
+
+
+@pytest.mark.parametrize("in_database", [False, True], ids=["folder", "database"])
+def test_a_table_with_a_serial_id_is_continued(spark, database_url, tmp_path, in_database):
+    def features(*rows):
+        return table(spark, "shipment_features", [{"seq": seq, "hub_id": hub} for seq, hub in rows])
+
+    location, old = database_url if in_database else str(tmp_path / "table"), features((7, "old")).toDF(
+        "id", *FEATURE.names
+    )
+    if in_database:
+        old.write.jdbc(location, "shipment_features")
+    else:
+        old.write.parquet(location)
+    serial = SerialTable(spark, "shipment_features", location, tmp_path / "checkpoint")
+    for commit, rows in (
+        (0, features((90, "b"), (-5, "a"))), (0, features((90, "b"), (-5, "a"))), (1, features((91, "b")))
+    ):
+        serial.append(rows, commit)
+    assert serial.read().columns == old.columns
+    assert values(serial.read(), "id", "hub_id") == [(7, "old"), (8, "a"), (9, "b"), (10, "b")]
+
+
+def test_a_table_whose_columns_do_not_fit_is_not_taken_over(spark, tmp_path):
+    table(spark, "shipment_features", [{}]).withColumn("status", F.lit(1)).write.parquet(str(tmp_path / "table"))
+    with pytest.raises(ValueError, match="id, seq, status"):
+        SerialTable(spark, "shipment_features", tmp_path / "table", tmp_path / "checkpoint")
 
 
 def test_kafka_positions_become_unique_rising_sequence_numbers(spark):
     positions = [(topic, part, offset) for offset in (0, 1, 2**44) for topic in "ab" for part in (0, 2**14 - 1)]
     rows = spark.createDataFrame(positions, "topic string, partition int, offset long")
     rows = rows.withColumns({"value": F.concat_ws(" ", *rows.columns).cast("binary"), "timestamp": F.lit(NOW)})
-    messages = topics.from_kafka_records(rows, ["b", "a"])
+    no_headers = F.lit(None).cast("array<struct<key string, value binary>>")
+    messages = topics.from_kafka_records(rows.withColumn("headers", no_headers), ["b", "a"])
     numbered = values(messages, "seq", "payload")
     assert [payload.decode() for _, payload in numbered] == [" ".join(map(str, position)) for position in positions]
-    sent = values(topics.to_kafka_records(messages), "key", "value")
-    assert len(dict(sent)) == len(positions)
-    assert sorted((int(key), value) for key, value in sent) == numbered
+
+
+def test_published_messages_keep_their_seq_and_a_repeated_batch_is_dropped(spark):
+    alerts = table(
+        spark, "shipment_alerts", [{KEY: "R:A"}, {KEY: "R:B"}, {KEY: "R:A"}]
+    ).withColumn("broker_ts", F.lit(NOW))
+    published = publish_json(alerts, ALERT_TOPIC, [KEY])
+    sent = topics.to_kafka_records(published)
+    assert values(sent, "key") == ["R:A", "R:A", "R:B"]
+    place = {"partition": F.lit(0), "offset": F.monotonically_increasing_id(), "timestamp": F.lit(NOW)}
+    received = topics.from_kafka_records(sent.union(sent).withColumns(place), [ALERT_TOPIC])
+    assert_same_rows(topics.without_repeats(received), published)
+
+
+def test_a_stream_drops_repeats_across_batches_however_old_they_are(spark, tmp_path):
+    log, unique = (AppendTable(spark, tmp_path / name, MESSAGE) for name in ("log", "unique"))
+    messages = [message(b"a"), message(b"a"), message(b"late", arrived=at(days=-900))]
+    for batch_id, batch in enumerate([messages[:2], messages]):
+        log.append(table(spark, "shipment_messages", batch), batch_id)
+        stream = topics.without_repeats(topics.stream_topics(spark, log.folder.path))
+        persist_stream(stream, unique.append, tmp_path / "checkpoint", DRAIN).awaitTermination()
+    assert values(unique.read(), "seq") == [1, 2, 3]
 
 
 def test_kafka_subscriptions_start_from_the_earliest_offset():
@@ -175,4 +249,5 @@ def test_kafka_subscriptions_start_from_the_earliest_offset():
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "a,b",
         "startingOffsets": "earliest",
+        "includeHeaders": "true",
     }
