@@ -19,7 +19,7 @@ class Split:
 Tree = Split | bool
 
 
-def grow_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, max_depth: int = 7, min_leaf: int = 4) -> Tree:
+def grow_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, max_depth: int = 10, min_leaf: int = 3) -> Tree:
     """Split again and again where the Gini impurity of the boolean `labels` falls most. A tied leaf says true."""
     majority = bool(2 * labels.sum() >= len(labels))
     if max_depth == 0 or labels.all() or not labels.any():

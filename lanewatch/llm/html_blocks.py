@@ -17,14 +17,14 @@ BLOCK = pa.struct(
         "link_density": pa.float64(),  # the share of its characters that are in links
         "is_heading": pa.bool_(),
         "is_paragraph": pa.bool_(),
-        "in_article": pa.bool_(),  # inside an element that calls itself the article
+        "article_hint": pa.int32(),  # 2 inside an element that calls itself an article, 1 in the main area, else 0
         "in_furniture": pa.bool_(),  # inside an element that calls itself a menu, an advert or the like
         "section_share": pa.float64(),  # the unlinked words of its section, against the page's largest section
     }
 )
 _BLOCK_TYPE = (
     "struct<text string, words int, link_density double, is_heading boolean, is_paragraph boolean, "
-    "in_article boolean, in_furniture boolean, section_share double>"
+    "article_hint int, in_furniture boolean, section_share double>"
 )
 
 # Kinds of element, after the HTML standard.
@@ -43,8 +43,8 @@ _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td",
 _LISTS = set("dl menu ol table ul".split())
 
 # What authors call the article and the things around it, in tags, roles, classes and ids.
-_ARTICLE_TAGS, _FURNITURE_TAGS = {"article", "main"}, set("aside dialog footer form header menu nav".split())
-_ARTICLE_NAMES = re.compile(r"\b(?:article|content|entry|main|post|story)\b")
+_FURNITURE_TAGS = set("aside dialog footer form menu nav".split())
+_ARTICLE_HINTS = {"content": 1, "main": 1, "article": 2, "entry": 2, "post": 2, "story": 2}
 _FURNITURE_NAMES = re.compile(
     r"\b(?:ads?|advert\w*|alert|aside|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|"
     r"copyright|crumbs|dialog|disclaimer|discussion|foot(?:er)?|gdpr|legal|login|masthead|menu(?:bar)?|modal|"
@@ -88,7 +88,7 @@ class _Context:
     inner_section: int = 0
     hidden: bool = False
     in_link: bool = False
-    in_article: bool = False
+    article_hint: int = 0
     furniture: _Furniture | None = None
 
 
@@ -114,14 +114,19 @@ class _Page(HTMLParser):
             if context.furniture:
                 context.furniture.words += words
         all_words = sum(words for _, words, _, _ in self._done)
+        # Inner elements come later. What a wrapper holds is also held by the element around it.
+        for element in reversed(self._furniture):
+            element.counts = not (element.may_be_wrapper and element.holds_headline and 4 * element.words > all_words)
+            if element.outer and not element.counts:
+                element.outer.words += element.words
+                element.outer.holds_headline = True
         for element in self._furniture:
-            is_wrapper = element.may_be_wrapper and element.holds_headline and 4 * element.words > all_words
-            element.counts = not is_wrapper or bool(element.outer and element.outer.counts)
+            element.counts |= bool(element.outer and element.outer.counts)
         rows = []
         for text, words, link_density, context in self._done:
             in_furniture = bool(context.furniture and context.furniture.counts)
             unlinked[context.section] += 0 if in_furniture else words * (1 - link_density)
-            kinds = context.block_tag in _HEADINGS, context.block_tag in _PARAGRAPHS, context.in_article, in_furniture
+            kinds = context.block_tag in _HEADINGS, context.block_tag in _PARAGRAPHS, context.article_hint, in_furniture
             rows.append((text, words, link_density, *kinds, context.section))
         largest = max([1, *unlinked.values()])
         return [(*row, unlinked[section] / largest) for *row, section in rows]
@@ -182,12 +187,10 @@ class _Page(HTMLParser):
         names = " ".join(_NAME_PARTS.findall(" ".join(labels))).lower()
         # The header of a page is furniture, while that of an article holds its headline.
         is_header = tag == "header" or bool(_HEADER_NAMES.search(names))
-        if tag in _FURNITURE_TAGS - {"header"} or _FURNITURE_NAMES.search(names) or (
-            is_header and not outer.in_article
-        ):
+        if tag in _FURNITURE_TAGS or _FURNITURE_NAMES.search(names) or (is_header and not outer.article_hint):
             inner.furniture = _Furniture(outer.furniture, tag in ("div", "form", "main", "article") and not is_header)
             self._furniture.append(inner.furniture)
-        inner.in_article |= tag in _ARTICLE_TAGS or bool(_ARTICLE_NAMES.search(names))
+        inner.article_hint = max(outer.article_hint, *(_ARTICLE_HINTS.get(name, 0) for name in (tag, *names.split())))
         if inner.furniture and tag in ("h1", "main"):
             inner.furniture.holds_headline = True
         return inner

@@ -17,20 +17,23 @@ from lanewatch.llm.page_examples import example_pages
 from lanewatch.llm.spans import let
 from lanewatch.llm.texts import text_of
 
-_OWN_FACTS = ("words", "link_density", "section_share", "is_heading", "is_paragraph", "in_article", "in_furniture")
+_OWN_FACTS = ("words", "link_density", "section_share", "is_heading", "is_paragraph", "article_hint", "in_furniture")
 _NEIGHBOUR_FACTS = ("words", "link_density", "section_share")
+_MINOR_SECTION = 0.1
 
 
-def _features(blocks: Column, number: Column, has_article: Column) -> dict[str, Column]:
+def _features(blocks: Column, number: Column, best_hint: Column) -> dict[str, Column]:
     features = {name: blocks[number][name] for name in _OWN_FACTS}
     for side, neighbour in (("previous", F.get(blocks, number - 1)), ("next", F.get(blocks, number + 1))):
         features |= {f"{side}_{name}": F.coalesce(neighbour[name], F.lit(0)) for name in _NEIGHBOUR_FACTS}
-    features["outside_article"] = has_article & ~features["in_article"]
+    features["outside_article"] = features["article_hint"] < best_hint
     return {name: value.cast("double") for name, value in features.items()}
 
 
-def _has_article(blocks: Column) -> Column:
-    return F.exists(blocks, lambda block: block["in_article"] & ~block["in_furniture"])
+def _best_hint(blocks: Column) -> Column:
+    """The strongest hint around any prose of the page. Teasers and bylines bear such names too."""
+    prose = F.filter(blocks, lambda it: ~it["in_furniture"] & (it["section_share"] > _MINOR_SECTION))
+    return F.zeroifnull(F.array_max(prose["article_hint"]))
 
 
 def train_block_tree(labelled: DataFrame, max_blocks: int = 100_000) -> Tree:
@@ -43,12 +46,12 @@ def train_block_tree(labelled: DataFrame, max_blocks: int = 100_000) -> Tree:
     )
     blocks = F.col("blocks")
 
-    def example(block: Column, number: Column, has_article: Column) -> Column:
+    def example(block: Column, number: Column, best_hint: Column) -> Column:
         label = F.size(F.array_except(F.split(block["text"], "\n"), "wanted")) == 0
-        features = _features(blocks, number, has_article)
+        features = _features(blocks, number, best_hint)
         return F.struct(label.alias("label"), *(value.alias(name) for name, value in features.items()))
 
-    examples = let(_has_article(blocks), lambda known: F.transform(blocks, lambda it, at: example(it, at, known)))
+    examples = let(_best_hint(blocks), lambda known: F.transform(blocks, lambda it, at: example(it, at, known)))
     table = pages.select("order", F.inline(examples)).orderBy("order").limit(max_blocks).drop("order").toArrow()
     columns = {name: np.asarray(table[name]) for name in table.column_names}
     labels = columns.pop("label")
@@ -58,10 +61,10 @@ def train_block_tree(labelled: DataFrame, max_blocks: int = 100_000) -> Tree:
 def main_text(tree: Tree, column: str | Column = "html") -> Column:
     """The blocks that `tree` accepts, in page order and joined by line breaks."""
 
-    def accepted(blocks: Column, has_article: Column) -> Column:
-        return F.filter(blocks["text"], lambda _, number: decide(tree, _features(blocks, number, has_article)))
+    def accepted(blocks: Column, best_hint: Column) -> Column:
+        return F.filter(blocks["text"], lambda _, number: decide(tree, _features(blocks, number, best_hint)))
 
-    kept = let(text_blocks(column), lambda blocks: let(_has_article(blocks), partial(accepted, blocks)))
+    kept = let(text_blocks(column), lambda blocks: let(_best_hint(blocks), partial(accepted, blocks)))
     return F.array_join(kept, "\n")
 
 

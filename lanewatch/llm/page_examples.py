@@ -23,7 +23,7 @@ _PARTS = {
 _STYLES = ("tags", "classes", "plain")
 
 
-def example_pages(count: int = 200, seed: int = 0) -> pa.Table:
+def example_pages(count: int = 300, seed: int = 0) -> pa.Table:
     """`count` rows of `html` and the `text` that should be extracted from it."""
     random = Random(seed)
     return pa.Table.from_pylist([_Example(random).row() for _ in range(count)])
@@ -36,7 +36,11 @@ class _Example:
         self.main_text: list[str] = []
 
     def row(self) -> dict[str, str]:
-        html = "".join([*self.parts(0), self.article(), *self.parts(2)])
+        before, after = self.parts(0), self.parts(2)
+        if self.random.random() < 0.3:
+            before.insert(self.random.randint(0, len(before)), "<main>")
+            after.insert(self.random.randint(0, len(after)), "</main>")
+        html = "".join([*before, self.article(), *after])
         return {"html": f"<html><body>{html}</body></html>", "text": "\n".join(self.main_text)}
 
     def words(self, least: int, most: int, word: str = "aside") -> list[str]:
@@ -73,7 +77,8 @@ class _Example:
                 body.append(self.main_block(paragraph, 1, 200, 1.0 if paragraph == "p" else 0.3))
             else:
                 body.append(self.main_block(kind, 1, 10 if kind == "h2" else 50))
-        for insert in self.parts(1):
+        bare_links = [self.content_of(part) for part in ("link_list", "link_row") if random.random() < 0.25]
+        for insert in self.parts(1) + bare_links:
             body.insert(random.randint(1, len(body)), insert)
         if style != "plain" and random.random() < 0.4:
             body = [
@@ -90,8 +95,11 @@ class _Example:
         for part, (tag, name, *chances) in _PARTS.items():
             style = self.random.choice(self.styles)
             # Unmarked prose in the middle of an article cannot be told from the article, even by a reader.
-            if self.random.random() < chances[place] and (place != 1 or style != "plain" or part == "links"):
-                found.append(self.marked(self.content_of(part), tag, name, style))
+            if self.random.random() < chances[place] and (place != 1 or style != "plain"):
+                content = self.content_of(part)
+                if style != "plain" and self.random.random() < 0.15:
+                    content = self.filler("h2", 1, 8) + self.filler("p", 40, 250) + content
+                found.append(self.marked(content, tag, name, style))
         return found
 
     def content_of(self, part: str) -> str:
@@ -102,9 +110,13 @@ class _Example:
                 tag = self.random.choice(["li", "span"])
                 return " ".join(f"<{tag}>{filler('a', 1, 2)}</{tag}>" for _ in several)
             case "site_name":
-                return f"<h2>{filler('a', 1, 3)}</h2>{filler(prose, 2, 8)}"
+                return self.random.choice([f"<h2>{filler('a', 1, 3)}</h2>{filler(prose, 2, 8)}", filler("h1", 1, 3)])
+            case "link_list":
+                return f"<ul>{''.join('<li>' + filler('a', 1, 10) for _ in several)}</ul>"
+            case "link_row":
+                return f"<div>{' | '.join(filler('a', 1, 2) for _ in several)}</div>"
             case "links":
-                return f"{filler('h3', 1, 3)}<ul>{''.join('<li>' + filler('a', 2, 10) for _ in several)}</ul>"
+                return filler("h3", 1, 3) + self.content_of("link_list")
             case "sidebar":
                 return filler("h3", 1, 3) + filler("p", 5, 100)
             case "comments":
