@@ -64,6 +64,19 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
     )
 
 
+BALANCED_SHARDS_SQL = """
+WITH sized AS (SELECT doc_id, coalesce(strlen(text), 0) + 8 AS size FROM documents),
+cut AS (
+    SELECT doc_id, size,
+           (2 * sum(size) OVER (ORDER BY doc_id NULLS FIRST ROWS UNBOUNDED PRECEDING) - size) * 24
+               // (2 * sum(size) OVER ()) AS shard
+    FROM sized
+)
+SELECT doc_id, size, shard::INT AS shard, row_number() OVER (PARTITION BY shard ORDER BY doc_id NULLS FIRST) - 1 AS slot
+FROM cut
+"""
+
+
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 100 bytes that came earlier, and a digest of what remains."""
     return remove_repeats(read_corpus_table(spark, data_dir)).select(
@@ -114,6 +127,20 @@ def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True).select(*columns)
 
 
+WEB_ARCHIVE_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages
+),
+referring AS (
+    SELECT *, CASE WHEN payload_bytes >= 100
+                   THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to
+    FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM referring
+"""
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains benchmark items, how many, and the closest with its number of edits."""
     searched = find_leaks(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
@@ -135,3 +162,37 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, by five-word shingles and a similarity of at least 0.8."""
     return link_documents(read_corpus_table(spark, data_dir))
+
+
+JACCARD_JOIN_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+),
+numbered AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded),
+shingles AS (
+    SELECT DISTINCT doc_id,
+           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+               AS shingle
+    FROM numbered QUALIFY place <= greatest(n - 4, 1)
+),
+sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+common AS (
+    SELECT a.doc_id, b.doc_id AS other, count(*) AS shared
+    FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id GROUP BY ALL
+),
+links AS (
+    SELECT common.doc_id, other
+    FROM common JOIN sizes a ON a.doc_id = common.doc_id JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 80 * (a.size + b.size - shared)
+),
+reached(doc_id, node) AS (
+    SELECT doc_id, doc_id FROM sizes
+    UNION SELECT reached.doc_id, other FROM reached JOIN links ON links.doc_id = node
+)
+SELECT doc_id, size AS n_shingles, (SELECT min(node) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
+       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+FROM sizes
+"""
