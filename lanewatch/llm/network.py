@@ -34,8 +34,8 @@ class Network:
         return _sigmoid(self.logits(features) / self.temperature)
 
 
-def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Network:
-    """Learn from rows in random order with labels from 0 to 1.
+def fit_network(features: np.ndarray, labels: np.ndarray, weights: np.ndarray | float = 1.0, seed: int = 0) -> Network:
+    """Learn from rows in random order with labels from 0 to 1. Features are scaled to the deviations `weights`.
 
     Without both kinds of label there is nothing to tell apart, and every row gets the smoothed share of ones.
     """
@@ -48,7 +48,7 @@ def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Netw
     calibrating = np.zeros(len(labels), bool)
     for kind in (labels < 0.5, labels >= 0.5):
         calibrating[np.flatnonzero(kind)[_CALIBRATION_STRIDE - 1 :: _CALIBRATION_STRIDE]] = True
-    centre, spread = features.mean(axis=0, dtype=float), np.maximum(features.std(axis=0, dtype=float), 0.01)
+    centre, spread = features.mean(axis=0, dtype=float), np.maximum(features.std(axis=0, dtype=float), 0.01) / weights
     network = Network(centre, spread, *start, np.array([prior]))
     _descend(network, (features[~calibrating] - centre) / spread, labels[~calibrating], random)
     return replace(network, temperature=fit_temperature(network.logits(features[calibrating]), labels[calibrating]))

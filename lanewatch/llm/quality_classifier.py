@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lanewatch.llm.network import Network, fit_network
 from lanewatch.llm.texts import map_texts
-from lanewatch.llm.word_vectors import POOLED_SIZE, learn_word_vectors, pool
+from lanewatch.llm.word_vectors import POOLED_SIZE, POOLED_WEIGHTS, learn_word_vectors, pool
 
 # Losing a good document costs more than keeping a doubtful one, so the line is below one half.
 MIN_GOOD_SCORE = 0.3
@@ -58,7 +58,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_training_rows: i
     # One id may stand for many rows, so the bound is applied to the rows as well.
     table = rows.orderBy("order").limit(max_training_rows).toArrow()
     matrix = np.asarray(table["features"].combine_chunks().flatten()).reshape(-1, POOLED_SIZE)
-    return QualityModel(vectors, fit_network(matrix, np.asarray(table["label"])))
+    return QualityModel(vectors, fit_network(matrix, np.asarray(table["label"]), POOLED_WEIGHTS))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, max_training_rows: int = 20_000) -> DataFrame:

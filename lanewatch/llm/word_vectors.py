@@ -24,7 +24,9 @@ TABLE_ROWS = _SPELLING_ROWS + _SHAPE_ROWS
 # The entries of an index vector that are not zero.
 _SIGNS = (1, -1, 1, -1)
 # Per kind of term: the mean vector, its length, and two measures of repetition. Then the length of the text.
-POOLED_SIZE = 2 * (DIMENSIONS + 3) + 1
+# All coordinates of a mean together should weigh like one measure, or a few labels would be fitted to their noise.
+POOLED_WEIGHTS = np.array(([DIMENSIONS**-0.5] * DIMENSIONS + [1.0] * 3) * 2 + [1.0])
+POOLED_SIZE = len(POOLED_WEIGHTS)
 
 _COORDINATES = [f"x{number}" for number in range(DIMENSIONS)]
 _BYTE_CLASSES = np.array(
