@@ -116,7 +116,7 @@ def default_rules() -> dict[str, Column]:
         "stop_words": vote(share("n_stop_words") > 0.12, (share("n_stop_words") < 0.05) & (n_words >= 40)),
         "capitals": vote(share("n_upper_words") < 0.1, share("n_upper_words") > 0.4),
         "repeated_lines": vote((repeated_lines == 0) & (F.col("n_lines") > 2), repeated_lines > 0.3),
-        "repeated_phrases": vote(share("n_repeat_words") < 0.05, share("n_repeat_words") > 0.2),
+        "repeated_phrases": vote(share("n_repeat_words") < 0.05, share("n_repeat_words") > 0.3),
         "stutter": vote(share("n_stutters") < 0.05, share("n_stutters") > 0.2),
         "variety": vote(variety > 0.85, variety < 0.8),
     }
@@ -173,7 +173,7 @@ def weigh_quality(
     min_probability: float = 0.5,
     carry: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """One row per row of `docs`: the columns in `carry`, the `SIGNALS` of its `text`, and the verdict.
+    """One row per row of `docs`: the columns in `carry`, the `SIGNALS` of its `text`, and the decision.
 
     `base_failed` marks what no vote can save: under 20 words, or over 30% of the words in repeated windows.
     `kept` holds for the others if `probability`, given the struct `votes`, is at least `min_probability`.

@@ -89,7 +89,7 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's learned quality score and verdict, and whether its label was held out of the training."""
+    """Each document's learned quality score and class, and whether its label was held out of the training."""
     scored = score_quality(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels"))
     predicted = (F.col("score") >= MIN_GOOD_SCORE).cast("int")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
