@@ -1,26 +1,31 @@
 """Turn documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterator, Sequence
-from itertools import chain, pairwise
+from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lanewatch.llm.arrays import binary_array, bounds_of, bytes_of
-from lanewatch.llm.texts import Words, slices, text_of
+from lanewatch.llm.texts import slices, text_of
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Ids are stored as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED_WORDS = 500_000
-_PROBE = "Probe  it's 42,\nÉté\t(x)\x0b\x0c\r\ńa probe "
-_SEPARATOR = "\x01"
+# Most words are Latin letters, with or without some of these signs after them.
+_LETTERS = ascii_letters + "".join(letter for letter in map(chr, range(0xC0, 0x100)) if letter.isalpha())
+_SIGNS = ".,;:!?#$%&*)"
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_SIGNS}]*$"
+_PROBE = f"Probe  it's 42,\nÉté{_SIGNS}\t(x)\x0b\x0c\r\n\u0301a " + " ".join(f"woRD{sign}" for sign in _SIGNS)
+_WORDS_PER_CALL = 256
 
 
 def token_pieces(
@@ -44,8 +49,7 @@ def token_pieces(
         encoder = None
         for batch in batches:
             encoder = encoder or _Encoder(definition.value)
-            for part in slices(batch["text"]):
-                ids, bounds = encoder.encode(batch["text"][part])
+            for part, ids, bounds in encoder.encode(batch["text"]):
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _pieces(batch["doc_id"][part], ended, np.diff(bounds) + 1, max_length)
 
@@ -65,7 +69,10 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, max_length:
 
 
 class _Encoder:
-    """Encodes each distinct word only once, if the tokenizer is of the kind that drops white space."""
+    """Encodes each distinct word of a batch once, which is several times faster than encoding its texts.
+
+    That needs a tokenizer that marks the ends of words and ignores white space and case. Others get whole texts.
+    """
 
     def __init__(self, definition: str):
         # Spark already runs a task on every core.
@@ -73,38 +80,48 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._ids(_PROBE) == list(chain.from_iterable(map(self._ids, _PROBE.split())))
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the texts end to end, and their bounds."""
-        if not self._by_word:
-            data, bounds = bytes_of(pa.array(self._one_by_one(np.asarray(texts)), pa.large_binary()))
-            return data.view(ID_TYPE), bounds // ID_TYPE.itemsize
-        if len(self._known) > _MAX_REMEMBERED_WORDS:
-            self._known.clear()
-        words = Words(texts)
-        spellings = np.asarray(words.vocabulary).tolist()
-        new = [word for word in spellings if word not in self._known]
-        self._known.update(zip(new, self._together(new), strict=True))
-        encoded = pa.array([self._known[word] for word in spellings], pa.large_binary())
-        data, bounds = bytes_of(encoded.take(words.codes))
-        return data.view(ID_TYPE), bounds[words.bounds] // ID_TYPE.itemsize
+        mark = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._by_word = bool(mark)
+        if self._by_word:
+            self._word_ends = [number for token, number in self._tokenizer.get_vocab().items() if token.endswith(mark)]
+            _, probed, _ = next(self.encode(pa.array([_PROBE])))
+            self._by_word = probed.tolist() == self._ids(_PROBE)
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For each slice of the texts, their ids end to end and the bounds of those."""
+        if self._by_word:
+            words = pc.ascii_split_whitespace(texts)
+            starts, units = np.asarray(words.offsets), words.values.dictionary_encode()
+            encoded = self._words(units.dictionary)
+        else:
+            starts, units = np.arange(len(texts) + 1), texts.dictionary_encode()
+            encoded = self._one_by_one(units.dictionary)
+        for part in slices(texts):
+            own = starts[part.start : part.stop + 1]
+            data, bounds = bytes_of(encoded.take(units.indices[own[0] : own[-1]]))
+            yield part, data.view(ID_TYPE), bounds[own - own[0]] // ID_TYPE.itemsize
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _one_by_one(self, texts: Sequence[str]) -> list[bytes]:
-        return [np.array(self._ids(text), ID_TYPE).tobytes() for text in texts]
-
-    def _together(self, words: list[str]) -> list[bytes]:
-        """One call for all words takes half the time of one for each, unless a word encodes to the separator."""
-        ids = np.array(self._ids(f" {_SEPARATOR} ".join(words)), ID_TYPE)
-        cuts = np.flatnonzero(np.isin(ids, self._ids(_SEPARATOR))) * ID_TYPE.itemsize
-        if len(cuts) != len(words) - 1:
-            return self._one_by_one(words)
-        data = ids.tobytes()
-        return [
-            data[low + ID_TYPE.itemsize : high]
-            for low, high in pairwise([-ID_TYPE.itemsize, *cuts.tolist(), len(data)])
-        ]
+    def _one_by_one(self, texts: pa.Array) -> pa.Array:
+        return pa.array([np.array(self._ids(text), ID_TYPE).tobytes() for text in np.asarray(texts)], pa.binary())
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        """Plain words share the work on their letters, whatever their case and their signs."""
+        is_plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD))
+        plain = pc.ascii_lower(words.filter(is_plain))
+        letters, signs = self._together(pc.ascii_rtrim(plain, _SIGNS)), self._together(pc.utf8_ltrim(plain, _LETTERS))
+        both_kinds = [self._one_by_one(words.filter(~is_plain)), pc.binary_join_element_wise(letters, signs, b"")]
+        return pa.concat_arrays(both_kinds).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _together(self, runs: pa.Array) -> pa.Array:
+        """Encode many runs of letters or of signs in each call, and part their ids at the ends of words."""
+        coded = runs.dictionary_encode()
+        spellings, is_filled = np.asarray(coded.dictionary), np.asarray(pc.binary_length(coded.dictionary)) > 0
+        calls = (" ".join(spellings[at : at + _WORDS_PER_CALL]) for at in range(0, len(spellings), _WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(map(self._ids, calls)), ID_TYPE)
+        ends = np.flatnonzero(np.r_[True, np.isin(ids, self._word_ends)])
+        if len(ends) != is_filled.sum() + 1:
+            return self._one_by_one(runs)
+        return binary_array(ids.view(np.uint8), ends[bounds_of(is_filled)] * ID_TYPE.itemsize).take(coded.indices)
