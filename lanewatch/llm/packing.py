@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.llm.bin_completion import complete_bins
-from lanewatch.llm.steps import sparing_disk
+from lanewatch.llm.steps import shuffle_partitions, sparing_disk
 from lanewatch.plans.scratch import materialize_and_measure
 
 
@@ -43,8 +43,10 @@ def pack_pieces(
     def place(batch: pa.Table) -> pa.Table:
         return _place(batch.sort_by("number"), capacity, steps_per_piece * len(batch))
 
-    batch = F.pmod(F.xxhash64("number"), F.lit(max(math.ceil(counts["all"] / batch_pieces), 1)))
-    lengths = numbered.select("number", "length", batch.alias("batch"))
+    batches = max(math.ceil(counts["all"] / batch_pieces), 1)
+    lengths = numbered.select("number", "length", F.pmod(F.xxhash64("number"), F.lit(batches)).alias("batch"))
+    # Lengths take so few bytes that Spark, left to itself, would give all batches to a few tasks.
+    lengths = lengths.repartition(min(batches, shuffle_partitions(pieces.sparkSession)), "batch")
     places = lengths.groupBy("batch").applyInArrow(place, "number long, sequence_id long, offset long")
     return numbered.join(places, "number").select("row.*", "sequence_id", "offset")
 
