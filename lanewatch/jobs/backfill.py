@@ -39,7 +39,7 @@ def backfill(
         rejects_table(spark, rejects),
     ]
     streamed = [table.last_batch() for table in tables]
-    if streamed[0] >= 0 and _last_seq(tables[0].read_with_batch()) > _last_seq(messages):
+    if streamed[0] >= 0 and _last_seq(tables[0].read()) > _last_seq(messages):
         raise ValueError(f"the log ends before rows that a stream has stored in {feature_table} and will not repeat")
 
     decoded = materialize(without_accepted_payloads(decode_shipments(messages)))

@@ -76,11 +76,9 @@ def extend_metric_history(
 ) -> None:
     """Add the snapshots from `first` to `last`. One that is already stored stays as it is."""
     history = metric_history_table(features.sparkSession, target)
-    stored = in_time_range(
-        history.read(), "sample_ts", clock(first), clock(last) + every
-    ).select("sample_ts").distinct()
+    stored = in_time_range(history.read(), "sample_ts", clock(first), clock(last) + every).select("sample_ts")
     snapshots = metric_snapshots(features, alerts, first, last, every)
-    history.append(snapshots.join(stored, "sample_ts", "anti"), history.last_batch() + 1)
+    history.append(snapshots.join(stored.distinct(), "sample_ts", "anti"), history.last_batch() + 1)
 
 
 def watch_list_table(spark: SparkSession, target: str) -> SnapshotTable:

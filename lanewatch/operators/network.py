@@ -148,7 +148,5 @@ def downstream_delay_risk(features: DataFrame) -> DataFrame:
         hubs.select("hub_id", "local_risk").toDF("node", "value"),
         steps.dropna(subset="to_hub").select("to_hub", "from_hub", passed_on).toDF("source", "target", "weight"),
     )
-    onward_risk = F.least(F.greatest("value", "local_risk"), F.lit(1.0))
-    return hubs.join(
-        risk.withColumnRenamed("node", "hub_id"), "hub_id"
-    ).withColumn("onward_risk", onward_risk).drop("value")
+    onward_risk = F.least(F.greatest("value", "local_risk"), F.lit(1.0)).alias("onward_risk")
+    return hubs.join(risk.withColumnRenamed("node", "hub_id"), "hub_id").select(*hubs.columns, onward_risk)

@@ -8,18 +8,26 @@ from pyspark.sql import functions as F
 
 from lanewatch.functions.times import micros, micros_between, minutes_between, slot_number
 
+_SLOTS_PER_STRETCH = 4096
+
 
 def silences(rows: DataFrame, keys: Sequence[str], ts: str, longer_than: timedelta) -> DataFrame:
     """`keys, silent_from, silent_until, gap_minutes` for consecutive times of a group more than `longer_than` apart.
 
     Such a gap cannot lie inside a slot of that length, so each slot is reduced to its first and last time.
-    The window then sees one row per slot, however many rows the group has.
+    It lies between two slots of a stretch or between two stretches, which are reduced in the same way. No window
+    therefore holds more than a few thousand rows, however dense and long a group's timeline is.
     """
-    slots = rows.groupBy(*keys, slot_number(ts, longer_than).alias("slot")).agg(
-        F.min(ts).alias("silent_until"), F.max(ts).alias("last_heard")
+    slot, stretch = F.col("slot"), F.col("stretch")
+    widths = {"slot": longer_than, "stretch": _SLOTS_PER_STRETCH * longer_than}
+    spans = (
+        rows.withColumns({name: slot_number(ts, width) for name, width in widths.items()})
+        .groupingSets([[*keys, "stretch", "slot"], [*keys, "stretch"]], *keys, "stretch", "slot")
+        .agg(F.min(ts).alias("silent_until"), F.max(ts).alias("last_heard"))
     )
+    neighbours = Window.partitionBy(*keys, F.when(slot.isNotNull(), stretch)).orderBy(F.coalesce(slot, stretch))
     return (
-        slots.withColumn("silent_from", F.lag("last_heard").over(Window.partitionBy(*keys).orderBy("slot")))
+        spans.withColumn("silent_from", F.lag("last_heard").over(neighbours))
         .where(micros_between("silent_from", "silent_until") > micros(longer_than))
         .select(*keys, "silent_from", "silent_until")
         .withColumn("gap_minutes", minutes_between("silent_from", "silent_until"))

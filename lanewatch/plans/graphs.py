@@ -44,7 +44,7 @@ def propagate(seeds: DataFrame, edges: DataFrame, block_rows: int = 1_000_000) -
         if left["inflow"] <= TOLERANCE * left["value"] and 2 * left["inflow"] <= of_nodes["inflow"]:
             return nodes.select("node", "value")
         lowest, lowest_at = min((lowest, lowest_at), (left["inflow"], number))
-        # Flow that has not shrunk in more passes than there are nodes is going round a cycle.
+        # Flow that has not shrunk in more passes than there are nodes is caught in a cycle.
         if number - lowest_at > of_nodes["rows"]:
             raise NotConverged("the weight of long paths does not die away")
 
@@ -60,12 +60,9 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
     length are few, as on chains and rings, the stride follows the reach, which then doubles with every pass.
     """
     passes, length = Passes(), F.col("edges")
-    direct = edges.where(
-        F.col("source") != F.col("target")
-    ).groupBy("source", "target").agg(F.min("cost").alias("cost"))
-    paths, found = passes.write(
-        direct.withColumns({"edges": F.lit(1), "first_step": F.col("target")}), longest=F.count("*")
-    )
+    direct = edges.where("source <> target").groupBy("source", "target").agg(F.min("cost").alias("cost"))
+    single = direct.withColumns({"edges": F.lit(1), "first_step": F.col("target")})
+    paths, found = passes.write(single, longest=F.count("*"))
     reach, stride, most_strides = 1, 1, _STRIDES_PER_EDGE * found["longest"]
     while found["longest"]:
         stride = reach if found["longest"] <= most_strides else stride

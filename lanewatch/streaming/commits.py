@@ -44,9 +44,8 @@ def in_commits(write_commit: Writer, checkpoint: str, max_rows: int | None) -> W
         keyed = materialize(batch.withColumns({"_log": F.lit(0), "_tie": F.xxhash64("topic")}))
         numbered = ordered_scan(keyed, ["_log"], ["seq", "_tie"], _row=running_count())
         numbered, counted = materialize_and_measure(numbered, rows=F.count("*"))
-        for commit in range(
-            max(begun.numbers("commit"), default=first), first + max(math.ceil(counted["rows"] / size), 1)
-        ):
+        end = first + max(math.ceil(counted["rows"] / size), 1)
+        for commit in range(max(begun.numbers("commit"), default=first), end):
             (begun / f"commit={commit}").create()
             skipped = (commit - first) * size
             write_commit(

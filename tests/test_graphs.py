@@ -58,7 +58,7 @@ def test_propagation_has_no_cliff_in_size_or_decay(spark, writes, nodes, kept):
     assert len(writes) <= 4
 
 
-def test_paths_round_a_long_ring_take_few_passes(spark, writes):
+def test_paths_on_a_long_ring_take_few_passes(spark, writes):
     paths = graphs.cheapest_paths(ring(spark, 300, cost=1))
     assert paths.count() == paths.where("cost = pmod(target - source, 300)").count() == 300 * 299
     assert len(writes) <= 11
