@@ -41,7 +41,7 @@ def _anchors(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The anchor of every window, and whether the window starts with it."""
     length = max(window // 3 // _DIGIT_BYTES * _DIGIT_BYTES, min(window, _DIGIT_BYTES))
     hashes = _widen(_leading(_digits(data), length), _DIGIT_BYTES, length, chain).view(np.int64)
-    anchors = _widen(hashes[: len(data) - length + 1], length, window, np.minimum)
+    anchors = _widen(hashes[: len(data) - length + 1], 1, window - length + 1, np.minimum)
     return anchors, anchors == hashes[: len(anchors)]
 
 
