@@ -9,7 +9,7 @@ from lanewatch.plans.scratch import Passes
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """From pairs of ids in two columns to each `node` with the smallest id in its `component`.
+    """From a table of pairs of ids to each `node` with the smallest id in its `component`.
 
     That smallest node itself has no row. Each step hangs edges onto smaller nodes without adding any, and a
     logarithmic number of steps leaves only stars. A node's edges are never gathered: they are aggregated, and
@@ -17,20 +17,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     node, other, least = F.col("node"), F.col("other"), F.col("least")
     edge_passes, node_passes = Passes(), Passes()
-    downward = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("other"))
+    ends = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("other")
+    downward = edges.select(*ends).where(node != other)
     for large_star in cycle([True, False]):
-        downward, _ = edge_passes.write(downward.where(node != other).distinct())
         upward = downward.select(other.alias("node"), node.alias("other"))
-        around = downward.union(upward).groupBy("node")
-        around = around.agg(F.least(F.min(other), node).alias("least"), F.count("*").alias("degree"))
-        around, counts = node_passes.write(around, inner=F.count_if((least < node) & (F.col("degree") > 1)))
-        if not counts["inner"]:
+        extremes = F.least(F.min(other), node).alias("least"), F.max(other).alias("greatest")
+        # In a finished star, every node but the centre has just one neighbour.
+        unfinished = F.count_if((least < node) & (least < F.col("greatest")))
+        around, counts = node_passes.write(downward.union(upward).groupBy("node").agg(*extremes), nodes=unfinished)
+        if not counts["nodes"]:
             break
         if large_star:
-            downward = upward.join(around, "node").select(other.alias("node"), least.alias("other"))
+            moved = upward.join(around, "node").select(other, least)
         else:
-            downward = downward.join(around, "node").select(
-                F.explode(F.array(node, other)), least
-            ).toDF("node", "other")
-    node_passes.discard()
-    return downward.withColumnRenamed("other", "component")
+            moved = downward.join(around, "node").select(F.explode(F.array(node, other)), least)
+        downward, _ = edge_passes.write(moved.toDF("node", "other").where(node != other).distinct())
+    edge_passes.discard()
+    return around.where(least < node).select("node", least.alias("component"))

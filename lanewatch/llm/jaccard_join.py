@@ -80,28 +80,25 @@ def _link_texts(docs: DataFrame, width: int, threshold: float, tile_tokens: int)
     ratio, probes = Fraction(threshold).limit_denominator(10_000), Passes()
     with sparing_disk(docs.sparkSession):
         texts, _ = probes.write(_distinct_texts(docs, width, ratio))
-        sets = _shared_tokens(docs, _possibly_linked(texts, ratio), width, ratio)
-        twins = materialize(
-            sets.groupBy("twin_key").agg(
-                F.min("id").alias("id"),
-                F.sum("copies").alias("weight"),
-                *(F.any_value(name).alias(name) for name in ("size", "tokens")),
-            )
-        )
-        found = materialize(_join_tiles(twins, _visits(twins, ratio), ratio, tile_tokens))
-        linked = materialize(_with_components(texts.drop("tokens"), sets, twins, found, ratio))
+        sets = _shared_tokens(docs, texts, width, ratio)
+        shared = (F.any_value(name).alias(name) for name in ("size", "tokens", "homes"))
+        totals = F.min("id").alias("id"), F.min("first").alias("first"), F.sum("copies").alias("weight")
+        twins = materialize(sets.groupBy("twin_key").agg(*totals, *shared))
+        found = materialize(_join_tiles(twins, ratio, tile_tokens))
+        linked = materialize(_answers_of_texts(texts, sets, _answers_of_twins(twins, found, ratio)))
     probes.discard()
     return linked
 
 
 def _distinct_texts(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Each text once under a new `id`, with the `tokens` that step 2 counts."""
+    """Each text once under a new `id`, with its `first` document and the `tokens` that step 2 counts."""
     shingles = shingle_set(width, min(max(_PROOF_MARGIN * float(1 - threshold), 0.1), 1.0))
     rows = docs.select("doc_id", _digest(F.col("text")).alias("digest"), shingles.alias("set"))
     texts = rows.groupBy("digest").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("first_doc"), F.any_value("set").alias("set")
+        F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.any_value("set").alias("set")
     )
-    return texts.select(F.monotonically_increasing_id().alias("id"), "digest", "copies", "first_doc", "set.*")
+    first = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "digest").alias("first")
+    return texts.select(F.monotonically_increasing_id().alias("id"), first, "copies", "set.*")
 
 
 def _possibly_linked(texts: DataFrame, threshold: Fraction) -> DataFrame:
@@ -110,82 +107,70 @@ def _possibly_linked(texts: DataFrame, threshold: Fraction) -> DataFrame:
     unshared = sole_holders.groupBy("id").agg(F.count("*").alias("unshared"))
     size = F.col("size")
     could_link = (size > 0) & _reaches(size - F.zeroifnull("unshared"), size, threshold)
-    return texts.join(unshared, "id", "left").where(could_link).select("id", "digest", "copies")
+    return texts.join(unshared, "id", "left").where(could_link).select("id", "first.digest")
 
 
-def _shared_tokens(docs: DataFrame, chosen: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """The `chosen` texts that share enough with the others, each with those `tokens` from the rarest on."""
-    texts = docs.select(_digest(F.col("text")).alias("digest"), "text").join(lookup_table(chosen), "digest")
-    whole_sets, shared = Passes(), Passes()
-    shingled = texts.dropDuplicates(["id"]).select("id", "copies", shingle_set(width).alias("set"))
-    sets, _ = whole_sets.write(shingled.select("id", "copies", "set.*"))
+def _shared_tokens(docs: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """The texts that share enough, each with those `tokens` from the rarest on and the `homes` of its prefix."""
+    chosen, whole_sets, counted = lookup_table(_possibly_linked(texts, threshold)), Passes(), Passes()
+    contents = docs.select(_digest(F.col("text")).alias("digest"), "text").join(chosen, "digest").dropDuplicates(["id"])
+    sets, _ = whole_sets.write(contents.select("id", shingle_set(width)["tokens"].alias("tokens")))
     postings = sets.select("id", F.explode("tokens").alias("token"))
-    frequencies, _ = shared.write(postings.groupBy("token").count().where("count > 1"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    ordered = postings.join(frequencies, "token").groupBy("id").agg(rarest_first.alias("tokens"))
-    ordered = sets.drop("tokens").join(ordered, "id").where(_reaches(F.size("tokens"), F.col("size"), threshold))
-    twin_key = F.concat_ws(" ", F.xxhash64("size", "tokens"), F.xxhash64("tokens", "size"))
-    result, _ = whole_sets.write(ordered.withColumn("twin_key", twin_key))
-    shared.discard()
+    holders = postings.groupBy("token").agg(F.count("*").alias("sets"), F.min("id").alias("home"))
+    shared, _ = counted.write(holders.where("sets > 1"))
+
+    rarest_first = F.sort_array(F.collect_list(F.struct("sets", "token", "home"))).alias("shared")
+    ordered = texts.drop("tokens").join(postings.join(shared, "token").groupBy("id").agg(rarest_first), "id")
+    too_few = F.call_function("div", F.col("size") * threshold.numerator - 1, F.lit(threshold.denominator))
+    prefix, tokens = (F.size("shared") - too_few).cast("int"), F.col("shared.token")
+    twin_key = F.concat_ws(" ", F.xxhash64("size", tokens), F.xxhash64(tokens, "size"))
+    columns = {"tokens": tokens, "homes": F.slice("shared.home", 1, prefix), "twin_key": twin_key}
+    result, _ = whole_sets.write(ordered.where(prefix > 0).withColumns(columns).drop("shared"))
+    counted.discard()
     return result
 
 
-def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set's `id` with each of its homes, the places of the tokens that are `owned` there, and its `cost`."""
-    held = F.size("tokens")
-    least_overlap = F.call_function("div", F.col("size") * threshold.numerator - 1, F.lit(threshold.denominator)) + 1
-    prefix = F.posexplode(F.slice("tokens", 1, (held - least_overlap + 1).cast("int"))).alias("place", "token")
-    postings = sets.select("id", (held + _MEMBER_COST).alias("cost"), prefix)
-    homes = postings.groupBy("token").agg(F.min("id").alias("home"), F.count("*").alias("sets")).where("sets > 1")
-    visits = postings.join(materialize(homes.drop("sets")), "token").groupBy("id", "cost", "home")
-    return materialize(visits.agg(F.collect_list("place").alias("owned")))
-
-
-def _join_tiles(sets: DataFrame, visits: DataFrame, threshold: Fraction, tile_tokens: int) -> DataFrame:
+def _join_tiles(sets: DataFrame, threshold: Fraction, tile_tokens: int) -> DataFrame:
     """A crowded home is split by hash into parts, and every two parts and every part alone make one tile."""
-    crowded = visits.groupBy("home").agg(F.ceil(F.sum("cost") / tile_tokens).alias("parts")).where("parts > 1")
-    parts, own, other = F.coalesce("parts", F.lit(1)), F.col("own"), F.col("other")
-    tiled = visits.join(lookup_table(crowded), "home", "left").withColumn("own", F.pmod(F.xxhash64("id"), parts))
-    tiled = tiled.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-    tile, side = F.least(own, other) * parts + F.greatest(own, other), F.signum(own - other).cast("int")
-    members = tiled.select(
-        "id", "home", "owned", tile.alias("tile"), side.alias("side")
-    ).join(sets.drop("twin_key"), "id")
+    visits = sets.drop("twin_key", "first").withColumn("home", F.explode(F.array_distinct("homes")))
+    needed = F.ceil(F.sum(F.col("size") + _MEMBER_COST) / tile_tokens).alias("parts")
+    crowded = lookup_table(visits.groupBy("home").agg(needed).where("parts > 1"))
+    parts, other = F.coalesce("parts", F.lit(1)), F.col("other")
+    own = F.pmod(F.xxhash64("id"), parts)
+    members = visits.join(crowded, "home", "left").withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    place = {"tile": F.least(own, other) * parts + F.greatest(own, other), "side": F.signum(own - other).cast("int")}
 
-    def join(one_tile: pa.Table) -> pa.Table:
-        return join_tile(one_tile, threshold)
+    def join(tile: pa.Table) -> pa.Table:
+        return join_tile(tile, threshold)
 
-    return members.groupBy("home", "tile").applyInArrow(join, "id long, root long, links long")
+    return members.withColumns(place).groupBy("home", "tile").applyInArrow(join, "id long, root long, links long")
 
 
-def _with_components(
-    texts: DataFrame, sets: DataFrame, twins: DataFrame, found: DataFrame, threshold: Fraction
-) -> DataFrame:
-    """Hand the answers of the sets that stood for their twins back to all texts."""
-    components = connected_components(found.select("id", "root")).withColumnRenamed("node", "id")
-    answers = twins.join(
-        found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left"
-    ).join(components, "id", "left")
+def _answers_of_twins(twins: DataFrame, found: DataFrame, threshold: Fraction) -> DataFrame:
+    """Per `twin_key` with any link: its `group`, its outward `links`, and its `weight` if the twins link too."""
     twins_link = _reaches(F.size("tokens"), 2 * F.col("size") - F.size("tokens"), threshold)
-    answers = answers.where(twins_link | F.col("links").isNotNull()).select(
-        "twin_key",
-        F.coalesce("component", "id").alias("group"),
-        "links",
-        F.when(twins_link, F.col("weight")).alias("weight"),
-    )
-    others = F.zeroifnull("links") + F.zeroifnull(F.col("weight") - F.col("copies"))
-    answers = sets.select("id", "copies", "twin_key").join(answers, "twin_key").select(
-        "id", "group", others.alias("others")
+    facts = twins.select("id", "twin_key", "first", F.when(twins_link, F.col("weight")).alias("weight"))
+    for more in (found.drop("root"), connected_components(found.select("id", "root")).toDF("id", "group")):
+        facts = facts.unionByName(more, allowMissingColumns=True)
+    own = (F.max(name).alias(name) for name in ("twin_key", "first", "weight"))
+    answers = facts.groupBy("id").agg(
+        *own, F.sum("links").alias("links"), F.coalesce(F.max("group"), "id").alias("group")
     )
+    return materialize(answers.dropna("all", subset=["weight", "links"]).drop("id"))
+
 
-    n_links = F.when(F.col("size") > 0, F.col("copies") - 1 + F.zeroifnull("others")).otherwise(0)
-    grouped = texts.join(answers, "id", "left").withColumns({"group": F.coalesce("group", "id"), "n_links": n_links})
-    grouped = materialize(grouped.select("digest", "size", "first_doc", "group", "n_links"))
-    first = F.min(F.struct(F.isnull("first_doc"), "first_doc", "digest")).alias("first")
-    firsts = grouped.where("n_links > 0").groupBy("group").agg(first)
-    firsts = firsts.select(
-        "group", F.col("first.first_doc").alias("component_id"), F.col("first.digest").alias("first")
+def _answers_of_texts(texts: DataFrame, sets: DataFrame, answers: DataFrame) -> DataFrame:
+    firsts = answers.groupBy("group").agg(F.min("first").alias("first"))
+    firsts = lookup_table(
+        firsts.select("group", "first.doc_id", "first.digest").toDF("group", "lead_id", "lead_digest")
+    )
+    near = sets.select("id", "twin_key").join(answers.drop("first").join(firsts, "group"), "twin_key")
+    copies, digest = F.col("copies"), F.col("first.digest")
+    links = copies - 1 + F.zeroifnull(F.col("weight") - copies) + F.zeroifnull("links")
+    return texts.join(near, "id", "left").select(
+        digest,
+        "size",
+        F.when(F.col("size") > 0, links).otherwise(0).alias("n_links"),
+        F.coalesce("lead_id", "first.doc_id").alias("component_id"),
+        (F.coalesce("lead_digest", digest) == digest).alias("is_first"),
     )
-    is_first = F.col("digest") == F.col("first")
-    linked = grouped.join(lookup_table(firsts), "group", "left")
-    return linked.select("digest", "size", "n_links", "component_id", is_first.alias("is_first"))

@@ -21,8 +21,9 @@ def join_tile(members: pa.Table, threshold: Fraction) -> pa.Table:
     """For each member with links in this tile: its `id`, their total weight as `links`, and the `root` they lead to.
 
     A member has a `size`, a `weight`, and the `tokens` that it shares with any set, in the global order; its other
-    tokens count as coming before those. A pair belongs to the tile if its first common token is among the `owned`
-    ones and, for members with a `side` other than 0, if their sides differ. So every pair has exactly one tile.
+    tokens count as coming before those. `homes` has an entry for each token of its prefix. A pair belongs to the
+    tile if its first common token has the tile's `home` and, for members with a `side` other than 0, if their sides
+    differ. So every pair has exactly one tile.
     """
     members = members.sort_by([("size", "descending"), ("id", "ascending")])
     ids, weights = np.asarray(members["id"]), np.asarray(members["weight"])
@@ -42,7 +43,7 @@ class _Tile:
     def __init__(self, members: pa.Table, threshold: Fraction):
         self._least, self._whole = threshold.numerator, threshold.denominator
         self._sizes, self._sides = np.asarray(members["size"]), np.asarray(members["side"])
-        lists, owned = members["tokens"].combine_chunks(), members["owned"].combine_chunks()
+        lists, homes = members["tokens"].combine_chunks(), members["homes"].combine_chunks()
         self._bounds = bounds_of(np.asarray(lists.value_lengths()))
         self._tokens = np.asarray(lists.flatten().dictionary_encode().indices).astype(np.int64)
         holders = np.asarray(lists.value_parent_indices())
@@ -50,7 +51,7 @@ class _Tile:
         self._remaining = self._bounds[holders + 1] - np.arange(len(holders))
         self._in_prefix = self._remaining * self._whole >= self._sizes[holders] * self._least
         self._owned = np.zeros(len(holders), bool)
-        self._owned[self._bounds[np.asarray(owned.value_parent_indices())] + np.asarray(owned.flatten())] = True
+        self._owned[self._in_prefix] = np.asarray(homes.flatten()) == members["home"][0].as_py()
 
         self._holders = holders[np.argsort(self._tokens)]
         self._holder_bounds = bounds_of(np.bincount(self._tokens))
