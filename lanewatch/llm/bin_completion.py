@@ -27,9 +27,8 @@ def fewest_possible(sizes: Sequence[int], capacity: int) -> int:
     """A lower bound on the bins (Martello and Toth, 1990): room that no item can use is wasted in any packing."""
     counts, all_sizes = np.bincount(np.asarray(sizes, np.int64), minlength=capacity + 1), np.arange(capacity + 1)
     small = 2 * all_sizes < capacity
-    room_beside_large, small_items = np.cumsum(
-        (counts[::-1] * all_sizes)[small]
-    ), np.cumsum((counts * all_sizes)[small])
+    room_beside_large = np.cumsum((counts[::-1] * all_sizes)[small])
+    small_items = np.cumsum((counts * all_sizes)[small])
     return -(-(sum(sizes) + int((room_beside_large - small_items).max())) // capacity)
 
 

@@ -66,9 +66,8 @@ class _Example:
         headline = self.main_block(random.choice(["h1", "h1", "h2"]), 1, 14) if random.random() < 0.9 else ""
         paragraph = random.choice(["p", "p", "p", "div"])
         body = [self.main_block(paragraph, 60 if style == "plain" else 1, 150)]
-        for kind in random.choices(
-            ["text", "h2", "ul", "table", "blockquote"], [14, 2, 1, 1, 1], k=random.randint(0, 12)
-        ):
+        kinds = ["text"] * 14 + ["h2", "h2", "ul", "table", "blockquote"]
+        for kind in random.choices(kinds, k=random.randint(0, 12)):
             if kind == "ul":
                 body.append(f"<ul>{''.join(self.main_block('li', 1, 20, 0.3) for _ in range(3))}</ul>")
             elif kind == "table":

@@ -47,10 +47,8 @@ def assign_shards(rows: DataFrame, size: Column, shards: int, order_by: Sequence
 
 def write_shards(docs: DataFrame, path: str, shards: int) -> None:
     """Write the documents to new folders `path/shard=N`, each one Parquet file in the order of `slot`."""
-    sharded = assign_shards(docs, record_size(), shards)
-    sharded.repartitionById(
-        shards, "shard"
-    ).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    sharded = assign_shards(docs, record_size(), shards).repartitionById(shards, "shard")
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _prefix_sums(rows: DataFrame, size: Column, order_by: Sequence[str]) -> tuple[DataFrame, int]:

@@ -46,10 +46,8 @@ def remove_repeats(docs: DataFrame, window: int = 100, max_bucket: int = _MAX_BU
     if window < 2:
         raise ValueError("the window must be at least two bytes")
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    identity = F.coalesce(
-        F.col("doc_id").cast("long"), F.lit(_LAST_ID)
-    ).alias("id"), F.xxhash64(content).alias("digest")
-    texts = docs.select("doc_id", *identity, content.alias("bytes"))
+    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
+    texts = docs.select("doc_id", order.alias("id"), F.xxhash64(content).alias("digest"), content.alias("bytes"))
     with sparing_disk(docs.sparkSession):
         repeats = _repeated_suffixes(texts, window, max_bucket)
 

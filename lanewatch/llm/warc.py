@@ -30,9 +30,8 @@ def page_records(pages: DataFrame, captured_at: datetime | None = None, min_revi
     rows = pages.select("page_id", _safe_uri("url").alias("url"), payload.alias("payload"))
     rows = with_costly_column(rows, "digest", F.concat(F.lit("sha256:"), F.sha2("payload", 256)))
     first = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url"))).alias("first")
-    copies = rows.where(
-        F.octet_length("payload") >= min_revisit_bytes
-    ).groupBy("digest").agg(first, F.count("*").alias("n"))
+    large = rows.where(F.octet_length("payload") >= min_revisit_bytes)
+    copies = large.groupBy("digest").agg(first, F.count("*").alias("n"))
     originals = copies.where("n > 1").select("digest", "first.*").toDF("digest", "first_id", "first_url")
     rows = rows.join(lookup_table(originals), "digest", "left")
 
