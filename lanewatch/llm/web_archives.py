@@ -19,6 +19,8 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain, groupby, islice
 from operator import itemgetter
+from string import punctuation
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -26,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewatch.llm.steps import shuffle_partitions
 from lanewatch.llm.warc import parse_records
 from lanewatch.llm.zip_directory import DEFLATED, STORED, read_directory
 from lanewatch.plans.joins import lookup_table
@@ -50,9 +53,8 @@ def write_archives(records: DataFrame, path: str) -> None:
     A task writes under a hidden name and renames at the end, so a lost or repeated task leaves no half package.
     """
     folder = OwnedFolder(records.sparkSession, path)
-    records.mapInArrow(
-        partial(_write_package, folder=folder.uri()), "records long"
-    ).write.format("noop").mode("append").save()
+    counts = records.mapInArrow(partial(_write_package, folder=folder.uri()), "records long")
+    counts.write.format("noop").mode("append").save()
 
 
 def _write_package(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
@@ -91,7 +93,8 @@ def _index_line(row: dict, offset: int, length: int) -> str:
     host, rest = re.match(r"(?:\w+://)?(?:www\.)?([^/?#]*)([^#]*)", row["url"].lower()).groups()
     place = {"offset": offset, "length": length, "filename": _WARC_NAME}
     fields = {"url": row["url"], "mime": row["mime"], "status": 200, "digest": row["digest"]} | place
-    return f"{','.join(reversed(host.split('.')))}){rest or '/'} {re.sub('[^0-9]', '', row['date'])} {json.dumps(fields)}\n"
+    key, timestamp = f"{','.join(reversed(host.split('.')))}){rest or '/'}", re.sub("[^0-9]", "", row["date"])
+    return f"{key} {timestamp} {json.dumps(fields)}\n"
 
 
 def list_members(spark: SparkSession, path: str) -> DataFrame:
@@ -123,9 +126,8 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     if unindexed := contents.where("unindexed").first():
         raise ValueError(f"{unindexed.archive} has no index")
 
-    lines = members.where(is_index).repartition("archive", "name").mapInArrow(
-        _read_lines, "archive string, line string"
-    )
+    indexes = members.where(is_index).repartition(shuffle_partitions(spark), "archive", "name")
+    lines = indexes.mapInArrow(_read_lines, "archive string, line string")
     parts = F.split("line", " ", 3)
     fields = ", ".join(f"{name} string" for name in ("url", "mime", "digest", "offset", "length", "filename"))
     entries = lines.select(
@@ -164,7 +166,9 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_records(index: DataFrame) -> DataFrame:
     """Fetch the records that rows of `read_index` point to: `archive`, `position`, and what `parse_records` gives."""
     places = index.select("archive", "position", "length")
-    splits = places.repartition("archive", F.floor(F.col("position") / _SPLIT_BYTES))
+    # These rows are tiny beside what they point to. Without a number, Spark would merge them into a few tasks.
+    tasks = shuffle_partitions(index.sparkSession)
+    splits = places.repartition(tasks, "archive", F.floor(F.col("position") / _SPLIT_BYTES))
     ordered = splits.sortWithinPartitions("archive", "position")
     return parse_records(ordered.mapInArrow(_fetch, "archive string, position long, record binary"))
 
@@ -187,7 +191,7 @@ def _with_records(file: pa.NativeFile, rows: list[dict]) -> list[dict]:
 
 
 def _open(uri: str) -> pa.NativeFile:
-    files, path = FileSystem.from_uri(uri)
+    files, path = FileSystem.from_uri(quote(uri, safe=punctuation))
     return files.open_input_file(path)
 
 
