@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, replace
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -20,11 +21,12 @@ BLOCK = pa.struct(
         "article_hint": pa.int32(),  # 2 inside an element that calls itself an article, 1 in the main area, else 0
         "in_furniture": pa.bool_(),  # inside an element that calls itself a menu, an advert or the like
         "section_share": pa.float64(),  # the unlinked words of its section, against the page's largest section
+        "under_headline": pa.bool_(),  # the page's headline, or in the section whose prose follows that
     }
 )
 _BLOCK_TYPE = (
     "struct<text string, words int, link_density double, is_heading boolean, is_paragraph boolean, "
-    "article_hint int, in_furniture boolean, section_share double>"
+    "article_hint int, in_furniture boolean, section_share double, under_headline boolean>"
 )
 
 # Kinds of element, after the HTML standard.
@@ -54,6 +56,8 @@ _FURNITURE_NAMES = re.compile(
 _HEADER_NAMES = re.compile(r"\bhead(?:er)?\b")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Shorter blocks after a headline may be bylines and dates.
+_LEAD_WORDS = 10
 
 
 def text_blocks(column: str | Column = "html") -> Column:
@@ -79,29 +83,92 @@ class _Furniture:
     counts: bool = True
 
 
+@dataclass(slots=True, eq=False)
+class _Section:
+    """An element that groups blocks. Its `kind` is shared by like siblings, and empty for a `<div>` without a class."""
+
+    outer: "_Section | None" = None
+    kind: str = ""
+
+    def family(self) -> tuple:
+        return (self.outer, self.kind) if self.kind else (self,)
+
+
 @dataclass(slots=True)
 class _Context:
     """What text inherits from the elements around it."""
 
+    section: _Section
+    inner_section: _Section
     block_tag: str = "body"
-    section: int = 0
-    inner_section: int = 0
     hidden: bool = False
     in_link: bool = False
     article_hint: int = 0
     furniture: _Furniture | None = None
 
 
+class _Block(NamedTuple):
+    text: str
+    words: int
+    link_density: float
+    context: _Context
+
+    def in_furniture(self) -> bool:
+        return bool(self.context.furniture and self.context.furniture.counts)
+
+    def prose_words(self) -> float:
+        return 0 if self.in_furniture() else self.words * (1 - self.link_density)
+
+
+def _discount_wrappers(furniture: list[_Furniture], all_words: int) -> None:
+    """Inner elements come later in `furniture`. What a wrapper holds is also held by the element around it."""
+    for element in reversed(furniture):
+        element.counts = not (element.may_be_wrapper and element.holds_headline and 4 * element.words > all_words)
+        if element.outer and not element.counts:
+            element.outer.words += element.words
+            element.outer.holds_headline = True
+    for element in furniture:
+        element.counts |= bool(element.outer and element.outer.counts)
+
+
+def _places(blocks: list[_Block]) -> list[tuple[float, bool]]:
+    """Each block's `section_share` and `under_headline`."""
+    sizes, prose, sections = Counter(block.context.section for block in blocks), Counter(), []
+    headline, leads = None, {}
+    for number, block in enumerate(blocks):
+        own, is_paragraph = block.context.section, block.context.block_tag in _PARAGRAPHS
+        # A bare <div> around a single paragraph groups nothing.
+        sections.append(own.outer if own.outer and not own.kind and sizes[own] == 1 and is_paragraph else own)
+        prose[sections[-1]] += block.prose_words()
+        if block.context.block_tag == "h1" and not block.in_furniture():
+            headline = number
+        elif headline is not None and block.prose_words() >= _LEAD_WORDS:
+            # The name of a site is often a headline too, but no prose follows inside its section.
+            if sections[headline] in (sections[-1], sections[-1].outer):
+                leads[headline] = sections[-1]
+            headline = None
+
+    headline, lead = max(leads.items(), key=lambda entry: prose[entry[1]], default=(None, None))
+    if lead and sections[headline].family() != lead.family():
+        # Like sections that follow a headline, rather than hold it, are the parts of one article.
+        prose[lead] = sum(words for section, words in prose.items() if section.family() == lead.family())
+        sections = [lead if section.family() == lead.family() else section for section in sections]
+    largest = max([1, *prose.values()])
+    return [
+        (prose[section] / largest, section is lead or number == headline) for number, section in enumerate(sections)
+    ]
+
+
 class _Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__()
-        self._open: list[tuple[str, _Context]] = [("", _Context())]
+        whole = _Section()
+        self._open: list[tuple[str, _Context]] = [("", _Context(whole, whole))]
         self._depths: dict[str, list[int]] = {}
         self._furniture: list[_Furniture] = []
-        self._sections = 0
         self._lines: list[list[str]] = [[]]
         self._linked = 0
-        self._done: list[tuple[str, int, float, _Context]] = []
+        self._done: list[_Block] = []
         self.feed(html)
         # What the parser still holds and starts with "<" is markup that was cut off.
         if not re.match(r"<[!/?a-zA-Z]", self.rawdata):
@@ -109,27 +176,12 @@ class _Page(HTMLParser):
         self._end_block()
 
     def blocks(self) -> list[tuple]:
-        unlinked = Counter()
-        for _, words, link_density, context in self._done:
-            if context.furniture:
-                context.furniture.words += words
-        all_words = sum(words for _, words, _, _ in self._done)
-        # Inner elements come later. What a wrapper holds is also held by the element around it.
-        for element in reversed(self._furniture):
-            element.counts = not (element.may_be_wrapper and element.holds_headline and 4 * element.words > all_words)
-            if element.outer and not element.counts:
-                element.outer.words += element.words
-                element.outer.holds_headline = True
-        for element in self._furniture:
-            element.counts |= bool(element.outer and element.outer.counts)
+        _discount_wrappers(self._furniture, sum(block.words for block in self._done))
         rows = []
-        for text, words, link_density, context in self._done:
-            in_furniture = bool(context.furniture and context.furniture.counts)
-            unlinked[context.section] += 0 if in_furniture else words * (1 - link_density)
-            kinds = context.block_tag in _HEADINGS, context.block_tag in _PARAGRAPHS, context.article_hint, in_furniture
-            rows.append((text, words, link_density, *kinds, context.section))
-        largest = max([1, *unlinked.values()])
-        return [(*row, unlinked[section] / largest) for *row, section in rows]
+        for block, place in zip(self._done, _places(self._done), strict=True):
+            tag, hint = block.context.block_tag, block.context.article_hint
+            rows.append((*block[:3], tag in _HEADINGS, tag in _PARAGRAPHS, hint, block.in_furniture(), *place))
+        return rows
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br" and not self._open[-1][1].hidden:
@@ -181,8 +233,7 @@ class _Page(HTMLParser):
             return replace(outer, in_link=True) if tag == "a" and "href" in attributes else outer
         inner = replace(outer, block_tag=tag, section=outer.inner_section)
         if tag in _SECTIONS:
-            self._sections += 1
-            inner.inner_section = self._sections
+            inner.inner_section = _Section(inner.section, tag if tag == "section" else attributes.get("class") or "")
         labels = [] if tag in ("html", "body") else [attributes.get(name) or "" for name in ("class", "id", "role")]
         names = " ".join(_NAME_PARTS.findall(" ".join(labels))).lower()
         # The header of a page is furniture, while that of an article holds its headline.
@@ -199,5 +250,8 @@ class _Page(HTMLParser):
         lines = [words for line in self._lines if (words := "".join(line).split())]
         if lines:
             text, words = "\n".join(map(" ".join, lines)), sum(map(len, lines))
-            self._done.append((text, words, self._linked / (len(text) - words + 1), self._open[-1][1]))
+            context = self._open[-1][1]
+            self._done.append(_Block(text, words, self._linked / (len(text) - words + 1), context))
+            if context.furniture:
+                context.furniture.words += words
         self._lines, self._linked = [[]], 0

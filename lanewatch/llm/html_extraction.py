@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.llm.decision_tree import Tree, decide, grow_tree
-from lanewatch.llm.html_blocks import text_blocks
+from lanewatch.llm.html_blocks import BLOCK, text_blocks
 from lanewatch.llm.page_examples import example_pages
 from lanewatch.llm.spans import let
 from lanewatch.llm.texts import text_of
 
-_OWN_FACTS = ("words", "link_density", "section_share", "is_heading", "is_paragraph", "article_hint", "in_furniture")
+_OWN_FACTS = [name for name in BLOCK.names if name != "text"]
 _NEIGHBOUR_FACTS = ("words", "link_density", "section_share")
 _MINOR_SECTION = 0.1
 

@@ -64,8 +64,10 @@ class _Example:
     def article(self) -> str:
         random, style = self.random, self.random.choice(self.styles)
         headline = self.main_block(random.choice(["h1", "h1", "h2"]), 1, 14) if random.random() < 0.9 else ""
+        lead = self.main_block("p", 10, 60) if "<h1>" in headline and random.random() < 0.3 else ""
         paragraph = random.choice(["p", "p", "p", "div"])
-        body = [self.main_block(paragraph, 60 if style == "plain" else 1, 150)]
+        # An unmarked article has to stand out by its length.
+        body = [self.main_block(paragraph, 100 if style == "plain" else 1, 150)]
         kinds = ["text"] * 14 + ["h2", "h2", "ul", "table", "blockquote"]
         for kind in random.choices(kinds, k=random.randint(0, 12)):
             if kind == "ul":
@@ -87,7 +89,9 @@ class _Example:
             ]
         elif random.random() < 0.4:
             body = ["<div>", *body, "</div>"]
-        return self.marked(headline + "".join(body), "article", "post", style)
+        if lead and style == "plain":
+            return f"<div>{headline}{lead}</div><div>{''.join(body)}</div>"
+        return self.marked(headline + lead + "".join(body), "article", "post", style)
 
     def parts(self, place: int) -> list[str]:
         found = []

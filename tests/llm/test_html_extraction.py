@@ -34,6 +34,21 @@ CASES = {
         "<div>All rights reserved</div>",
         STORY_TEXT,
     ),
+    "a lead apart from the body": (
+        f'<div class="box">{MENU}</div><div class="box"><h1>Brief</h1><p>{ASIDE}</p></div>'
+        f'<div class="box"><p>{FIRST}</p></div><div class="box"><p>All rights reserved</p></div>',
+        f"Brief\n{ASIDE}\n{FIRST}",
+    ),
+    "an unmarked article in parts": (
+        f'<div>{MENU}</div><div><h1>T</h1><div class="x"><p>{ASIDE}</p></div>'
+        f'<div class="x"><p>{FIRST}<p>Yes.</div></div>'
+        "<div>All rights reserved</div>",
+        f"T\n{ASIDE}\n{FIRST}\nYes.",
+    ),
+    "each paragraph wrapped": (
+        f"<div>{MENU}</div><div><div><p>{FIRST}</p></div><div><p>{ASIDE}</p></div></div><div><p>Imprint</p></div>",
+        f"{FIRST}\n{ASIDE}",
+    ),
     "table layout": (f"<table><tr><td>{MENU}<td>{STORY}<tr><td>All rights reserved</table>", STORY_TEXT),
     "wrappers named like furniture": (
         f'<form><div class="has-sidebar">{STORY}<nav>{MENU}</nav></div></form>', STORY_TEXT
