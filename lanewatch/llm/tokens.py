@@ -24,7 +24,7 @@ ID_TYPE = np.dtype("<u4")
 _LETTERS = ascii_letters + "".join(letter for letter in map(chr, range(0xC0, 0x100)) if letter.isalpha())
 _SIGNS = ".,;:!?#$%&*)"
 _PLAIN_WORD = f"^[{_LETTERS}]+[{_SIGNS}]*$"
-_PROBE = f"Probe  it's 42,\nÉté{_SIGNS}\t(x)\x0b\x0c\r\n\u0301a " + " ".join(f"woRD{sign}" for sign in _SIGNS)
+_PROBE = f"Probe  it's 42,\n{_LETTERS}{_SIGNS}\t(x)\x0b\x0c\r\n\u0301a " + " ".join(f"woRD{sign}" for sign in _SIGNS)
 _WORDS_PER_CALL = 256
 
 
@@ -89,17 +89,20 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For each slice of the texts, their ids end to end and the bounds of those."""
-        if self._by_word:
-            words = pc.ascii_split_whitespace(texts)
-            starts, units = np.asarray(words.offsets), words.values.dictionary_encode()
-            encoded = self._words(units.dictionary)
-        else:
-            starts, units = np.arange(len(texts) + 1), texts.dictionary_encode()
-            encoded = self._one_by_one(units.dictionary)
-        for part in slices(texts):
-            own = starts[part.start : part.stop + 1]
-            data, bounds = bytes_of(encoded.take(units.indices[own[0] : own[-1]]))
-            yield part, data.view(ID_TYPE), bounds[own - own[0]] // ID_TYPE.itemsize
+        parts = list(slices(texts))
+        starts, chunks = zip(*(self._units(texts[part]) for part in parts), strict=True)
+        chunks = pa.chunked_array(chunks).unify_dictionaries().chunks
+        encoded = (self._words if self._by_word else self._one_by_one)(chunks[0].dictionary)
+        for part, own_starts, units in zip(parts, starts, chunks, strict=True):
+            data, bounds = bytes_of(encoded.take(units.indices))
+            yield part, data.view(ID_TYPE), bounds[own_starts] // ID_TYPE.itemsize
+
+    def _units(self, texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+        """Where the words, or whatever else is encoded as one, of each text begin, and all those units."""
+        if not self._by_word:
+            return np.arange(len(texts) + 1), texts.dictionary_encode()
+        words = pc.ascii_split_whitespace(texts)
+        return np.asarray(words.offsets), words.values.dictionary_encode()
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -110,7 +113,7 @@ class _Encoder:
     def _words(self, words: pa.Array) -> pa.Array:
         """Plain words share the work on their letters, whatever their case and their signs."""
         is_plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD))
-        plain = pc.ascii_lower(words.filter(is_plain))
+        plain = pc.utf8_lower(words.filter(is_plain))
         letters, signs = self._together(pc.ascii_rtrim(plain, _SIGNS)), self._together(pc.utf8_ltrim(plain, _LETTERS))
         both_kinds = [self._one_by_one(words.filter(~is_plain)), pc.binary_join_element_wise(letters, signs, b"")]
         return pa.concat_arrays(both_kinds).take(np.argsort(np.argsort(is_plain, kind="stable")))
@@ -120,7 +123,10 @@ class _Encoder:
         coded = runs.dictionary_encode()
         spellings, is_filled = np.asarray(coded.dictionary), np.asarray(pc.binary_length(coded.dictionary)) > 0
         calls = (" ".join(spellings[at : at + _WORDS_PER_CALL]) for at in range(0, len(spellings), _WORDS_PER_CALL))
+        # These are normalised already, and doing it again would take two fifths of the time.
+        normalizer, self._tokenizer.normalizer = self._tokenizer.normalizer, None
         ids = np.fromiter(chain.from_iterable(map(self._ids, calls)), ID_TYPE)
+        self._tokenizer.normalizer = normalizer
         ends = np.flatnonzero(np.r_[True, np.isin(ids, self._word_ends)])
         if len(ends) != is_filled.sum() + 1:
             return self._one_by_one(runs)
