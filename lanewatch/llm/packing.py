@@ -18,7 +18,7 @@ from lanewatch.plans.scratch import materialize_and_measure
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = 4096, batch_pieces: int = 8192, steps_per_piece: int = 100
+    pieces: DataFrame, capacity: int = 4096, batch_pieces: int = 32_768, steps_per_piece: int = 100
 ) -> DataFrame:
     """Add each piece's `sequence_id` and its `offset` there, so that sequences are gapless and within `capacity`.
 
