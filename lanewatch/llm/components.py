@@ -5,11 +5,12 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewatch.llm.steps import in_few_files
 from lanewatch.plans.scratch import Passes
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """From a table of pairs of ids to each `node` with the smallest id in its `component`.
+def connected_components(edges: DataFrame, about: int = 0) -> DataFrame:
+    """From a table of `about` so many pairs of ids to each `node` with the smallest id in its `component`.
 
     That smallest node itself has no row. Each step hangs edges onto smaller nodes without adding any, and a
     logarithmic number of steps leaves only stars. A node's edges are never gathered: they are aggregated, and
@@ -24,13 +25,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         extremes = F.least(F.min(other), node).alias("least"), F.max(other).alias("greatest")
         # In a finished star, every node but the centre has just one neighbour.
         unfinished = F.count_if((least < node) & (least < F.col("greatest")))
-        around, counts = node_passes.write(downward.union(upward).groupBy("node").agg(*extremes), nodes=unfinished)
+        around = downward.union(upward).groupBy("node").agg(*extremes)
+        around, counts = node_passes.write(in_few_files(around, about), nodes=unfinished)
         if not counts["nodes"]:
             break
         if large_star:
             moved = upward.join(around, "node").select(other, least)
         else:
             moved = downward.join(around, "node").select(F.explode(F.array(node, other)), least)
-        downward, _ = edge_passes.write(moved.toDF("node", "other").where(node != other).distinct())
+        moved = moved.toDF("node", "other").where(node != other).distinct()
+        downward, _ = edge_passes.write(in_few_files(moved, about))
     edge_passes.discard()
     return around.where(least < node).select("node", least.alias("component"))

@@ -14,6 +14,7 @@ Each step makes the problem smaller without losing a link:
 """
 
 from fractions import Fraction
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,9 +23,10 @@ from pyspark.sql import functions as F
 from lanewatch.llm.components import connected_components
 from lanewatch.llm.set_skipping import join_tile
 from lanewatch.llm.shingles import shingle_set
-from lanewatch.llm.steps import sparing_disk
+from lanewatch.llm.steps import in_few_files, sparing_disk
 from lanewatch.llm.texts import text_of
-from lanewatch.plans.joins import lookup_table
+from lanewatch.plans.fanout import cached
+from lanewatch.plans.joins import join_groups, lookup_table
 from lanewatch.plans.scratch import Passes, materialize
 
 # The part of the hash space that step 2 counts, as a multiple of the share of its shingles that a set may lack.
@@ -77,16 +79,24 @@ def _link_texts(docs: DataFrame, width: int, threshold: float, tile_tokens: int)
     """For each distinct text: `digest`, `size`, `n_links`, `component_id` and whether it `is_first` there."""
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and the width at least 1")
-    ratio, probes = Fraction(threshold).limit_denominator(10_000), Passes()
+    ratio, probes, large = Fraction(threshold).limit_denominator(10_000), Passes(), Passes()
     with sparing_disk(docs.sparkSession):
-        texts, _ = probes.write(_distinct_texts(docs, width, ratio))
-        sets = _shared_tokens(docs, texts, width, ratio)
-        shared = (F.any_value(name).alias(name) for name in ("size", "tokens", "homes"))
-        totals = F.min("id").alias("id"), F.min("first").alias("first"), F.sum("copies").alias("weight")
-        twins = materialize(sets.groupBy("twin_key").agg(*totals, *shared))
-        found = materialize(_join_tiles(twins, ratio, tile_tokens))
-        linked = materialize(_answers_of_texts(texts, sets, _answers_of_twins(twins, found, ratio)))
-    probes.discard()
+        texts, counts = probes.write(_distinct_texts(docs, width, ratio), texts=F.count("*"))
+        narrow = partial(in_few_files, about=counts["texts"])
+        whole_sets, _ = large.write(_whole_sets(docs, lookup_table(narrow(_possibly_linked(texts, ratio))), width))
+        postings, counted = whole_sets.select("id", F.explode("tokens").alias("token")), Passes()
+        shared, _ = counted.write(_shared_tokens(postings))
+        with cached(_reduced_sets(texts, postings.join(shared, "token"), ratio)) as sets:
+            members = materialize(narrow(sets.select("id", "twin_key")))
+            twins, _ = large.write(_one_of_twins(sets))
+        counted.discard()
+
+        found = materialize(narrow(_join_tiles(twins, ratio, tile_tokens)))
+        components = connected_components(found.select("id", "root"), counts["texts"])
+        answers, _ = large.write(narrow(_answers_of_twins(twins, found, components, ratio)))
+        leads = lookup_table(narrow(_leads_of_groups(answers)))
+        near = members.join(answers.drop("first").join(leads, "group"), "twin_key")
+        linked, _ = probes.write(narrow(_answers_of_texts(texts, near)))
     return linked
 
 
@@ -107,27 +117,37 @@ def _possibly_linked(texts: DataFrame, threshold: Fraction) -> DataFrame:
     unshared = sole_holders.groupBy("id").agg(F.count("*").alias("unshared"))
     size = F.col("size")
     could_link = (size > 0) & _reaches(size - F.zeroifnull("unshared"), size, threshold)
-    return texts.join(unshared, "id", "left").where(could_link).select("id", "first.digest")
+    return texts.join(unshared, "id", "left").where(could_link).select("id", "first.doc_id", "first.digest")
 
 
-def _shared_tokens(docs: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def _whole_sets(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
+    """All `tokens` of the `chosen` texts, from their first documents. A repeated row gives its set again."""
+    rows = docs.select("doc_id", _digest(F.col("text")).alias("digest"), "text")
+    firsts = join_groups(rows, chosen, ["doc_id", "digest"], "inner")
+    return firsts.select("id", shingle_set(width)["tokens"].alias("tokens"))
+
+
+def _shared_tokens(postings: DataFrame) -> DataFrame:
+    """The tokens of more than one set, each with its `frequency` and its `home`."""
+    holders = F.count("*").alias("frequency"), F.min("id").alias("home"), F.max("id").alias("last")
+    return postings.groupBy("token").agg(*holders).where("home < last").drop("last")
+
+
+def _reduced_sets(texts: DataFrame, shared_postings: DataFrame, threshold: Fraction) -> DataFrame:
     """The texts that share enough, each with those `tokens` from the rarest on and the `homes` of its prefix."""
-    chosen, whole_sets, counted = lookup_table(_possibly_linked(texts, threshold)), Passes(), Passes()
-    contents = docs.select(_digest(F.col("text")).alias("digest"), "text").join(chosen, "digest").dropDuplicates(["id"])
-    sets, _ = whole_sets.write(contents.select("id", shingle_set(width)["tokens"].alias("tokens")))
-    postings = sets.select("id", F.explode("tokens").alias("token"))
-    holders = postings.groupBy("token").agg(F.count("*").alias("sets"), F.min("id").alias("home"))
-    shared, _ = counted.write(holders.where("sets > 1"))
-
-    rarest_first = F.sort_array(F.collect_list(F.struct("sets", "token", "home"))).alias("shared")
-    ordered = texts.drop("tokens").join(postings.join(shared, "token").groupBy("id").agg(rarest_first), "id")
+    rarest_first = F.sort_array(F.collect_set(F.struct("frequency", "token", "home"))).alias("shared")
+    ordered = texts.drop("tokens").join(shared_postings.groupBy("id").agg(rarest_first), "id")
     too_few = F.call_function("div", F.col("size") * threshold.numerator - 1, F.lit(threshold.denominator))
     prefix, tokens = (F.size("shared") - too_few).cast("int"), F.col("shared.token")
     twin_key = F.concat_ws(" ", F.xxhash64("size", tokens), F.xxhash64(tokens, "size"))
     columns = {"tokens": tokens, "homes": F.slice("shared.home", 1, prefix), "twin_key": twin_key}
-    result, _ = whole_sets.write(ordered.where(prefix > 0).withColumns(columns).drop("shared"))
-    counted.discard()
-    return result
+    return ordered.where(prefix > 0).withColumns(columns).drop("shared")
+
+
+def _one_of_twins(sets: DataFrame) -> DataFrame:
+    totals = F.min("id").alias("id"), F.min("first").alias("first"), F.sum("copies").alias("weight")
+    common = (F.any_value(name).alias(name) for name in ("size", "tokens", "homes"))
+    return sets.groupBy("twin_key").agg(*totals, *common)
 
 
 def _join_tiles(sets: DataFrame, threshold: Fraction, tile_tokens: int) -> DataFrame:
@@ -146,25 +166,26 @@ def _join_tiles(sets: DataFrame, threshold: Fraction, tile_tokens: int) -> DataF
     return members.withColumns(place).groupBy("home", "tile").applyInArrow(join, "id long, root long, links long")
 
 
-def _answers_of_twins(twins: DataFrame, found: DataFrame, threshold: Fraction) -> DataFrame:
+def _answers_of_twins(twins: DataFrame, found: DataFrame, components: DataFrame, threshold: Fraction) -> DataFrame:
     """Per `twin_key` with any link: its `group`, its outward `links`, and its `weight` if the twins link too."""
     twins_link = _reaches(F.size("tokens"), 2 * F.col("size") - F.size("tokens"), threshold)
     facts = twins.select("id", "twin_key", "first", F.when(twins_link, F.col("weight")).alias("weight"))
-    for more in (found.drop("root"), connected_components(found.select("id", "root")).toDF("id", "group")):
+    for more in (found.drop("root"), components.toDF("id", "group")):
         facts = facts.unionByName(more, allowMissingColumns=True)
     own = (F.max(name).alias(name) for name in ("twin_key", "first", "weight"))
     answers = facts.groupBy("id").agg(
         *own, F.sum("links").alias("links"), F.coalesce(F.max("group"), "id").alias("group")
     )
-    return materialize(answers.dropna("all", subset=["weight", "links"]).drop("id"))
+    return answers.dropna("all", subset=["weight", "links"]).drop("id")
 
 
-def _answers_of_texts(texts: DataFrame, sets: DataFrame, answers: DataFrame) -> DataFrame:
+def _leads_of_groups(answers: DataFrame) -> DataFrame:
     firsts = answers.groupBy("group").agg(F.min("first").alias("first"))
-    firsts = lookup_table(
-        firsts.select("group", "first.doc_id", "first.digest").toDF("group", "lead_id", "lead_digest")
-    )
-    near = sets.select("id", "twin_key").join(answers.drop("first").join(firsts, "group"), "twin_key")
+    return firsts.select("group", "first.doc_id", "first.digest").toDF("group", "lead_id", "lead_digest")
+
+
+def _answers_of_texts(texts: DataFrame, near: DataFrame) -> DataFrame:
+    """A text links to its own copies, to those of its twins if they link, and to all that its twins link to."""
     copies, digest = F.col("copies"), F.col("first.digest")
     links = copies - 1 + F.zeroifnull(F.col("weight") - copies) + F.zeroifnull("links")
     return texts.join(near, "id", "left").select(

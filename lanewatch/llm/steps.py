@@ -2,7 +2,7 @@
 
 from contextlib import AbstractContextManager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lanewatch.session import unless_set
 
@@ -11,6 +11,7 @@ _SPARING_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+_ROWS_PER_FILE = 1_000_000
 
 
 def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
@@ -18,5 +19,10 @@ def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
     return unless_set(spark, _SPARING_DISK)
 
 
+def in_few_files(rows: DataFrame, about: int) -> DataFrame:
+    """Gather `about` so many narrow rows for writing. Out of a wide shuffle they would make a tiny file per task."""
+    return rows.repartition(about // _ROWS_PER_FILE + 2)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
