@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.llm.spans import gaps, let, span
-from lanewatch.llm.steps import shuffle_partitions, sparing_disk
+from lanewatch.llm.steps import in_few_files, shuffle_partitions, sparing_disk
 from lanewatch.llm.suffix_sort import cut_runs, first_occurrences
 from lanewatch.plans.columns import with_costly_column
 from lanewatch.plans.joins import lookup_table
-from lanewatch.plans.scratch import Passes, materialize
+from lanewatch.plans.scratch import Passes
 
 _DOCUMENT = ["id", "digest"]
 _PLACE = [*_DOCUMENT, "start"]
@@ -89,11 +89,12 @@ def _repeated_suffixes(texts: DataFrame, window: int, max_bucket: int) -> DataFr
     """For the documents that have any, the spans of suffixes whose window is `repeated`."""
     passes = Passes()
     suffixes = F.sum(F.col("end") - F.col("start"))
-    unsettled, measured = passes.write(_unsettled_stretches(texts, window), suffixes=suffixes)
-    half_share = (measured["suffixes"] or 0) // (2 * shuffle_partitions(texts.sparkSession))
+    unsettled, measured = passes.write(_unsettled_stretches(texts, window), rows=F.count("*"), suffixes=suffixes)
+    total = measured["suffixes"] or 0
+    half_share = total // (2 * shuffle_partitions(texts.sparkSession))
     limit = min(max(half_share, _MIN_BUCKET_LIMIT), max_bucket)
     buckets = _runs(unsettled, window).groupBy("anchor").agg(suffixes.alias("suffixes"))
-    crowded = lookup_table(buckets.where(F.col("suffixes") > limit).select("anchor"))
+    crowded = lookup_table(in_few_files(buckets.where(F.col("suffixes") > limit).select("anchor"), total // limit))
 
     runs = _runs(unsettled, window, with_bytes=True)
     ordered = runs.join(crowded, "anchor", "anti").repartition("anchor").sortWithinPartitions("anchor", *_PLACE)
@@ -104,9 +105,7 @@ def _repeated_suffixes(texts: DataFrame, window: int, max_bucket: int) -> DataFr
     both = _by_document(unsettled, "unsettled").join(_by_document(firsts, "firsts"), _DOCUMENT, "left")
     end = F.element_at("unsettled", -1)["end"]
     repeated = gaps(F.sort_array(F.concat(gaps(F.col("unsettled"), end), _or_empty("firsts"))), end)
-    repeats = materialize(both.select(*_DOCUMENT, repeated.alias("repeated")))
-    passes.discard()
-    return repeats
+    return passes.write(in_few_files(both.select(*_DOCUMENT, repeated.alias("repeated")), measured["rows"]))[0]
 
 
 def _unsettled_stretches(texts: DataFrame, window: int) -> DataFrame:
