@@ -48,7 +48,7 @@ class SerialTable:
 
     @temporary_scratch()
     def append(self, rows: DataFrame, commit: int) -> None:
-        """Add `rows` in the order of their `seq`, with ids that count on from the highest."""
+        """Add `rows` in the order of their `seq`, with ids that count on from the highest. Fails if they run out."""
         (after,) = (self._commits / f"commit={commit}").numbers("after") or [self._highest_id()]
         (self._commits / f"commit={commit}/after={after}").create()
         ranked = ordered_scan(rows.withColumn("_log", F.lit(0)), ["_log"], ["seq"], _rank=running_count())

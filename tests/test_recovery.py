@@ -25,7 +25,7 @@ from lanewatch.streaming.replay import Replay
 from lanewatch.streaming.runner import DRAIN, run_until
 from lanewatch.streaming.running_rates import start_burst_signals, start_delay_stats
 from tests import by_hand
-from tests.builders import NOW, message, read_rows, scan, shipment_frame, table
+from tests.builders import NOW, at, message, read_rows, scan, shipment_frame, table
 from tests.by_hand import pick
 from tests.compare import assert_same_rows, records, values
 from tests.conftest import each_query
