@@ -38,7 +38,10 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: how many of each known shape, a digest of those, and all spans as `kind:start:end`."""
+    """Each document's secrets: how many of each known shape, a digest of those, and all spans as `kind:start:end`.
+
+    A span is a whole match, so that of an assignment runs from its keyword to the end of its value.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -46,7 +49,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])), ",")
 
-    return scan_secrets(read_corpus_table(spark, data_dir)).select(
+    return scan_secrets(read_corpus_table(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KNOWN_SHAPES),
         F.sha2(listed(of_kinds(*KNOWN_SHAPES)), 256).alias("base_sha256"),

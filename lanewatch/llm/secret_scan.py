@@ -47,7 +47,7 @@ _TEXT_EFFECT = 1.0
 _STEPS_PER_SIGMA, _MAX_STEPS = 20, 200
 
 
-def _matches(text: Column, shape: Shape) -> Column:
+def _matches(text: Column, shape: Shape, whole_matches: bool = False) -> Column:
     """An array with the `start`, `end` and `value` of each secret of one shape, counted in code points."""
 
     def located(end: Column, value: Column) -> Column:
@@ -58,10 +58,12 @@ def _matches(text: Column, shape: Shape) -> Column:
         steps = F.zip_with(between, whole, lambda skipped, match: F.length(skipped) + F.length(match))
         values = F.regexp_extract_all(text, F.lit(shape.pattern), shape.group) if shape.group else whole
         found = F.zip_with(let(steps, lambda lengths: running(lengths, add)), values, located)
+        if whole_matches and shape.group:
+            found = F.zip_with(found, whole, lambda it, match: it.withField("start", it["end"] - F.length(match)))
         return F.when(F.size(whole) > 0, found).otherwise(F.array())
 
     matches = let(F.regexp_extract_all(text, F.lit(shape.pattern), 0), locate)
-    return F.filter(matches, lambda match: match["end"] - match["start"] >= shape.min_length)
+    return F.filter(matches, lambda match: F.length(match["value"]) >= shape.min_length)
 
 
 def _stratum(tests: Column) -> Column:
@@ -92,7 +94,7 @@ def evidence_needed(docs: DataFrame, false_discovery_rate: float = 0.05) -> dict
     return dict(significant.groupBy("stratum").agg(F.min("evidence")).collect())
 
 
-def secret_spans(text: Column, needed: Mapping[str, int]) -> Column:
+def secret_spans(text: Column, needed: Mapping[str, int], whole_matches: bool = False) -> Column:
     """An array with the `kind`, `start` and `end` of each secret, by start and then in the order of `KINDS`."""
     limits = F.create_map(*(F.lit(part) for entry in needed.items() for part in entry)).cast("map<string, long>")
 
@@ -110,21 +112,22 @@ def secret_spans(text: Column, needed: Mapping[str, int]) -> Column:
         return F.struct(kind.alias("kind"), it["start"].alias("start"), it["end"].alias("end"))
 
     def spans_of(own: Column) -> Column:
-        known = (_matches(own, shape) for shape in KNOWN_SHAPES.values())
+        known = (_matches(own, shape, whole_matches) for shape in KNOWN_SHAPES.values())
         by_kind = enumerate([*known, F.filter(_matches(own, _CANDIDATE), is_discovery)])
         return F.transform(F.sort_array(F.concat(*(numbered(*kind) for kind in by_kind))), named)
 
     return let(text, spans_of)
 
 
-def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
+def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, whole_matches: bool = False) -> DataFrame:
     """Add to each row the `secret_spans` of its whole `text` as `secrets`, in code points with exclusive ends.
 
     Spans of different kinds may overlap. A null or empty text has none. Every row is kept as it is, whatever
     its id, and a repeated row's candidates count each time. An existing column `secrets` is replaced. An empty
-    table gives no rows.
+    table gives no rows. An assignment's span is its value, or with `whole_matches` begins at its keyword.
     """
-    return docs.withColumn("secrets", secret_spans(text_of(), evidence_needed(docs, false_discovery_rate)))
+    needed = evidence_needed(docs, false_discovery_rate)
+    return docs.withColumn("secrets", secret_spans(text_of(), needed, whole_matches))
 
 
 def redact_secrets(docs: DataFrame, marker: str = "[REDACTED]", false_discovery_rate: float = 0.05) -> DataFrame:

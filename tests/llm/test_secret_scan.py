@@ -34,9 +34,9 @@ NOT_SECRETS = [
 ]
 
 
-def known_by_hand(text: str | None) -> list[tuple[str, int, int]]:
+def known_by_hand(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, least) in PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -81,6 +81,20 @@ def test_known_shapes_are_found_at_their_code_points(spark):
     assert next(spans_of(row) for row in result if row["doc_id"] == 300)[:2] == [("assign", 11, 35), ("hex", 11, 35)]
 
 
+def test_the_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    cases = {
+        f"😀 token = '{'a' * 24}'": "assign:2:35,hex:11:35",
+        f"Api_Key:AKIA{'Z' * 16}": "assign:0:28,access:8:28",
+        "password=short passwd=hunter2": "assign:15:29",
+        None: "",
+    }
+    table(spark, enumerate(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert values(queries.secret_scan(spark, str(tmp_path)), "doc_id", "n_assign", "spans", "base_sha256") == [
+        (doc_id, spans.count("assign"), spans, hashlib.sha256(spans.encode()).hexdigest())
+        for doc_id, spans in enumerate(cases.values())
+    ]
+
+
 def test_the_battery_is_calibrated_on_random_strings(spark):
     tokens = table(spark, enumerate(keys("hex", 40, 1500) + keys("base62", 32, 1500)))
     tests = tokens.select(F.inline(F.array(run_battery(F.col("text"))))).toArrow()
@@ -130,7 +144,7 @@ def test_the_sample_is_scanned_without_python_or_a_shuffle(spark, sample_dir):
     texts, rows = dict(sample_rows(sample_dir, "documents", "doc_id", "text")), records(result)
     assert len(rows) == len(texts) and any(row["spans"] for row in rows)
     for row in rows:
-        known = known_by_hand(texts[row["doc_id"]])
+        known = known_by_hand(texts[row["doc_id"]], whole_matches=True)
         listed = [":".join(map(str, span)) for span in known]
         assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [row[f"n_{kind}"] for kind in PATTERNS] == [sum(span[0] == kind for span in known) for kind in PATTERNS]
