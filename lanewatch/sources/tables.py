@@ -160,9 +160,17 @@ class AppendTable(_Table):
 class SnapshotTable(_Table):
     """A table that is replaced as a whole. Its content is the `version=N` folder with the highest N."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, day_of: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        day_of: str | None = None,
+        versions_kept: int | None = None,
+    ):
         super().__init__(spark, path, schema, day_of)
         self._written: deque[OwnedFolder] = deque()
+        self._versions_kept = versions_kept or _VERSIONS_KEPT
 
     def version(self, before: int | None = None) -> int:
         """The latest version, or the latest below `before`; -1 if there is none."""
@@ -178,7 +186,7 @@ class SnapshotTable(_Table):
         staged = self._stage(rows, rebalance=self._day_of is not None)
         staged.publish(self.folder / f"{VERSION}={version}")
         self._written.append(staged)
-        if len(self._written) > _VERSIONS_KEPT:
+        if len(self._written) > self._versions_kept:
             self._written.popleft().remove()
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -1,26 +1,42 @@
 """Join the shipment and GPS streams: where was the shipment just before each of its events?"""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, TimestampType
 
 from lanewatch.functions.labels import filled
-from lanewatch.functions.times import slot_number
+from lanewatch.functions.times import micros, slot_number
 from lanewatch.operators.frames import ingest_gps, shipment_events
+from lanewatch.plans.fanout import run_together
+from lanewatch.plans.joins import lookup_table
+from lanewatch.plans.scratch import materialize, temporary_scratch
 from lanewatch.schemas import record
-from lanewatch.sources.folders import Folder
-from lanewatch.sources.tables import AppendTable
+from lanewatch.sources.tables import AppendTable, StateTable
 from lanewatch.streaming.resends import MAX_LATENESS
 from lanewatch.streaming.runner import COMMIT_INTERVAL, persist_stream
-from lanewatch.streaming.state import on_broker_clock
+from lanewatch.streaming.state import on_broker_clock, partition_lag_micros
 
 LOOKBACK = timedelta(minutes=30)
 # The tasks among which the events of one shipment and half hour are shared. Each holds a copy of its points.
 SALTS = 4
+# A shipment with no more events and points at hand than this makes too few pairs to be worth the copies.
+_CROWDED_RECORDS = 1000
 
+_RECORD = record(
+    is_event=BooleanType(),
+    seq=LongType(),
+    shipment_id=StringType(),
+    event_ts=TimestampType(),
+    broker_ts=TimestampType(),
+    hub_id=StringType(),
+    status=StringType(),
+    lat=DoubleType(),
+    lon=DoubleType(),
+)
 _PAIR = record(
     event_seq=LongType(),
     gps_seq=LongType(),
@@ -44,7 +60,7 @@ def positions_before_events(
     points: DataFrame,
     lookback: timedelta = LOOKBACK,
     max_lateness: timedelta = MAX_LATENESS,
-    salts: int = SALTS,
+    salts: int | Column = SALTS,
 ) -> DataFrame:
     """Pair each event with its shipment's points from the `lookback` before it, whichever arrives first.
 
@@ -52,6 +68,7 @@ def positions_before_events(
     and an event is compared with the points of two slots instead of the whole track. Records that are
     more than `max_lateness` late are dropped, which lets both sides' state expire. Within a slot, events are
     dealt by hash over `salts` keys and each point is copied to all of those, so a pair still meets exactly once.
+    As a column, `salts` must have one value per shipment, the same on both sides.
     """
     event_side = on_broker_clock(events.where(filled("shipment_id")), "event_ts", max_lateness).select(
         F.col("seq").alias("event_seq"),
@@ -62,6 +79,10 @@ def positions_before_events(
         slot_number("event_ts", lookback).alias("slot"),
         F.pmod(F.hash("seq"), F.lit(salts)).alias("salt"),
     )
+    if not events.isStreaming:
+        # Adaptive execution goes by the size of the input, and would merge the salts into one task again.
+        tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        event_side = event_side.repartition(tasks, "shipment_id", "slot", "salt")
     own_slot = slot_number("event_ts", lookback)
     point_side = on_broker_clock(points.where(filled("shipment_id")), "event_ts", max_lateness).select(
         F.col("seq").alias("gps_seq"),
@@ -70,8 +91,8 @@ def positions_before_events(
         "lat",
         "lon",
         F.explode(F.array(own_slot, own_slot + 1)).alias("serves_slot"),
+        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("serves_salt"),
     )
-    point_side = point_side.withColumn("serves_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     same_key = F.expr("shipment_id = tracked_id AND slot = serves_slot AND salt = serves_salt")
     just_before = (F.col("gps_ts") <= F.col("event_ts")) & (F.col("event_ts") <= F.col("gps_ts") + F.lit(lookback))
     return event_side.join(point_side, same_key & just_before).select(*_PAIR.names)
@@ -85,9 +106,56 @@ def start_position_join(
     every: timedelta | None = COMMIT_INTERVAL,
     salts: int = SALTS,
 ) -> StreamingQuery:
-    """Append the `positions_before_events` of the two framed streams. A checkpoint keeps its first `salts`."""
-    chosen = Folder(shipment_messages.sparkSession, checkpoint)
-    (salts,) = chosen.numbers("salts") or [salts]
-    (chosen / f"salts={salts}").create()
-    pairs = positions_before_events(shipment_events(shipment_messages), ingest_gps(gps_messages), salts=salts)
-    return persist_stream(pairs, positions_table(pairs.sparkSession, target).append, checkpoint, every)
+    """Append the `positions_before_events` of the two framed streams, each pair once.
+
+    Every micro-batch is joined as a table, with itself and with the earlier records that a partner can still
+    reach: about a day of each log. Those are carried once each in a `StateTable`. Spark's state store would
+    write, look up and expire every salted copy of every record one by one.
+    """
+    spark = shipment_messages.sparkSession
+    output, lag = positions_table(spark, target), partition_lag_micros(spark)
+    state = StateTable(spark, f"{checkpoint}/waiting", _RECORD, versions_kept=2)
+
+    @temporary_scratch()
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        waiting, fresh = state.before(batch_id), materialize(batch)
+        writes = [
+            partial(output.append, _new_pairs(fresh, waiting, salts), batch_id),
+            partial(state.replace, _within_reach(fresh.union(waiting), lag), batch_id),
+        ]
+        run_together(spark, writes)
+
+    events = shipment_events(shipment_messages).withColumn("is_event", F.lit(True))
+    points = ingest_gps(gps_messages).withColumn("is_event", F.lit(False))
+    records = events.unionByName(points, allowMissingColumns=True).where(filled("shipment_id"))
+    return persist_stream(records.select(*_RECORD.names), write_batch, checkpoint, every)
+
+
+def _new_pairs(fresh: DataFrame, waiting: DataFrame, salts: int) -> DataFrame:
+    """The pairs of which the event, the point or both are `fresh`."""
+    shipments = lookup_table(_shipments_to_join(fresh, waiting, salts))
+
+    def pairs(with_events: DataFrame, with_points: DataFrame) -> DataFrame:
+        events = with_events.where("is_event").join(shipments, "shipment_id")
+        points = with_points.where("NOT is_event").join(shipments, "shipment_id")
+        # The planner sizes the points before they are copied, and might broadcast them.
+        return positions_before_events(events, points.hint("merge"), salts=F.col("salts"))
+
+    return pairs(fresh, fresh).union(pairs(fresh, waiting)).union(pairs(waiting, fresh))
+
+
+def _shipments_to_join(fresh: DataFrame, waiting: DataFrame, salts: int) -> DataFrame:
+    """The shipments with an event, a point and something fresh, each with the number of `salts` that it needs."""
+    known = fresh.withColumn("is_fresh", F.lit(True)).union(waiting.withColumn("is_fresh", F.lit(False)))
+    may_pair = F.bool_or("is_fresh") & F.bool_or("is_event") & ~F.bool_and("is_event")
+    needed = F.when(F.count("*") > _CROWDED_RECORDS, salts).otherwise(1)
+    counted = known.groupBy("shipment_id").agg(may_pair.alias("may_pair"), needed.alias("salts"))
+    return counted.where("may_pair").drop("may_pair")
+
+
+def _within_reach(records: DataFrame, lag_micros: Column) -> DataFrame:
+    """The records for which the other log, by its broker's clock, can still bring a partner in time."""
+    clocks = dict(records.groupBy("is_event").agg(F.max(F.unix_micros("broker_ts"))).collect())
+    other_clock = F.when(F.col("is_event"), clocks.get(False)).otherwise(clocks.get(True)).cast("long")
+    last_partner = F.unix_micros("event_ts") + F.when(F.col("is_event"), 0).otherwise(micros(LOOKBACK))
+    return records.where(other_clock.isNull() | (last_partner + micros(MAX_LATENESS) >= other_clock - lag_micros))

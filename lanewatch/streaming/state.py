@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewatch.functions.times import MICROSECOND, shifted
@@ -12,6 +12,13 @@ from lanewatch.functions.times import MICROSECOND, shifted
 PARTITION_LAG_SETTING = "spark.lanewatch.maxPartitionLag"
 
 
+def partition_lag_micros(spark: SparkSession) -> Column:
+    """The allowance `PARTITION_LAG_SETTING` in microseconds. A day of it has 24 hours in every time zone."""
+    start = F.lit("1970-01-01").cast("timestamp_ntz")
+    lag = F.lit(spark.conf.get(PARTITION_LAG_SETTING, "0 seconds")).cast("interval")
+    return F.timestamp_diff("MICROSECOND", start, start + lag)
+
+
 def on_broker_clock(stream: DataFrame, ts: str, grace: timedelta) -> DataFrame:
     """Keep rows that reached the broker by `ts + grace`, and expire state on `ts` by the same rule.
 

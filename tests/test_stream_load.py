@@ -2,14 +2,15 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from lanewatch.sources.stored import stream_table
 from lanewatch.streaming import sessions, windows
-from lanewatch.streaming.positions import positions_before_events
+from lanewatch.streaming.positions import positions_before_events, positions_table, start_position_join
 from lanewatch.streaming.runner import DRAIN, persist_stream
 from lanewatch.streaming.state import PARTITION_LAG_SETTING
-from tests.builders import EPOCH, NOW, at, message, scan, shipment_frame, table
+from tests.builders import EPOCH, NOW, at, gps_frame, message, scan, shipment_frame, table
 from tests.compare import values
 from tests.conftest import settings
 
@@ -36,6 +37,51 @@ def test_the_half_hour_of_a_hot_shipment_is_joined_by_several_tasks(spark, tmp_p
     assert len(Counter(task for _, _, task in found)) >= 3
 
 
+def join_batch(spark, folder, events, points) -> int:
+    """Resume the join with more `(seq, shipment, when, arrived)` of each log. Returns the rows that it carries on."""
+
+    def log(name: str, frame, sent):
+        rows = [{"seq": seq, **message(frame(shipment=it, when=when), arrived=got)} for seq, it, when, got in sent]
+        return arrive(spark, folder, name, rows)
+
+    logs = log("shipment_messages", shipment_frame, events), log("gps_messages", gps_frame, points)
+    query = start_position_join(*logs, folder / "pairs", folder / "checkpoint", every=DRAIN)
+    query.awaitTermination()
+    waiting = folder.glob(f"checkpoint/waiting/version={query.lastProgress.batchId}/*.parquet")
+    in_store = sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+    return in_store + sum(pq.read_metadata(file).num_rows for file in waiting)
+
+
+def joined(spark, folder) -> list[tuple[int, int]]:
+    return values(positions_table(spark, folder / "pairs").read(), "event_seq", "gps_seq")
+
+
+def test_the_join_carries_each_record_once_while_a_partner_can_arrive(spark, tmp_path):
+    half_past, last_point, last_event = at(minutes=30), at(days=1), at(days=1, minutes=30)
+    assert join_batch(spark, tmp_path, [(1, "a", NOW, NOW)], [(1, "a", NOW, NOW)]) == 2
+    join_batch(spark, tmp_path, [(2, "b", last_event, last_event)], [(2, "c", last_point, last_point)])
+    events = [(3, "a", half_past, last_event), (4, "a", NOW, last_event), (5, "b", at(days=3), at(days=3))]
+    assert join_batch(spark, tmp_path, events, [(3, "a", NOW, last_point), (4, "c", at(days=3), at(days=3))]) == 2
+    assert joined(spark, tmp_path) == [(1, 1), (1, 3), (3, 1), (3, 3)]
+
+
+def test_events_wait_for_a_gps_log_that_is_silent_or_lags(spark, tmp_path):
+    with settings(spark, {PARTITION_LAG_SETTING: "2 days"}):
+        join_batch(spark, tmp_path, [(1, "a", NOW, NOW), (2, "b", at(days=9), at(days=9))], [])
+        join_batch(spark, tmp_path, [], [(1, "c", at(days=3), at(days=3))])
+        join_batch(spark, tmp_path, [], [(2, "a", NOW, at(days=1))])
+    assert joined(spark, tmp_path) == [(1, 2)]
+
+
+def test_a_shipment_that_becomes_crowded_gets_each_pair_once(spark, tmp_path):
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        join_batch(spark, tmp_path, [(seq, "hot", NOW, NOW) for seq in range(10)], [(0, "hot", at(minutes=-1), NOW)])
+        join_batch(spark, tmp_path, [(seq, "hot", NOW, NOW) for seq in range(10, 1200)], [(1, "hot", NOW, NOW)])
+    assert joined(spark, tmp_path) == [(event, point) for event in range(1200) for point in (0, 1)]
+    both_fresh = positions_table(spark, tmp_path / "pairs").read().where("event_seq >= 10 AND gps_seq = 1")
+    assert both_fresh.select(F.input_file_name()).distinct().count() >= 3
+
+
 def test_a_small_batch_leaves_the_sessions_of_other_days_unread(spark, tmp_path):
     def run_batch(first_seq: int, *times) -> None:
         rows = [{"seq": seq, "device_id": "d", "event_ts": when} for seq, when in enumerate(times, first_seq)]

@@ -64,6 +64,14 @@ def test_a_snapshot_expires_only_versions_of_its_own_run(spark, tmp_path, monkey
     assert values(snapshot.read(), "id") == [0]
 
 
+def test_a_state_of_two_versions_can_repeat_its_last_batch(spark, tmp_path):
+    state = StateTable(spark, tmp_path, NUMBERS, versions_kept=2)
+    for batch_id in range(3):
+        state.replace(spark.range(batch_id + 1), batch_id)
+    assert state.folder.numbers(tables.VERSION) == [1, 2]
+    assert values(state.before(2), "id") == [0, 1]
+
+
 def test_upserts_and_deletions_across_full_copies(spark, tmp_path):
     upserted = UpsertTable(spark, tmp_path, record(id=LongType(), value=LongType()), ["id"], check_every=2)
     batches, expected = [{1: 1, 2: 1}, {2: 2, 3: 2}, {1: None}, {1: 4, 3: None}, {2: 5}], {}
